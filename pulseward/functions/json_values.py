@@ -1,0 +1,228 @@
+"""Strict, type-faithful JSON with an open schema, from built-in functions only.
+
+Devices send standard JSON plus bare ``NaN`` and ``Infinity``, and sometimes repeat a name.
+Neither built-in reader suits that alone: ``parse_json`` refuses such messages and forgets the
+order of fields, while ``from_json`` overlooks trailing text and cannot tell ``75`` from ``"75"``.
+
+So every scalar is first *marked* by one regular-expression pass, and ``from_json`` then reads
+the structure into strings. A *value* in this module is such a string:
+
+=================  ==========================================
+``|resting``       the string ``"resting"``, already unescaped
+``72.50|``         a number, boolean or null, spelled as sent
+``{...}  [...]``   an object or array whose scalars are marked
+SQL null           the field is absent
+=================  ==========================================
+"""
+
+from collections.abc import Callable, Collection, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pulseward.functions.times import ISO_JSON
+
+_NULL = "null|"
+_EMPTY_TEXT = "|"
+
+_CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_BARE = rf"{_NUMBER}|true|false|null|NaN|-?Infinity"
+_UP_TO_SCALAR = rf'\G((?:[\s,:\[\]{{}}]++|"{_CHARACTERS}"\s*+:)*+)'
+_SCALAR = rf'{_UP_TO_SCALAR}(?:"({_CHARACTERS})"|({_BARE})(?!\s*+:))'
+_MARKED_SCALAR = rf'{_UP_TO_SCALAR}(?:(")\|({_CHARACTERS}")|"([^|]++)\|")'
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
+_MEMBERS = T.MapType(T.StringType(), T.StringType())
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value worked out once, however often the body mentions it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def _read_items(marked_array: Column, item_type: T.DataType) -> Column:
+    schema = T.StructType().add("items", T.ArrayType(item_type)).add("broken", T.StringType())
+    document = F.from_json(F.concat(F.lit('{"items":'), marked_array, F.lit("}")), schema, _STRICT)
+    return bind(document, lambda read: F.when(read["broken"].isNull(), read["items"]))
+
+
+def _read_single(text: Column, item_type: T.DataType) -> Column:
+    # The text's own nulls are marked, so reaching this bare one next proves that nothing trailed.
+    marked = F.concat(F.lit("["), F.regexp_replace(text, _SCALAR, '$1"$3|$2"'), F.lit(",null]"))
+    return bind(
+        _read_items(marked, item_type),
+        lambda items: F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0)),
+    )
+
+
+def parse_object(text: Column) -> Column:
+    """Names and values in the order sent, repeats included; null unless the text is one object."""
+    return _read_single(text, _MEMBERS)
+
+
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value of any type."""
+    return _read_single(text, T.StringType()).isNotNull()
+
+
+def as_objects(value: Column) -> Column:
+    """The members of each element; null unless the value is an array of objects only."""
+    return F.when(value.startswith("["), _read_items(value, _MEMBERS))
+
+
+def as_elements(value: Column) -> Column:
+    """The values in an array; null unless the value is an array."""
+    return F.when(value.startswith("["), _read_items(value, T.StringType()))
+
+
+def as_members(value: Column) -> Column:
+    """The members of an object; null unless the value is an object."""
+    return F.when(value.startswith("{"), F.from_json(value, _MEMBERS))
+
+
+def json_type(value: Column) -> Column:
+    """``string``, ``object``, ``array``, ``null``, ``boolean`` or ``number``; null if absent."""
+    return (
+        F.when(value.startswith("|"), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value == _NULL, "null")
+        .when(value.isin("true|", "false|"), "boolean")
+        .when(value.isNotNull(), "number")
+    )
+
+
+def is_missing(value: Column) -> Column:
+    """Absent or null."""
+    return F.coalesce(value == _NULL, F.lit(True))
+
+
+def is_blank(value: Column) -> Column:
+    """Absent, null or empty text."""
+    return F.coalesce(value.isin(_NULL, _EMPTY_TEXT), F.lit(True))
+
+
+def is_nan(value: Column) -> Column:
+    """Whether the value is a bare NaN."""
+    return value.eqNullSafe("NaN|")
+
+
+def as_string(value: Column) -> Column:
+    """The text of a string; null for every other type."""
+    return F.when(value.startswith("|"), F.substr(value, F.lit(2)))
+
+
+def as_number(value: Column) -> Column:
+    """A number as a double, NaN and infinities included; null for quoted digits and all else."""
+    is_number = F.ascii(value).isin([ord(first) for first in "-0123456789NI"])
+    return F.when(is_number, F.substring_index(value, "|", 1)).cast("double")
+
+
+def as_boolean(value: Column) -> Column:
+    """True or false; null for every other type."""
+    return F.when(value == "true|", True).when(value == "false|", False)
+
+
+def as_text(value: Column) -> Column:
+    """A string's text, or any other value as it was spelled; null if absent or null."""
+    return F.coalesce(as_string(value), F.when(value != _NULL, _unmarked(value)))
+
+
+def to_source(value: Column) -> Column:
+    """The value as JSON text."""
+    text = F.substr(value, F.lit(2))
+    return F.when(value.startswith("|"), quoted(text)).otherwise(_unmarked(value))
+
+
+def _unmarked(value: Column) -> Column:
+    return F.when(value.endswith("|"), F.substring_index(value, "|", 1)).otherwise(
+        F.regexp_replace(value, _MARKED_SCALAR, "$1$2$3$4")
+    )
+
+
+def _encoded(column: Column) -> Column:
+    return F.regexp_extract(F.to_json(F.array(column), ISO_JSON), r"(?s)\A\[(.*)\]\z", 1)
+
+
+def quoted(text: Column) -> Column:
+    """Text as a JSON string."""
+    return F.when(text.rlike(r'["\\\x00-\x1f]'), _encoded(text)).otherwise(
+        F.concat(F.lit('"'), text, F.lit('"'))
+    )
+
+
+def to_value(column: Column, data_type: T.DataType) -> Column:
+    """A typed column as a value; null becomes absent."""
+    if isinstance(data_type, T.StringType):
+        return F.concat(F.lit("|"), column)
+    if isinstance(data_type, T.NumericType | T.BooleanType):
+        return F.concat(column.cast("string"), F.lit("|"))
+    if isinstance(data_type, T.TimestampType):
+        iso = F.btrim(F.to_json(F.array(column), ISO_JSON), F.lit('["]'))
+        return F.when(column.isNotNull(), F.concat(F.lit("|"), iso))
+    return F.when(column.isNotNull(), _read_single(_encoded(column), T.StringType()))
+
+
+def object_source(**members: Column) -> Column:
+    """A JSON object from members that are already JSON text; null ones are written as null."""
+    parts = [
+        F.concat(F.lit(f'"{name}":'), F.coalesce(source.cast("string"), F.lit("null")))
+        for name, source in members.items()
+    ]
+    return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
+
+
+class JsonObject(NamedTuple):
+    """The members of an object as two aligned arrays, last member first.
+
+    A search therefore finds the last of a repeated name, and a member is replaced by putting
+    another in front.
+    """
+
+    names: Column
+    values: Column
+
+    @classmethod
+    def of(cls, members: Column) -> "JsonObject":
+        """From the result of `parse_object`, `as_members` or an element of `as_objects`."""
+        return cls(F.reverse(F.map_keys(members)), F.reverse(F.map_values(members)))
+
+    def get(self, name: str | Column) -> Column:
+        """The value that counts for the name."""
+        return F.get(self.values, (F.array_position(self.names, name) - 1).cast("int"))
+
+    def with_members(self, members: Mapping[str, Column]) -> "JsonObject":
+        """Set members to values; where a value is absent the object keeps what it has."""
+        names = [F.when(value.isNotNull(), name) for name, value in reversed(members.items())]
+        return JsonObject(
+            F.concat(F.array(*names), self.names),
+            F.concat(F.array(*reversed(members.values())), self.values),
+        )
+
+    def entries(self) -> Column:
+        """The members that count, as structs of ``name`` and ``value``."""
+        return F.array_compact(self._each(lambda name, value: F.struct(name.alias("name"), value.alias("value"))))
+
+    def source(self, without: Collection[str] = ()) -> Column:
+        """The object as JSON text, with each name once."""
+        members = self._each(lambda name, value: F.concat(quoted(name), F.lit(":"), bind(value, to_source)), without)
+        return F.concat(F.lit("{"), F.array_join(F.reverse(members), ","), F.lit("}"))
+
+    def _each(self, describe: Callable[[Column, Column], Column], without: Collection[str] = ()) -> Column:
+        """``describe(name, value)`` for each member that counts, and null for the others."""
+
+        def over(names: Column, values: Column) -> Column:
+            def member(name: Column, place: Column) -> Column:
+                counts = F.array_position(names, name) == place + 1
+                return F.when(~name.isin(*without) & counts if without else counts, describe(name, values[place]))
+
+            return F.transform(names, member)
+
+        return bind(F.array(self.names, self.values), lambda both: over(both[0], both[1]))

@@ -1,0 +1,219 @@
+"""The study's attention regressor: the forward and backward pass over one mini-batch.
+
+Each input becomes a token. Pre-norm encoder layers (Vaswani et al., 2017; Dosovitskiy et al.,
+2021) mix the tokens into a summary token, and a linear head joins that with a dense branch over
+the same inputs.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+
+from pulseward.learning.dense import in_equal_tiles
+
+
+@dataclass(frozen=True)
+class AttentionShape:
+    """The size of the network. Work grows with the square of ``width``; the default suits CPUs."""
+
+    depth: int = 12
+    width: int = 16
+    heads: int = 2
+    feed_width: int = 32
+    dense_widths: tuple[int, ...] = (512, 256, 128)
+    dropout: float = 0.1
+
+    def __post_init__(self):
+        if self.width % self.heads:
+            raise ValueError(f"{self.heads} heads do not divide a width of {self.width}")
+
+    def layout(self, inputs: int) -> dict[str, tuple[int, int]]:
+        """The shape of each matrix of parameters. The last row of a linear map is its bias."""
+        width, dense = self.width, (inputs, *self.dense_widths)
+        shapes = {"embed": (2, width), "places": (inputs + 1, width), "head": (width + dense[-1] + 1, 1)}
+        shapes |= {f"dense{n}": (dense[n] + 1, dense[n + 1]) for n in range(len(self.dense_widths))}
+        for n in range(self.depth):
+            shapes |= {f"norm_a{n}": (2, width), f"ask{n}": (width + 1, 3 * width), f"out_a{n}": (width + 1, width)}
+            shapes |= {f"norm_f{n}": (2, width), f"feed{n}": (width + 1, self.feed_width)}
+            shapes |= {f"out_f{n}": (self.feed_width + 1, width)}
+        return shapes
+
+
+@dataclass(frozen=True)
+class AttentionRegressor:
+    """A network of some shape over standardised inputs, in single precision."""
+
+    inputs: tuple[str, ...]
+    shape: AttentionShape
+    parameters: np.ndarray
+
+    @classmethod
+    def initial(cls, inputs: Sequence[str], shape: AttentionShape, seed: int) -> "AttentionRegressor":
+        random, parts = np.random.default_rng(seed), []
+        for name, (rows, columns) in shape.layout(len(inputs)).items():
+            # Layers start out adding nothing to their input, which keeps a deep stack trainable.
+            spread = 0.0 if name.startswith(("norm", "out", "head")) else rows**-0.5
+            parts.append(random.normal(0.0, spread, rows * columns))
+        return cls(tuple(inputs), shape, np.concatenate(parts).astype(np.float32))
+
+    def with_parameters(self, parameters: np.ndarray) -> "AttentionRegressor":
+        return replace(self, parameters=parameters)
+
+    def predict(self, matrix: np.ndarray) -> np.ndarray:
+        return in_equal_tiles(lambda tile: _Pass(self, None).run(tile)[0], matrix)
+
+    def loss_and_gradient(self, matrix: np.ndarray, targets: np.ndarray, random=None):
+        """Squared error and its gradient, summed over the rows. A generator switches dropout on."""
+        sweep = _Pass(self, random)
+        outputs, backward = sweep.run(matrix)
+        errors = outputs - targets[:, None].astype(outputs.dtype)
+        backward(2 * errors)
+        return float(np.square(errors).sum()), sweep.gradient
+
+
+def _chain(*steps):
+    """Steps applied in turn. A step maps x to its output and the function that carries a slope back."""
+
+    def run(x):
+        backwards = []
+        for step in steps:
+            x, backward = step(x)
+            backwards.append(backward)
+
+        def back(slope):
+            for backward in reversed(backwards):
+                slope = backward(slope)
+            return slope
+
+        return x, back
+
+    return run
+
+
+def _residual(*steps):
+    def run(x):
+        y, backward = _chain(*steps)(x)
+        return x + y, lambda slope: slope + backward(slope)
+
+    return run
+
+
+def _relu(x):
+    return np.maximum(x, 0), lambda slope: slope * (x > 0)
+
+
+def _gelu(x):
+    gate = 0.5 + 0.5 * np.tanh(0.851 * x)
+    y = x * gate
+    return y, lambda slope: slope * (gate + 1.702 * y * (1 - gate))
+
+
+def _row_sums(x):
+    """Sums along the last axis, as a product because NumPy reduces short axes slowly."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], x.dtype)).reshape(*x.shape[:-1], 1)
+
+
+def _column_sums(x):
+    return np.ones(len(x), x.dtype) @ x
+
+
+class _Pass:
+    """One run through the network, over matrices with one row per token."""
+
+    def __init__(self, model: AttentionRegressor, random):
+        self.shape, self.tokens, self.random = model.shape, len(model.inputs) + 1, random
+        self.gradient = np.zeros_like(model.parameters)
+        self.views, start = {}, 0
+        for name, size in model.shape.layout(len(model.inputs)).items():
+            part = slice(start, start := start + math.prod(size))
+            self.views[name] = model.parameters[part].reshape(size), self.gradient[part].reshape(size)
+
+    def run(self, matrix):
+        x, width = matrix.astype(self.gradient.dtype), self.shape.width
+        encoder = [self.embed, self.drop]
+        for n in range(self.shape.depth):
+            attention = (self.linear(f"ask{n}"), self.attend, self.linear(f"out_a{n}"))
+            feed = (self.linear(f"feed{n}"), _gelu, self.drop, self.linear(f"out_f{n}"))
+            encoder.append(_residual(self.norm(f"norm_a{n}"), *attention, self.drop))
+            encoder.append(_residual(self.norm(f"norm_f{n}"), *feed, self.drop))
+        branch = [step for n in range(len(self.shape.dense_widths)) for step in (self.linear(f"dense{n}"), _relu)]
+        tokens, encoder_back = _chain(*encoder)(x)
+        dense, dense_back = _chain(*branch[:-1])(x)
+        outputs, head_back = self.linear("head")(np.hstack([tokens[:: self.tokens], dense]))
+
+        def back(slope):
+            joined, token_slopes = head_back(slope), np.zeros_like(tokens)
+            token_slopes[:: self.tokens] = joined[:, :width]
+            encoder_back(token_slopes)
+            dense_back(joined[:, width:])
+
+        return outputs, back
+
+    def embed(self, x):
+        places, places_slope = self.views["places"]
+        embedded, embed_back = self.linear("embed")(x.reshape(-1, 1))
+        tokens = np.tile(places, (len(x), 1, 1))
+        tokens[:, 1:] += embedded.reshape(len(x), -1, self.shape.width)
+
+        def back(slope):
+            slope = slope.reshape(tokens.shape)
+            places_slope[:] = slope.sum(axis=0)
+            return embed_back(slope[:, 1:].reshape(embedded.shape))
+
+        return tokens.reshape(-1, self.shape.width), back
+
+    def linear(self, name):
+        weights, weights_slope = self.views[name]
+
+        def run(x):
+            def back(slope):
+                weights_slope[:-1], weights_slope[-1] = x.T @ slope, _column_sums(slope)
+                return slope @ weights[:-1].T
+
+            return x @ weights[:-1] + weights[-1], back
+
+        return run
+
+    def norm(self, name):
+        (extra_gain, shift), (gain_slope, shift_slope) = self.views[name]
+        width = self.shape.width
+
+        def run(x):
+            centred = x - _row_sums(x) / width
+            inverse = 1 / np.sqrt(_row_sums(centred * centred) / width + 1e-5)
+            unit = centred * inverse
+
+            def back(slope):
+                gain_slope[:], shift_slope[:] = _column_sums(slope * unit), _column_sums(slope)
+                slope = slope * (1 + extra_gain)
+                return inverse * (slope - (_row_sums(slope) + unit * _row_sums(slope * unit)) / width)
+
+            return unit * (1 + extra_gain) + shift, back
+
+        return run
+
+    def drop(self, x):
+        if self.random is None:
+            return x, lambda slope: slope
+        kept = self.random.random(x.shape, np.float32) >= self.shape.dropout
+        mask = kept * x.dtype.type(1 / (1 - self.shape.dropout))
+        return x * mask, lambda slope: slope * mask
+
+    def attend(self, x):
+        heads, size = self.shape.heads, self.shape.width // self.shape.heads
+        queries, keys, values = x.reshape(-1, self.tokens, 3, heads, size).transpose(2, 0, 3, 1, 4)
+        likeness = queries @ keys.mT * size**-0.5
+        shares = np.exp(likeness - likeness.max(axis=-1, keepdims=True))
+        shares /= _row_sums(shares)
+        used, drop_back = self.drop(shares)
+
+        def back(slope):
+            slope = slope.reshape(-1, self.tokens, heads, size).swapaxes(1, 2)
+            weighted = shares * drop_back(slope @ values.mT)
+            likeness_slope = (weighted - shares * _row_sums(weighted)) * size**-0.5
+            slopes = np.stack([likeness_slope @ keys, likeness_slope.mT @ queries, used.mT @ slope])
+            return slopes.transpose(1, 3, 0, 2, 4).reshape(x.shape)
+
+        return (used @ values).swapaxes(1, 2).reshape(len(x), -1), back
