@@ -13,6 +13,8 @@ the structure into strings. A *value* in this module is such a string:
 ``{...}  [...]``   an object or array whose scalars are marked
 SQL null           the field is absent
 =================  ==========================================
+
+An escape for half a surrogate pair has no UTF-8 form, and is read as a question mark.
 """
 
 from collections.abc import Callable, Collection, Mapping

@@ -31,11 +31,18 @@ def linear(train: DataFrame, inputs: Sequence[str], target: str, seed: int) -> F
 
 
 def boosted(train: DataFrame, inputs: Sequence[str], target: str, seed: int, trees: int = 20) -> Fit:
-    """Gradient-boosted trees from Spark ML."""
+    """Gradient-boosted trees from Spark ML on what a linear fit leaves, since steps follow a slope badly."""
+    trend = fit_linear(train, inputs, target)
+    if trend is None:
+        return linear(train, inputs, target, seed)
     shared_folder(train.sparkSession)
-    regressor = GBTRegressor(labelCol=target, predictionCol="predicted", maxIter=trees, maxDepth=4, seed=seed)
-    model = Pipeline(stages=[VectorAssembler(inputCols=list(inputs), outputCol="features"), regressor]).fit(train)
-    return Fit(lambda rows: model.transform(rows).drop("features"))
+    stages = [
+        VectorAssembler(inputCols=list(inputs), outputCol="features"),
+        GBTRegressor(labelCol="left_over", predictionCol="predicted", maxIter=trees, maxDepth=4, seed=seed),
+    ]
+    model = Pipeline(stages=stages).fit(train.withColumn("left_over", F.col(target) - trend.column()))
+    predicted = F.col("predicted") + trend.column()
+    return Fit(lambda rows: model.transform(rows).withColumn("predicted", predicted).drop("features"))
 
 
 def attention(

@@ -96,7 +96,8 @@ class ClosingRule:
         of_others = np.maximum.accumulate(np.where(new_patient, opened - 1, 0))
         number = opened - of_others + continuing * before.batches
         due = opened_at[-1] + self.window
-        return number, opened_at, index, Progress(due if times[-1] < due else _IDLE, number[-1], index[-1] + 1)
+        after = Progress(due, number[-1], index[-1] + 1) if times[-1] < due else Progress(batches=number[-1])
+        return number, opened_at, index, after
 
 
 class Passage(NamedTuple):

@@ -131,7 +131,7 @@ def accepted_events(checked: DataFrame, enrichers: Sequence[Enricher] = STANDARD
 
     def if_changed(name: str) -> Column:
         before = F.col("_before")[name]
-        was_readable = before.isNotNull() | json.is_blank(fields().get(name))
+        was_readable = before.isNotNull() | json.is_missing(fields().get(name))
         return F.when(~F.col(name).eqNullSafe(before) & was_readable, value(name))
 
     event = fields().with_members(

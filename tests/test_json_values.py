@@ -1,0 +1,77 @@
+"""The JSON expressions agree with Python's own reader, on sound and on damaged text."""
+
+import json
+import math
+import random
+
+from pyspark.sql import functions as F
+
+from pulseward.functions import json_values
+from pulseward.functions.json_values import JsonObject
+from pulseward.operators.messages import decode_messages
+from pulseward.schemas import MESSAGE
+from tests import brute_force
+from tests.support import at, frame, message, rows, same
+
+SCALARS = [None, True, False, 0, -1, 1.5, -2e-7, 10**25, math.nan, math.inf, -math.inf]
+TEXTS = ["", "a", "|", "1|", "null", "NaN", '"', "\\", '\\"', ":", "{[", "é😀", "\n\x00", "$1", "\u2028"]
+SPLINTERS = [*'{}[],:"\\ \t\n\x0b01.eE+-|x', "null", "true", "NaN", "Infinity", "INF", "]}", '{"a":', ",null]}"]
+
+
+def random_value(chance: random.Random, depth: int):
+    kind = chance.random()
+    if depth and kind < 0.6:
+        return {chance.choice(TEXTS): random_value(chance, depth - 1) for _ in range(chance.randrange(4))}
+    if depth and kind < 0.75:
+        return [random_value(chance, depth - 1) for _ in range(chance.randrange(3))]
+    return chance.choice(SCALARS + TEXTS)
+
+
+def random_text(chance: random.Random) -> str:
+    """Made-up JSON, more often than not damaged on purpose."""
+    text = json.dumps(random_value(chance, 3), ensure_ascii=chance.random() < 0.5, indent=chance.choice([None, 1]))
+    for _ in range(chance.randrange(3)):
+        cut = chance.randrange(len(text) + 1)
+        text = text[:cut] + chance.choice(["", *SPLINTERS]) + text[cut + chance.randrange(3) :]
+    return text
+
+
+def test_any_text_is_judged_and_written_back_as_python_reads_it(spark):
+    chance = random.Random(7)
+    messages = frame(spark, [message(n, random_text(chance)) for n in range(12_000)], MESSAGE)
+    source = JsonObject.of(F.col("members")).source()
+    outcomes = set()
+    for row in rows(decode_messages(messages).select("payload", "reason", source.alias("source"))):
+        outcomes.add(row["reason"])
+        # Python's strings can hold half a surrogate pair; in UTF-8 it is a question mark.
+        in_utf8 = json.dumps(brute_force.decode(row["payload"]), ensure_ascii=False).encode(errors="replace")
+        written = json.dumps(row["reason"] or json.loads(row["source"]), ensure_ascii=False).encode(errors="replace")
+        assert same(json.loads(written), json.loads(in_utf8), 0), row
+    assert outcomes == {None, "bad_json", "not_object"}
+
+
+def test_numbers_keep_their_spelling(spark):
+    text = '{"a":1.50,"b":[1E+2,-0,123456789012345678901234567890],"c":"1.50"}'
+    written = JsonObject.of(json_values.parse_object(F.lit(text))).source()
+    assert spark.range(1).select(written).first()[0] == text
+
+
+def test_typed_columns_become_members(spark):
+    typed = spark.range(1).select(
+        F.lit('a"b').alias("text"),
+        F.lit(math.inf).alias("number"),
+        F.lit(True).alias("flag"),
+        F.lit(at(0.25)).alias("instant"),
+        F.struct(F.lit([1, 2]).alias("list")).alias("nested"),
+        F.lit(None).cast("int").alias("kept"),
+    )
+    members = {field.name: json_values.to_value(F.col(field.name), field.dataType) for field in typed.schema}
+    original = JsonObject.of(json_values.parse_object(F.lit('{"kept": 1, "text": 2}')))
+    assert json.loads(typed.select(original.with_members(members).source()).first()[0]) == {
+        "kept": 1,
+        "text": 'a"b',
+        "number": math.inf,
+        "flag": True,
+        "instant": "2025-03-20T23:59:54.250000Z",
+        "nested": {"list": [1, 2]},
+    }
