@@ -14,6 +14,9 @@ from pulseward.schemas import READING_FIELDS
 
 UNKNOWN_PATIENT = "unknown"
 
+USUAL_NAMES = ("message_id", "patient_id", "timestamp", *READING_FIELDS)
+NUMERIC_FIELDS = tuple(name for name, kind in READING_FIELDS.items() if isinstance(kind, T.NumericType))
+
 # Spellings whose canonical name does not follow from the snake-case rule.
 SPECIAL_NAMES = {
     "Body Temperature": "temperature",
@@ -61,16 +64,9 @@ def stable_id(*identity: Column | str) -> Column:
     return F.regexp_replace(digest, r"\A(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
 
 
-def written_instant(value: Column) -> Column:
-    """The instant of a JSON value that is ISO or datetime text."""
-    return parse_instant(as_string(value))
-
-
-def counted_instant(value: Column) -> Column:
-    """The instant of a JSON value that is a number, or a string of digits, of epoch milliseconds."""
-    text = as_string(value)
-    digits = F.when(text.rlike(r"\A[0-9]++\z"), text).cast("double")
-    return from_epoch_millis(F.coalesce(as_number(value), digits))
+def counted_instant(number: Column, text: Column) -> Column:
+    """The instant of epoch milliseconds that were sent as a number or as a string of digits."""
+    return from_epoch_millis(F.coalesce(number, F.when(text.rlike(r"\A[0-9]++\z"), text).cast("double")))
 
 
 def lenient_number(value: Column) -> Column:
@@ -85,29 +81,24 @@ def event_features(event: JsonObject, inputs: Sequence[str]) -> Column:
     def feature(value: Column) -> Column:
         return F.when(value.isNull(), 0.0).otherwise(F.coalesce(lenient_number(value), F.lit(math.nan)))
 
-    return F.transform(F.transform(F.lit(list(inputs)), lambda name: event.get(name)), feature)
+    return F.transform(event.get_all(inputs), feature)
 
 
 def typed_event(event: JsonObject) -> Column:
     """A JSON event in the layout of the archive, its other fields kept as JSON in ``extras``."""
-    numeric = [name for name, kind in READING_FIELDS.items() if isinstance(kind, T.NumericType)]
-    values = F.transform(F.lit(numeric), lambda name: event.get(name))
 
-    def instant(value: Column) -> Column:
-        return F.coalesce(written_instant(value), counted_instant(value))
+    def read_time(value: Column) -> Column:
+        return bind(as_string(value), lambda text: F.coalesce(parse_instant(text), counted_instant(as_number(value), text)))
+
+    instant = bind(event.get("timestamp"), read_time)
 
     def assemble(numbers: Column) -> Column:
-        fields = [
-            numbers[numeric.index(name)].try_cast(kind).alias(name)
-            if name in numeric
-            else bind(event.get(name), as_text).alias(name)
-            for name, kind in READING_FIELDS.items()
-        ]
-        return F.struct(
-            bind(event.get("message_id"), as_text).alias("message_id"),
-            bind(event.get("timestamp"), instant).alias("event_time"),
-            *fields,
-            event.source(without=["message_id", "patient_id", "timestamp", *READING_FIELDS]).alias("extras"),
-        )
-
-    return bind(F.transform(values, lenient_number), assemble)
+        def field(name: str) -> Column:
+            if name in NUMERIC_FIELDS:
+                return numbers[NUMERIC_FIELDS.index(name)].try_cast(READING_FIELDS[name]).alias(name)
+            return bind(event.get(name), as_text).alias(name)
+
+        extras = event.source(without=USUAL_NAMES).alias("extras")
+        return F.struct(field("message_id"), instant.alias("event_time"), *map(field, READING_FIELDS), extras)
+
+    return bind(F.transform(event.get_all(NUMERIC_FIELDS), lenient_number), assemble)

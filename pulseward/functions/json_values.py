@@ -4,20 +4,20 @@ Devices send standard JSON plus bare ``NaN`` and ``Infinity``, and sometimes rep
 Neither built-in reader suits that alone: ``parse_json`` refuses such messages and forgets the
 order of fields, while ``from_json`` overlooks trailing text and cannot tell ``75`` from ``"75"``.
 
-So every scalar is first *marked* by one regular-expression pass, and ``from_json`` then reads
-the structure into strings. A *value* in this module is such a string:
+So a space is first put after every quote. After a closing quote that changes nothing; after an
+opening one it *marks* the string. The other scalars are then put in quotes, unmarked, and
+``from_json`` reads names and values as text. A *value* in this module is such a text:
 
-=================  ==========================================
-``|resting``       the string ``"resting"``, already unescaped
-``72.50|``         a number, boolean or null, spelled as sent
-``{...}  [...]``   an object or array whose scalars are marked
-SQL null           the field is absent
-=================  ==========================================
+- a space and then a string's characters, with quotes, backslashes and controls left escaped;
+- a number, ``true``, ``false`` or ``null``, spelled as it was sent;
+- an object or array whose scalars are still marked and quoted;
+- SQL null if the field is absent.
 
 An escape for half a surrogate pair has no UTF-8 form, and is read as a question mark.
 """
 
-from collections.abc import Callable, Collection, Mapping
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -26,22 +26,19 @@ from pyspark.sql import types as T
 
 from pulseward.functions.times import ISO_JSON
 
-_NULL = "null|"
-_EMPTY_TEXT = "|"
+_MARK, _NULL = " ", "null"
+
+# With these spellings no string holds a quote, and every backslash starts an escape.
+_RESPELLINGS = {r"\\": r"\u005c", r"\"": r"\u0022"}
+_NEEDED_ESCAPE = r"\\(?=[bfnrt]|u00(?:[01]\p{XDigit}|22|5[cC]))"
 
-_CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-_BARE = rf"{_NUMBER}|true|false|null|NaN|-?Infinity"
-_UP_TO_SCALAR = rf'\G((?:[\s,:\[\]{{}}]++|"{_CHARACTERS}"\s*+:)*+)'
-_SCALAR = rf'{_UP_TO_SCALAR}(?:"({_CHARACTERS})"|({_BARE})(?!\s*+:))'
-_MARKED_SCALAR = rf'{_UP_TO_SCALAR}(?:(")\|({_CHARACTERS}")|"([^|]++)\|")'
+_PUNCTUATION = r"[ \t\r\n,:\[\]{}]*+"
+_BARE_SCALAR = rf'\G({_PUNCTUATION}(?:"[^"]*+"{_PUNCTUATION})*+)({_NUMBER}|true|false|null|NaN|-?Infinity)(?!\s*+:)'
+_QUOTED_SCALAR = r'"([-\w][^"]*+)"'
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
-_MEMBERS = T.MapType(T.StringType(), T.StringType())
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_MEMBERS = "map<string, string>"
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -49,19 +46,34 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _read_items(marked_array: Column, item_type: T.DataType) -> Column:
-    schema = T.StructType().add("items", T.ArrayType(item_type)).add("broken", T.StringType())
-    document = F.from_json(F.concat(F.lit('{"items":'), marked_array, F.lit("}")), schema, _STRICT)
+def _replaced(text: Column, replacements: Mapping[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _marked(text: Column) -> Column:
+    respelled = F.regexp_replace(_replaced(text, _RESPELLINGS), _NEEDED_ESCAPE, "$0$0")
+    marked = _replaced(F.when(text.contains("\\"), respelled).otherwise(text), {'"': f'"{_MARK}'})
+    return F.regexp_replace(marked, _BARE_SCALAR, '$1"$2"')
+
+
+def _unmarked(value: Column) -> Column:
+    """The JSON text of a value that is not a string."""
+    restored = _replaced(F.regexp_replace(value, _QUOTED_SCALAR, "$1"), {f'"{_MARK}': '"', r"\\": "\\"})
+    return F.when(value.contains('"'), restored).otherwise(value)
+
+
+def _read_items(marked_array: Column, item_type: str) -> Column:
+    wrapped = F.concat(F.lit('{"items":'), marked_array, F.lit("}"))
+    document = F.from_json(wrapped, f"items array<{item_type}>, broken string", _STRICT)
     return bind(document, lambda read: F.when(read["broken"].isNull(), read["items"]))
 
 
-def _read_single(text: Column, item_type: T.DataType) -> Column:
-    # The text's own nulls are marked, so reaching this bare one next proves that nothing trailed.
-    marked = F.concat(F.lit("["), F.regexp_replace(text, _SCALAR, '$1"$3|$2"'), F.lit(",null]"))
-    return bind(
-        _read_items(marked, item_type),
-        lambda items: F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0)),
-    )
+def _read_single(text: Column, item_type: str) -> Column:
+    # The text's own nulls are in quotes, so meeting this bare one next proves that nothing trailed.
+    items = _read_items(F.concat(F.lit("["), _marked(text), F.lit(",null]")), item_type)
+    return bind(items, lambda read: F.when((F.size(read) == 2) & F.get(read, 1).isNull(), F.get(read, 0)))
 
 
 def parse_object(text: Column) -> Column:
@@ -71,7 +83,7 @@ def parse_object(text: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value of any type."""
-    return _read_single(text, T.StringType()).isNotNull()
+    return _read_single(text, "string").isNotNull()
 
 
 def as_objects(value: Column) -> Column:
@@ -81,7 +93,7 @@ def as_objects(value: Column) -> Column:
 
 def as_elements(value: Column) -> Column:
     """The values in an array; null unless the value is an array."""
-    return F.when(value.startswith("["), _read_items(value, T.StringType()))
+    return F.when(value.startswith("["), _read_items(value, "string"))
 
 
 def as_members(value: Column) -> Column:
@@ -92,11 +104,11 @@ def as_members(value: Column) -> Column:
 def json_type(value: Column) -> Column:
     """``string``, ``object``, ``array``, ``null``, ``boolean`` or ``number``; null if absent."""
     return (
-        F.when(value.startswith("|"), "string")
+        F.when(value.startswith(_MARK), "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value == _NULL, "null")
-        .when(value.isin("true|", "false|"), "boolean")
+        .when(value.isin("true", "false"), "boolean")
         .when(value.isNotNull(), "number")
     )
 
@@ -108,84 +120,91 @@ def is_missing(value: Column) -> Column:
 
 def is_blank(value: Column) -> Column:
     """Absent, null or empty text."""
-    return F.coalesce(value.isin(_NULL, _EMPTY_TEXT), F.lit(True))
+    return F.coalesce(value.isin(_NULL, _MARK), F.lit(True))
+
+
+def is_number(value: Column) -> Column:
+    """Whether the value is a number, NaN and infinities included."""
+    # A minus and the digits sort just below a colon.
+    return value.between("-", ":") | value.isin("NaN", "Infinity")
 
 
 def is_nan(value: Column) -> Column:
     """Whether the value is a bare NaN."""
-    return value.eqNullSafe("NaN|")
+    return value.eqNullSafe("NaN")
 
 
 def as_string(value: Column) -> Column:
     """The text of a string; null for every other type."""
-    return F.when(value.startswith("|"), F.substr(value, F.lit(2)))
+    characters = F.substr(value, F.lit(2))
+    unescaped = F.get_json_object(F.concat(F.lit('["'), characters, F.lit('"]')), "$[0]")
+    return F.when(value.startswith(_MARK), F.when(value.contains("\\"), unescaped).otherwise(characters))
 
 
 def as_number(value: Column) -> Column:
     """A number as a double, NaN and infinities included; null for quoted digits and all else."""
-    is_number = F.ascii(value).isin([ord(first) for first in "-0123456789NI"])
-    return F.when(is_number, F.substring_index(value, "|", 1)).cast("double")
+    return F.when(is_number(value), value).cast("double")
 
 
 def as_boolean(value: Column) -> Column:
     """True or false; null for every other type."""
-    return F.when(value == "true|", True).when(value == "false|", False)
+    return F.when(value == "true", True).when(value == "false", False)
 
 
 def as_text(value: Column) -> Column:
-    """A string's text, or any other value as it was spelled; null if absent or null."""
+    """A string's text, or any other value as JSON; null if absent or null."""
     return F.coalesce(as_string(value), F.when(value != _NULL, _unmarked(value)))
 
 
 def to_source(value: Column) -> Column:
     """The value as JSON text."""
-    text = F.substr(value, F.lit(2))
-    return F.when(value.startswith("|"), quoted(text)).otherwise(_unmarked(value))
-
+    in_quotes = F.concat(F.lit('"'), F.substr(value, F.lit(2)), F.lit('"'))
+    return F.when(value.startswith(_MARK), in_quotes).otherwise(_unmarked(value))
 
-def _unmarked(value: Column) -> Column:
-    return F.when(value.endswith("|"), F.substring_index(value, "|", 1)).otherwise(
-        F.regexp_replace(value, _MARKED_SCALAR, "$1$2$3$4")
-    )
 
-
-def _encoded(column: Column) -> Column:
-    return F.regexp_extract(F.to_json(F.array(column), ISO_JSON), r"(?s)\A\[(.*)\]\z", 1)
-
-
-def quoted(text: Column) -> Column:
-    """Text as a JSON string."""
-    return F.when(text.rlike(r'["\\\x00-\x1f]'), _encoded(text)).otherwise(
-        F.concat(F.lit('"'), text, F.lit('"'))
-    )
+def _escaped(column: Column) -> Column:
+    """What stands between the quotes when a string or a time is written as JSON."""
+    return F.regexp_extract(F.to_json(F.array(column), ISO_JSON), r'(?s)\A\["(.*)"\]\z', 1)
 
 
 def to_value(column: Column, data_type: T.DataType) -> Column:
     """A typed column as a value; null becomes absent."""
     if isinstance(data_type, T.StringType):
-        return F.concat(F.lit("|"), column)
+        return F.concat(F.lit(_MARK), F.when(column.rlike(r'["\\\x00-\x1f]'), _escaped(column)).otherwise(column))
     if isinstance(data_type, T.NumericType | T.BooleanType):
-        return F.concat(column.cast("string"), F.lit("|"))
+        return column.cast("string")
     if isinstance(data_type, T.TimestampType):
-        iso = F.btrim(F.to_json(F.array(column), ISO_JSON), F.lit('["]'))
-        return F.when(column.isNotNull(), F.concat(F.lit("|"), iso))
-    return F.when(column.isNotNull(), _read_single(_encoded(column), T.StringType()))
+        return F.when(column.isNotNull(), F.concat(F.lit(_MARK), _escaped(column)))
+    return F.get(_read_items(_marked(F.to_json(F.array(column), ISO_JSON)), "string"), 0)
+
+
+def quoted(text: Column) -> Column:
+    """Text as a JSON string."""
+    return F.concat(F.lit('"'), _escaped(text), F.lit('"'))
 
 
 def object_source(**members: Column) -> Column:
     """A JSON object from members that are already JSON text; null ones are written as null."""
     parts = [
-        F.concat(F.lit(f'"{name}":'), F.coalesce(source.cast("string"), F.lit("null")))
+        F.concat(F.lit(f'"{name}":'), F.coalesce(source.cast("string"), F.lit(_NULL)))
         for name, source in members.items()
     ]
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 
 
+def _marked_names(names: Collection[str]) -> list[str]:
+    return [_MARK + name for name in names]
+
+
+def _name_array(names: Collection[str]) -> Column:
+    return F.from_json(F.lit(json.dumps(_marked_names(names))), "array<string>")
+
+
 class JsonObject(NamedTuple):
-    """The members of an object as two aligned arrays, last member first.
+    """The names and values of an object as two aligned arrays, last member first.
 
     A search therefore finds the last of a repeated name, and a member is replaced by putting
-    another in front.
+    another in front. Names are string values too.
     """
 
     names: Column
@@ -196,35 +215,55 @@ class JsonObject(NamedTuple):
         """From the result of `parse_object`, `as_members` or an element of `as_objects`."""
         return cls(F.reverse(F.map_keys(members)), F.reverse(F.map_values(members)))
 
-    def get(self, name: str | Column) -> Column:
+    def get(self, name: str) -> Column:
         """The value that counts for the name."""
-        return F.get(self.values, (F.array_position(self.names, name) - 1).cast("int"))
+        return self._find(F.lit(_MARK + name))
+
+    def get_nth(self, names: Sequence[str], place: Column) -> Column:
+        """The value that counts for one of the names."""
+        return self._find(_name_array(names)[place])
+
+    def get_all(self, names: Sequence[str]) -> Column:
+        """An array of the values that count for the names."""
+        return F.transform(_name_array(names), lambda name: self._find(name))
+
+    def renamed(self, rename: Callable[[Column], Column], unchanged: Collection[str]) -> "JsonObject":
+        """The object under other names. Listing common names that stay as they are saves work."""
 
-    def with_members(self, members: Mapping[str, Column]) -> "JsonObject":
-        """Set members to values; where a value is absent the object keeps what it has."""
-        names = [F.when(value.isNotNull(), name) for name, value in reversed(members.items())]
-        return JsonObject(
-            F.concat(F.array(*names), self.names),
-            F.concat(F.array(*reversed(members.values())), self.values),
-        )
+        def new_name(name: Column) -> Column:
+            changed = F.concat(F.lit(_MARK), bind(F.substr(name, F.lit(2)), rename))
+            return F.when(name.isin(_marked_names(unchanged)), name).otherwise(changed)
+
+        return self._replace(names=F.transform(self.names, new_name))
+
+    def with_members(self, names: Sequence[str], values: Column) -> "JsonObject":
+        """Set the names to an array of values; where a value is absent the object keeps what it has."""
+        set_names = F.filter(_name_array(names), lambda _, place: values[place].isNotNull())
+        return JsonObject(F.concat(set_names, self.names), F.concat(F.array_compact(values), self.values))
 
     def entries(self) -> Column:
-        """The members that count, as structs of ``name`` and ``value``."""
-        return F.array_compact(self._each(lambda name, value: F.struct(name.alias("name"), value.alias("value"))))
+        """Structs of ``name`` and ``value``; the value is absent where a later member overrides it."""
+        return self._with_winners(lambda names, values: F.arrays_zip(names.alias("name"), values.alias("value")))
 
     def source(self, without: Collection[str] = ()) -> Column:
         """The object as JSON text, with each name once."""
-        members = self._each(lambda name, value: F.concat(quoted(name), F.lit(":"), bind(value, to_source)), without)
+
+        def member(name: Column, value: Column) -> Column:
+            written = F.concat(F.lit('"'), F.substr(name, F.lit(2)), F.lit('":'), to_source(value))
+            return F.when(~name.isin(_marked_names(without)), written) if without else written
+
+        members = self._with_winners(lambda names, values: F.zip_with(names, values, member))
         return F.concat(F.lit("{"), F.array_join(F.reverse(members), ","), F.lit("}"))
 
-    def _each(self, describe: Callable[[Column, Column], Column], without: Collection[str] = ()) -> Column:
-        """``describe(name, value)`` for each member that counts, and null for the others."""
+    def _find(self, marked_name: Column) -> Column:
+        return F.get(self.values, (F.array_position(self.names, marked_name) - 1).cast("int"))
 
-        def over(names: Column, values: Column) -> Column:
-            def member(name: Column, place: Column) -> Column:
-                counts = F.array_position(names, name) == place + 1
-                return F.when(~name.isin(*without) & counts if without else counts, describe(name, values[place]))
+    def _with_winners(self, use: Callable[[Column, Column], Column]) -> Column:
+        """``use(names, values)``, with the values of overridden members absent."""
 
-            return F.transform(names, member)
+        def resolve(both: Column) -> Column:
+            names, values = both[0], both[1]
+            winners = F.transform(names, lambda name, place: F.when(F.array_position(names, name) > place, values[place]))
+            return use(names, F.when(F.size(F.array_distinct(names)) == F.size(names), values).otherwise(winners))
 
-        return bind(F.array(self.names, self.values), lambda both: over(both[0], both[1]))
+        return bind(F.array(self.names, self.values), resolve)

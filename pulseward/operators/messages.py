@@ -4,16 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pulseward.functions import json_values as json
 from pulseward.functions.clinical import VITAL_RANGES
-from pulseward.functions.fields import canonical_name, counted_instant, non_empty, stable_id, written_instant
+from pulseward.functions.fields import NUMERIC_FIELDS, USUAL_NAMES, canonical_name, counted_instant, non_empty, stable_id
 from pulseward.functions.json_values import JsonObject
+from pulseward.functions.times import parse_instant
 from pulseward.operators.enrichment import STANDARD_ENRICHERS, Enricher, enrich
 from pulseward.operators.layout import evaluate_once, spread
 from pulseward.operators.validation import Rule, error_codes, message_rules
-from pulseward.schemas import READING_FIELDS
+from pulseward.schemas import DOUBLE
+
+_TEXT_FIELDS = ("message_id", "activity_level")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -25,8 +27,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def with_canonical_names(decoded: DataFrame) -> DataFrame:
     """Add the arrays behind `fields`."""
-    sent = JsonObject.of(F.col("members"))
-    return evaluate_once(decoded, names=F.transform(sent.names, canonical_name), values=sent.values)
+    canonical = JsonObject.of(F.col("members")).renamed(canonical_name, USUAL_NAMES)
+    return evaluate_once(decoded, **canonical._asdict())
 
 
 def message_objects(messages: DataFrame) -> DataFrame:
@@ -56,24 +58,25 @@ def with_event_time(objects: DataFrame, guess_unreadable: bool = True) -> DataFr
     A time in no known form is guessed to be the arrival time, or left null. Text that is meant
     as ISO but cannot be read is never guessed at.
     """
-    value, written, counted = F.col("_time"), F.col("_written"), F.col("_counted")
-    text = json.as_string(value)
+    steps = ("_value", "_text", "_number", "_written", "_counted")
+    value, text, number, written, counted = map(F.col, steps)
     source = (
-        F.when(json.is_blank(value) | (json.as_number(value) == 0), "missing")
+        F.when(json.is_blank(value) | (number == 0), "missing")
         .when(text.contains("T"), F.when(written.isNull(), "iso_unparsed").otherwise("iso"))
         .when(written.isNotNull(), "datetime")
         .when(counted.isNotNull(), "epoch_ms")
         .otherwise("fallback" if guess_unreadable else "unreadable")
     )
     read = (
-        objects.withColumn("_time", fields().get("timestamp"))
-        .withColumns({"_written": written_instant(value), "_counted": counted_instant(value)})
+        objects.withColumn("_value", fields().get("timestamp"))
+        .withColumns({"_text": json.as_string(value), "_number": json.as_number(value)})
+        .withColumns({"_written": parse_instant(text), "_counted": counted_instant(number, text)})
         .withColumn("ts_source", source)
     )
     source = F.col("ts_source")
     instant = F.when(source == "fallback", F.col("arrived_at")).when(source != "missing", F.coalesce(written, counted))
     kept = F.when(source.isin("iso_unparsed", "fallback", "unreadable"), text)
-    return read.withColumns({"event_time": instant, "kept_text": kept}).drop("_time", "_written", "_counted")
+    return read.withColumns({"event_time": instant, "kept_text": kept}).drop(*steps)
 
 
 def check_messages(messages: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
@@ -82,28 +85,26 @@ def check_messages(messages: DataFrame, rules: Sequence[Rule] | None = None) ->
     Rules see the columns of a typed reading, with all numbers as doubles, and reach any other
     field through `fields`. ``errors`` lists the codes of the broken ones.
     """
-    objects = with_event_time(with_canonical_names(decode_messages(messages)))
-    sent = {name: F.col(f"_sent_{name}") for name in ("message_id", *READING_FIELDS)}
-    found = objects.withColumns({f"_sent_{name}": fields().get(name) for name in sent})
-
-    def typed(name: str) -> Column:
-        if isinstance(READING_FIELDS.get(name), T.NumericType):
-            return F.nanvl(json.as_number(sent[name]), F.lit(None))
-        return json.as_text(sent[name])
-
-    vitals = [sent[name] for name in VITAL_RANGES]
+    rules = message_rules() if rules is None else rules
+    sent = {name: f"_sent_{name}" for name in NUMERIC_FIELDS}
+    vitals = [F.col(sent[name]) for name in VITAL_RANGES]
+    found = with_event_time(with_canonical_names(decode_messages(messages))).withColumns(
+        {
+            **{name: json.bind(fields().get(name), json.as_text) for name in _TEXT_FIELDS},
+            **{column: fields().get(name) for name, column in sent.items()},
+        }
+    )
     malformed = F.coalesce(
         "reason",
-        F.when(F.greatest(*[~json.json_type(value).isin("number", "null") for value in vitals]), "type_error"),
-        F.when(F.greatest(*[json.is_nan(value) for value in vitals]), "not_a_number"),
+        F.when(F.greatest(*[~json.is_missing(value) & ~json.is_number(value) for value in vitals]), "type_error"),
+        F.when(F.greatest(*map(json.is_nan, vitals)), "not_a_number"),
     )
-    readings = found.withColumns(
-        {"patient_id": payload_patient(), **{name: typed(name) for name in sent}, "reason": malformed}
-    ).drop(*[f"_sent_{name}" for name in sent])
-
-    codes = error_codes(message_rules() if rules is None else rules)
-    checked = readings.withColumn("errors", F.when(F.col("reason").isNull(), codes).otherwise(F.array()))
-    return evaluate_once(checked, reason=F.coalesce("reason", F.when(F.size("errors") > 0, "invalid")))
+    numbers = {name: F.nanvl(json.as_number(F.col(column)), F.lit(None)) for name, column in sent.items()}
+    readings = found.withColumns({"reason": malformed, "patient_id": payload_patient(), **numbers}).drop(
+        "members", *sent.values()
+    )
+    checked = evaluate_once(readings, reason=F.coalesce("reason", *[F.when(rule.broken, "invalid") for rule in rules]))
+    return checked.withColumn("errors", F.when(F.col("reason") == "invalid", error_codes(rules)).otherwise(F.array()))
 
 
 def rejected_messages(checked: DataFrame) -> DataFrame:
@@ -118,10 +119,11 @@ def accepted_events(checked: DataFrame, enrichers: Sequence[Enricher] = STANDARD
     A column that an enricher adds becomes a field. A field whose value does not fit its column,
     such as an ``hrv`` in quotes, is passed on as sent, and so is every unknown field.
     """
+    numbers = F.array(*NUMERIC_FIELDS).cast("array<double>")
     accepted = checked.where(F.col("reason").isNull()).withColumns(
         {
+            "_before": F.struct("event_time", *_TEXT_FIELDS, numbers.alias("numbers")),
             "message_id": F.coalesce("message_id", stable_id("record_id", "payload")),
-            "_before": F.struct(*READING_FIELDS),
         }
     )
     enriched = enrich(accepted, enrichers)
@@ -129,18 +131,20 @@ def accepted_events(checked: DataFrame, enrichers: Sequence[Enricher] = STANDARD
     def value(name: str) -> Column:
         return json.to_value(F.col(name), enriched.schema[name].dataType)
 
-    def if_changed(name: str) -> Column:
-        before = F.col("_before")[name]
-        was_readable = before.isNotNull() | json.is_missing(fields().get(name))
-        return F.when(~F.col(name).eqNullSafe(before) & was_readable, value(name))
-
-    event = fields().with_members(
-        {
-            "message_id": value("message_id"),
-            "patient_id": value("patient_id"),
-            "timestamp": value("event_time"),
-            **{name: if_changed(name) for name in READING_FIELDS},
-            **{name: value(name) for name in enriched.columns if name not in accepted.columns},
-        }
-    )
-    return evaluate_once(enriched.withColumn("_event", F.array(*event)), names=F.col("_event")[0], values=F.col("_event")[1]).drop("_event", "_before")
+    def has_changed(name: str) -> Column:
+        return ~F.col(name).eqNullSafe(F.col(f"_before.{name}"))
+
+    def new_number(after: Column, place: Column) -> Column:
+        before = F.col("_before.numbers")[place]
+        was_readable = before.isNotNull() | json.is_missing(fields().get_nth(NUMERIC_FIELDS, place))
+        return F.when(~after.eqNullSafe(before) & was_readable, json.to_value(after, DOUBLE))
+
+    others = {
+        **{name: value(name) for name in enriched.columns if name not in accepted.columns},
+        **{name: F.when(has_changed(name), value(name)) for name in _TEXT_FIELDS},
+        "timestamp": F.when(has_changed("event_time") | (F.col("ts_source") != "iso"), value("event_time")),
+        "patient_id": F.nullif(value("patient_id"), fields().get("patient_id")),
+    }
+    changes = F.concat(F.array(*others.values()), F.transform(numbers, new_number))
+    changed = fields().with_members([*others, *NUMERIC_FIELDS], F.col("_changes"))
+    return enriched.withColumn("_changes", changes).withColumns(changed._asdict()).drop("_before", "_changes")

@@ -73,13 +73,13 @@ def message_rules() -> list[Rule]:
 
 def error_codes(rules: Sequence[Rule]) -> Column:
     """The codes of all broken rules, in the order of the rules."""
-    return F.array_compact(F.array(*[F.when(rule.broken, rule.code) for rule in rules]))
+    return error_messages([rule._replace(message=None) for rule in rules])
 
 
 def error_messages(rules: Sequence[Rule]) -> Column:
     """The messages of all broken rules; a rule without one reports its code."""
     texts = [F.when(rule.broken, rule.code if rule.message is None else rule.message) for rule in rules]
-    return F.array_compact(F.array(*texts))
+    return F.array_compact(F.array(*texts).cast("array<string>"))
 
 
 def validate_readings(readings: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:

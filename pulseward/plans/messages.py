@@ -39,12 +39,12 @@ def message_field_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message rewritten under canonical names, and how many of its names clashed on the way."""
     objects = message_objects(read_table(spark, data_dir, "sensor_raw")).withColumns(
         {
-            "field_names": F.sort_array(F.array_distinct(fields().names)),
+            "field_names": F.sort_array(F.array_distinct(F.transform(fields().names, json.as_string))),
             "patient_id": payload_patient(),
             "heart_rate": json.bind(fields().get("heart_rate"), json.as_number),
         }
     )
-    resolved = fields().with_members({"patient_id": json.to_value(F.col("patient_id"), STRING)})
+    resolved = fields().with_members(["patient_id"], F.array(json.to_value(F.col("patient_id"), STRING)))
     return objects.select(
         "record_id",
         "field_names",
@@ -70,9 +70,9 @@ def message_timestamp_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open schema of the raw feed: every spelling and value type, and when it was seen."""
     decoded = decode_messages(read_table(spark, data_dir, "sensor_raw"))
-    sent = decoded.select("arrived_at", F.inline(JsonObject.of(F.col("members")).entries()))
+    sent = decoded.select("arrived_at", F.inline(JsonObject.of(F.col("members")).entries())).dropna(subset="value")
     return (
-        sent.groupBy(F.col("name").alias("raw_name"), json.json_type(F.col("value")).alias("json_type"))
+        sent.groupBy(json.as_string(F.col("name")).alias("raw_name"), json.json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("record_count"),
             F.min("arrived_at").alias("first_seen"),

@@ -54,8 +54,8 @@ def run_monitoring(
     network = load_model(spark, model_store, model_name)
 
     def advance(messages: DataFrame, step: Step) -> None:
+        checked = check_messages(messages, rules)
         with (
-            cached(check_messages(messages, rules).drop("members")) as checked,
             cached(_scorable_events(accepted_events(checked, enrichers), network)) as events,
             closed_batches(events, step, window_seconds) as batches,
         ):

@@ -65,9 +65,9 @@ def test_typed_columns_become_members(spark):
         F.struct(F.lit([1, 2]).alias("list")).alias("nested"),
         F.lit(None).cast("int").alias("kept"),
     )
-    members = {field.name: json_values.to_value(F.col(field.name), field.dataType) for field in typed.schema}
+    values = F.array(*[json_values.to_value(F.col(field.name), field.dataType) for field in typed.schema])
     original = JsonObject.of(json_values.parse_object(F.lit('{"kept": 1, "text": 2}')))
-    assert json.loads(typed.select(original.with_members(members).source()).first()[0]) == {
+    assert json.loads(typed.select(original.with_members(typed.columns, values).source()).first()[0]) == {
         "kept": 1,
         "text": 'a"b',
         "number": math.inf,
