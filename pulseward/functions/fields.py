@@ -1,45 +1,12 @@
-"""What the fields of a message are called, whom they belong to and how they are read."""
-
-import math
-from collections.abc import Sequence
+"""Whom a record belongs to, and ids for records that have none."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pulseward.functions.json_values import JsonObject, as_number, as_string, as_text, bind
-from pulseward.functions.numbers import DECIMAL_TEXT, as_column
-from pulseward.functions.times import from_epoch_millis, parse_instant
-from pulseward.schemas import READING_FIELDS
+from pulseward.functions.numbers import as_column
 
 UNKNOWN_PATIENT = "unknown"
 
-USUAL_NAMES = ("message_id", "patient_id", "timestamp", *READING_FIELDS)
-NUMERIC_FIELDS = tuple(name for name, kind in READING_FIELDS.items() if isinstance(kind, T.NumericType))
-
-# Spellings whose canonical name does not follow from the snake-case rule.
-SPECIAL_NAMES = {
-    "Body Temperature": "temperature",
-    "Systolic Blood Pressure": "blood_pressure_systolic",
-    "Diastolic Blood Pressure": "blood_pressure_diastolic",
-    "Derived_HRV": "hrv",
-    "Derived_Pulse_Pressure": "pulse_pressure",
-    "Derived_BMI": "bmi",
-    "Derived_MAP": "map",
-}
-
-
-def snake_case(name: Column) -> Column:
-    """Lower case, with spaces as underscores and without parentheses."""
-    spaced = F.replace(F.replace(F.lower(name), F.lit("(")), F.lit(")"))
-    return F.replace(spaced, F.lit(" "), F.lit("_"))
-
-
-def canonical_name(name: Column) -> Column:
-    """The one name that all senders' spellings of a field share."""
-    special = F.create_map(*[F.lit(text) for pair in SPECIAL_NAMES.items() for text in pair])
-    return F.coalesce(F.try_element_at(special, name), snake_case(name))
-
 
 def non_empty(text: Column | str) -> Column:
     """The text unless it is empty. Nothing is trimmed."""
@@ -60,45 +27,5 @@ def patient_number(code: Column | str) -> Column:
 
 def stable_id(*identity: Column | str) -> Column:
     """An id shaped like a UUID that depends on the identity alone, so a replay repeats it."""
-    digest = F.sha2(F.to_json(F.array(*[as_column(part).cast("string") for part in identity])), 256)
-    return F.regexp_replace(digest, r"\A(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
-
-
-def counted_instant(number: Column, text: Column) -> Column:
-    """The instant of epoch milliseconds that were sent as a number or as a string of digits."""
-    return from_epoch_millis(F.coalesce(number, F.when(text.rlike(r"\A[0-9]++\z"), text).cast("double")))
-
-
-def lenient_number(value: Column) -> Column:
-    """A JSON number, or the decimal number that a JSON string holds."""
-    text = as_string(value)
-    return F.coalesce(as_number(value), F.when(text.rlike(DECIMAL_TEXT), text).cast("double"))
-
-
-def event_features(event: JsonObject, inputs: Sequence[str]) -> Column:
-    """An event's model inputs: 0 where absent, and NaN for null or anything else unusable."""
-
-    def feature(value: Column) -> Column:
-        return F.when(value.isNull(), 0.0).otherwise(F.coalesce(lenient_number(value), F.lit(math.nan)))
-
-    return F.transform(event.get_all(inputs), feature)
-
-
-def typed_event(event: JsonObject) -> Column:
-    """A JSON event in the layout of the archive, its other fields kept as JSON in ``extras``."""
-
-    def read_time(value: Column) -> Column:
-        return bind(as_string(value), lambda text: F.coalesce(parse_instant(text), counted_instant(as_number(value), text)))
-
-    instant = bind(event.get("timestamp"), read_time)
-
-    def assemble(numbers: Column) -> Column:
-        def field(name: str) -> Column:
-            if name in NUMERIC_FIELDS:
-                return numbers[NUMERIC_FIELDS.index(name)].try_cast(READING_FIELDS[name]).alias(name)
-            return bind(event.get(name), as_text).alias(name)
-
-        extras = event.source(without=USUAL_NAMES).alias("extras")
-        return F.struct(field("message_id"), instant.alias("event_time"), *map(field, READING_FIELDS), extras)
-
-    return bind(F.transform(event.get_all(NUMERIC_FIELDS), lenient_number), assemble)
+    digest = F.md5(F.concat_ws("/", *identity))
+    return F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")

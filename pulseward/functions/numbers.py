@@ -5,8 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"\A *+[+-]?+[0-9]++ *+\z"
-DECIMAL_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# Numbers as text, with an optional sign and surrounding spaces.
+INTEGER_TEXT = r" *+[+-]?+[0-9]++ *+"
+DECIMAL_TEXT = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 
 
 def as_column(value: Column | str) -> Column:

@@ -57,8 +57,17 @@ def parse_instant(text: Column) -> Column:
     return F.when(~near_limits | F.unix_millis(instant).between(_FIRST_MILLI, _LAST_MILLI), instant)
 
 
-def from_epoch_millis(millis: Column) -> Column:
-    """The instant of a count of milliseconds, fraction cut off; null outside the years 1 to 9999."""
+def iso_text(instant: Column | str) -> Column:
+    """An instant as ISO text in UTC. ``date_format`` would write it in the session's zone."""
+    return F.when(F.isnotnull(instant), F.btrim(F.to_json(F.array(instant), ISO_JSON), F.lit('["]')))
+
+
+def counted_instant(number: Column, text: Column) -> Column:
+    """The instant of epoch milliseconds, sent as a number or as a string of digits.
+
+    A fraction is cut off. Years outside 1 to 9999 give null.
+    """
+    millis = F.coalesce(number, F.when(text.rlike(r"\A[0-9]++\z"), text).cast("double"))
     in_range = (millis > _FIRST_MILLI - 1) & (millis < _LAST_MILLI + 1)
     return F.timestamp_millis(F.when(in_range, millis).cast("long"))
 

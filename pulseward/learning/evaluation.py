@@ -1,5 +1,6 @@
 """How well a model does, by aggregation over all its predictions."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from pulseward.learning.blocks import Shards
 from pulseward.learning.training import BATCH_ROWS
-from pulseward.operators.ordering import number_rows, running_sum
+from pulseward.operators.ordering import running_sum
+from pulseward.sources.tables import small_frame
+from pulseward.sources.workspace import durable
 
 SHUFFLES = 10
 
@@ -30,15 +33,18 @@ def regression_scores(predictions: DataFrame, by: Sequence[str] = ()) -> DataFra
 def scores_with_batch_loss(predictions: DataFrame, order: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """`regression_scores` beside the loss that a training loop logs: the plain mean over its batches.
 
-    The two differ when the last batch is short.
+    All batches but the last have one size, so only the rows of the last need to be told from the rest.
     """
-    numbered, _ = number_rows(predictions.select(order, "actual", "predicted"), [order], "place")
-    batches = numbered.groupBy(F.floor((F.col("place") - 1) / batch_rows)).agg(
-        F.avg(residual() * residual()).alias("loss")
-    )
-    losses = batches.agg(F.count("*").alias("batch_count"), F.avg("loss").alias("mean_batch_loss"))
-    halves = regression_scores(numbered).unionByName(losses, allowMissingColumns=True)
-    return halves.agg(*[F.max(name).alias(name) for name in halves.columns])
+    stored = durable(predictions.select(order, "actual", "predicted"))
+    scores = regression_scores(stored).first()
+    batch_count, mean_loss = math.ceil(scores.row_count / batch_rows), None
+    if batch_count:
+        last_rows = scores.row_count - (batch_count - 1) * batch_rows
+        last_loss = regression_scores(stored.orderBy(F.desc(order)).limit(last_rows)).first().mse
+        other_losses = (scores.mse * scores.row_count - last_loss * last_rows) / batch_rows
+        mean_loss = (other_losses + last_loss) / batch_count
+    schema = "row_count long, mse double, mae double, r2 double, batch_count long, mean_batch_loss double"
+    return small_frame(predictions.sparkSession, [(*scores, batch_count, mean_loss)], schema)
 
 
 def classifier_scores(scored: DataFrame, by: str, groups: Sequence[str], cut_offs: Mapping[str, Column]) -> DataFrame:
@@ -53,7 +59,8 @@ def classifier_scores(scored: DataFrame, by: str, groups: Sequence[str], cut_off
     )
     # A row without counts keeps a group in the result when it has no scores.
     placeholders = scored.sparkSession.range(1).select(F.explode(F.lit(list(groups))).alias(by))
-    ranked = running_sum(counts, [by], ["score"], negatives).unionByName(placeholders, allowMissingColumns=True)
+    ranked = running_sum(durable(counts), [by], ["score"], negatives)
+    ranked = ranked.unionByName(placeholders, allowMissingColumns=True)
 
     def confusion(name: str, flagged: Column) -> Column:
         cells = {

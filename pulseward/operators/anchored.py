@@ -3,15 +3,18 @@
 Where a batch opens depends on where the one before it did, which no window frame can express.
 Folding over each patient would put a busy patient's whole history into one task. Instead:
 
-1. Readings are range-partitioned by patient and time into even, sorted chunks.
-2. Each chunk sums up the patients at its two ends as a `Passage`. Chaining these tells every
-   chunk exactly how far the patient that it starts in the middle of has come.
-3. Each chunk places its own readings, one Arrow block at a time.
+1. Readings are cut by patient and time into even `Chunks`.
+2. For the patients who are cut, a pass over the times alone sums up each stretch as a `Passage`.
+   Chaining these tells every chunk exactly how far the patient that it starts with has come.
+3. The full rows are shuffled once, and each chunk places its own, one Arrow block at a time.
 
-Rows need a non-null ``patient_id`` and time, and a ``record_id`` that breaks ties.
+Rows need a non-null ``patient_id`` and time, and a unique ``record_id`` that breaks ties. They are
+read more than once, so they should be a scan or be stored.
 """
 
 from collections.abc import Iterator, Mapping
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseward.functions.times import floor_time, shift_time
+from pulseward.operators.chunks import CHUNK, Chunks
 from pulseward.operators.closing import ClosingRule, Passage, Progress
-from pulseward.operators.ordering import CHUNK, chunk_count, sorted_chunks
-from pulseward.schemas import BIGINT, INT, TIMESTAMP, struct_of
+from pulseward.schemas import BIGINT, INT, STRING, TIMESTAMP, struct_of
+
+Blocks = Iterator[pa.RecordBatch]
+Rules = Mapping[str, ClosingRule]
+Entries = dict[tuple[int, str], Progress]
 
 _PLACE = struct_of(batch_no=BIGINT, opened_at=TIMESTAMP, event_index=INT)
 _PASSAGE = "patient string, rule string, chunk long, rows long, horizon long, steps binary"
 _ENTRY = "chunk long, rule string, progress array<long>"
+_BATCH = "_batch"
 
 
 def assign_batches(rows: DataFrame, time: str, **rules: ClosingRule) -> DataFrame:
@@ -35,21 +43,11 @@ def assign_batches(rows: DataFrame, time: str, **rules: ClosingRule) -> DataFram
 
     All rules share one shuffle and one sort.
     """
-    chunks = sorted_chunks(rows, ["patient_id", time, "record_id"])
-    entries = _entries(chunks, time, rules) if chunk_count(chunks) > 1 else {}
-
-    def place_chunk(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        progress = {}
-        for block, times, new_patient in _patient_blocks(blocks, time):
-            for name, rule in rules.items():
-                before = progress.get(name) or entries.get((block[CHUNK][0].as_py(), name), Progress())
-                number, opened_at, index, progress[name] = rule.place(times, new_patient, before)
-                columns = [pa.array(number), pa.array(opened_at, block[time].type), pa.array(index, pa.int32())]
-                block = block.append_column(name, pa.StructArray.from_arrays(columns, _PLACE.names))
-            yield block
-
-    schema = T.StructType([*chunks.schema, *[T.StructField(name, _PLACE) for name in rules]])
-    return chunks.mapInArrow(place_chunk, schema).drop(CHUNK)
+    chunks = Chunks.of(rows, ["patient_id"], [time, "record_id"])
+    entries = _entries(rows, chunks, time, rules)
+    dealt = chunks.deal_sorted(rows)
+    schema = T.StructType([*dealt.schema, *[T.StructField(name, _PLACE) for name in rules]])
+    return dealt.mapInArrow(lambda blocks: _placed(blocks, time, rules, entries), schema).drop(CHUNK)
 
 
 def collect_batches(rows: DataFrame, time: str, rule: ClosingRule) -> DataFrame:
@@ -58,62 +56,110 @@ def collect_batches(rows: DataFrame, time: str, rule: ClosingRule) -> DataFrame:
     ``closed_at`` is the time of the reading or tick that closes the batch; without a timer it is
     null for a batch that is still waiting.
     """
-    member = F.struct(*[name for name in rows.columns if name != "patient_id"])
-    in_order = F.sort_array(F.collect_list(F.struct("batch.event_index", member.alias("member"))))
-    batches = (
-        assign_batches(rows, time, batch=rule)
-        .groupBy("patient_id", "batch.batch_no", "batch.opened_at")
-        .agg(F.max(time).alias("last_time"), in_order["member"].alias("members"))
-    )
-    due = shift_time("opened_at", rule.window)
+    chunks, rules = Chunks.of(rows, ["patient_id"], [time, "record_id"]), {_BATCH: rule}
+    chunks, entries = _cut_between_batches(chunks, _entries(rows, chunks, time, rules), rule)
+    member = rows.drop("patient_id").schema
+
+    def gather(blocks: Blocks) -> Blocks:
+        for block in _whole_batches(_placed(blocks, time, rules, entries)):
+            openers = _openers(block)
+            number, opened_at, _ = block[_BATCH].take(openers).flatten()
+            offsets = pa.array(np.append(openers, len(block)), pa.int32())
+            members = pa.ListArray.from_arrays(offsets, block.select(member.names).to_struct_array())
+            yield pa.record_batch([block["patient_id"].take(openers), number, opened_at, members], schema.names)
+
+    schema = struct_of(patient_id=STRING, batch_no=BIGINT, opened_at=TIMESTAMP, members=T.ArrayType(member))
+    last_time, due = F.element_at("members", -1)[time], shift_time("opened_at", rule.window)
     tick = floor_time(shift_time(due, rule.tick - 1), rule.tick) if rule.tick else None
-    return batches.withColumn("closed_at", F.when(F.col("last_time") >= due, F.col("last_time")).otherwise(tick))
+    closed_at = F.when(last_time >= due, last_time).otherwise(tick)
+    batches = chunks.deal_sorted(rows).mapInArrow(gather, schema)
+    return batches.withColumns({"last_time": last_time, "closed_at": closed_at})
 
 
-def _patient_blocks(blocks: Iterator[pa.RecordBatch], time: str):
+def _patient_blocks(blocks: Blocks, time: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Each block with its times, and the rows at which the patient changes within the chunk."""
     previous = None
-    for block in blocks:
-        if block.num_rows:
-            patients = block["patient_id"]
-            above = pa.concat_arrays([patients[:1] if previous is None else previous, patients[:-1]])
-            new_patient = pc.not_equal(patients, above).to_numpy(zero_copy_only=False)
-            previous = patients[-1:]
-            yield block, block[time].cast(pa.int64()).to_numpy(), new_patient
-
-
-def _entries(chunks: DataFrame, time: str, rules: Mapping[str, ClosingRule]) -> dict[tuple[int, str], Progress]:
+    for block in filter(len, blocks):
+        patients = block["patient_id"]
+        above = pa.concat_arrays([patients[:1] if previous is None else previous, patients[:-1]])
+        new_patient = pc.not_equal(patients, above).to_numpy(zero_copy_only=False)
+        previous = patients[-1:]
+        yield block, block[time].cast(pa.int64()).to_numpy(), new_patient
+
+
+def _placed(blocks: Blocks, time: str, rules: Rules, entries: Entries) -> Blocks:
+    """The blocks of one sorted chunk, with each row's place under each rule."""
+    progress = {}
+    for block, times, new_patient in _patient_blocks(blocks, time):
+        for name, rule in rules.items():
+            before = progress.get(name) or entries.get((block[CHUNK][0].as_py(), name), Progress())
+            number, opened_at, index, progress[name] = rule.place(times, new_patient, before)
+            columns = [pa.array(number), pa.array(opened_at, block[time].type), pa.array(index, pa.int32())]
+            block = block.append_column(name, pa.StructArray.from_arrays(columns, _PLACE.names))
+        yield block
+
+
+def _openers(placed: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(placed[_BATCH].field("event_index").to_numpy() == 0)
+
+
+def _whole_batches(placed: Blocks) -> Blocks:
+    """The same rows in blocks that end where a batch does."""
+    unfinished = []
+    for block in placed:
+        if len(openers := _openers(block)):
+            if unfinished or openers[-1]:
+                yield pa.concat_batches([*unfinished, block[: openers[-1]]])
+            unfinished, block = [], block[openers[-1] :]
+        unfinished.append(block)
+    if unfinished:
+        yield pa.concat_batches(unfinished)
+
+
+def _cut_between_batches(chunks: Chunks, entries: Entries, rule: ClosingRule) -> tuple[Chunks, Entries]:
+    """Move each cut that falls inside an open batch back to the row that opened it."""
+    cuts, moved = list(chunks.cuts), {}
+    for (chunk, name), entry in entries.items():
+        if entry.open_size:
+            patient = cuts[chunk - 1][0]
+            cuts[chunk - 1] = (patient, entry.due - rule.window, entry.opener)
+            moved[chunk, name] = Progress(batches=entry.batches - 1)
+    return replace(chunks, cuts=cuts), entries | moved
+
+
+def _entries(rows: DataFrame, chunks: Chunks, time: str, rules: Rules) -> Entries:
     """The progress with which each chunk is entered: at most one row per chunk and rule."""
-
-    def sum_up_ends(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends: dict[str, dict[str, Passage]] = {}
-        for block, times, new_patient in _patient_blocks(blocks, time):
-            chunk = block[CHUNK][0].as_py()
-            cuts = [0, *(np.flatnonzero(new_patient[1:]) + 1), len(times)]
-            for start, stop in sorted({(0, cuts[1]), (cuts[-2], cuts[-1])}):
-                patient = block["patient_id"][start].as_py()
-                if patient not in ends and len(ends) == 2:
-                    ends.popitem()
-                so_far = ends.setdefault(patient, {})
-                for name, rule in rules.items():
-                    passage = Passage.through(times[start:stop], rule)
-                    so_far[name] = so_far[name].then(passage) if name in so_far else passage
-        for patient, passages in ends.items():
-            for name, (rows, horizon, steps) in passages.items():
-                summary = {"rows": rows, "horizon": horizon, "steps": steps.tobytes()}
-                yield pa.RecordBatch.from_pylist([{"patient": patient, "rule": name, "chunk": chunk, **summary}])
-
-    def chain(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subject, progress = None, Progress()
-        for row in (row for block in blocks for row in block.to_pylist()):
-            if subject == (row["patient"], row["rule"]):
-                entry = {"chunk": row["chunk"], "rule": row["rule"], "progress": list(map(int, progress))}
-                yield pa.RecordBatch.from_pylist([entry])
-            else:
-                subject, progress = (row["patient"], row["rule"]), Progress()
-            steps = np.frombuffer(row["steps"], np.int64).reshape(4, -1)
-            progress = Passage(row["rows"], row["horizon"], steps).apply(progress)
-
-    passages = chunks.select(CHUNK, "patient_id", time).mapInArrow(sum_up_ends, _PASSAGE)
+    if not chunks.cuts:
+        return {}
+    timelines = chunks.deal_sorted(rows.select("patient_id", time, "record_id").where(chunks.in_cut_group()))
+    passages = timelines.mapInArrow(lambda blocks: _passages(blocks, time, rules), _PASSAGE)
     in_order = passages.repartition("patient", "rule").sortWithinPartitions("patient", "rule", "chunk")
-    return {(chunk, rule): Progress(*entry) for chunk, rule, entry in in_order.mapInArrow(chain, _ENTRY).collect()}
+    return {(chunk, rule): Progress(*entry) for chunk, rule, entry in in_order.mapInArrow(_chained, _ENTRY).collect()}
+
+
+def _passages(blocks: Blocks, time: str, rules: Rules) -> Blocks:
+    """One `Passage` for each patient of a sorted chunk and each rule."""
+    found: dict[tuple[str, str, int], Passage] = {}
+    for block, times, new_patient in _patient_blocks(blocks, time):
+        ids = block["record_id"].to_numpy()
+        for start, stop in pairwise([0, *(np.flatnonzero(new_patient[1:]) + 1), len(times)]):
+            for name, rule in rules.items():
+                key = (block["patient_id"][start].as_py(), name, block[CHUNK][0].as_py())
+                passage = Passage.through(times[start:stop], ids[start:stop], rule)
+                found[key] = found[key].then(passage) if key in found else passage
+    for (patient, name, chunk), (rows, horizon, steps) in found.items():
+        summary = {"rows": rows, "horizon": horizon, "steps": steps.tobytes()}
+        yield pa.RecordBatch.from_pylist([{"patient": patient, "rule": name, "chunk": chunk, **summary}])
+
+
+def _chained(passages: Blocks) -> Blocks:
+    """Walk through each patient's passages in order, noting the progress before all but the first."""
+    subject, progress = None, Progress()
+    for row in (row for block in passages for row in block.to_pylist()):
+        if subject == (row["patient"], row["rule"]):
+            entry = {"chunk": row["chunk"], "rule": row["rule"], "progress": list(map(int, progress))}
+            yield pa.RecordBatch.from_pylist([entry])
+        else:
+            subject, progress = (row["patient"], row["rule"]), Progress()
+        steps = np.frombuffer(row["steps"], np.int64).reshape(1 + len(progress), -1)
+        progress = Passage(row["rows"], row["horizon"], steps).apply(progress)

@@ -13,16 +13,23 @@ from pulseward.functions.times import micros
 WINDOW_SECONDS = 3.0
 TICK_SECONDS = 0.5
 
-_NEVER = 2**62
-_IDLE = -_NEVER
+_IDLE = -(2**62)
 
 
 class Progress(NamedTuple):
-    """How far a patient's batching has come. The fields may be arrays, one element per case."""
+    """How far a patient's batching has come. The fields may be arrays, one element per case.
+
+    Attributes:
+        due: When the open batch is due; long ago if none is open.
+        batches: How many batches have been opened.
+        open_size: The rows in the open batch.
+        opener: The id of its first row, which only a `Passage` keeps track of.
+    """
 
     due: int = _IDLE
     batches: int = 0
     open_size: int = 0
+    opener: int = 0
 
 
 @dataclass(frozen=True)
@@ -59,7 +66,7 @@ class ClosingRule:
         """The latest due time that the timer has dealt with by each of the times."""
         return times - times % self.tick if self.tick else np.full_like(times, _IDLE)
 
-    def first_opener(self, times: np.ndarray, due):
+    def first_opener(self, times: np.ndarray, due: int | np.ndarray) -> np.ndarray:
         """Which of one patient's times opens a batch first, given the due time of the open one."""
         reached = np.searchsorted(times, due)
         joins = self.last_tick(times.take(reached, mode="clip")) < due
@@ -75,7 +82,9 @@ class ClosingRule:
         joins = in_time & ~new_patient.take(reached, mode="clip")
         return np.clip(reached + joins, np.arange(1, len(times) + 1), len(times))
 
-    def place(self, times: np.ndarray, new_patient: np.ndarray, before: Progress):
+    def place(
+        self, times: np.ndarray, new_patient: np.ndarray, before: Progress
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, Progress]:
         """Batch number, opening time and index in the batch of each row, and the progress after them.
 
         Rows ahead of the first new patient continue from ``before``.
@@ -106,7 +115,7 @@ class Passage(NamedTuple):
     Only the due time of the open batch matters, and that is at most ``horizon``, one window after
     the stretch begins. So the effect is a step function with no more steps than that window has
     distinct times and ticks, however long the stretch is. Each column of ``steps`` holds the
-    latest due time that it applies to, then the due time, added batches and open size it leads to.
+    latest due time that it applies to, then the progress that it leads to, with batches as added.
     """
 
     rows: int
@@ -114,7 +123,8 @@ class Passage(NamedTuple):
     steps: np.ndarray
 
     @classmethod
-    def through(cls, times: np.ndarray, rule: ClosingRule) -> "Passage":
+    def through(cls, times: np.ndarray, ids: np.ndarray, rule: ClosingRule) -> "Passage":
+        """The passage through sorted times, whose rows have these ids."""
         count, horizon = len(times), int(times[0]) + rule.window
         early = times[: np.searchsorted(times, horizon) + 1]
         dues = np.union1d(early, rule.last_tick(early))
@@ -132,18 +142,19 @@ class Passage(NamedTuple):
         due = times[final] + rule.window
         stays_open = opens & (times[-1] < due)
         added = opens * (hops.take(first, mode="clip") + 1)
-        after = Progress(np.where(stays_open, due, _IDLE), added, stays_open * (count - final))
+        after = Progress(np.where(stays_open, due, _IDLE), added, stays_open * (count - final), stays_open * ids[final])
         return cls._compact(count, horizon, dues, after)
 
     def apply(self, before: Progress) -> Progress:
         """The progress after the stretch. A batch that is due only after it takes all its rows."""
         step = np.searchsorted(self.steps[0], before.due)
         swallowed = step == self.steps.shape[1]
-        _, due, added, size = self.steps.take(step, axis=1, mode="clip")
+        _, due, added, size, opener = self.steps.take(step, axis=1, mode="clip")
         return Progress(
             np.where(swallowed, before.due, due),
             before.batches + np.where(swallowed, 0, added),
             np.where(swallowed, before.open_size + self.rows, size),
+            np.where(swallowed, before.opener, opener),
         )
 
     def then(self, later: "Passage") -> "Passage":

@@ -1,4 +1,4 @@
-"""Removing repeats by aggregation, so that any number of copies collapses before the shuffle."""
+"""Removing repeats, in ways that hold up when a third of all rows are copies of one."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseward.functions.fields import non_empty
-from pulseward.functions.times import floor_time, shift_time
+from pulseward.functions.times import shift_time
+from pulseward.operators.ordering import running_max
 
 _ARRIVAL_ORDER = ("arrived_at", "record_id")
 
@@ -18,36 +19,35 @@ def distinct_rows(rows: DataFrame, position: str = "row_no") -> DataFrame:
     return sets.select(*rows.columns, "copy_count")
 
 
-def _earliest(columns: Sequence[str], *ahead: Column) -> Column:
-    others = [name for name in columns if name not in (*_ARRIVAL_ORDER, "message_id")]
-    return F.min(F.struct(*ahead, *_ARRIVAL_ORDER, *others)).alias("_first")
+def first_in_group(rows: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
+    """Each group's first row. Spark applies a limit on a rank in every task before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def _own_group() -> Column:
-    """Keeps readings without a message id apart, since nothing says that they are copies."""
-    return F.when(non_empty("message_id").isNull(), F.col("record_id")).alias("_alone")
+def first_per_message(readings: DataFrame) -> DataFrame:
+    """The first reading to arrive under each message id."""
+    return first_in_group(readings, ["message_id", _own_group()], _ARRIVAL_ORDER)
 
 
-def first_per_message(readings: DataFrame, columns: Sequence[str], **about_copies: Column) -> DataFrame:
-    """These columns of the first reading to arrive under each message id, and aggregates over its copies."""
-    aggregates = [column.alias(name) for name, column in about_copies.items()]
-    groups = readings.groupBy("message_id", _own_group()).agg(_earliest(columns), *aggregates)
-    return groups.select("message_id", "_first.*", *about_copies).select(*columns, *about_copies)
+def describe_copies(readings: DataFrame, of_first: Sequence[str], **aggregates: Column) -> DataFrame:
+    """For each message id, the arrival, id and given columns of its first reading, and aggregates over all."""
+    first = F.min(F.struct(*_ARRIVAL_ORDER, *of_first)).alias("_first")
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return readings.groupBy("message_id", _own_group()).agg(first, *named).select("message_id", "_first.*", *aggregates)
 
 
 def drop_recent_resends(readings: DataFrame, memory_micros: int) -> DataFrame:
     """Drop each reading whose message id last arrived, dropped or not, at most so long before.
 
-    Rows without a ``record_id`` stand for earlier arrivals: they suppress but never pass. In an
-    interval as long as the memory only the first copy can pass, so copies are aggregated per
-    interval and each interval is compared with the one before it.
+    Rows without a ``record_id`` stand for arrivals that were read earlier: they suppress but never pass.
     """
-    is_new = F.col("record_id").isNotNull().alias("_is_new")
-    interval = floor_time("arrived_at", memory_micros).alias("_interval")
-    intervals = readings.groupBy("message_id", _own_group(), interval).agg(
-        _earliest(readings.columns, is_new), F.max("arrived_at").alias("_last")
-    )
-    previous = F.lag("_last").over(Window.partitionBy("message_id", "_alone").orderBy("_interval"))
-    forgotten = previous.isNull() | (F.col("_first.arrived_at") > shift_time(previous, memory_micros))
-    passed = intervals.withColumn("_passes", F.col("_first._is_new") & forgotten).where("_passes")
-    return passed.select("message_id", "_first.*").select(*readings.columns)
+    marked = readings.withColumn("_is_new", F.col("record_id").isNotNull())
+    traced = running_max(marked, ["message_id"], ["_is_new", *_ARRIVAL_ORDER], F.col("arrived_at"))
+    is_resend = (F.col("message_id") != "") & (F.col("arrived_at") <= shift_time("preceding", memory_micros))
+    return traced.where(F.col("_is_new") & ~is_resend.eqNullSafe(True)).select(*readings.columns)
+
+
+def _own_group() -> Column:
+    """Keeps readings without a message id apart, since nothing says that they are copies."""
+    return F.when(non_empty("message_id").isNull(), F.col("record_id"))

@@ -5,39 +5,52 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pulseward.functions import json_values as json
-from pulseward.functions.fields import event_features, resolved_patient, typed_event
-from pulseward.functions.json_values import JsonObject
+from pulseward.functions.fields import resolved_patient
+from pulseward.functions.json_text import object_of, quoted
 from pulseward.functions.numbers import finite_or_null
 from pulseward.functions.times import ISO_JSON, epoch_seconds, from_epoch_seconds
 from pulseward.learning.dense import DenseNetwork
-from pulseward.operators.layout import evaluate_once
-from pulseward.operators.messages import decode_messages
+from pulseward.operators.messages import archived_element
 from pulseward.operators.scoring import batch_predictions
-from pulseward.schemas import DOUBLE, READING_FIELDS, SCORER_INPUTS
+from pulseward.schemas import DOUBLE, MESSAGE, PREDICTION, READING_FIELDS, SCORER_INPUTS, STRING, struct_of
+from pulseward.sources.payloads import (
+    READING_COLUMNS,
+    USUAL_FIELDS,
+    as_number,
+    as_text,
+    decode_payloads,
+    lenient_number,
+    reading_columns,
+    to_json,
+)
 
 
 def event_struct(value_of: Callable[[str], Column] = F.col) -> Column:
     """A typed reading under the names and in the order that it has in JSON."""
-    columns = {"message_id": "message_id", "patient_id": "patient_id", "timestamp": "event_time"}
-    columns |= {name: name for name in READING_FIELDS}
-    return F.struct(*[value_of(column).alias(name) for name, column in columns.items()])
+    return F.struct(*[value_of("event_time" if name == "timestamp" else name).alias(name) for name in USUAL_FIELDS])
 
 
-def reading_payload() -> Column:
-    """A typed reading as standard JSON with all its fields; NaN and infinity become null."""
+def reading_payload(explicit_nulls: bool = True) -> Column:
+    """A typed reading as standard JSON, in which NaN and infinity count as null."""
 
     def value_of(name: str) -> Column:
         return finite_or_null(name) if READING_FIELDS.get(name) == DOUBLE else F.col(name)
 
-    return F.to_json(event_struct(value_of), {**ISO_JSON, "ignoreNullFields": "false"})
+    return F.to_json(event_struct(value_of), {**ISO_JSON, "ignoreNullFields": str(not explicit_nulls)})
+
+
+def attribute_messages(messages: DataFrame) -> DataFrame:
+    """Add the ``patient_id`` that each event message belongs to, and a ``reason`` if it is no JSON object."""
+    decoded = decode_payloads(messages, lambda sent: {"patient_id": as_text(sent.get("patient_id"))}, patient_id=STRING)
+    return decoded.withColumn("patient_id", resolved_patient())
 
 
 def request_messages(batches: DataFrame, events_json: Column) -> DataFrame:
     """Closed batches as scoring requests, keyed by patient and named after their first record."""
-    envelope = json.object_source(
-        patient_id=json.quoted(F.col("patient_id")),
+    envelope = object_of(
+        patient_id=quoted("patient_id"),
         events=events_json,
         batch_size=F.size("members"),
         timestamp=epoch_seconds("closed_at"),
@@ -52,83 +65,116 @@ def request_messages(batches: DataFrame, events_json: Column) -> DataFrame:
     )
 
 
-def first_bad_feature(features: Column, inputs: Sequence[str]) -> dict[str, Column]:
-    """``event_index`` and ``feature_name`` of the first feature in a batch that is not finite."""
-    unusable = F.transform(F.flatten(features), lambda value: F.abs(value) >= math.inf)
-    place = F.nullif(F.array_position(unusable, True), F.lit(0)) - 1
-    return {
-        "event_index": F.floor(place / len(inputs)).cast("int"),
-        "feature_name": F.get(F.lit(list(inputs)), (place % len(inputs)).cast("int")),
-    }
-
-
-def open_envelopes(messages: DataFrame, *names: str) -> DataFrame:
-    """Decode messages, resolve their ``patient_id`` and add each named member as ``sent_<name>``."""
-    envelope = JsonObject.of(F.col("members"))
-    members = {f"sent_{name}": envelope.get(name) for name in ("patient_id", *names)}
-    opened = evaluate_once(decode_messages(messages), reason=F.col("reason"), **members)
-    return opened.withColumn("patient_id", resolved_patient(json.as_text(F.col("sent_patient_id"))))
-
-
-def _each_object(objects: Column, read: Callable[[JsonObject], Column]) -> Column:
-    as_arrays = F.transform(objects, lambda members: F.when(members.isNotNull(), F.array(*JsonObject.of(members))))
-    return F.transform(as_arrays, lambda both: F.when(both.isNotNull(), read(JsonObject(both[0], both[1]))))
-
-
-def check_requests(messages: DataFrame, inputs: Sequence[str] = SCORER_INPUTS) -> DataFrame:
-    """Decode scoring requests into ``features``. ``reason`` is null where they can be scored."""
-    events = F.col("sent_events")
-    opened = open_envelopes(messages, "events", "timestamp")
-    features = _each_object(json.as_objects(events), lambda event: event_features(event, inputs))
-    located = evaluate_once(opened, features=features).withColumns(first_bad_feature(F.col("features"), inputs))
-    reason = (
-        F.when(json.is_missing(events) | (events == "[]"), "empty_batch")
-        .when(F.col("features").isNull(), "bad_events")
-        .when(F.col("event_index").isNotNull(), "bad_feature")
+def check_requests(
+    messages: DataFrame, inputs: Sequence[str] = SCORER_INPUTS, keep_events: bool = True
+) -> DataFrame:
+    """Decode scoring requests into ``features``, a vector per event in which an absent input is 0.
+
+    ``reason`` is null where a request can be scored. Otherwise it keeps its payload, and
+    ``event_index`` and ``feature_name`` point at the first value that is no finite number.
+    """
+
+    def read(sent: dict) -> dict:
+        events = sent.get("events")
+        request = {"patient_id": as_text(sent.get("patient_id"))}
+        if events is None or events == []:
+            return request | {"reason": "empty_batch"}
+        if type(events) is not list or set(map(type, events)) != {dict}:
+            return request | {"reason": "bad_events"}
+        features = [[lenient_number(event.get(name, 0.0)) for name in inputs] for event in events]
+        for place, vector in enumerate(features):
+            if not all(usable := list(map(math.isfinite, vector))):
+                fault = {"event_index": place, "feature_name": inputs[usable.index(False)]}
+                return request | fault | {"reason": "bad_feature"}
+        if keep_events:
+            request["features"] = features
+            request["message_ids"] = [as_text(event.get("message_id")) for event in events]
+            request["events_json"], request["timestamp_json"] = to_json(events), to_json(sent.get("timestamp"))
+        return request
+
+    decoded = decode_payloads(
+        messages,
+        read,
+        patient_id=STRING,
+        event_index=T.IntegerType(),
+        feature_name=STRING,
+        features=T.ArrayType(T.ArrayType(DOUBLE)),
+        message_ids=T.ArrayType(STRING),
+        events_json=STRING,
+        timestamp_json=STRING,
     )
-    return evaluate_once(located, reason=F.coalesce("reason", reason))
+    rejected_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    return decoded.withColumns({"patient_id": resolved_patient(), "payload": rejected_payload})
 
 
 def rejected_requests(checked: DataFrame) -> DataFrame:
     """The requests that cannot be scored, unchanged, with what is at fault."""
-    return checked.where(F.col("reason").isNotNull()).select(
-        "record_id", "msg_key", "payload", "arrived_at", "patient_id", "reason", "event_index", "feature_name"
-    )
+    rejected = checked.where(F.col("reason").isNotNull())
+    return rejected.select(*MESSAGE.names, "patient_id", "reason", "event_index", "feature_name")
 
 
 def result_messages(checked: DataFrame, network: DenseNetwork) -> DataFrame:
-    """Score the sound requests. Events and timestamp pass through; prediction i is for event i."""
+    """Score the sound requests. Events and timestamp pass through; prediction i is for event i.
+
+    ``message_ids`` and ``predictions`` stand beside the payload, so most readers need not parse it.
+    """
     sound = checked.where(F.col("reason").isNull())
-    envelope = json.object_source(
-        patient_id=json.quoted(F.col("patient_id")),
+    envelope = object_of(
+        patient_id=quoted("patient_id"),
         batch_size=F.size("predictions"),
-        events=json.to_source(F.col("sent_events")),
+        events=F.col("events_json"),
         predictions=F.to_json("predictions"),
-        timestamp=json.to_source(F.col("sent_timestamp")),
+        timestamp=F.col("timestamp_json"),
     )
     return sound.withColumn("predictions", batch_predictions(network, F.col("features"))).select(
-        "record_id", F.col("patient_id").alias("msg_key"), envelope.alias("payload"), "arrived_at"
+        "record_id",
+        F.col("patient_id").alias("msg_key"),
+        envelope.alias("payload"),
+        "arrived_at",
+        "message_ids",
+        "predictions",
     )
 
 
 def decode_results(messages: DataFrame) -> DataFrame:
     """Result messages as typed scored batches. ``reason`` is null where the payload is an object."""
-
-    def objects(name: str) -> Column:
-        return F.transform(json.as_elements(F.col(f"sent_{name}")), json.as_members)
-
-    def typed_prediction(item: JsonObject) -> Column:
-        return F.struct(
-            json.as_boolean(item.get("anomaly")).alias("anomaly"),
-            json.as_number(item.get("score")).alias("score"),
-            json.as_string(item.get("risk_level")).alias("risk_level"),
-        )
-
-    return open_envelopes(messages, "batch_size", "timestamp", "events", "predictions").withColumns(
+    decoded = decode_payloads(
+        messages,
+        _result_columns,
+        patient_id=STRING,
+        batch_size=DOUBLE,
+        batch_time=DOUBLE,
+        events=T.ArrayType(struct_of(**READING_COLUMNS)),
+        predictions=T.ArrayType(PREDICTION),
+    )
+    return decoded.withColumns(
         {
-            "batch_size": json.as_number(F.col("sent_batch_size")).try_cast("int"),
-            "batch_time": from_epoch_seconds(json.as_number(F.col("sent_timestamp"))),
-            "events": _each_object(objects("events"), typed_event),
-            "predictions": _each_object(objects("predictions"), typed_prediction),
+            "batch_size": F.col("batch_size").try_cast("int"),
+            "batch_time": from_epoch_seconds(F.col("batch_time")),
+            "events": F.transform("events", archived_element),
         }
     )
+
+
+def _result_columns(sent: dict) -> dict:
+    return {
+        "patient_id": as_text(sent.get("patient_id")),
+        "batch_size": as_number(sent.get("batch_size")),
+        "batch_time": as_number(sent.get("timestamp")),
+        "events": _each_object(sent.get("events"), reading_columns),
+        "predictions": _each_object(sent.get("predictions"), _prediction_columns),
+    }
+
+
+def _prediction_columns(sent: dict) -> dict:
+    anomaly = sent.get("anomaly")
+    return {
+        "anomaly": anomaly if type(anomaly) is bool else None,
+        "score": as_number(sent.get("score")),
+        "risk_level": as_text(sent.get("risk_level")),
+    }
+
+
+def _each_object(items: object, read: Callable[[dict], dict]) -> list | None:
+    """Other elements stay as nulls, which keeps events and predictions aligned."""
+    return [read(item) if type(item) is dict else None for item in items] if type(items) is list else None

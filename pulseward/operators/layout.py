@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, but later filters and projections reuse the values.
 
-    Catalyst pushes a filter down by copying the expressions that it mentions, which would parse
-    a payload once per mention. It does not look behind a generator, even one that yields one row.
+    Catalyst pushes a filter down by copying the expressions that it mentions, which would split
+    a line once per mention. It does not look behind a generator, even one that yields one row.
     """
     kept = [name for name in rows.columns if name not in columns]
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select(*kept, F.inline(F.array(values)))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few files out to all cores. A scan that fills them is not shuffled."""
-    if scan.isStreaming:
-        return scan
+def spread(scan: DataFrame, *identity: str) -> DataFrame:
+    """Deal a scan of a few files out to all cores. A scan that fills them is not shuffled.
+
+    Columns that identify a row spare Spark the sort that it does before a round-robin deal.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() > 2 * cores or len(scan.inputFiles()) >= cores:
         return scan
-    return scan.repartition(cores)
+    return scan.repartition(cores, *identity)

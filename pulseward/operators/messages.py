@@ -1,150 +1,142 @@
-"""From raw device messages to validated, enriched events, without leaving the JVM."""
+"""From raw device messages to validated, enriched events."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseward.functions import json_values as json
 from pulseward.functions.clinical import VITAL_RANGES
-from pulseward.functions.fields import NUMERIC_FIELDS, USUAL_NAMES, canonical_name, counted_instant, non_empty, stable_id
-from pulseward.functions.json_values import JsonObject
-from pulseward.functions.times import parse_instant
+from pulseward.functions.fields import stable_id
+from pulseward.functions.json_text import member, members_of, object_of
+from pulseward.functions.times import ISO_JSON, counted_instant, iso_text, parse_instant
 from pulseward.operators.enrichment import STANDARD_ENRICHERS, Enricher, enrich
-from pulseward.operators.layout import evaluate_once, spread
-from pulseward.operators.validation import Rule, error_codes, message_rules
-from pulseward.schemas import DOUBLE
+from pulseward.operators.validation import Rule, error_codes, lacks_timestamp, message_rules
+from pulseward.schemas import MESSAGE, READING_FIELDS, STRING
+from pulseward.sources.payloads import READING_COLUMNS, USUAL_FIELDS, canonical_fields, decode_payloads, reading_columns
 
-_TEXT_FIELDS = ("message_id", "activity_level")
+_CHECKED_COLUMNS = {*MESSAGE.names, *READING_COLUMNS, "event_time", "ts_source", "reason", "errors"}
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the ``members`` of each payload that is a JSON object, and a ``reason`` for the others."""
-    parsed = evaluate_once(spread(messages), members=json.parse_object(F.col("payload")))
-    fault = F.when(json.is_json(F.col("payload")), "not_object").otherwise("bad_json")
-    return parsed.withColumn("reason", F.when(F.col("members").isNull(), fault))
+    """Add each payload's fields as the columns of a reading, or a ``reason`` if it is no JSON object."""
 
+    def read(sent: dict) -> dict:
+        fields = canonical_fields(sent)
+        # The stamp of an earlier pass gives way to that of this one.
+        fields.pop("processed_at", None)
+        return reading_columns(fields)
 
-def with_canonical_names(decoded: DataFrame) -> DataFrame:
-    """Add the arrays behind `fields`."""
-    canonical = JsonObject.of(F.col("members")).renamed(canonical_name, USUAL_NAMES)
-    return evaluate_once(decoded, **canonical._asdict())
+    return decode_payloads(messages, read, **READING_COLUMNS)
 
 
-def message_objects(messages: DataFrame) -> DataFrame:
-    """The messages that are JSON objects, valid or not, under canonical names."""
-    return with_canonical_names(decode_messages(messages).where(F.col("members").isNotNull()))
-
-
-def fields() -> JsonObject:
-    """The fields of a decoded message under their canonical names."""
-    return JsonObject(F.col("names"), F.col("values"))
-
-
-def payload_patient() -> Column:
-    """The patient id in a payload as text, or null.
-
-    A blank id under one spelling may hide a real one that the sender put under another.
-    """
-    sent = JsonObject.of(F.col("members"))
-    hidden = F.coalesce(sent.get("Patient ID"), sent.get("patient id"))
-    value = json.bind(fields().get("patient_id"), lambda last: F.when(json.is_blank(last), hidden).otherwise(last))
-    return json.bind(value, lambda found: non_empty(json.as_text(found)))
-
-
-def with_event_time(objects: DataFrame, guess_unreadable: bool = True) -> DataFrame:
-    """Add ``event_time``, how it was read (``ts_source``) and any unreadable text (``kept_text``).
+def with_event_time(decoded: DataFrame, guess_unreadable: bool = True) -> DataFrame:
+    """Add ``event_time`` and how it was read, as ``ts_source``.
 
     A time in no known form is guessed to be the arrival time, or left null. Text that is meant
     as ISO but cannot be read is never guessed at.
     """
-    steps = ("_value", "_text", "_number", "_written", "_counted")
-    value, text, number, written, counted = map(F.col, steps)
-    source = (
-        F.when(json.is_blank(value) | (number == 0), "missing")
+    text, written, counted, source = map(F.col, ("timestamp", "_written", "_counted", "ts_source"))
+    form = (
+        F.when(lacks_timestamp(), "missing")
         .when(text.contains("T"), F.when(written.isNull(), "iso_unparsed").otherwise("iso"))
         .when(written.isNotNull(), "datetime")
         .when(counted.isNotNull(), "epoch_ms")
         .otherwise("fallback" if guess_unreadable else "unreadable")
     )
-    read = (
-        objects.withColumn("_value", fields().get("timestamp"))
-        .withColumns({"_text": json.as_string(value), "_number": json.as_number(value)})
-        .withColumns({"_written": parse_instant(text), "_counted": counted_instant(number, text)})
-        .withColumn("ts_source", source)
-    )
-    source = F.col("ts_source")
     instant = F.when(source == "fallback", F.col("arrived_at")).when(source != "missing", F.coalesce(written, counted))
-    kept = F.when(source.isin("iso_unparsed", "fallback", "unreadable"), text)
-    return read.withColumns({"event_time": instant, "kept_text": kept}).drop(*steps)
+    attempts = {"_written": parse_instant(text), "_counted": counted_instant(F.col("timestamp_number"), text)}
+    return decoded.withColumns(attempts).withColumn("ts_source", form).withColumn("event_time", instant).drop(*attempts)
 
 
 def check_messages(messages: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Decode, rename and validate. ``reason`` is null for an accepted message.
 
-    Rules see the columns of a typed reading, with all numbers as doubles, and reach any other
-    field through `fields`. ``errors`` lists the codes of the broken ones.
+    Rules see the columns of a typed reading, and all other fields in the JSON object ``extras``.
+    ``errors`` lists the codes of the broken ones. Only a rejected message keeps its payload.
     """
     rules = message_rules() if rules is None else rules
-    sent = {name: f"_sent_{name}" for name in NUMERIC_FIELDS}
-    vitals = [F.col(sent[name]) for name in VITAL_RANGES]
-    found = with_event_time(with_canonical_names(decode_messages(messages))).withColumns(
-        {
-            **{name: json.bind(fields().get(name), json.as_text) for name in _TEXT_FIELDS},
-            **{column: fields().get(name) for name, column in sent.items()},
-        }
-    )
-    malformed = F.coalesce(
+    sent = {name: F.col("misfits")[name]["json"] for name in VITAL_RANGES}
+    mistyped = [F.col(name).isNull() & ~value.isin("null", "NaN") for name, value in sent.items()]
+    reason = F.coalesce(
         "reason",
-        F.when(F.greatest(*[~json.is_missing(value) & ~json.is_number(value) for value in vitals]), "type_error"),
-        F.when(F.greatest(*map(json.is_nan, vitals)), "not_a_number"),
+        F.when(F.greatest(*mistyped), "type_error"),
+        F.when(F.lit("NaN").isin(*sent.values()), "not_a_number"),
+        *[F.when(rule.broken, "invalid") for rule in rules],
     )
-    numbers = {name: F.nanvl(json.as_number(F.col(column)), F.lit(None)) for name, column in sent.items()}
-    readings = found.withColumns({"reason": malformed, "patient_id": payload_patient(), **numbers}).drop(
-        "members", *sent.values()
+    checked = with_event_time(decode_messages(messages)).withColumn("reason", reason)
+    return checked.withColumns(
+        {
+            "errors": F.when(F.col("reason") == "invalid", error_codes(rules)).otherwise(F.array()),
+            "message_id": F.coalesce("message_id", stable_id("record_id", "payload")),
+            "payload": F.when(F.col("reason").isNotNull(), F.col("payload")),
+        }
     )
-    checked = evaluate_once(readings, reason=F.coalesce("reason", *[F.when(rule.broken, "invalid") for rule in rules]))
-    return checked.withColumn("errors", F.when(F.col("reason") == "invalid", error_codes(rules)).otherwise(F.array()))
 
 
 def rejected_messages(checked: DataFrame) -> DataFrame:
     """The messages that validation turned away, unchanged, with the reason."""
-    rejected = checked.where(F.col("reason").isNotNull())
-    return rejected.select("record_id", "msg_key", "payload", "arrived_at", "reason", "errors")
+    return checked.where(F.col("reason").isNotNull()).select(*MESSAGE.names, "reason", "errors")
 
 
 def accepted_events(checked: DataFrame, enrichers: Sequence[Enricher] = STANDARD_ENRICHERS) -> DataFrame:
-    """Enrich the accepted messages and write the outcome back into their `fields`.
+    """The accepted messages, enriched and with their ``timestamp`` as ISO text.
 
-    A column that an enricher adds becomes a field. A field whose value does not fit its column,
-    such as an ``hrv`` in quotes, is passed on as sent, and so is every unknown field.
+    A column that an enricher adds becomes a field of the event. A value that does not fit its
+    column, such as an ``hrv`` in quotes, is passed on as sent unless it is a null that got filled.
     """
-    numbers = F.array(*NUMERIC_FIELDS).cast("array<double>")
-    accepted = checked.where(F.col("reason").isNull()).withColumns(
-        {
-            "_before": F.struct("event_time", *_TEXT_FIELDS, numbers.alias("numbers")),
-            "message_id": F.coalesce("message_id", stable_id("record_id", "payload")),
-        }
+    is_iso = F.col("ts_source").isin("iso", "iso_unparsed")
+    timestamp = F.when(is_iso, F.col("timestamp")).otherwise(iso_text("event_time"))
+    enriched = enrich(checked.where(F.col("reason").isNull()).withColumn("timestamp", timestamp), enrichers)
+    unfilled = [F.when(F.isnull(name), name) for name in USUAL_FIELDS]
+    standing = F.map_filter("misfits", lambda name, sent: (sent["json"] != "null") | name.isin(unfilled))
+    return enriched.withColumn("misfits", standing)
+
+
+def event_payload(events: DataFrame) -> Column:
+    """One of the `accepted_events` as JSON, with every field that it came with or was given."""
+    usual = [F.when(F.col("misfits")[name].isNull(), F.col(name)).alias(name) for name in USUAL_FIELDS]
+    in_columns = F.to_json(F.struct(*usual, *_added_columns(events)), ISO_JSON)
+    return object_of(*_other_members(F.col), members_of(in_columns))
+
+
+def event_feature(name: str) -> Column:
+    """A model input of one of the `accepted_events`: null if absent, NaN if null or otherwise unusable."""
+    return F.coalesce(F.col("misfits")[name]["number"], name)
+
+
+def archived_event(events: DataFrame) -> Column:
+    """One of the `accepted_events` in the layout of the archive."""
+    added = members_of(F.to_json(F.struct(*_added_columns(events)), ISO_JSON))
+    return _archived(F.col, F.col("event_time"), added)
+
+
+def archived_element(event: Column) -> Column:
+    """A struct of decoded reading columns in the layout of the archive."""
+    text = event["timestamp"]
+    instant = F.coalesce(parse_instant(text), counted_instant(event["timestamp_number"], text))
+    return F.when(event.isNotNull(), _archived(event.getField, instant))
+
+
+def _archived(value_of: Callable[[str], Column], event_time: Column, *more_members: Column) -> Column:
+    def field(name: str) -> Column:
+        if READING_FIELDS[name] == STRING:
+            return value_of(name).alias(name)
+        # The number that the scorer read in a misfit, so that rescoring starts from the same inputs.
+        return F.coalesce(value_of("misfits")[name]["number"].try_cast(READING_FIELDS[name]), value_of(name)).alias(name)
+
+    return F.struct(
+        value_of("message_id").alias("message_id"),
+        event_time.alias("event_time"),
+        *map(field, READING_FIELDS),
+        object_of(*_other_members(value_of), *more_members).alias("extras"),
     )
-    enriched = enrich(accepted, enrichers)
-
-    def value(name: str) -> Column:
-        return json.to_value(F.col(name), enriched.schema[name].dataType)
-
-    def has_changed(name: str) -> Column:
-        return ~F.col(name).eqNullSafe(F.col(f"_before.{name}"))
-
-    def new_number(after: Column, place: Column) -> Column:
-        before = F.col("_before.numbers")[place]
-        was_readable = before.isNotNull() | json.is_missing(fields().get_nth(NUMERIC_FIELDS, place))
-        return F.when(~after.eqNullSafe(before) & was_readable, json.to_value(after, DOUBLE))
-
-    others = {
-        **{name: value(name) for name in enriched.columns if name not in accepted.columns},
-        **{name: F.when(has_changed(name), value(name)) for name in _TEXT_FIELDS},
-        "timestamp": F.when(has_changed("event_time") | (F.col("ts_source") != "iso"), value("event_time")),
-        "patient_id": F.nullif(value("patient_id"), fields().get("patient_id")),
-    }
-    changes = F.concat(F.array(*others.values()), F.transform(numbers, new_number))
-    changed = fields().with_members([*others, *NUMERIC_FIELDS], F.col("_changes"))
-    return enriched.withColumn("_changes", changes).withColumns(changed._asdict()).drop("_before", "_changes")
+
+
+def _other_members(value_of: Callable[[str], Column]) -> list[Column]:
+    """The JSON members of the fields that no column holds as they were sent."""
+    misfits = F.transform(F.map_entries(value_of("misfits")), lambda sent: member(sent["key"], sent["value"]["json"]))
+    return [members_of(value_of("extras")), misfits]
+
+
+def _added_columns(events: DataFrame) -> list[str]:
+    return [name for name in events.columns if name not in _CHECKED_COLUMNS]

@@ -1,62 +1,30 @@
 """Ranks and running aggregates over groups that may be too large for one task.
 
-A window puts each group into a single task. Here the rows are range-partitioned by group *and*
-order, so a large group spans many even chunks. Each chunk is worked on alone and then corrected
-by what the chunks before it add up to. That correction has at most two rows per chunk, however
-large the data is.
+A window puts each group into a single task. Here it runs over `Chunks` instead, and the groups
+that are cut are corrected by what their other chunks add up to. The input is read more than once,
+so it should be a scan or be stored.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pulseward.sources.workspace import durable
+from pulseward.operators.chunks import CHUNK, Chunks
 
-CHUNK = "_chunk"
 
-Order = Sequence[Column | str]
-
-
-def sorted_chunks(rows: DataFrame, order: Order) -> DataFrame:
-    """The rows in a total order, each sorted partition numbered in `CHUNK`.
-
-    Range bounds come from a sample, so the layout is checkpointed: all readers, and a task that
-    is run again, must see the same chunks.
-    """
-    laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return durable(laid_out.withColumn(CHUNK, F.spark_partition_id()))
-
-
-def chunk_count(chunks: DataFrame) -> int:
-    return max(chunks.rdd.getNumPartitions(), 1)
-
-
-def number_rows(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
-    """Number all rows from 1 in the given order, with one shuffle; also returns how many there are."""
-    chunks = sorted_chunks(rows, order)
-    sizes = dict(chunks.groupBy(CHUNK).count().collect())
-    starts = [0]
-    for chunk in range(chunk_count(chunks)):
-        starts.append(starts[-1] + sizes.get(chunk, 0))
-    # The low 33 bits of this id count the rows of a partition.
-    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col(CHUNK)]
-    return chunks.withColumn(name, start + place + 1).drop(CHUNK), starts[-1]
-
-
-def running_sum(rows: DataFrame, by: Sequence[str], order: Order, value: Column) -> DataFrame:
+def running_sum(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
     """Add ``preceding``, the sum over a group's earlier rows, and ``overall``, that over all of them."""
-    return _scan(rows, by, order, value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    return _scan(rows, by, order, F.sum, value, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
-def running_max(rows: DataFrame, by: Sequence[str], order: Order, value: Column) -> DataFrame:
+def running_max(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
     """Add ``preceding``, the maximum over a group's earlier rows if any, and ``overall``."""
-    return _scan(rows, by, order, value, F.max, F.greatest)
+    return _scan(rows, by, order, F.max, value, F.greatest)
 
 
-def number_within(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each group's rows from 1. The result stays sorted by group and order."""
+def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1. A group that spans partitions runs through them in order."""
     counted = running_sum(rows, by, order, F.lit(1))
     return counted.withColumn(name, F.col("preceding") + 1).drop("preceding", "overall")
 
@@ -64,28 +32,28 @@ def number_within(rows: DataFrame, by: Sequence[str], order: Order, name: str) -
 def _scan(
     rows: DataFrame,
     by: Sequence[str],
-    order: Order,
-    value: Column,
+    order: Sequence[str],
     aggregate: Callable[[Column], Column],
+    value: Column,
     merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    chunks = sorted_chunks(rows, [*by, *order])
-    count = chunk_count(chunks)
-    part = Window.partitionBy(CHUNK, *by).orderBy(*order)
-    local = chunks.repartitionById(count, CHUNK).withColumns(_before_and_overall(aggregate(value), part))
-    if count == 1:
-        return local.withColumn("preceding", merge(F.col("preceding"), F.lit(None))).drop(CHUNK)
-
+    chunks = Chunks.of(rows, by, order)
     group = Window.partitionBy(*by)
+    if not chunks.cuts:
+        whole = rows.withColumns(_before_and_overall(aggregate(value), group.orderBy(*order)))
+        return whole.withColumn("preceding", merge(F.col("preceding"), F.lit(None)))
+
+    # At most two rows for each chunk, however large the data is.
     seams = (
-        chunks.groupBy(CHUNK, *by)
+        chunks.label(rows.where(chunks.in_cut_group()))
+        .groupBy(*by, CHUNK)
         .agg(aggregate(value).alias("part"))
         .withColumns(_before_and_overall(aggregate(F.col("part")), group.orderBy(CHUNK)))
-        .withColumn("parts", F.count("*").over(group))
-        .where(F.col("parts") > 1)
-        .select(F.struct(CHUNK, *by, "preceding", "overall").alias("_seam"))
+        .select(F.struct(*by, CHUNK, "preceding", "overall").alias("_seam"))
     )
-    same_part = [F.col(name).eqNullSafe(F.col("_seam")[name]) for name in (CHUNK, *by)]
+    part = Window.partitionBy(*by, CHUNK).orderBy(*order)
+    local = chunks.deal(rows).withColumns(_before_and_overall(aggregate(value), part))
+    same_part = [F.col(name).eqNullSafe(F.col("_seam")[name]) for name in (*by, CHUNK)]
     corrected = {
         "preceding": merge(F.col("preceding"), F.col("_seam.preceding")),
         "overall": F.coalesce("_seam.overall", "overall"),
@@ -93,7 +61,7 @@ def _scan(
     return local.join(F.broadcast(seams), same_part, "left").withColumns(corrected).drop("_seam", CHUNK)
 
 
-def _before_and_overall(aggregate: Column, ordered) -> dict[str, Column]:
+def _before_and_overall(aggregate: Column, ordered: WindowSpec) -> dict[str, Column]:
     return {
         "preceding": aggregate.over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
         "overall": aggregate.over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),

@@ -11,6 +11,7 @@ from pulseward.functions.numbers import finite_or_null
 from pulseward.operators.ordering import number_within
 from pulseward.operators.quantiles import QUARTILES, quartiles, ranked_values
 from pulseward.sources.tables import small_frame
+from pulseward.sources.workspace import durable
 
 
 def unpivot(rows: DataFrame, kept: Sequence[str], columns: Sequence[str], name: str, as_type: str) -> DataFrame:
@@ -91,15 +92,16 @@ def category_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's values with count, share and rank. Null is listed, but has no share or rank."""
     cells = unpivot(rows, [], columns, "column_name", "string").withColumnRenamed("value", "category")
     counts = cells.groupBy("column_name", "category").agg(F.count("*").alias("row_count"))
-    totals = cells.groupBy("column_name").agg(F.count("category").alias("known"))
-    known = F.col("category").isNotNull()
-    ranked = number_within(counts, ["column_name"], [known.desc(), F.desc("row_count"), "category"], "rank")
+    known, row_count = F.col("category").isNotNull(), F.col("row_count")
+    counts = durable(counts.withColumn("rarity", F.when(known, -row_count).otherwise(0)))
     # One total for each of the columns.
-    return ranked.join(F.broadcast(totals), "column_name").select(
+    totals = F.broadcast(counts.groupBy("column_name").agg(F.sum(F.when(known, row_count)).alias("known")))
+    ranked = number_within(counts, ["column_name"], ["rarity", "category"], "rank")
+    return ranked.join(totals, "column_name").select(
         "column_name",
         "category",
         "row_count",
-        F.when(known, F.col("row_count") / F.col("known")).alias("share"),
+        F.when(known, row_count / F.col("known")).alias("share"),
         F.when(known, F.col("rank")).cast("int").alias("frequency_rank"),
     )
 

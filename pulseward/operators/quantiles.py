@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.operators.ordering import running_sum
+from pulseward.sources.workspace import durable
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -22,7 +23,7 @@ def ranked_values(rows: DataFrame, by: Sequence[str], value: Column) -> DataFram
     """
     values = rows.select(*by, value.alias("value")).where(F.col("value").isNotNull())
     counts = values.groupBy(*by, "value").agg(F.count("*").alias("copies"))
-    return running_sum(counts, by, ["value"], F.col("copies"))
+    return running_sum(durable(counts), by, ["value"], F.col("copies"))
 
 
 def quantile(fraction: float) -> Column:

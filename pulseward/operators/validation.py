@@ -66,9 +66,14 @@ def reading_rules() -> list[Rule]:
     ]
 
 
+def lacks_timestamp() -> Column:
+    """Whether a decoded message's timestamp is absent, null, empty or the number 0."""
+    return non_empty("timestamp").isNull() & (F.zeroifnull("timestamp_number") == 0)
+
+
 def message_rules() -> list[Rule]:
     """The rules for decoded messages, whose timestamp must be present but need not be readable."""
-    return _standard_rules(F.col("ts_source") == "missing", F.col)
+    return _standard_rules(lacks_timestamp(), F.col)
 
 
 def error_codes(rules: Sequence[Rule]) -> Column:

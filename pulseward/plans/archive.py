@@ -96,7 +96,7 @@ def _first_copies(valid: DataFrame, wanted: Column) -> DataFrame:
     candidates = valid.where(wanted)
     elsewhere = valid.where(~wanted).select("message_id", "arrived_at", "record_id", "event_time")
     rivals = elsewhere.join(candidates.select("message_id").distinct(), "message_id", "left_semi")
-    return first_per_message(candidates.unionByName(rivals, allowMissingColumns=True), valid.columns).where(wanted)
+    return first_per_message(candidates.unionByName(rivals, allowMissingColumns=True)).where(wanted)
 
 
 def _replace_dates(rows: DataFrame, table: str, first: date, last: date) -> None:

@@ -1,6 +1,6 @@
 """Replaying stored readings into per-patient batches under the different closing rules."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.functions.fields import resolved_patient
@@ -35,10 +35,10 @@ def anchored_batches_event_close(spark: SparkSession, data_dir: str) -> DataFram
 
 def anchored_batches_timer_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's batch and place in it when a batch ends exactly one window after it opens."""
-    timeline = _timeline(spark, data_dir, "event_time")
-    placed = assign_batches(timeline, "event_time", batch=ClosingRule.on_timer())
-    members = placed.select("record_id", "patient_id", "batch.*")
-    return members.withColumn("batch_size", F.count("*").over(Window.partitionBy("patient_id", "batch_no")).cast("int"))
+    batches = collect_batches(_timeline(spark, data_dir, "event_time"), "event_time", ClosingRule.on_timer())
+    sized = batches.withColumn("batch_size", F.size("members"))
+    placed = sized.select("*", F.posexplode("members.record_id").alias("event_index", "record_id"))
+    return placed.select("record_id", "patient_id", "batch_no", "opened_at", "event_index", "batch_size")
 
 
 def tumbling_window_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pulseward.functions.clinical import body_mass_index, mean_arterial_pressure
 from pulseward.functions.numbers import all_finite, finite_or_null
 from pulseward.operators.charts import binned_scatter, box_plot, uniform_sample
 from pulseward.operators.dedup import distinct_rows
-from pulseward.operators.features import SEED, STUDY_INPUTS, TARGET, one_hot, study_rows
+from pulseward.operators.features import STUDY_INPUTS, TARGET, one_hot, study_rows
 from pulseward.operators.profiling import category_shares, correlations, describe, missing_columns, missing_flags
 from pulseward.operators.roster import coverage, sensor_events
+from pulseward.operators.splitting import SEED
 from pulseward.schemas import LOADED_LINE
 from pulseward.sources.csv_exports import loaded_rows, parse_lines, read_lines, rejected_lines
 from pulseward.sources.sinks import replace_table

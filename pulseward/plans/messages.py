@@ -1,27 +1,36 @@
 """Reports on the raw message feeds: what was sent, how it was read and what was turned away."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pulseward.functions import json_values as json
-from pulseward.functions.fields import canonical_name, non_empty, resolved_patient
-from pulseward.functions.json_values import JsonObject
+from pulseward.functions.fields import non_empty, resolved_patient
 from pulseward.functions.numbers import finite_or_null
 from pulseward.operators.envelopes import check_requests, rejected_requests
-from pulseward.operators.messages import (
-    check_messages,
-    decode_messages,
-    fields,
-    message_objects,
-    payload_patient,
-    rejected_messages,
-    with_event_time,
+from pulseward.operators.messages import check_messages, rejected_messages, with_event_time
+from pulseward.schemas import DOUBLE, INT, MESSAGE, STRING
+from pulseward.sources.payloads import (
+    as_number,
+    canonical_fields,
+    canonical_name,
+    decode_payloads,
+    reading_columns,
+    to_json,
 )
-from pulseward.schemas import MESSAGE, STRING
 from pulseward.sources.sinks import replace_table
 from pulseward.sources.tables import read_output, read_table, table_path
 from pulseward.sources.workspace import new_folder
 
+_JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
+
+
+def _objects(spark: SparkSession, data_dir: str, read: Callable[[dict], dict], **columns: T.DataType) -> DataFrame:
+    """The raw messages that are JSON objects, valid or not, decoded only as far as a report needs."""
+    decoded = decode_payloads(read_table(spark, data_dir, "sensor_raw"), read, **columns)
+    return decoded.where(F.col("reason").isNull())
+
 
 def run_quarantine(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Rebuild the table ``quarantine`` from a stored feed, so that no rejected message is lost silently."""
@@ -37,65 +46,80 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_field_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message rewritten under canonical names, and how many of its names clashed on the way."""
-    objects = message_objects(read_table(spark, data_dir, "sensor_raw")).withColumns(
-        {
-            "field_names": F.sort_array(F.array_distinct(F.transform(fields().names, json.as_string))),
-            "patient_id": payload_patient(),
-            "heart_rate": json.bind(fields().get("heart_rate"), json.as_number),
+
+    def read(sent: dict) -> dict:
+        fields = canonical_fields(sent)
+        return {
+            "field_names": sorted(fields),
+            "clash_count": len(sent) - len(fields),
+            "patient_id": fields.get("patient_id") or None,
+            "heart_rate": as_number(fields.get("heart_rate")),
+            "normalized": to_json(fields),
         }
-    )
-    resolved = fields().with_members(["patient_id"], F.array(json.to_value(F.col("patient_id"), STRING)))
-    return objects.select(
-        "record_id",
-        "field_names",
-        (F.size(F.array_distinct(F.map_keys("members"))) - F.size("field_names")).alias("clash_count"),
-        "patient_id",
-        finite_or_null("heart_rate").alias("heart_rate"),
-        resolved.source().alias("normalized"),
-    )
+
+    columns = {
+        "field_names": T.ArrayType(STRING),
+        "clash_count": INT,
+        "patient_id": STRING,
+        "heart_rate": DOUBLE,
+        "normalized": STRING,
+    }
+    rewritten = _objects(spark, data_dir, read, **columns).select("record_id", *columns)
+    return rewritten.withColumn("heart_rate", finite_or_null("heart_rate"))
+
+
+def _message_times(spark: SparkSession, data_dir: str, guess_unreadable: bool) -> DataFrame:
+    def read(sent: dict) -> dict:
+        return reading_columns({"timestamp": canonical_fields(sent).get("timestamp")})
+
+    sent = _objects(spark, data_dir, read, timestamp=STRING, timestamp_number=DOUBLE)
+    kept_text = F.when(F.col("ts_source").isin("iso_unparsed", "fallback", "unreadable"), F.col("timestamp"))
+    timed = with_event_time(sent, guess_unreadable)
+    return timed.select("record_id", "ts_source", "event_time", kept_text.alias("kept_text"))
 
 
 def message_timestamp_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's time in UTC and how it was read; an unreadable one is taken to be its arrival."""
-    timed = with_event_time(message_objects(read_table(spark, data_dir, "sensor_raw")))
-    return timed.select("record_id", "ts_source", "event_time", "kept_text")
+    return _message_times(spark, data_dir, guess_unreadable=True)
 
 
 def message_timestamp_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's time without guessing: an unreadable one stays null, and its text is kept."""
-    timed = with_event_time(message_objects(read_table(spark, data_dir, "sensor_raw")), guess_unreadable=False)
-    return timed.select("record_id", "ts_source", "event_time", "kept_text")
+    return _message_times(spark, data_dir, guess_unreadable=False)
 
 
 def message_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open schema of the raw feed: every spelling and value type, and when it was seen."""
-    decoded = decode_messages(read_table(spark, data_dir, "sensor_raw"))
-    sent = decoded.select("arrived_at", F.inline(JsonObject.of(F.col("members")).entries())).dropna(subset="value")
-    return (
-        sent.groupBy(json.as_string(F.col("name")).alias("raw_name"), json.json_type(F.col("value")).alias("json_type"))
-        .agg(
-            F.count("*").alias("record_count"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
-        )
-        .select(
-            "raw_name",
-            "json_type",
-            canonical_name(F.col("raw_name")).alias("canonical_name"),
-            "record_count",
-            "first_seen",
-            "last_seen",
-        )
+    """The open schema of the raw feed: every spelling and value type, and when it was seen.
+
+    Most messages share their list of names and types, so lists are counted before they are taken apart.
+    """
+
+    def read(sent: dict) -> dict:
+        return {"raw_name": list(sent), "json_type": [_JSON_TYPES.get(type(value), "null") for value in sent.values()]}
+
+    shapes = (
+        _objects(spark, data_dir, read, raw_name=T.ArrayType(STRING), json_type=T.ArrayType(STRING))
+        .groupBy("raw_name", "json_type")
+        .agg(F.count("*").alias("records"), F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
     )
+    fields = (
+        shapes.select(F.inline(F.arrays_zip("raw_name", "json_type")), "records", "first", "last")
+        .groupBy("raw_name", "json_type")
+        .agg(F.sum("records").alias("record_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+    )
+    canonical = F.pandas_udf(lambda names: names.map(canonical_name), STRING)("raw_name").alias("canonical_name")
+    return fields.select("raw_name", "json_type", canonical, "record_count", "first_seen", "last_seen")
 
 
 def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each patient's messages were attributed. A key that disagrees with its payload breaks their order."""
-    ids = message_objects(read_table(spark, data_dir, "sensor_raw")).select(
-        payload_patient().alias("in_payload"), non_empty("msg_key").alias("key")
-    )
-    in_payload, key = F.col("in_payload"), F.col("key")
-    return ids.groupBy(resolved_patient(in_payload, key).alias("patient_id")).agg(
+
+    def read(sent: dict) -> dict:
+        return {"patient_id": canonical_fields(sent).get("patient_id")}
+
+    in_payload, key = non_empty("patient_id"), non_empty("msg_key")
+    objects = _objects(spark, data_dir, read, patient_id=STRING)
+    return objects.groupBy(resolved_patient().alias("patient_id")).agg(
         F.count("*").alias("record_count"),
         F.count(in_payload).alias("from_payload"),
         F.count_if(in_payload.isNull() & key.isNotNull()).alias("from_key"),
@@ -106,5 +130,5 @@ def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inference_request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch requests that cannot be scored, with the first event and feature at fault."""
-    rejected = rejected_requests(check_requests(read_table(spark, data_dir, "inference_request")))
-    return rejected.select("record_id", "patient_id", "reason", "event_index", "feature_name")
+    checked = check_requests(read_table(spark, data_dir, "inference_request"), keep_events=False)
+    return rejected_requests(checked).select("record_id", "patient_id", "reason", "event_index", "feature_name")

@@ -14,7 +14,7 @@ from pulseward.functions.fields import non_empty, resolved_patient
 from pulseward.functions.numbers import is_finite, positive_or_null
 from pulseward.functions.times import seconds_between, utc_date
 from pulseward.operators.closing import WINDOW_SECONDS
-from pulseward.operators.dedup import first_per_message
+from pulseward.operators.dedup import describe_copies
 from pulseward.operators.enrichment import enrich, fill_activity_level
 from pulseward.operators.envelopes import reading_payload
 from pulseward.operators.ordering import number_within, running_max
@@ -110,13 +110,13 @@ def activity_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first reading of each message id, how often it came and whether its copies disagree."""
     vitals = F.struct(*VITAL_RANGES)
-    return first_per_message(
-        _readings(spark, data_dir),
-        ["record_id", "message_id", "patient_id", "arrived_at"],
-        copy_count=F.count("*"),
-        last_arrived_at=F.max("arrived_at"),
-        conflicting=F.min(vitals) != F.max(vitals),
-    )
+    about_copies = {
+        "copy_count": F.count("*"),
+        "last_arrived_at": F.max("arrived_at"),
+        "conflicting": F.min(vitals) != F.max(vitals),
+    }
+    described = describe_copies(_readings(spark, data_dir), ["patient_id"], **about_copies)
+    return described.select("record_id", "message_id", "patient_id", "arrived_at", *about_copies)
 
 
 def late_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,9 +176,12 @@ def run_publish(spark: SparkSession, source: str, output: str, partitions: int =
     order of arrival. A rerun replaces the table.
     """
     keyed = spark.read.schema(READING).parquet(source).withColumn("key", resolved_patient())
-    placed = keyed.withColumn("topic_partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
-    numbered = number_within(placed.drop("msg_key"), ["topic_partition", "key"], ["arrived_at", "record_id"], "key_sequence")
-    messages = numbered.sortWithinPartitions("topic_partition", "key", "key_sequence").select("record_id", "key", "key_sequence", reading_payload().alias("value"), "topic_partition")
+    numbered = number_within(keyed.drop("msg_key"), ["key"], ["arrived_at", "record_id"], "key_sequence")
+    messages = (
+        numbered.withColumn("topic_partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+        .sortWithinPartitions("topic_partition", "key", "key_sequence")
+        .select("record_id", "key", "key_sequence", reading_payload().alias("value"), "topic_partition")
+    )
     replace_table(messages, f"{output}/messages", by=["topic_partition"])
     return read_output(spark, f"{output}/messages", messages.schema)
 

@@ -10,8 +10,9 @@ from pulseward.learning.blocks import Shards
 from pulseward.learning.dense import DenseNetwork
 from pulseward.learning.evaluation import classifier_scores
 from pulseward.learning.training import Scaling, descend_in_batches
-from pulseward.operators.features import SEED, labelled_rows, train_split, with_fixed_split
+from pulseward.operators.features import labelled_rows
 from pulseward.operators.scoring import feature_vector, model_output, scorable_readings
+from pulseward.operators.splitting import SEED, train_split, with_fixed_split
 from pulseward.schemas import EXPORT_ROW, SCORER_INPUTS
 from pulseward.sources.model_store import load_model, load_models, save_model
 from pulseward.sources.sinks import replace_table

@@ -11,19 +11,16 @@ from pulseward.learning.evaluation import permutation_losses, regression_scores,
 from pulseward.learning.linear import fit_linear
 from pulseward.learning.training import EPOCHS, descend_exactly
 from pulseward.operators.charts import BINS, histogram, kernel_density
-from pulseward.operators.features import (
+from pulseward.operators.features import STUDY_INPUTS, TARGET, is_complete, prepared_rows, study_rows
+from pulseward.operators.scoring import model_output
+from pulseward.operators.splitting import (
     SEED,
-    STUDY_INPUTS,
-    TARGET,
     TEST_SHARE,
-    is_complete,
-    prepared_rows,
-    study_rows,
     train_split,
     with_fixed_split,
     with_random_split,
+    with_shuffle_no,
 )
-from pulseward.operators.scoring import model_output
 from pulseward.schemas import EXPORT_ROW
 from pulseward.sources.model_store import load_model, save_model
 from pulseward.sources.sinks import replace_table
@@ -69,8 +66,8 @@ def training_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random 80/20 split of the prepared rows, each split in a shuffled order."""
-    rows = _prepared(spark, _export_path(data_dir)).select("row_no", TARGET)
-    return with_random_split(rows).select("row_no", "split_name", "shuffle_no", TARGET)
+    rows = durable(_prepared(spark, _export_path(data_dir)).select("row_no", TARGET))
+    return with_shuffle_no(with_random_split(rows)).select("row_no", "split_name", "shuffle_no", TARGET)
 
 
 def run_study(
@@ -88,7 +85,7 @@ def run_study(
     """
     if regressor not in regressors.REGRESSORS:
         raise ValueError(f"unknown regressor {regressor!r}; choose from {', '.join(regressors.REGRESSORS)}")
-    rows = with_random_split(_prepared(spark, source), test_share, seed)
+    rows = with_random_split(durable(_prepared(spark, source)), test_share, seed)
     fit = regressors.REGRESSORS[regressor](train_split(rows), STUDY_INPUTS, TARGET, seed)
     return _evaluate(fit, rows, output)
 
@@ -122,7 +119,7 @@ def run_attention_training(
     Beside the study's tables it writes and returns ``history``: each epoch's mean training loss,
     then the final metrics of both splits.
     """
-    rows = with_random_split(_prepared(spark, source), TEST_SHARE, seed)
+    rows = with_random_split(durable(_prepared(spark, source)), TEST_SHARE, seed)
     shape = AttentionShape(depth, width, heads, feed_width)
     fit = regressors.attention(train_split(rows), STUDY_INPUTS, TARGET, seed, shape, epochs)
     final = regression_scores(_evaluate(fit, rows, output), ["split_name"]).withColumns(
@@ -179,7 +176,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permutation importance within each split, to see whether the ranking holds on unseen rows."""
-    rows = with_random_split(_prepared(spark, _export_path(data_dir)))
+    rows = with_random_split(durable(_prepared(spark, _export_path(data_dir))))
     train, test = (
         linear_importances(rows.where(F.col("split_name") == name)).select(F.lit(name).alias("split_name"), "*")
         for name in ("train", "test")

@@ -58,7 +58,7 @@ def _typed(text: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StringType):
         return F.when(~text.isin(*NULL_MARKERS), text)
     shape = INTEGER_TEXT if isinstance(kind, T.IntegralType) else DECIMAL_TEXT
-    return F.when(text.rlike(shape), text).try_cast(kind)
+    return F.when(text.rlike(rf"\A{shape}\z"), text).try_cast(kind)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

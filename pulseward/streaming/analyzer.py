@@ -19,18 +19,17 @@ def write_archive_and_alerts(records: DataFrame, archive: str, alerts: str, batc
 
     Each write replaces the micro-batch's own folders, so a stop between the two does no harm.
     """
-    with cached(records):
-        critical = alerts_for(records, threshold)
-        if is_kafka(alerts):
-            publish(alert_messages(critical), alerts, batch_id)
-        else:
-            append_micro_batch(critical, alerts, batch_id, by=[ARCHIVE_DATE])
-        append_micro_batch(records, archive, batch_id, by=[ARCHIVE_DATE])
+    critical = alerts_for(records, threshold)
+    if is_kafka(alerts):
+        publish(alert_messages(critical), alerts, batch_id)
+    else:
+        append_micro_batch(critical, alerts, batch_id, by=[ARCHIVE_DATE])
+    append_micro_batch(records, archive, batch_id, by=[ARCHIVE_DATE])
 
 
 def _analyze(results: DataFrame, archive: str, alerts: str, batch_id: int, threshold: float) -> None:
-    unseen = first_deliveries(results, archive, ARCHIVE_DATE, batch_id)
-    write_archive_and_alerts(archive_records(unseen), archive, alerts, batch_id, threshold)
+    with cached(archive_records(first_deliveries(results, archive, ARCHIVE_DATE, batch_id))) as records:
+        write_archive_and_alerts(records, archive, alerts, batch_id, threshold)
 
 
 def run_analyzer(

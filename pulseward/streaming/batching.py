@@ -10,8 +10,8 @@ from pulseward.functions.fields import resolved_patient
 from pulseward.functions.times import ISO_JSON
 from pulseward.operators.anchored import collect_batches
 from pulseward.operators.closing import WINDOW_SECONDS, ClosingRule
-from pulseward.operators.envelopes import event_struct, open_envelopes, request_messages
-from pulseward.schemas import MESSAGE, READING
+from pulseward.operators.envelopes import attribute_messages, event_struct, request_messages
+from pulseward.schemas import READING
 from pulseward.sources.sinks import append_micro_batch
 from pulseward.sources.tables import read_output, stream_files, table_path
 from pulseward.sources.topics import publish, stream_messages
@@ -64,7 +64,7 @@ def run_message_batching(
     """Batch a topic of JSON events, such as the validation service's, passing each on untouched."""
 
     def advance(messages: DataFrame, step: Step) -> None:
-        with cached(open_envelopes(messages).select(*MESSAGE.names, "patient_id", "reason")) as opened:
+        with cached(attribute_messages(messages)) as opened:
             is_sound = F.col("reason").isNull()
             append_micro_batch(opened.where(~is_sound), quarantine, step.batch_id)
             events = opened.where(is_sound).drop("msg_key", "reason")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulseward.operators.envelopes import check_requests, rejected_requests, result_messages
-from pulseward.schemas import MESSAGE, PREDICTION
+from pulseward.schemas import BIGINT, PREDICTION, STRING, struct_of
 from pulseward.sources.model_store import load_model
 from pulseward.sources.sinks import append_micro_batch
 from pulseward.sources.tables import read_output, table_path
@@ -12,6 +13,11 @@ from pulseward.sources.topics import publish, stream_messages
 from pulseward.sources.workspace import cached, new_folder
 from pulseward.streaming.runner import CATCH_UP, Pace, run_stream
 
+# Typed columns beside each published payload.
+RESULT_SUMMARY = struct_of(
+    record_id=BIGINT, msg_key=STRING, message_ids=T.ArrayType(STRING), predictions=T.ArrayType(PREDICTION)
+)
+
 
 def run_inference(
     spark: SparkSession,
@@ -30,7 +36,7 @@ def run_inference(
     network = load_model(spark, model_store, model_name)
 
     def write(requests: DataFrame, batch_id: int) -> None:
-        with cached(check_requests(requests, network.inputs).drop("members")) as checked:
+        with cached(check_requests(requests, network.inputs)) as checked:
             publish(result_messages(checked, network), output, batch_id)
             append_micro_batch(rejected_requests(checked), quarantine, batch_id)
 
@@ -42,16 +48,14 @@ def inference_service(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_folder(spark, "inference")
     source, store = table_path(data_dir, "inference_request"), table_path(data_dir, "model_store")
     run_inference(spark, source, f"{run}/results", f"{run}/quarantine", f"{run}/checkpoint", store)
-    layout = f"batch_size int, events array<struct<message_id: string>>, predictions array<{PREDICTION.simpleString()}>"
-    results = read_output(spark, f"{run}/results", MESSAGE).withColumn("result", F.from_json("payload", layout))
-    pairs = F.arrays_zip(F.col("result.events").alias("event"), F.col("result.predictions").alias("prediction"))
-    return results.select("record_id", "msg_key", "result.batch_size", F.posexplode(pairs).alias("event_index", "pair")).select(
+    results = read_output(spark, f"{run}/results", RESULT_SUMMARY)
+    return results.select("*", F.posexplode("predictions").alias("event_index", "prediction")).select(
         "record_id",
         "event_index",
         F.col("msg_key").alias("patient_id"),
-        "batch_size",
-        "pair.event.message_id",
-        "pair.prediction.score",
-        "pair.prediction.anomaly",
-        "pair.prediction.risk_level",
+        F.size("message_ids").alias("batch_size"),
+        F.get("message_ids", "event_index").alias("message_id"),
+        "prediction.score",
+        "prediction.anomaly",
+        "prediction.risk_level",
     )

@@ -4,21 +4,26 @@ The result is that of the services run one after another, but each message is pa
 only typed events cross the shuffle.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseward.functions.fields import event_features, typed_event
-from pulseward.functions.predictions import CRITICAL_THRESHOLD
+from pulseward.functions.predictions import CRITICAL_THRESHOLD, prediction
 from pulseward.functions.times import ISO_JSON
 from pulseward.learning.dense import DenseNetwork
 from pulseward.operators.alerts import archive_records
 from pulseward.operators.closing import WINDOW_SECONDS
 from pulseward.operators.enrichment import STANDARD_ENRICHERS, Enricher
-from pulseward.operators.envelopes import first_bad_feature
-from pulseward.operators.messages import accepted_events, check_messages, fields, rejected_messages
-from pulseward.operators.scoring import batch_predictions
+from pulseward.operators.messages import (
+    accepted_events,
+    archived_event,
+    check_messages,
+    event_feature,
+    rejected_messages,
+)
+from pulseward.operators.scoring import feature_vector, model_output
 from pulseward.operators.validation import Rule
 from pulseward.schemas import ARCHIVE
 from pulseward.sources.model_store import load_model
@@ -54,29 +59,33 @@ def run_monitoring(
     network = load_model(spark, model_store, model_name)
 
     def advance(messages: DataFrame, step: Step) -> None:
-        checked = check_messages(messages, rules)
-        with (
-            cached(_scorable_events(accepted_events(checked, enrichers), network)) as events,
-            closed_batches(events, step, window_seconds) as batches,
-        ):
-            requests = _as_requests(batches, network)
-            write_archive_and_alerts(_scored_records(requests, network), archive, alerts, step.batch_id, threshold)
-            append_micro_batch(_set_aside(checked, requests), quarantine, step.batch_id)
+        with cached(check_messages(messages, rules)) as checked:
+            events = _scored_events(accepted_events(checked, enrichers), network)
+            with closed_batches(events, step, window_seconds) as batches:
+                results = _as_results(batches)
+                records = archive_records(results.where(F.isnull("feature_name")), network.name, F.col("opened_at"))
+                write_archive_and_alerts(records, archive, alerts, step.batch_id, threshold)
+                append_micro_batch(_set_aside(checked, results), quarantine, step.batch_id)
 
     run_in_arrival_order(stream_messages(spark, source, pace.batch_limit), advance, checkpoint, pace)
 
 
-def _scorable_events(accepted: DataFrame, network: DenseNetwork) -> DataFrame:
+def _scored_events(accepted: DataFrame, network: DenseNetwork) -> DataFrame:
+    """Scores do not depend on batches, so events are scored first and their features stay out of the shuffle."""
+    unusable = [F.when(F.abs(event_feature(name)) >= math.inf, name) for name in network.inputs]
     return accepted.select(
         "patient_id",
         "record_id",
         "arrived_at",
-        typed_event(fields()).alias("event"),
-        event_features(fields(), network.inputs).alias("features"),
+        archived_event(accepted).alias("event"),
+        model_output(network, feature_vector(network.inputs, event_feature)).alias("score"),
+        F.coalesce(*unusable).alias("bad_feature"),
     )
 
 
-def _as_requests(batches: DataFrame, network: DenseNetwork) -> DataFrame:
+def _as_results(batches: DataFrame) -> DataFrame:
+    """Batches as the analyzer would get them, and where the first unusable feature of each lies."""
+    bad_feature = F.get(F.array_compact("members.bad_feature"), 0)
     return batches.withColumns(
         {
             "record_id": F.col("members")[0]["record_id"],
@@ -85,20 +94,16 @@ def _as_requests(batches: DataFrame, network: DenseNetwork) -> DataFrame:
             "batch_time": F.col("closed_at"),
             "batch_size": F.size("members"),
             "events": F.col("members.event"),
-            **first_bad_feature(F.col("members.features"), network.inputs),
+            "predictions": F.transform("members.score", prediction),
+            "feature_name": bad_feature,
+            "event_index": (F.array_position("members.bad_feature", bad_feature) - 1).cast("int"),
         }
     )
 
 
-def _scored_records(requests: DataFrame, network: DenseNetwork) -> DataFrame:
-    sound = requests.where(F.col("event_index").isNull())
-    scored = sound.withColumn("predictions", batch_predictions(network, F.col("members.features")))
-    return archive_records(scored, network.name, F.col("opened_at"))
-
-
-def _set_aside(checked: DataFrame, requests: DataFrame) -> DataFrame:
+def _set_aside(checked: DataFrame, results: DataFrame) -> DataFrame:
     messages = rejected_messages(checked).withColumn("stage", F.lit("validation"))
-    batches = requests.where(F.col("event_index").isNotNull()).select(
+    batches = results.where(F.isnotnull("feature_name")).select(
         "record_id",
         "msg_key",
         F.to_json(F.struct("patient_id", "events", "batch_size"), ISO_JSON).alias("payload"),

@@ -113,11 +113,11 @@ class Step:
 
     def has_reached(self, instant: Column | str) -> Column:
         """Whether everything that arrived before the instant has been read."""
-        return F.unix_micros(instant) <= self._clock
+        return _is_not_after(instant, self._clock)
 
     def had_reached(self, instant: Column | str) -> Column:
         """Whether that was already so in the step before."""
-        return F.unix_micros(instant) <= self._clock_before
+        return _is_not_after(instant, self._clock_before)
 
     def with_held(self, rows: DataFrame) -> DataFrame:
         """The rows together with those, of the same columns, that the step before held over."""
@@ -137,7 +137,14 @@ class Step:
         return folder.spark.read.schema(schema).parquet((folder / "held").path)
 
 
-def run_in_arrival_order(rows: DataFrame, advance: Callable[[DataFrame, Step], None], checkpoint: str, pace: Pace) -> None:
+def _is_not_after(instant: Column | str, clock: int) -> Column:
+    # At either end of time the answer is a constant, which lets Spark drop a whole branch.
+    return F.lit(clock == _END) if clock in (_BEGINNING, _END) else F.unix_micros(instant) <= clock
+
+
+def run_in_arrival_order(
+    rows: DataFrame, advance: Callable[[DataFrame, Step], None], checkpoint: str, pace: Pace
+) -> None:
     """Hand each micro-batch and its `Step` to ``advance``, which must end by holding rows over.
 
     A silent feed would never move the clock. So the stream also reads a folder of ticks, which

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.operators.enrichment import STANDARD_ENRICHERS, Enricher
-from pulseward.operators.messages import accepted_events, check_messages, fields, rejected_messages
+from pulseward.operators.messages import accepted_events, check_messages, event_payload, rejected_messages
 from pulseward.operators.validation import Rule
 from pulseward.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct_of
 from pulseward.sources.sinks import append_micro_batch
 from pulseward.sources.tables import read_output, table_path
 from pulseward.sources.topics import publish, stream_messages
-from pulseward.sources.workspace import new_folder
+from pulseward.sources.workspace import cached, new_folder
 from pulseward.streaming.runner import CATCH_UP, Pace, run_stream
 
 # Typed columns beside each published payload, so that most readers need not parse it again.
@@ -46,11 +46,11 @@ def run_validation(
     """
 
     def write(messages: DataFrame, batch_id: int) -> None:
-        # Each write decodes the messages itself, which is cheaper than caching them decoded.
-        checked = check_messages(messages, rules)
-        events = accepted_events(checked, enrichers).withColumn("payload", fields().source())
-        publish(events.select(*EVENT_SUMMARY.names, "msg_key", "payload", "arrived_at"), output, batch_id)
-        append_micro_batch(rejected_messages(checked), quarantine, batch_id)
+        with cached(check_messages(messages, rules)) as checked:
+            events = accepted_events(checked, enrichers)
+            payload = event_payload(events).alias("payload")
+            publish(events.select(*EVENT_SUMMARY.names, "msg_key", payload, "arrived_at"), output, batch_id)
+            append_micro_batch(rejected_messages(checked), quarantine, batch_id)
 
     run_stream(stream_messages(spark, source, pace.batch_limit), write, checkpoint, pace)
 

@@ -10,8 +10,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 
-from pulseward.functions.fields import SPECIAL_NAMES
 from pulseward.schemas import EXPORT_FIELDS, SCORER_INPUTS, STUDY_MEASURES
+from pulseward.sources.payloads import SPECIAL_NAMES
 from tests.support import EPOCH
 
 LIMITS = {"heart_rate": (30, 250), "oxygen_saturation": (70, 100), "temperature": (35, 42)}

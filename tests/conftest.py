@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pulseward.operators.chunks import SPLIT_SETTING
 from pulseward.schemas import TABLES
 from pulseward.session import build_session
 from tests.odd_rows import ODD_ROWS
@@ -24,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "257",
+            SPLIT_SETTING: "100",
             "spark.sql.ui.retainedExecutions": "5",
         },
     )

@@ -6,10 +6,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from pulseward.functions.json_values import as_string
 from pulseward.learning.dense import ModelError
 from pulseward.operators.enrichment import fill_hrv
-from pulseward.operators.messages import fields
 from pulseward.operators.validation import Rule, message_rules
 from pulseward.schemas import MESSAGE, READING
 from pulseward.streaming import analyzer, batching, inference, monitoring, validation
@@ -43,7 +41,7 @@ def test_validation_accepts_and_enriches(spark, data_dir, tables):
 def test_validation_publishes_whole_events_under_a_callers_rules_and_enrichers(spark, tmp_path):
     sent = payload(message_id=None, timestamp=1721424825729, age="40", **{"Ward (Bed)": "4/8", "Device": {"Model": 1}})
     records = [message(1, sent), message(2, payload(ward_bed="closed")), message(3, "oops")]
-    rules = [*message_rules(), Rule("ward_closed", as_string(fields().get("ward_bed")) == "closed")]
+    rules = [*message_rules(), Rule("ward_closed", F.get_json_object("extras", "$.ward_bed") == "closed")]
     enrichers = [fill_hrv, lambda events: events.withColumn("is_steady", F.col("hrv") > 50)]
     source = land(tmp_path / "raw", records, MESSAGE)
     validation.run_validation(spark, source, *paths(tmp_path, "out", "quarantine", "checkpoint"), rules, enrichers)

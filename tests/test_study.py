@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulseward.learning import regressors
 from pulseward.learning.linear import fit_linear
-from pulseward.operators.features import with_random_split
+from pulseward.operators.splitting import with_random_split, with_shuffle_no
 from pulseward.plans import study
 from tests import brute_force as brute
 from tests.support import assert_rows, rows, stored
@@ -68,7 +68,8 @@ def test_split_is_exact_and_unbiased(spark, data_dir, known):
 
 def test_split_depends_on_the_seed_and_not_on_the_layout(spark):
     def split(partitions, seed):
-        return sorted(with_random_split(spark.range(0, 35, 1, partitions).toDF("row_no"), 0.2, seed).collect())
+        table = spark.range(0, 35, 1, partitions).toDF("row_no")
+        return sorted(with_shuffle_no(with_random_split(table, 0.2, seed), seed).collect())
 
     first = split(1, 42)
     assert first == split(3, 42) != split(1, 43)
