@@ -15,9 +15,13 @@ from pulseward.streaming import analyzer, batching, dashboards, exports, inferen
 from pulseward.streaming import readings as reading_streams
 from pulseward.streaming.runner import Pace
 
+_BATCH_MODULES = (alerts, archive, batches, dataset, messages, readings, scoring, study)
+_STREAM_MODULES = (analyzer, batching, dashboards, exports, inference, monitoring, reading_streams, validation)
+
+# A report is any public function of a session and a folder of tables.
 REPORTS = {
     name: function
-    for module in (alerts, archive, batches, dataset, messages, readings, scoring, study)
+    for module in (*_BATCH_MODULES, *_STREAM_MODULES)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
 }
@@ -49,6 +53,7 @@ COMMANDS = {
     "hourly-alerts": dashboards.run_hourly_alerts,
     "watch-exports": exports.run_export_watch,
     "load-exports": dataset.run_export_load,
+    "replay-export": dataset.run_export_replay,
     "publish-readings": readings.run_publish,
     "quarantine": messages.run_quarantine,
     "backfill": archive.run_backfill,
@@ -99,5 +104,6 @@ def parse(arguments: Sequence[str] | None = None) -> tuple[str, dict]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     command, options = parse(arguments)
     COMMANDS[command](build_session(f"pulseward {command}"), **options)

@@ -16,8 +16,9 @@ def member(name: Column | str, value: Column) -> Column:
 
 def members_of(json_object: Column) -> Column:
     """What stands between the braces of a compact object; null if that is nothing."""
-    size = F.length(json_object)
-    return F.when(size > 2, json_object.substr(F.lit(2), size - 2))
+    # Cutting bytes spares counting characters.
+    size = F.octet_length(json_object)
+    return F.when(size > 2, json_object.cast("binary").substr(F.lit(2), size - 2).cast("string"))
 
 
 def object_of(*members: Column, **values: Column) -> Column:

@@ -1,5 +1,7 @@
 """Time arithmetic in UTC, whatever the session's time zone is."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,11 +13,11 @@ ISO_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'
 
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-5][0-9](?:\.[0-9]{1,6})?"
-_WITHOUT_ZONE = rf"\A{_DATE}[T ]{_TIME}\z"
-_WITH_ZONE = rf"\A{_DATE}T{_TIME}(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})\z"
+_WITHOUT_ZONE = rf"\A(?!0000){_DATE}[T ]{_TIME}\z"
+_WITH_ZONE = rf"\A(?!0000){_DATE}T{_TIME}(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})\z"
 
 # The first and last millisecond of the years 1 to 9999.
-_FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
+_MILLI_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def micros(seconds: float) -> int:
@@ -49,12 +51,12 @@ def parse_instant(text: Column) -> Column:
 
     No zone means UTC. Other text, impossible dates and years outside 1 to 9999 give null.
     """
-    zoned = F.when(text.rlike(_WITHOUT_ZONE), F.concat(text, F.lit("Z"))).when(
-        text.rlike(_WITH_ZONE), text
-    )
-    instant = zoned.try_cast("timestamp")
-    near_limits = text.startswith("000") | text.startswith("9999")
-    return F.when(~near_limits | F.unix_millis(instant).between(_FIRST_MILLI, _LAST_MILLI), instant)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    in_utc = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, text.try_cast("timestamp_ntz")))
+    zoned = text.try_cast("timestamp")
+    # Only in the first and the last year can an offset lead out of the range.
+    in_range = ~(text.startswith("0001") | text.startswith("9999")) | F.unix_millis(zoned).between(*_MILLI_RANGE)
+    return F.when(text.rlike(_WITHOUT_ZONE), in_utc).when(text.rlike(_WITH_ZONE) & in_range, zoned)
 
 
 def iso_text(instant: Column | str) -> Column:
@@ -68,16 +70,17 @@ def counted_instant(number: Column, text: Column) -> Column:
     A fraction is cut off. Years outside 1 to 9999 give null.
     """
     millis = F.coalesce(number, F.when(text.rlike(r"\A[0-9]++\z"), text).cast("double"))
-    in_range = (millis > _FIRST_MILLI - 1) & (millis < _LAST_MILLI + 1)
+    first, last = _MILLI_RANGE
+    in_range = (millis > first - 1) & (millis < last + 1)
     return F.timestamp_millis(F.when(in_range, millis).cast("long"))
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """The instant of a count of seconds, to the microsecond; null outside the years 1 to 9999."""
-    in_range = (seconds * 1000).between(_FIRST_MILLI, _LAST_MILLI)
+    in_range = (seconds * 1000).between(*_MILLI_RANGE)
     return F.timestamp_micros(F.rint(F.when(in_range, seconds) * SECOND).cast("long"))
 
 
 def epoch_seconds(instant: Column | str) -> Column:
     """Seconds since the epoch as an exact decimal."""
-    return (F.unix_micros(instant).cast("decimal(19,0)") / SECOND).cast("decimal(19,6)")
+    return F.unix_micros(instant).cast("decimal(19,0)") * F.lit(Decimal(1) / SECOND)

@@ -3,16 +3,26 @@
 Each input becomes a token. Pre-norm encoder layers (Vaswani et al., 2017; Dosovitskiy et al.,
 2021) mix the tokens into a summary token, and a linear head joins that with a dense branch over
 the same inputs.
+
+Signals have one row per channel and one column per token and sample, so that every NumPy call
+runs along a long axis.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 
 from pulseward.learning.dense import in_equal_tiles
 
+# A step gives its output and the function that carries a slope back through it.
+Outcome = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
+Step = Callable[[np.ndarray], Outcome]
+
+_PREDICTION_TILE_ROWS = 64
+
 
 @dataclass(frozen=True)
 class AttentionShape:
@@ -32,7 +42,7 @@ class AttentionShape:
     def layout(self, inputs: int) -> dict[str, tuple[int, int]]:
         """The shape of each matrix of parameters. The last row of a linear map is its bias."""
         width, dense = self.width, (inputs, *self.dense_widths)
-        shapes = {"embed": (2, width), "places": (inputs + 1, width), "head": (width + dense[-1] + 1, 1)}
+        shapes = {"embed": (2, width), "places": (width, inputs + 1), "head": (width + dense[-1] + 1, 1)}
         shapes |= {f"dense{n}": (dense[n] + 1, dense[n + 1]) for n in range(len(self.dense_widths))}
         for n in range(self.depth):
             shapes |= {f"norm_a{n}": (2, width), f"ask{n}": (width + 1, 3 * width), f"out_a{n}": (width + 1, width)}
@@ -51,169 +61,161 @@ class AttentionRegressor:
 
     @classmethod
     def initial(cls, inputs: Sequence[str], shape: AttentionShape, seed: int) -> "AttentionRegressor":
+        """An untrained network. Its layers start out adding nothing, which keeps a deep stack trainable."""
         random, parts = np.random.default_rng(seed), []
         for name, (rows, columns) in shape.layout(len(inputs)).items():
-            # Layers start out adding nothing to their input, which keeps a deep stack trainable.
             spread = 0.0 if name.startswith(("norm", "out", "head")) else rows**-0.5
             parts.append(random.normal(0.0, spread, rows * columns))
         return cls(tuple(inputs), shape, np.concatenate(parts).astype(np.float32))
 
     def with_parameters(self, parameters: np.ndarray) -> "AttentionRegressor":
+        """The same network with other parameters."""
         return replace(self, parameters=parameters)
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
-        return in_equal_tiles(lambda tile: _Pass(self, None).run(tile)[0], matrix)
+        """One output for each row of inputs."""
+        sweep = _Pass(self, None)
+        return in_equal_tiles(lambda tile: sweep.run(tile)[0], matrix, _PREDICTION_TILE_ROWS)
 
-    def loss_and_gradient(self, matrix: np.ndarray, targets: np.ndarray, random=None):
+    def loss_and_gradient(
+        self, matrix: np.ndarray, targets: np.ndarray, random: np.random.Generator | None = None
+    ) -> tuple[float, np.ndarray]:
         """Squared error and its gradient, summed over the rows. A generator switches dropout on."""
         sweep = _Pass(self, random)
         outputs, backward = sweep.run(matrix)
-        errors = outputs - targets[:, None].astype(outputs.dtype)
+        errors = outputs - targets.astype(outputs.dtype)
         backward(2 * errors)
         return float(np.square(errors).sum()), sweep.gradient
 
 
-def _chain(*steps):
-    """Steps applied in turn. A step maps x to its output and the function that carries a slope back."""
-
-    def run(x):
-        backwards = []
-        for step in steps:
-            x, backward = step(x)
-            backwards.append(backward)
-
-        def back(slope):
-            for backward in reversed(backwards):
-                slope = backward(slope)
-            return slope
+def _chain(steps: Sequence[Step], x: np.ndarray) -> Outcome:
+    backwards = []
+    for step in steps:
+        x, backward = step(x)
+        backwards.append(backward)
 
-        return x, back
+    def back(slope: np.ndarray) -> np.ndarray:
+        for backward in reversed(backwards):
+            slope = backward(slope)
+        return slope
 
-    return run
+    return x, back
 
 
-def _residual(*steps):
-    def run(x):
-        y, backward = _chain(*steps)(x)
-        return x + y, lambda slope: slope + backward(slope)
+def _residual(steps: Sequence[Step], x: np.ndarray) -> Outcome:
+    y, backward = _chain(steps, x)
+    return x + y, lambda slope: slope + backward(slope)
 
-    return run
 
-
-def _relu(x):
+def _relu(x: np.ndarray) -> Outcome:
     return np.maximum(x, 0), lambda slope: slope * (x > 0)
 
 
-def _gelu(x):
+def _gelu(x: np.ndarray) -> Outcome:
+    """In its sigmoid form (Hendrycks and Gimpel, 2016)."""
     gate = 0.5 + 0.5 * np.tanh(0.851 * x)
     y = x * gate
     return y, lambda slope: slope * (gate + 1.702 * y * (1 - gate))
 
 
-def _row_sums(x):
-    """Sums along the last axis, as a product because NumPy reduces short axes slowly."""
-    return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], x.dtype)).reshape(*x.shape[:-1], 1)
-
-
-def _column_sums(x):
-    return np.ones(len(x), x.dtype) @ x
-
-
 class _Pass:
-    """One run through the network, over matrices with one row per token."""
+    """The steps of the network over one set of parameters. Going back fills in ``gradient``."""
 
-    def __init__(self, model: AttentionRegressor, random):
+    def __init__(self, model: AttentionRegressor, random: np.random.Generator | None):
         self.shape, self.tokens, self.random = model.shape, len(model.inputs) + 1, random
         self.gradient = np.zeros_like(model.parameters)
         self.views, start = {}, 0
         for name, size in model.shape.layout(len(model.inputs)).items():
-            part = slice(start, start := start + math.prod(size))
+            part = slice(start, start + math.prod(size))
             self.views[name] = model.parameters[part].reshape(size), self.gradient[part].reshape(size)
+            start = part.stop
+
+    def run(self, matrix: np.ndarray) -> Outcome:
+        def linear(name: str) -> Step:
+            return partial(self.linear, name)
 
-    def run(self, matrix):
-        x, width = matrix.astype(self.gradient.dtype), self.shape.width
         encoder = [self.embed, self.drop]
         for n in range(self.shape.depth):
-            attention = (self.linear(f"ask{n}"), self.attend, self.linear(f"out_a{n}"))
-            feed = (self.linear(f"feed{n}"), _gelu, self.drop, self.linear(f"out_f{n}"))
-            encoder.append(_residual(self.norm(f"norm_a{n}"), *attention, self.drop))
-            encoder.append(_residual(self.norm(f"norm_f{n}"), *feed, self.drop))
-        branch = [step for n in range(len(self.shape.dense_widths)) for step in (self.linear(f"dense{n}"), _relu)]
-        tokens, encoder_back = _chain(*encoder)(x)
-        dense, dense_back = _chain(*branch[:-1])(x)
-        outputs, head_back = self.linear("head")(np.hstack([tokens[:: self.tokens], dense]))
-
-        def back(slope):
+            attention = [partial(self.norm, f"norm_a{n}"), linear(f"ask{n}"), self.attend, linear(f"out_a{n}")]
+            feed = [partial(self.norm, f"norm_f{n}"), linear(f"feed{n}"), _gelu, self.drop, linear(f"out_f{n}")]
+            encoder += [partial(_residual, [*steps, self.drop]) for steps in (attention, feed)]
+        branch = [step for n in range(len(self.shape.dense_widths)) for step in (linear(f"dense{n}"), _relu)]
+
+        x, samples, width = matrix.T.astype(self.gradient.dtype, order="C"), len(matrix), self.shape.width
+        tokens, encoder_back = _chain(encoder, x)
+        dense, dense_back = _chain(branch[:-1], x)
+        outputs, head_back = self.linear("head", np.vstack([tokens[:, :samples], dense]))
+
+        def back(slope: np.ndarray) -> np.ndarray:
             joined, token_slopes = head_back(slope), np.zeros_like(tokens)
-            token_slopes[:: self.tokens] = joined[:, :width]
-            encoder_back(token_slopes)
-            dense_back(joined[:, width:])
+            token_slopes[:, :samples] = joined[:width]
+            return encoder_back(token_slopes) + dense_back(joined[width:])
 
         return outputs, back
 
-    def embed(self, x):
-        places, places_slope = self.views["places"]
-        embedded, embed_back = self.linear("embed")(x.reshape(-1, 1))
-        tokens = np.tile(places, (len(x), 1, 1))
-        tokens[:, 1:] += embedded.reshape(len(x), -1, self.shape.width)
+    def embed(self, x: np.ndarray) -> Outcome:
+        (places, places_slope), samples = self.views["places"], x.shape[1]
+        embedded, embed_back = self.linear("embed", x.reshape(1, -1))
+        tokens = np.repeat(places, samples, axis=1)
+        tokens[:, samples:] += embedded
 
-        def back(slope):
-            slope = slope.reshape(tokens.shape)
-            places_slope[:] = slope.sum(axis=0)
-            return embed_back(slope[:, 1:].reshape(embedded.shape))
+        def back(slope: np.ndarray) -> np.ndarray:
+            places_slope[:] = slope.reshape(*places.shape, samples).sum(axis=2)
+            return embed_back(slope[:, samples:]).reshape(x.shape)
 
-        return tokens.reshape(-1, self.shape.width), back
+        return tokens, back
 
-    def linear(self, name):
+    def linear(self, name: str, x: np.ndarray) -> Outcome:
         weights, weights_slope = self.views[name]
+        y = weights[:-1].T @ x
+        y += weights[-1:].T
 
-        def run(x):
-            def back(slope):
-                weights_slope[:-1], weights_slope[-1] = x.T @ slope, _column_sums(slope)
-                return slope @ weights[:-1].T
+        def back(slope: np.ndarray) -> np.ndarray:
+            weights_slope[:-1], weights_slope[-1] = x @ slope.T, np.einsum("cn->c", slope)
+            return weights[:-1] @ slope
 
-            return x @ weights[:-1] + weights[-1], back
+        return y, back
 
-        return run
-
-    def norm(self, name):
+    def norm(self, name: str, x: np.ndarray) -> Outcome:
         (extra_gain, shift), (gain_slope, shift_slope) = self.views[name]
-        width = self.shape.width
-
-        def run(x):
-            centred = x - _row_sums(x) / width
-            inverse = 1 / np.sqrt(_row_sums(centred * centred) / width + 1e-5)
-            unit = centred * inverse
+        gain, average = 1 + extra_gain[:, None], np.full(len(x), 1 / len(x), x.dtype)
+        centred = x - average @ x
+        inverse = 1 / np.sqrt(average @ (centred * centred) + 1e-5)
+        unit = centred * inverse
 
-            def back(slope):
-                gain_slope[:], shift_slope[:] = _column_sums(slope * unit), _column_sums(slope)
-                slope = slope * (1 + extra_gain)
-                return inverse * (slope - (_row_sums(slope) + unit * _row_sums(slope * unit)) / width)
+        def back(slope: np.ndarray) -> np.ndarray:
+            gain_slope[:], shift_slope[:] = np.vecdot(slope, unit), np.einsum("cn->c", slope)
+            slope = slope * gain
+            return inverse * (slope - average @ slope - unit * (average @ (slope * unit)))
 
-            return unit * (1 + extra_gain) + shift, back
+        return unit * gain + shift[:, None], back
 
-        return run
-
-    def drop(self, x):
+    def drop(self, x: np.ndarray) -> Outcome:
         if self.random is None:
             return x, lambda slope: slope
-        kept = self.random.random(x.shape, np.float32) >= self.shape.dropout
-        mask = kept * x.dtype.type(1 / (1 - self.shape.dropout))
+        draws = self.random.bit_generator.random_raw(x.size // 4 + 1).view(np.uint16)[: x.size]
+        mask = (draws >= round(2**16 * self.shape.dropout)).astype(x.dtype).reshape(x.shape)
+        mask *= 1 / (1 - self.shape.dropout)
         return x * mask, lambda slope: slope * mask
 
-    def attend(self, x):
-        heads, size = self.shape.heads, self.shape.width // self.shape.heads
-        queries, keys, values = x.reshape(-1, self.tokens, 3, heads, size).transpose(2, 0, 3, 1, 4)
-        likeness = queries @ keys.mT * size**-0.5
-        shares = np.exp(likeness - likeness.max(axis=-1, keepdims=True))
-        shares /= _row_sums(shares)
+    def attend(self, x: np.ndarray) -> Outcome:
+        """Axes are head, channel, querying or keyed token, and sample."""
+        size = self.shape.width // self.shape.heads
+        queries, keys, values = x.reshape(3, self.shape.heads, size, self.tokens, -1)
+        likeness = np.einsum("hcqs,hcks->hqks", queries * size**-0.5, keys)
+        shares = np.exp(likeness - likeness.max(axis=2, keepdims=True))
+        shares /= shares.sum(axis=2, keepdims=True)
         used, drop_back = self.drop(shares)
 
-        def back(slope):
-            slope = slope.reshape(-1, self.tokens, heads, size).swapaxes(1, 2)
-            weighted = shares * drop_back(slope @ values.mT)
-            likeness_slope = (weighted - shares * _row_sums(weighted)) * size**-0.5
-            slopes = np.stack([likeness_slope @ keys, likeness_slope.mT @ queries, used.mT @ slope])
-            return slopes.transpose(1, 3, 0, 2, 4).reshape(x.shape)
-
-        return (used @ values).swapaxes(1, 2).reshape(len(x), -1), back
+        def back(slope: np.ndarray) -> np.ndarray:
+            slope = slope.reshape(values.shape)
+            weighted = shares * drop_back(np.einsum("hcqs,hcks->hqks", slope * size**-0.5, values))
+            likeness_slope = weighted - shares * weighted.sum(axis=2, keepdims=True)
+            slopes = [
+                np.einsum("hqks,hcks->hcqs", likeness_slope, keys),
+                np.einsum("hqks,hcqs->hcks", likeness_slope, queries),
+                np.einsum("hqks,hcqs->hcks", used, slope),
+            ]
+            return np.concatenate(slopes).reshape(x.shape)
+
+        return np.einsum("hqks,hcks->hcqs", used, values).reshape(self.shape.width, -1), back

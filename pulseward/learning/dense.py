@@ -1,8 +1,8 @@
 """The fully connected networks of the model store: what one task does with one block of rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -26,6 +26,15 @@ class ModelError(ValueError):
     """A saved model is missing or cannot be used."""
 
 
+class Predictor(Protocol):
+    """Any model that turns named inputs into one value."""
+
+    inputs: tuple[str, ...]
+
+    def predict(self, matrix: np.ndarray) -> np.ndarray:
+        """One output for each row of inputs."""
+
+
 class Layer(NamedTuple):
     """``activation(bias + weights @ x)``, with one row of weights per output."""
 
@@ -34,14 +43,14 @@ class Layer(NamedTuple):
     bias: np.ndarray
 
 
-def in_equal_tiles(predict, matrix: np.ndarray) -> np.ndarray:
+def in_equal_tiles(predict: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray, tile_rows: int) -> np.ndarray:
     """Apply a row-wise function to padded tiles of one shape.
 
     BLAS orders its sums by the shape of a product, so this keeps a row's result the same to the
     last bit wherever the row lies. A tile also stays in the processor's cache.
     """
-    padded = np.pad(matrix, ((0, -len(matrix) % _TILE_ROWS), (0, 0)))
-    tiles = padded.reshape(-1, _TILE_ROWS, matrix.shape[1])
+    padded = np.pad(matrix, ((0, -len(matrix) % tile_rows), (0, 0)))
+    tiles = padded.reshape(-1, tile_rows, matrix.shape[1])
     return np.array([predict(tile) for tile in tiles], float).ravel()[: len(matrix)]
 
 
@@ -84,7 +93,8 @@ class DenseNetwork:
         return self
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
-        return in_equal_tiles(lambda tile: self._signals(tile)[-1], matrix)
+        """One output for each row of inputs."""
+        return in_equal_tiles(lambda tile: self._signals(tile)[-1], matrix, _TILE_ROWS)
 
     @property
     def parameters(self) -> np.ndarray:
@@ -92,12 +102,15 @@ class DenseNetwork:
         return np.concatenate([part.ravel() for layer in self.layers for part in layer[1:]])
 
     def with_parameters(self, parameters: np.ndarray) -> "DenseNetwork":
+        """The same network with other weights and biases."""
         ends = np.cumsum([part.size for layer in self.layers for part in layer[1:]])
         parts = iter(np.split(parameters, ends))
         layers = [Layer(old.activation, next(parts).reshape(old.weights.shape), next(parts)) for old in self.layers]
         return replace(self, layers=tuple(layers))
 
-    def loss_and_gradient(self, matrix: np.ndarray, targets: np.ndarray, random=None):
+    def loss_and_gradient(
+        self, matrix: np.ndarray, targets: np.ndarray, random: np.random.Generator | None = None
+    ) -> tuple[float, np.ndarray]:
         """Both summed over the rows: cross-entropy after a final sigmoid, else squared error."""
         signals = self._signals(matrix)
         outputs, last = signals[-1][:, 0], self.layers[-1].activation

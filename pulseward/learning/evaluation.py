@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.learning.blocks import Shards
+from pulseward.learning.dense import Predictor
 from pulseward.learning.training import BATCH_ROWS
 from pulseward.operators.ordering import running_sum
 from pulseward.sources.tables import small_frame
@@ -86,7 +87,7 @@ def classifier_scores(scored: DataFrame, by: str, groups: Sequence[str], cut_off
     )
 
 
-def permutation_losses(model, shards: Shards, seed: int, shuffles: int = SHUFFLES) -> np.ndarray:
+def permutation_losses(model: Predictor, shards: Shards, seed: int, shuffles: int = SHUFFLES) -> np.ndarray:
     """For each input, how much the sum of squared errors rises on average when it is shuffled.
 
     Shards are a random deal of the rows, so shuffling within them gives each row the value of a

@@ -30,9 +30,11 @@ class LinearModel:
 
     @property
     def r2(self) -> float | None:
+        """The share of the target's variance that the fit explains; None if there is none."""
         return 1.0 - self.error_sum / self.deviation_sum if self.deviation_sum else None
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
+        """One output for each row of inputs."""
         return matrix @ self.coefficients + self.intercept
 
     def column(self) -> Column:

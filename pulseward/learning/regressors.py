@@ -13,6 +13,7 @@ from pulseward.learning.attention import AttentionRegressor, AttentionShape
 from pulseward.learning.blocks import Shards
 from pulseward.learning.linear import fit_linear
 from pulseward.learning.training import EPOCHS, LEARNING_RATE, Scaling, descend_in_batches
+from pulseward.operators.layout import spread
 from pulseward.operators.scoring import model_output
 from pulseward.sources.workspace import shared_folder
 
@@ -61,7 +62,7 @@ def attention(
         shards = Shards.deal(train, scaling.columns(), scaling.row_count, seed)
         network, losses = descend_in_batches(network, shards, [LEARNING_RATE] * epochs, seed)
     predicted = model_output(network, F.array(*scaling.columns()[:-1])) * scale + centre
-    return Fit(lambda rows: rows.withColumn("predicted", predicted), [loss * scale**2 for loss in losses])
+    return Fit(lambda rows: spread(rows).withColumn("predicted", predicted), [loss * scale**2 for loss in losses])
 
 
 REGRESSORS = {"linear": linear, "boosted": boosted, "attention": attention}

@@ -1,12 +1,11 @@
 """Data-parallel training with Adam. Rows stay on the executors; only parameters travel.
 
-A trainable model has ``parameters``, ``with_parameters`` and ``loss_and_gradient``. The last
-column of a shard is the target.
+The last column of a shard is the target.
 """
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Protocol, Self, TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,6 +23,23 @@ _DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 _MAX_STEPS_PER_PASS = 128
 
 
+class Trainable(Protocol):
+    """A model whose parameters form one vector."""
+
+    parameters: np.ndarray
+
+    def with_parameters(self, parameters: np.ndarray) -> Self:
+        """The same model with other parameters."""
+
+    def loss_and_gradient(
+        self, matrix: np.ndarray, targets: np.ndarray, random: np.random.Generator | None = None
+    ) -> tuple[float, np.ndarray]:
+        """Both summed over the rows."""
+
+
+Model = TypeVar("Model", bound=Trainable)
+
+
 class Scaling(NamedTuple):
     """The mean and standard deviation of some columns, and the number of rows behind them."""
 
@@ -34,6 +50,7 @@ class Scaling(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame, names: Sequence[str]) -> "Scaling":
+        """Measure the columns in one pass."""
         centres = F.array(*[F.zeroifnull(F.avg(name)) for name in names])
         spreads = F.array(*[F.zeroifnull(F.stddev_pop(name)) for name in names])
         centre, spread, row_count = rows.agg(centres, spreads, F.count("*")).first()
@@ -57,9 +74,11 @@ class Adam(NamedTuple):
 
     @classmethod
     def start(cls, parameters: np.ndarray) -> "Adam":
+        """The state before the first update."""
         return cls(parameters, np.zeros_like(parameters), np.zeros_like(parameters), 0)
 
     def step(self, gradient: np.ndarray, rate: float) -> "Adam":
+        """The state after one update."""
         steps = self.steps + 1
         mean = _DECAY * self.mean + (1 - _DECAY) * gradient
         square = _SQUARE_DECAY * self.square + (1 - _SQUARE_DECAY) * gradient * gradient
@@ -67,13 +86,15 @@ class Adam(NamedTuple):
         return self._make((self.parameters - rate * change, mean, square, steps))
 
 
-def descend_exactly(model, shards: Shards, epochs: int = EPOCHS, rate: float = LEARNING_RATE):
+def descend_exactly(
+    model: Model, shards: Shards, epochs: int = EPOCHS, rate: float = LEARNING_RATE
+) -> tuple[Model, list[float]]:
     """One update per epoch from the gradient over all rows.
 
     Returns the model and the mean loss before the first and after every update.
     """
 
-    def measure(current) -> np.ndarray:
+    def measure(current: Model) -> np.ndarray:
         sums = shards.total(lambda _, rows: np.append(*current.loss_and_gradient(rows[:, :-1], rows[:, -1])))
         return sums / shards.row_count
 
@@ -87,7 +108,9 @@ def descend_exactly(model, shards: Shards, epochs: int = EPOCHS, rate: float = L
     return model, losses
 
 
-def descend_in_batches(model, shards: Shards, rates: Sequence[float], seed: int, passes: int = 1, decay: float = 0.0):
+def descend_in_batches(
+    model: Model, shards: Shards, rates: Sequence[float], seed: int, passes: int = 1, decay: float = 0.0
+) -> tuple[Model, list[float]]:
     """Mini-batch training for one epoch per rate (local SGD: Stich, 2019).
 
     In an epoch every shard trains its own copy on its shuffled rows, ``passes`` times over, and

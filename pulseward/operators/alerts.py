@@ -38,16 +38,18 @@ def alerts_for(records: DataFrame, threshold: float = CRITICAL_THRESHOLD) -> Dat
 
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """Alerts as JSON messages keyed by patient, for whoever pages the ward."""
-    body = F.struct(
-        "patient_id",
-        F.col("emitted_at").alias("timestamp"),
-        "batch_size",
-        "anomaly_count",
-        "anomalies",
-        "events",
-        "predictions",
-    )
-    return alerts.select("record_id", "msg_key", F.to_json(body, ISO_JSON).alias("payload"), "arrived_at")
+    return _messages(alerts, "anomaly_count", "anomalies", "events", "predictions")
+
+
+def storage_messages(records: DataFrame) -> DataFrame:
+    """Archive records as JSON messages keyed by patient, for an archive that another system keeps."""
+    return _messages(records, "events", "predictions", "has_anomaly")
+
+
+def _messages(records: DataFrame, *fields: str) -> DataFrame:
+    body = F.struct("patient_id", F.col("emitted_at").alias("timestamp"), "batch_size", *fields)
+    payload = F.to_json(body, ISO_JSON).alias("payload")
+    return records.select("record_id", F.col("patient_id").alias("msg_key"), payload, "arrived_at")
 
 
 def episodes(alerts: DataFrame, gap_seconds: float = EPISODE_GAP_SECONDS) -> DataFrame:

@@ -10,8 +10,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHUNK = "_chunk"
 
@@ -24,6 +26,9 @@ _CHUNK_ROWS = 2_000_000
 _CHUNKS_AT_SPLIT = 8
 _KEYS_PER_CHUNK, _MAX_KEYS = 1000, 1_000_000
 
+# Hashing is even enough while no group fills more than this share of a chunk.
+_SMALL_GROUP_SHARE = 0.5
+
 
 @dataclass(frozen=True)
 class Chunks:
@@ -43,19 +48,26 @@ class Chunks:
     cut_group_hashes: Sequence[int] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Chunks":
-        """Even chunks for the rows, placed by a sample of their keys that is bounded in size."""
+    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], always_cut: bool = False) -> "Chunks":
+        """Even chunks for the rows, placed by a sample of their keys that is bounded in size.
+
+        Cuts are made only if some group is too large for hashing, unless they are always asked for.
+        """
         spark, total = rows.sparkSession, rows.count()
         split_above = int(spark.conf.get(SPLIT_SETTING, str(SPLIT_ABOVE_ROWS)))
         cores = spark.sparkContext.defaultParallelism
         full_waves = cores * math.ceil(total / (cores * _CHUNK_ROWS))
-        count = max(1, min(MAX_CHUNKS, full_waves, math.ceil(_CHUNKS_AT_SPLIT * total / split_above)))
-        if total <= split_above or count == 1:
+        count = max(2, min(MAX_CHUNKS, full_waves, math.ceil(_CHUNKS_AT_SPLIT * total / split_above)))
+        if total <= (0 if always_cut else split_above):
             return cls(by, order, count)
 
         names = [*by, *order]
         share = min(_KEYS_PER_CHUNK * count, _MAX_KEYS, total) / total
         keys = rows.select(F.xxhash64(*by), *_plain_keys(rows, names)).sample(share, seed=0).toArrow()
+        largest_group = np.unique_counts(keys[0].to_numpy()).counts.max()
+        if largest_group <= _SMALL_GROUP_SHARE * len(keys) / count and not always_cut:
+            return cls(by, order, count)
+
         in_order = keys.sort_by([(name, "ascending") for name in names], null_placement="at_start")
         picked = in_order.take([chunk * len(keys) // count for chunk in range(1, count)])
         hashes, *columns = picked.to_pydict().values()
@@ -71,15 +83,14 @@ class Chunks:
         if not self.cuts:
             return rows.withColumn(CHUNK, F.pmod(F.hash(*self.by), F.lit(self.count)))
         names = [*self.by, *self.order]
-        key = F.struct(*_plain_keys(rows, names))
+        keyed = rows.withColumns({"_sort_key": F.struct(*_plain_keys(rows, names)), CHUNK: F.lit(0)})
         written = json.dumps([dict(zip(names, cut, strict=True)) for cut in self.cuts])
-        cuts = F.from_json(F.lit(written), rows.select(F.array(key)).schema[0].dataType)
-        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(chunk: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, chunk + step - 1) <= key, chunk + step).otherwise(chunk)
-
-        return rows.withColumn(CHUNK, F.aggregate(F.lit(steps), F.lit(0), advance))
+        cuts = F.from_json(F.lit(written), T.ArrayType(keyed.schema["_sort_key"].dataType))
+        for power in reversed(range(len(self.cuts).bit_length())):
+            later = F.col(CHUNK) + 2**power
+            is_reached = F.get(cuts, later - 1) <= F.col("_sort_key")
+            keyed = keyed.withColumn(CHUNK, F.when(is_reached, later).otherwise(F.col(CHUNK)))
+        return keyed.drop("_sort_key")
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """`label` the rows and make each chunk the partition of that number."""

@@ -1,18 +1,6 @@
-"""Keeping expensive row work parallel and done once."""
+"""Keeping expensive row work parallel."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, but later filters and projections reuse the values.
-
-    Catalyst pushes a filter down by copying the expressions that it mentions, which would split
-    a line once per mention. It does not look behind a generator, even one that yields one row.
-    """
-    kept = [name for name in rows.columns if name not in columns]
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select(*kept, F.inline(F.array(values)))
+from pyspark.sql import DataFrame
 
 
 def spread(scan: DataFrame, *identity: str) -> DataFrame:

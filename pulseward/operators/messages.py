@@ -92,11 +92,11 @@ def accepted_events(checked: DataFrame, enrichers: Sequence[Enricher] = STANDARD
     return enriched.withColumn("misfits", standing)
 
 
-def event_payload(events: DataFrame) -> Column:
-    """One of the `accepted_events` as JSON, with every field that it came with or was given."""
+def with_event_payload(events: DataFrame) -> DataFrame:
+    """Write each of the `accepted_events` as JSON, with every field that it came with or was given."""
     usual = [F.when(F.col("misfits")[name].isNull(), F.col(name)).alias(name) for name in USUAL_FIELDS]
-    in_columns = F.to_json(F.struct(*usual, *_added_columns(events)), ISO_JSON)
-    return object_of(*_other_members(F.col), members_of(in_columns))
+    in_columns = events.withColumn("payload", F.to_json(F.struct(*usual, *_added_columns(events)), ISO_JSON))
+    return in_columns.withColumn("payload", object_of(*_other_members(F.col), members_of(F.col("payload"))))
 
 
 def event_feature(name: str) -> Column:
@@ -104,10 +104,10 @@ def event_feature(name: str) -> Column:
     return F.coalesce(F.col("misfits")[name]["number"], name)
 
 
-def archived_event(events: DataFrame) -> Column:
-    """One of the `accepted_events` in the layout of the archive."""
-    added = members_of(F.to_json(F.struct(*_added_columns(events)), ISO_JSON))
-    return _archived(F.col, F.col("event_time"), added)
+def with_archived_event(events: DataFrame) -> DataFrame:
+    """Add each of the `accepted_events` in the layout of the archive, as the struct ``event``."""
+    added = events.withColumn("event", F.to_json(F.struct(*_added_columns(events)), ISO_JSON))
+    return added.withColumn("event", _archived(F.col, F.col("event_time"), members_of(F.col("event"))))
 
 
 def archived_element(event: Column) -> Column:
@@ -122,7 +122,8 @@ def _archived(value_of: Callable[[str], Column], event_time: Column, *more_membe
         if READING_FIELDS[name] == STRING:
             return value_of(name).alias(name)
         # The number that the scorer read in a misfit, so that rescoring starts from the same inputs.
-        return F.coalesce(value_of("misfits")[name]["number"].try_cast(READING_FIELDS[name]), value_of(name)).alias(name)
+        as_scored = value_of("misfits")[name]["number"].try_cast(READING_FIELDS[name])
+        return F.coalesce(as_scored, value_of(name)).alias(name)
 
     return F.struct(
         value_of("message_id").alias("message_id"),

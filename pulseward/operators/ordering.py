@@ -15,29 +15,34 @@ from pulseward.operators.chunks import CHUNK, Chunks
 
 def running_sum(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
     """Add ``preceding``, the sum over a group's earlier rows, and ``overall``, that over all of them."""
-    return _scan(rows, by, order, F.sum, value, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    return _scan(rows, Chunks.of(rows, by, order), F.sum, value, _add)
 
 
 def running_max(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
     """Add ``preceding``, the maximum over a group's earlier rows if any, and ``overall``."""
-    return _scan(rows, by, order, F.max, value, F.greatest)
+    return _scan(rows, Chunks.of(rows, by, order), F.max, value, F.greatest)
 
 
-def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1. A group that spans partitions runs through them in order."""
-    counted = running_sum(rows, by, order, F.lit(1))
+def number_within(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, in_total_order: bool = False
+) -> DataFrame:
+    """Number each group's rows from 1, if asked with the partitions sorted by group and order."""
+    counted = _scan(rows, Chunks.of(rows, by, order, always_cut=in_total_order), F.sum, F.lit(1), _add)
     return counted.withColumn(name, F.col("preceding") + 1).drop("preceding", "overall")
 
 
+def _add(a: Column, b: Column) -> Column:
+    return F.zeroifnull(a) + F.zeroifnull(b)
+
+
 def _scan(
     rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
+    chunks: Chunks,
     aggregate: Callable[[Column], Column],
     value: Column,
     merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    chunks = Chunks.of(rows, by, order)
+    by, order = chunks.by, chunks.order
     group = Window.partitionBy(*by)
     if not chunks.cuts:
         whole = rows.withColumns(_before_and_overall(aggregate(value), group.orderBy(*order)))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -122,9 +123,11 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     coefficient = F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0)))
-    measured = both.groupBy("a", "b").agg(F.count("x").alias("pair_count"), F.when(varies, coefficient).alias("correlation"))
+    measured = both.groupBy("a", "b").agg(
+        F.count("x").alias("pair_count"), F.when(varies, coefficient).alias("correlation")
+    )
 
-    cells = [(min(a, b), max(a, b), first, second) for a, first in enumerate(columns) for b, second in enumerate(columns)]
+    cells = [(*sorted(pair), columns[pair[0]], columns[pair[1]]) for pair in product(range(len(columns)), repeat=2)]
     matrix = small_frame(rows.sparkSession, cells, "a int, b int, column_a string, column_b string")
     return matrix.join(F.broadcast(measured), ["a", "b"], "left").select(
         "column_a", "column_b", F.zeroifnull("pair_count").alias("pair_count"), "correlation"

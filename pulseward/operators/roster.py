@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pulseward.functions.clinical import activity_band, whole_breaths
 from pulseward.functions.fields import patient_number, stable_id
-from pulseward.functions.times import parse_instant
+from pulseward.functions.times import ISO_JSON, parse_instant
 
 BODY_FIELDS = ("age", "weight_kg", "height_m")
 
@@ -61,3 +61,17 @@ def sensor_events(export: DataFrame, roster: DataFrame) -> DataFrame:
         activity_band().alias("activity_level"),
         *BODY_FIELDS,
     )
+
+
+def device_messages(events: DataFrame) -> DataFrame:
+    """`sensor_events` as raw messages, which arrive when they were measured.
+
+    An event without a time arrives at the epoch, and validation will set it aside.
+    """
+    fields = [name for name in events.columns if name not in ("row_no", "event_time")]
+    return events.select(
+        F.xxhash64("patient_id", "row_no").alias("record_id"),
+        F.col("patient_id").alias("msg_key"),
+        F.to_json(F.struct(*fields, F.col("event_time").alias("timestamp")), ISO_JSON).alias("payload"),
+        F.coalesce("event_time", F.timestamp_micros(F.lit(0))).alias("arrived_at"),
+    )

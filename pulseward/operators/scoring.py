@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.functions.predictions import prediction
-from pulseward.learning.dense import DenseNetwork
+from pulseward.learning.dense import DenseNetwork, Predictor
 from pulseward.operators.enrichment import fill_hrv
 from pulseward.operators.validation import is_valid_reading
 
@@ -23,11 +23,10 @@ def scorable_readings(readings: DataFrame) -> DataFrame:
     return fill_hrv(readings.where(is_valid_reading()))
 
 
-def model_output(model, features: Column | None = None) -> Column:
+def model_output(model: Predictor, features: Column | None = None) -> Column:
     """A model's output for a feature vector, by default that of the columns named as its inputs.
 
-    The model is anything with ``inputs`` and a ``predict`` over a matrix. A row with a NaN or
-    infinite feature gets 0 and does not affect its neighbours.
+    A row with a NaN or infinite feature gets 0 and does not affect its neighbours.
     """
 
     @F.arrow_udf("double")
@@ -60,7 +59,7 @@ def event_predictions(network: DenseNetwork, events: Column | str = "events") ->
     return batch_predictions(network, features)
 
 
-def _outputs(model, vectors: pa.Array) -> np.ndarray:
+def _outputs(model: Predictor, vectors: pa.Array) -> np.ndarray:
     matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(model.inputs))
     with np.errstate(all="ignore"):
         outputs = model.predict(matrix)

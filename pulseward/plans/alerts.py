@@ -21,7 +21,7 @@ from pulseward.functions.predictions import (
     risk_level,
 )
 from pulseward.functions.times import seconds_between, utc_date
-from pulseward.operators.alerts import episodes
+from pulseward.operators.alerts import alert_messages, alerts_for, archive_records, episodes, storage_messages
 from pulseward.operators.charts import BINS
 from pulseward.operators.quantiles import quantile, ranked_values
 from pulseward.operators.roster import with_roster_entry
@@ -68,13 +68,25 @@ def anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def analyzer_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON messages that the stored batches give on the alert and on the storage topic.
+
+    They are stamped with their arrival, so a consumer that has lost some can be sent the same again.
+    """
+    unique = _results(spark, data_dir).dropDuplicates(["record_id"])
+    records = archive_records(unique).withColumn("emitted_at", F.col("arrived_at"))
+    alerts = alert_messages(alerts_for(records)).withColumn("topic", F.lit("alerts"))
+    return alerts.unionByName(storage_messages(records).withColumn("topic", F.lit("storage")))
+
+
 def scored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored batches flattened into single events, each beside its own prediction."""
     shown = ("message_id", "event_time", "heart_rate", "temperature", "oxygen_saturation")
     lists = {name: F.coalesce(f"events.{name}", F.array()) for name in shown}
     lists["prediction"] = F.coalesce("predictions", F.array())
     records = _once_each(_results(spark, data_dir), patient_id=resolved_patient(), **lists)
-    return records.select("record_id", "patient_id", F.posexplode(F.arrays_zip(*lists)).alias("event_index", "pair")).select(
+    pairs = records.select("record_id", "patient_id", F.posexplode(F.arrays_zip(*lists)).alias("event_index", "pair"))
+    return pairs.select(
         "record_id",
         "event_index",
         "patient_id",
@@ -153,14 +165,9 @@ def top_risk_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def critical_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts and alerted patients each setting of the critical threshold would give."""
     counts = {f"at_{percent}": critical_count(percent / 100) for percent in SWEPT_PERCENTS}
-    patients = (
-        _once_each(_results(spark, data_dir), patient_id=resolved_patient(), **counts)
-        .groupBy("patient_id")
-        .agg(
-            F.count("*").alias("records"),
-            *[F.struct(F.sum(at).alias("critical"), F.count_if(F.col(at) > 0).alias("alerts")).alias(at) for at in counts],
-        )
-    )
+    sums = [F.struct(F.sum(at).alias("critical"), F.count_if(F.col(at) > 0).alias("alerts")).alias(at) for at in counts]
+    records = _once_each(_results(spark, data_dir), patient_id=resolved_patient(), **counts)
+    patients = records.groupBy("patient_id").agg(F.count("*").alias("records"), *sums)
 
     def outcome(percent: int) -> Column:
         at = F.col(f"at_{percent}")
@@ -188,7 +195,10 @@ def daily_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("batch_date", "bin_no")
         .count()
         .groupBy("batch_date")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"), F.sum("count").alias("total"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"),
+            F.sum("count").alias("total"),
+        )
     )
     score_count = F.zeroifnull(F.try_element_at("counts", "bin_no"))
     return days.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(BINS - 1)))).select(

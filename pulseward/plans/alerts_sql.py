@@ -61,7 +61,8 @@ FROM ranked LEFT JOIN patient_roster USING (patient_id) WHERE place <= 10
 ALERTS_PER_THRESHOLD = f"""
 WITH {RECORDS}, reached AS (
     SELECT record_id, patient_id,
-           unnest(list_filter(range(50, 100, 5), lambda percent: prediction.score >= percent / 100)) AS threshold_percent
+           unnest(list_filter(range(50, 100, 5), lambda percent: prediction.score >= percent / 100))
+               AS threshold_percent
     FROM pairs WHERE prediction.anomaly AND NOT isnan(prediction.score)
 )
 SELECT threshold_percent::INT AS threshold_percent, count(record_id) AS critical_count,

@@ -5,19 +5,19 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pulseward.functions.fields import resolved_patient
-from pulseward.functions.predictions import CRITICAL_THRESHOLD, critical_count, has_anomaly, length
+from pulseward.functions.predictions import CRITICAL_THRESHOLD, critical_count, event_count, has_anomaly
 from pulseward.functions.times import HOUR, ISO_JSON, micros, utc_date
 from pulseward.learning.dense import DenseNetwork
 from pulseward.operators.alerts import ARCHIVE_DATE, alerts_for, archive_records
 from pulseward.operators.closing import WINDOW_SECONDS
-from pulseward.operators.dedup import first_per_message
+from pulseward.operators.dedup import first_in_group, first_per_message
 from pulseward.operators.enrichment import enrich
 from pulseward.operators.scoring import event_predictions
 from pulseward.operators.validation import is_valid_reading, validate_readings
 from pulseward.operators.windows import tumbling_batches
-from pulseward.schemas import ARCHIVE, READING, READING_FIELDS, RESULT
+from pulseward.schemas import ARCHIVE, BIGINT, DATE, READING, READING_FIELDS, RESULT, STRING, TIMESTAMP, struct_of
 from pulseward.sources.files import Location
 from pulseward.sources.model_store import load_model
 from pulseward.sources.sinks import (
@@ -37,6 +37,7 @@ HISTORY_INCREMENTS = 3
 
 _EPOCH = date(1970, 1, 1)
 _ARCHIVE_LAYOUT = (ARCHIVE_DATE, MICRO_BATCH)
+_DELIVERY = struct_of(batch_key=STRING, record_id=BIGINT, arrived_at=TIMESTAMP, batch_date=DATE)
 
 
 def run_backfill(
@@ -64,14 +65,16 @@ def run_backfill(
 
     filed_under = F.coalesce("event_time", "arrived_at")
     invalid = readings.where(~is_valid_reading() & _within(filed_under, first_date, last_date))
-    replace_dates(validate_readings(invalid).drop("is_valid").withColumn("event_date", utc_date(filed_under)), "quarantine")
+    explained = validate_readings(invalid).drop("is_valid")
+    replace_dates(explained.withColumn("event_date", utc_date(filed_under)), "quarantine")
 
     wanted = _within(F.col("event_time"), first_date, last_date, micros(window_seconds))
     kept = enrich(_first_copies(readings.where(is_valid_reading()).drop("msg_key"), wanted))
     batches = (
         tumbling_batches(kept, F.struct("message_id", "event_time", *READING_FIELDS), window_seconds)
         .withColumn("predictions", event_predictions(network))
-        .withColumns({"has_anomaly": has_anomaly(), "model_name": F.lit(network.name), "event_date": utc_date("window_start")})
+        .withColumns({"has_anomaly": has_anomaly(), "model_name": F.lit(network.name)})
+        .withColumn("event_date", utc_date("window_start"))
     )
     replace_dates(batches, "archive")
     archive = read_output(spark, f"{output}/archive", batches.schema)
@@ -166,6 +169,7 @@ def archive_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     records = archive_records(read_table(spark, data_dir, "inference_result").dropDuplicates(["record_id"]))
     marked = records.withColumns({"old_critical_count": critical_count(), MICRO_BATCH: F.lit(0).cast("long")})
     was, now = F.col("old_critical_count") > 0, F.col("new_critical_count") > 0
+    change = F.when(was & now, "kept").when(was, "withdrawn").when(now, "raised").otherwise("none")
     return (
         rescore_records(marked, network, f"{run}/archive", f"{run}/alerts")
         .select(
@@ -175,48 +179,41 @@ def archive_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("predictions.score").alias("new_scores"),
             critical_count().alias("new_critical_count"),
         )
-        .withColumn("alert_change", F.when(was & now, "kept").when(was, "withdrawn").when(now, "raised").otherwise("none"))
+        .withColumn("alert_change", change)
     )
 
 
 def merge_results(results: DataFrame, output: str) -> None:
     """Merge an increment of results into the table ``batches``, which holds each batch once.
 
-    Deliveries of one batch agree in patient, batch time and message ids; the last one wins. Their
-    record ids go to the table ``deliveries`` rather than into a list that could grow without bound.
-    Both steps can be repeated, and increments can come in any order.
+    Deliveries of one batch agree in patient, batch time and message ids; the last one wins. Each
+    is noted in the table ``deliveries`` rather than in a list that could grow without bound. Both
+    steps can be repeated, and increments can come in any order.
     """
-    spark, ledger = results.sparkSession, f"{output}/deliveries"
     identity = F.struct("patient_id", "batch_time", "events.message_id")
-    records = archive_records(results).withColumns(
-        {
-            "batch_key": F.sha2(F.to_json(identity, ISO_JSON), 256),
-            "batch_date": F.coalesce(utc_date("batch_time"), F.lit(_EPOCH)),
-            "first_arrived_at": F.col("arrived_at"),
-            "last_arrived_at": F.col("arrived_at"),
-        }
+    records = archive_records(results).select(
+        *("record_id", "patient_id", "batch_time", "arrived_at", "events", "predictions", "has_anomaly"),
+        F.sha2(F.to_json(identity, ISO_JSON), 256).alias("batch_key"),
+        F.coalesce(utc_date("batch_time"), F.lit(_EPOCH)).alias("batch_date"),
     )
     dates = partition_values(records, "batch_date")
     if not dates:
         return
-    deliveries = records.select("batch_key", "record_id", "batch_date").distinct()
-    known = read_partitions(spark, ledger, deliveries.schema, "batch_date", dates)
+
+    ledger = f"{output}/deliveries"
+    known = read_partitions(results.sparkSession, ledger, _DELIVERY, "batch_date", dates)
+    deliveries = records.select(*_DELIVERY.names).distinct()
     unknown = deliveries if known is None else deliveries.join(known, "record_id", "left_anti")
     unknown.hint("rebalance", "batch_date").write.parquet(ledger, "append", "batch_date")
 
-    noted = read_partitions(spark, ledger, deliveries.schema, "batch_date", dates)
-    counts = noted.groupBy("batch_key").agg(F.count("*").alias("delivery_count"))
-    with cached(_last_deliveries(records).join(counts, "batch_key")) as changes:
-        most = F.max("delivery_count").alias("delivery_count")
-        merge_into(changes, f"{output}/batches", "batch_date", lambda stored: _last_deliveries(stored.unionByName(changes), most))
+    def merge(stored: DataFrame) -> DataFrame:
+        return _last_deliveries(stored.unionByName(records))
 
+    merge_into(_last_deliveries(records), f"{output}/batches", "batch_date", merge, dates)
 
-def _last_deliveries(deliveries: DataFrame, *aggregates: Column) -> DataFrame:
-    content = ("last_arrived_at", "record_id", "patient_id", "batch_time", "events", "predictions", "has_anomaly")
-    batches = deliveries.groupBy("batch_key").agg(
-        F.max(F.struct(*content, "batch_date")).alias("last"), F.min("first_arrived_at").alias("first_arrived_at"), *aggregates
-    )
-    return batches.select("*", "last.*").drop("last")
+
+def _last_deliveries(deliveries: DataFrame) -> DataFrame:
+    return first_in_group(deliveries, ["batch_key"], [F.desc("arrived_at"), F.desc("record_id")])
 
 
 def run_archive_merge(spark: SparkSession, source: str, output: str, increments: int = 1) -> None:
@@ -232,12 +229,19 @@ def run_archive_merge(spark: SparkSession, source: str, output: str, increments:
 
 def merged_batches(spark: SparkSession, output: str) -> DataFrame:
     """One row for each batch of a merged archive, with the history of its deliveries."""
-    schema = (
-        "record_id long, patient_id string, batch_time timestamp, events array<struct<message_id: string>>, "
-        "has_anomaly boolean, delivery_count long, first_arrived_at timestamp, last_arrived_at timestamp"
+    history = (
+        read_output(spark, f"{output}/deliveries", _DELIVERY)
+        .groupBy("batch_key")
+        .agg(
+            F.count("*").alias("delivery_count"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
+        )
+    )
+    batches = read_output(spark, f"{output}/batches", T.StructType([*ARCHIVE, _DELIVERY["batch_key"]])).select(
+        "batch_key", "record_id", "patient_id", "batch_time", event_count().alias("event_count"), "has_anomaly"
     )
-    batches = read_output(spark, f"{output}/batches", schema).drop("batch_date")
-    return batches.withColumn("events", length("events")).withColumnRenamed("events", "event_count")
+    return batches.join(history, "batch_key").drop("batch_key")
 
 
 def archive_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

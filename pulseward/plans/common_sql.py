@@ -22,7 +22,8 @@ RECORDS = f"""records AS (
     FROM inference_result
     QUALIFY row_number() OVER (PARTITION BY record_id) = 1
 ), pairs AS (
-    SELECT *, coalesce(prediction.anomaly AND prediction.score >= 0.7 AND NOT isnan(prediction.score), false) AS critical
+    SELECT *,
+           coalesce(prediction.anomaly AND prediction.score >= 0.7 AND NOT isnan(prediction.score), false) AS critical
     FROM (
         SELECT * EXCLUDE (events, predictions), unnest(events) AS event, unnest(predictions) AS prediction,
                unnest(range(greatest(len(events), len(predictions)))) AS place

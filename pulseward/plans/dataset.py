@@ -9,12 +9,13 @@ from pulseward.operators.charts import binned_scatter, box_plot, uniform_sample
 from pulseward.operators.dedup import distinct_rows
 from pulseward.operators.features import STUDY_INPUTS, TARGET, one_hot, study_rows
 from pulseward.operators.profiling import category_shares, correlations, describe, missing_columns, missing_flags
-from pulseward.operators.roster import coverage, sensor_events
+from pulseward.operators.roster import coverage, device_messages, sensor_events
 from pulseward.operators.splitting import SEED
-from pulseward.schemas import LOADED_LINE
+from pulseward.schemas import EXPORT_ROW, LOADED_LINE, MESSAGE, ROSTER
 from pulseward.sources.csv_exports import loaded_rows, parse_lines, read_lines, rejected_lines
 from pulseward.sources.sinks import replace_table
-from pulseward.sources.tables import read_output, read_table
+from pulseward.sources.tables import read_output, read_table, table_path
+from pulseward.sources.topics import publish
 from pulseward.sources.workspace import cached, new_folder
 
 PREVIEW_ROWS = 10
@@ -38,7 +39,10 @@ def load_lines(lines: DataFrame, output: str) -> DataFrame:
 
 
 def run_export_load(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Load a folder of CSV exports into a typed table, setting unreadable lines aside."""
+    """Load a folder of CSV exports into a typed table, setting unreadable lines aside.
+
+    The table ``rows`` can be the source of a replay and of every training job.
+    """
     return load_lines(read_lines(spark, source), output)
 
 
@@ -52,6 +56,30 @@ def dataset_to_sensor_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_events(_export(spark, data_dir), read_table(spark, data_dir, "patient_roster"))
 
 
+def run_export_replay(spark: SparkSession, source: str, roster: str, output: str, replay_no: int = 0) -> None:
+    """Send the export rows of roster patients to a raw topic, as their devices would have.
+
+    A topic folder takes each replay number once, so a rerun sends nothing twice.
+    """
+    export, patients = spark.read.schema(EXPORT_ROW).parquet(source), spark.read.schema(ROSTER).parquet(roster)
+    publish(device_messages(sensor_events(export, patients)), output, replay_no)
+
+
+def export_replay_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the stored export and return the raw messages that it sent."""
+    topic = new_folder(spark, "replay")
+    run_export_replay(spark, table_path(data_dir, "vitals_dataset"), table_path(data_dir, "patient_roster"), topic)
+    return read_output(spark, topic, MESSAGE).select(*MESSAGE.names)
+
+
+def dataset_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many export rows each patient number has, on the roster or not, and where they begin and end."""
+    patients = _export(spark, data_dir).groupBy("patient_no")
+    return patients.agg(
+        F.count("*").alias("row_count"), F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no")
+    )
+
+
 def roster_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each roster patient's rows in the export; shows who has no data or an unusable code."""
     return coverage(read_table(spark, data_dir, "patient_roster"), _export(spark, data_dir))

@@ -10,6 +10,11 @@ _IS_MISSING = {
     for name, kind in EXPORT_FIELDS.items()
 }
 
+ROWS_PER_PATIENT = """
+SELECT patient_no, count(*) AS row_count, min(row_no) AS first_row_no, max(row_no) AS last_row_no
+FROM vitals_dataset GROUP BY patient_no
+"""
+
 ROWS_PER_ROSTER_PATIENT = """
 SELECT patient_id, number AS patient_no, count(row_no) AS row_count,
        CASE WHEN number IS NULL THEN 'bad_code' WHEN count(row_no) = 0 THEN 'no_data' ELSE 'matched' END AS coverage

@@ -105,7 +105,11 @@ def message_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = (
         shapes.select(F.inline(F.arrays_zip("raw_name", "json_type")), "records", "first", "last")
         .groupBy("raw_name", "json_type")
-        .agg(F.sum("records").alias("record_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+        )
     )
     canonical = F.pandas_udf(lambda names: names.map(canonical_name), STRING)("raw_name").alias("canonical_name")
     return fields.select("raw_name", "json_type", canonical, "record_count", "first_seen", "last_seen")

@@ -176,7 +176,7 @@ def run_publish(spark: SparkSession, source: str, output: str, partitions: int =
     order of arrival. A rerun replaces the table.
     """
     keyed = spark.read.schema(READING).parquet(source).withColumn("key", resolved_patient())
-    numbered = number_within(keyed.drop("msg_key"), ["key"], ["arrived_at", "record_id"], "key_sequence")
+    numbered = number_within(keyed, ["key"], ["arrived_at", "record_id"], "key_sequence", in_total_order=True)
     messages = (
         numbered.withColumn("topic_partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
         .sortWithinPartitions("topic_partition", "key", "key_sequence")
@@ -189,6 +189,5 @@ def run_publish(spark: SparkSession, source: str, output: str, partitions: int =
 def reading_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored readings as keyed JSON messages and return what was written."""
     messages = run_publish(spark, table_path(data_dir, "sensor_readings"), new_folder(spark, "publish"))
-    return messages.select(
-        "record_id", F.col("key").alias("message_key"), "topic_partition", "key_sequence", F.col("value").alias("payload")
-    )
+    named = messages.withColumnsRenamed({"key": "message_key", "value": "payload"})
+    return named.select("record_id", "message_key", "topic_partition", "key_sequence", "payload")

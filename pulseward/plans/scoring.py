@@ -64,7 +64,8 @@ def scorer_label_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     networks = load_models(spark, table_path(data_dir, "model_store"), *SCORERS)
     labelled = labelled_rows(read_table(spark, data_dir, "vitals_dataset"))
     scored = labelled.select("label", *[model_output(network).alias(network.name) for network in networks])
-    return classifier_scores(scored.unpivot("label", SCORERS, "model_name", "score"), "model_name", SCORERS, _cut_offs())
+    by_model = scored.unpivot("label", SCORERS, "model_name", "score")
+    return classifier_scores(by_model, "model_name", SCORERS, _cut_offs())
 
 
 def train_scorer(train: DataFrame, name: str, seed: int = SEED) -> DenseNetwork:

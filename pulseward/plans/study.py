@@ -141,8 +141,10 @@ def respiratory_transformer_train(spark: SparkSession, data_dir: str) -> DataFra
 def linear_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares coefficients of respiratory rate over all prepared rows."""
     model = fit_linear(_prepared(spark, _export_path(data_dir)), STUDY_INPUTS, TARGET)
-    terms = [*zip(model.inputs, model.coefficients.tolist(), strict=True), ("intercept", model.intercept)] if model else []
-    rows = [(term, coefficient, model.row_count, model.r2) for term, coefficient in terms]
+    rows = []
+    if model:
+        terms = [*zip(model.inputs, model.coefficients.tolist(), strict=True), ("intercept", model.intercept)]
+        rows = [(term, coefficient, model.row_count, model.r2) for term, coefficient in terms]
     return small_frame(spark, rows, "term string, coefficient double, row_count long, r2 double")
 
 
@@ -230,7 +232,8 @@ def run_fine_tuning(
     rows = durable(_prepared(spark, source))
     row_count, losses = rows.count(), []
     if row_count:
-        network, losses = descend_exactly(network, Shards.deal(rows, [*network.inputs, TARGET], row_count, SEED), epochs)
+        shards = Shards.deal(rows, [*network.inputs, TARGET], row_count, SEED)
+        network, losses = descend_exactly(network, shards, epochs)
     save_model(spark, network.checked(), f"{output}/model_store")
     history = [(epoch, loss, row_count) for epoch, loss in enumerate(losses)]
     return small_frame(spark, history, "epoch int, loss double, row_count long")

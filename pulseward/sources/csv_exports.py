@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseward.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
-from pulseward.operators.layout import evaluate_once, spread
-from pulseward.schemas import EXPORT_FIELDS, LOADED_LINE
+from pulseward.operators.layout import spread
+from pulseward.schemas import EXPORT_FIELDS
 
 HEADER_START = "Patient ID,"
 NULL_MARKERS = ("", "NA", "N/A", "NaN", "null")
 
 SKIPPED, LOADED = "skipped", "loaded"
 
+_FILE_NAMES = "*.{csv,csv.gz}"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
@@ -28,8 +29,9 @@ def _with_file_names(text: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the CSV files in a folder. Large files are split among tasks."""
-    return _with_file_names(spark.read.text(folder, pathGlobFilter="*.{csv,csv.gz}"))
+    """The lines of the CSV files in a folder, each with a unique ``line_id``. Large files are split among tasks."""
+    lines = _with_file_names(spark.read.text(folder, pathGlobFilter=_FILE_NAMES))
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,49 +40,54 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_names(reader.text(folder, pathGlobFilter="*.{csv,csv.gz}"))
+    return _with_file_names(reader.text(folder, pathGlobFilter=_FILE_NAMES))
 
 
 def _fields(line: Column) -> Column:
-    """The unquoted fields of a line; null if its quoting is broken."""
+    """The unquoted fields of a line, with null for the null markers; null if its quoting is broken."""
 
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED), F.transform(with_quotes, unquoted)
-    )
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), with_quotes)
+    return F.transform(fields, lambda field: F.when(~field.isin(*NULL_MARKERS), field))
 
 
-def _typed(text: Column, kind: T.DataType) -> Column:
+def _field_pattern(kind: T.DataType) -> str:
     if isinstance(kind, T.StringType):
-        return F.when(~text.isin(*NULL_MARKERS), text)
-    shape = INTEGER_TEXT if isinstance(kind, T.IntegralType) else DECIMAL_TEXT
-    return F.when(text.rlike(rf"\A{shape}\z"), text).try_cast(kind)
+        return _FIELD
+    content = "|".join([INTEGER_TEXT if isinstance(kind, T.IntegralType) else DECIMAL_TEXT, *NULL_MARKERS])
+    return f'(?:{content}|"(?:{content})")'
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields and an ``outcome``: skipped, loaded, or why the line is rejected."""
+    """Add the typed fields and an ``outcome``: skipped, loaded, or why the line is rejected.
+
+    Only a rejected line keeps its text.
+    """
     line = F.col("line_text")
-    split = evaluate_once(spread(lines), fields=_fields(line))
     texts = {name: F.get("fields", place) for place, name in enumerate(EXPORT_FIELDS)}
-    typed = split.withColumns({name: _typed(texts[name], kind) for name, kind in EXPORT_FIELDS.items()})
-    unreadable = [F.col(name).isNull() & ~text.isin(*NULL_MARKERS) for name, text in texts.items()]
+    typed = {name: texts[name].try_cast(kind) for name, kind in EXPORT_FIELDS.items()}
+    is_readable = line.rlike(rf"\A{','.join(map(_field_pattern, EXPORT_FIELDS.values()))}\z")
+    integers = [name for name, kind in EXPORT_FIELDS.items() if isinstance(kind, T.IntegralType)]
+    overflows = F.greatest(*[F.isnull(name) & texts[name].isNotNull() for name in integers])
     outcome = (
         F.when((line == "") | line.startswith(HEADER_START), SKIPPED)
         .when(F.col("fields").isNull(), "broken_quoting")
         .when(F.size("fields") != len(EXPORT_FIELDS), "wrong_field_count")
-        .when(F.greatest(*unreadable), "unreadable_number")
+        .when(~is_readable | overflows, "unreadable_number")
         .otherwise(LOADED)
     )
-    return evaluate_once(typed, outcome=outcome).drop("fields")
+    parsed = spread(lines).withColumn("fields", _fields(line)).withColumns(typed).withColumn("outcome", outcome)
+    return parsed.withColumn("line_text", F.when(~F.col("outcome").isin(SKIPPED, LOADED), line)).drop("fields")
 
 
 def loaded_rows(parsed: DataFrame) -> DataFrame:
-    """The typed rows of the lines that could be read."""
-    return parsed.where(F.col("outcome") == LOADED).select(*LOADED_LINE.names)
+    """The typed rows of the lines that could be read. A ``line_id`` becomes their ``row_no``."""
+    loaded = parsed.where(F.col("outcome") == LOADED).drop("line_text", "outcome")
+    return loaded.withColumnRenamed("line_id", "row_no")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

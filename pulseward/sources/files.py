@@ -16,6 +16,7 @@ class Location:
         return Location(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
     def children(self) -> list[str]:
@@ -25,6 +26,7 @@ class Location:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
     def make_folder(self) -> None:
+        """Make the folder, and those above it."""
         self._system.mkdirs(self._path)
 
     def read_text(self) -> str:
@@ -38,6 +40,7 @@ class Location:
             stream.close()
 
     def write_text(self, text: str = "") -> None:
+        """Make the text the content of a small file."""
         stream = self._system.create(self._path, True)
         try:
             stream.write(bytearray(text.encode()))

@@ -10,7 +10,7 @@ about what the values mean are column expressions over the outcome.
 import json
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,6 +49,8 @@ to_json = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=
 
 _NUMBERS = (float, int)
 _FITTING_TYPES = {name: {STRING: (str,), INT: (int,), DOUBLE: _NUMBERS}[kind] for name, kind in USUAL_FIELDS.items()}
+_USUAL_NAMES = frozenset(USUAL_FIELDS)
+_REMEMBERED_NAMES = 1000
 _DECIMAL = re.compile(DECIMAL_TEXT)
 _SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
 
@@ -60,21 +62,28 @@ def decode_payloads(messages: DataFrame, read: Callable[[dict], dict], **columns
 
     @F.arrow_udf(schema)
     def decode(payloads: pa.Array) -> pa.Array:
-        return pa.array([_decode(text, read) for text in payloads.to_numpy(zero_copy_only=False)], arrow_type)
-
-    # Behind a generator, a later filter reuses the decoded values instead of decoding again.
-    return spread(messages, "record_id").select("*", F.inline(F.array(decode("payload"))))
-
-
-def _decode(text: str | None, read: Callable[[dict], dict]) -> dict:
-    try:
-        value = json.loads(text or "")
-        if "\\" in text and _SURROGATE_ESCAPE.search(text):
-            # Half a surrogate pair has no UTF-8 form, and becomes a question mark.
-            value = json.loads(to_json(value).encode(errors="replace"))
-        return read(value) if type(value) is dict else {"reason": NOT_OBJECT}
-    except (ValueError, RecursionError):
-        return {"reason": BAD_JSON}
+        return pa.array(_decoded(payloads.to_numpy(zero_copy_only=False), read), arrow_type)
+
+    # Spark would decode a second time for any filter on the outcome if it thought that safe.
+    decoded = decode.asNondeterministic()("payload").alias("_decoded")
+    return spread(messages, "record_id").select("*", decoded).select(*messages.columns, "_decoded.*")
+
+
+def _decoded(payloads: Iterable[str | None], read: Callable[[dict], dict]) -> Iterator[dict]:
+    parse = json.JSONDecoder().raw_decode
+    for payload in payloads:
+        text = (payload or "").strip(" \t\r\n")
+        try:
+            value, end = parse(text)
+            if "\\" in text and _SURROGATE_ESCAPE.search(text):
+                # Half a surrogate pair has no UTF-8 form, and becomes a question mark.
+                value = json.loads(to_json(value).encode(errors="replace"))
+            if end < len(text):
+                yield {"reason": BAD_JSON}
+            else:
+                yield read(value) if type(value) is dict else {"reason": NOT_OBJECT}
+        except (ValueError, RecursionError):
+            yield {"reason": BAD_JSON}
 
 
 def canonical_name(name: str) -> str:
@@ -82,10 +91,22 @@ def canonical_name(name: str) -> str:
     return SPECIAL_NAMES.get(name) or name.lower().replace(" ", "_").replace("(", "").replace(")", "")
 
 
+class _CanonicalNames(dict):
+    """Remembers `canonical_name` for the few spellings that a feed keeps repeating."""
+
+    def __missing__(self, name: str) -> str:
+        if len(self) >= _REMEMBERED_NAMES:
+            self.clear()
+        return self.setdefault(name, canonical_name(name))
+
+
+_CANONICAL_NAMES = _CanonicalNames()
+
+
 def canonical_fields(sent: dict) -> dict:
     """An object under canonical names, where the last of a clash wins, with its patient id as text."""
-    is_canonical = sent.keys() <= _FITTING_TYPES.keys()
-    fields = sent if is_canonical else {canonical_name(name): value for name, value in sent.items()}
+    is_canonical = _USUAL_NAMES.issuperset(sent)
+    fields = sent if is_canonical else {_CANONICAL_NAMES[name]: value for name, value in sent.items()}
     # A blank id under one spelling may hide a real one that the sender put under another.
     patient_id = as_text(fields.get("patient_id")) or as_text(sent.get("Patient ID", sent.get("patient id")))
     if patient_id:

@@ -82,18 +82,22 @@ def partition_values(rows: DataFrame, column: str) -> list:
 
 
 def merge_into(
-    changes: DataFrame, table: str, partition: str, merge: Callable[[DataFrame], DataFrame]
+    changes: DataFrame,
+    table: str,
+    partition: str,
+    merge: Callable[[DataFrame], DataFrame],
+    touched: Sequence | None = None,
 ) -> None:
     """Fold changes into a table, reading and rewriting only the partitions that they touch.
 
-    ``merge`` maps the stored rows of those partitions to their new content. It must give the
-    same rows when the changes are already in them. The changes are read more than once.
+    ``merge`` maps the stored rows of those partitions to their new content. It must give the same
+    rows when the changes are already in them. Naming the ``touched`` partitions saves a pass.
     """
     spark = changes.sparkSession
     finish_rewrites(spark, table, [partition])
     stored = None
     if Location(spark, table).exists():
-        touched = partition_values(changes, partition)
+        touched = partition_values(changes, partition) if touched is None else touched
         stored = read_partitions(spark, table, changes.schema, partition, touched)
     if stored is None:
         replace_partitions(changes, table, [partition])

@@ -22,6 +22,7 @@ _PRODUCER_OPTIONS = {
 
 
 def is_kafka(topic: str) -> bool:
+    """Whether the location names a Kafka topic rather than a folder."""
     return topic.startswith(_KAFKA)
 
 

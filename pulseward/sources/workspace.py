@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ENCODE_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -40,8 +42,12 @@ def durable(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes need. Blocks lost with an executor are computed again."""
-    rows.persist()
+    settings = rows.sparkSession.conf
+    was_encoded = settings.get(_ENCODE_CACHE)
+    # Searching for a dictionary encoding costs more than the few reads of these rows would save.
+    settings.set(_ENCODE_CACHE, "false")
     try:
-        yield rows
+        yield rows.persist()
     finally:
         rows.unpersist()
+        settings.set(_ENCODE_CACHE, was_encoded)

@@ -1,35 +1,56 @@
 """The fourth service: every scored batch is archived, and a critical one raises an alert."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.functions.predictions import CRITICAL_THRESHOLD, event_count, length
-from pulseward.operators.alerts import ARCHIVE_DATE, alert_messages, alerts_for, archive_records
+from pulseward.operators.alerts import ARCHIVE_DATE, alert_messages, alerts_for, archive_records, storage_messages
 from pulseward.operators.envelopes import decode_results
 from pulseward.schemas import ARCHIVE, MESSAGE, RESULT
 from pulseward.sources.sinks import append_micro_batch
 from pulseward.sources.tables import read_output, stream_files, table_path
 from pulseward.sources.topics import is_kafka, publish, stream_messages
 from pulseward.sources.workspace import cached, new_folder
-from pulseward.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream
+from pulseward.streaming.redelivery import first_deliveries
+from pulseward.streaming.runner import CATCH_UP, Pace, run_stream
 
 
-def write_archive_and_alerts(records: DataFrame, archive: str, alerts: str, batch_id: int, threshold: float) -> None:
-    """Fan one micro-batch of archive records out to both outputs, the urgent one first.
+@dataclass(frozen=True)
+class Outputs:
+    """Where scored batches go.
 
-    Each write replaces the micro-batch's own folders, so a stop between the two does no harm.
+    Attributes:
+        archive: The table of all batches, laid out by date.
+        alerts: The table, or Kafka topic, of the batches with a critical prediction.
+        threshold: The score from which a flagged prediction is critical.
+        storage_topic: A topic that also gets every batch, as JSON.
     """
-    critical = alerts_for(records, threshold)
-    if is_kafka(alerts):
-        publish(alert_messages(critical), alerts, batch_id)
-    else:
-        append_micro_batch(critical, alerts, batch_id, by=[ARCHIVE_DATE])
-    append_micro_batch(records, archive, batch_id, by=[ARCHIVE_DATE])
 
+    archive: str
+    alerts: str
+    threshold: float = CRITICAL_THRESHOLD
+    storage_topic: str | None = None
+
+    def write(self, records: DataFrame, batch_id: int) -> None:
+        """Fan one micro-batch of archive records out, the urgent output first.
+
+        Each write replaces the micro-batch's own folders, so a stop between two does no harm.
+        """
+        critical = alerts_for(records, self.threshold)
+        if is_kafka(self.alerts):
+            publish(alert_messages(critical), self.alerts, batch_id)
+        else:
+            append_micro_batch(critical, self.alerts, batch_id, by=[ARCHIVE_DATE])
+        append_micro_batch(records, self.archive, batch_id, by=[ARCHIVE_DATE])
+        if self.storage_topic:
+            publish(storage_messages(records), self.storage_topic, batch_id)
 
-def _analyze(results: DataFrame, archive: str, alerts: str, batch_id: int, threshold: float) -> None:
-    with cached(archive_records(first_deliveries(results, archive, ARCHIVE_DATE, batch_id))) as records:
-        write_archive_and_alerts(records, archive, alerts, batch_id, threshold)
+    def write_unseen(self, results: DataFrame, batch_id: int) -> None:
+        """`write` the results that are not in the archive yet."""
+        with cached(archive_records(first_deliveries(results, self.archive, ARCHIVE_DATE, batch_id))) as records:
+            self.write(records, batch_id)
 
 
 def run_analyzer(
@@ -39,14 +60,12 @@ def run_analyzer(
     alerts: str,
     checkpoint: str,
     threshold: float = CRITICAL_THRESHOLD,
+    storage_topic: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> None:
     """Archive a folder of typed scored batches by date, each record once, and raise their alerts."""
-
-    def write(results: DataFrame, batch_id: int) -> None:
-        _analyze(results, archive, alerts, batch_id, threshold)
-
-    run_stream(stream_files(spark, source, RESULT, pace.batch_limit), write, checkpoint, pace)
+    outputs = Outputs(archive, alerts, threshold, storage_topic)
+    run_stream(stream_files(spark, source, RESULT, pace.batch_limit), outputs.write_unseen, checkpoint, pace)
 
 
 def run_message_analyzer(
@@ -57,14 +76,16 @@ def run_message_analyzer(
     quarantine: str,
     checkpoint: str,
     threshold: float = CRITICAL_THRESHOLD,
+    storage_topic: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> None:
     """Archive a topic of JSON results, such as the inference service's, and raise their alerts."""
+    outputs = Outputs(archive, alerts, threshold, storage_topic)
 
     def write(messages: DataFrame, batch_id: int) -> None:
         with cached(decode_results(messages).select(*RESULT.names, "payload", "reason")) as decoded:
             is_sound = F.col("reason").isNull()
-            _analyze(decoded.where(is_sound).select(*RESULT.names), archive, alerts, batch_id, threshold)
+            outputs.write_unseen(decoded.where(is_sound).select(*RESULT.names), batch_id)
             append_micro_batch(decoded.where(~is_sound).select(*MESSAGE.names, "reason"), quarantine, batch_id)
 
     run_stream(stream_messages(spark, source, pace.batch_limit), write, checkpoint, pace)
@@ -80,8 +101,8 @@ def with_alert_status(records: DataFrame, alerts: str) -> DataFrame:
 
 def analyzer_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the service over the stored results and return what its two outputs say of each record."""
-    run = new_folder(spark, "analyzer")
-    run_analyzer(spark, table_path(data_dir, "inference_result"), f"{run}/archive", f"{run}/alerts", f"{run}/checkpoint")
+    source, run = table_path(data_dir, "inference_result"), new_folder(spark, "analyzer")
+    run_analyzer(spark, source, f"{run}/archive", f"{run}/alerts", f"{run}/checkpoint")
     archived = read_output(spark, f"{run}/archive", ARCHIVE).select(
         "record_id",
         "patient_id",

@@ -16,7 +16,8 @@ from pulseward.sources.sinks import append_micro_batch
 from pulseward.sources.tables import read_output, stream_files, table_path
 from pulseward.sources.topics import publish, stream_messages
 from pulseward.sources.workspace import cached, new_folder
-from pulseward.streaming.runner import CATCH_UP, WHOLE_INPUT, Pace, Step, run_in_arrival_order
+from pulseward.streaming.arrival import Step, run_in_arrival_order
+from pulseward.streaming.runner import CATCH_UP, WHOLE_INPUT, Pace
 
 
 @contextmanager
@@ -77,8 +78,8 @@ def run_message_batching(
 
 def batching_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the service over all stored readings and return the batches that it published."""
-    run = new_folder(spark, "batching")
-    run_batching(spark, table_path(data_dir, "sensor_readings"), f"{run}/requests", f"{run}/checkpoint", pace=WHOLE_INPUT)
+    source, run = table_path(data_dir, "sensor_readings"), new_folder(spark, "batching")
+    run_batching(spark, source, f"{run}/requests", f"{run}/checkpoint", pace=WHOLE_INPUT)
     schema = "record_id long, msg_key string, arrived_at timestamp, opened_at timestamp, record_ids array<long>"
     return read_output(spark, f"{run}/requests", schema).select(
         F.col("record_id").alias("first_record_id"),

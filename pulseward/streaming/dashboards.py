@@ -4,7 +4,7 @@ None of them has a watermark, because a late record must still count. Their stat
 hour, day or patient, and Spark aggregates map-side before it reaches that state.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +13,15 @@ from pyspark.sql import types as T
 from pulseward.functions.fields import non_empty
 from pulseward.functions.predictions import CRITICAL_THRESHOLD, critical_count, has_anomaly
 from pulseward.functions.times import HOUR, floor_time, utc_date
-from pulseward.operators.layout import evaluate_once
-from pulseward.operators.messages import decode_messages
 from pulseward.operators.validation import is_valid_reading
 from pulseward.schemas import BIGINT, DATE, DOUBLE, READING, RESULT, STRING, TIMESTAMP, struct_of
+from pulseward.sources.payloads import BAD_JSON, NOT_OBJECT, decode_payloads
 from pulseward.sources.sinks import MICRO_BATCH, append_micro_batch, merge_into, upsert
 from pulseward.sources.tables import read_output, stream_files, table_path
 from pulseward.sources.topics import stream_messages
 from pulseward.sources.workspace import cached, new_folder
-from pulseward.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream
+from pulseward.streaming.redelivery import first_deliveries
+from pulseward.streaming.runner import CATCH_UP, Pace, run_stream
 
 INGEST_HEALTH = struct_of(
     hour_start=TIMESTAMP,
@@ -67,19 +67,39 @@ def _keep_table(rows: DataFrame, key: str, part: Column, table: str, checkpoint:
     run_stream(rows, write, checkpoint, pace, mode="update")
 
 
+def _add_to_hours(records: DataFrame, totals: Sequence[Column], table: str, batch_id: int) -> None:
+    """Fold a micro-batch into a table of hours, by totals that apply to records and to hours alike."""
+    marks = {MICRO_BATCH: F.lit(batch_id).cast("long"), _PART: _month_of(utc_date("hour_start"))}
+    changes = records.groupBy("hour_start").agg(*totals).withColumns(marks)
+
+    def merge(stored: DataFrame) -> DataFrame:
+        # An hour that already carries this micro-batch's id was added to before a retry.
+        both = stored.unionByName(changes.join(stored, ["hour_start", MICRO_BATCH], "left_anti"))
+        return both.groupBy("hour_start", _PART).agg(*totals, F.max(MICRO_BATCH).alias(MICRO_BATCH))
+
+    with cached(changes):
+        merge_into(changes, table, _PART, merge)
+
+
 def run_ingest_health(spark: SparkSession, source: str, table: str, checkpoint: str, pace: Pace = CATCH_UP) -> None:
     """Keep hourly figures on the volume of a raw feed and on its undecodable messages."""
-    decoded = evaluate_once(decode_messages(stream_messages(spark, source, pace.batch_limit)), reason=F.col("reason"))
-    size = F.zeroifnull(F.octet_length("payload")).cast("long")
-    hours = decoded.groupBy(floor_time("arrived_at", HOUR).alias("hour_start")).agg(
-        F.count("*").alias("record_count"),
-        F.count_if(F.col("reason") == "bad_json").alias("bad_json_count"),
-        F.count_if(F.col("reason") == "not_object").alias("not_object_count"),
-        F.count_if(F.col("reason").isNull()).alias("object_count"),
-        F.sum(size).alias("payload_bytes"),
-        F.max(size).alias("max_payload_bytes"),
-    )
-    _keep_table(hours, "hour_start", _month_of(utc_date("hour_start")), table, checkpoint, pace)
+    _, *summed, largest = INGEST_HEALTH.names
+    totals = [*[F.sum(name).alias(name) for name in summed], F.max(largest).alias(largest)]
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        reason, size = F.col("reason"), F.zeroifnull(F.octet_length("payload")).cast("long")
+        records = decode_payloads(messages, lambda _: {}).select(
+            floor_time("arrived_at", HOUR).alias("hour_start"),
+            F.lit(1).alias("record_count"),
+            reason.eqNullSafe(BAD_JSON).cast("int").alias("bad_json_count"),
+            reason.eqNullSafe(NOT_OBJECT).cast("int").alias("not_object_count"),
+            reason.isNull().cast("int").alias("object_count"),
+            size.alias("payload_bytes"),
+            size.alias("max_payload_bytes"),
+        )
+        _add_to_hours(records, totals, table, batch_id)
+
+    run_stream(stream_messages(spark, source, pace.batch_limit), write, checkpoint, pace)
 
 
 def run_latest_vitals(spark: SparkSession, source: str, table: str, checkpoint: str, pace: Pace = CATCH_UP) -> None:
@@ -110,24 +130,14 @@ def run_hourly_alerts(
     pace: Pace = CATCH_UP,
 ) -> None:
     """Keep hourly counts of batches, anomalies and alerts, counting a record once however often it is read."""
-    counts = HOURLY_ALERTS.names[1:]
-    sums = [F.sum(name).alias(name) for name in counts]
+    totals = [F.sum(name).alias(name) for name in HOURLY_ALERTS.names[1:]]
     ledger = f"{checkpoint}/counted"
 
-    def add_to_table(changes: DataFrame) -> None:
-        def merge(stored: DataFrame) -> DataFrame:
-            # An hour that already carries this micro-batch's id was added to before a retry.
-            both = stored.unionByName(changes.join(stored, ["hour_start", MICRO_BATCH], "left_anti"))
-            return both.groupBy("hour_start", _PART).agg(*sums, F.max(MICRO_BATCH).alias(MICRO_BATCH))
-
-        merge_into(changes, table, _PART, merge)
-
     def write(records: DataFrame, batch_id: int) -> None:
         with cached(first_deliveries(records, ledger, "arrival_date", batch_id)) as unseen:
             counted = unseen.select("record_id", "arrived_at", utc_date("arrived_at").alias("arrival_date"))
             append_micro_batch(counted, ledger, batch_id, by=["arrival_date"])
-            marks = {MICRO_BATCH: F.lit(batch_id).cast("long"), _PART: _month_of(utc_date("hour_start"))}
-            add_to_table(unseen.groupBy("hour_start").agg(*sums).withColumns(marks))
+            _add_to_hours(unseen, totals, table, batch_id)
 
     results = stream_files(spark, source, RESULT, pace.batch_limit).select(
         "record_id",

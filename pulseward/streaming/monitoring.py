@@ -18,10 +18,10 @@ from pulseward.operators.closing import WINDOW_SECONDS
 from pulseward.operators.enrichment import STANDARD_ENRICHERS, Enricher
 from pulseward.operators.messages import (
     accepted_events,
-    archived_event,
     check_messages,
     event_feature,
     rejected_messages,
+    with_archived_event,
 )
 from pulseward.operators.scoring import feature_vector, model_output
 from pulseward.operators.validation import Rule
@@ -31,9 +31,10 @@ from pulseward.sources.sinks import append_micro_batch
 from pulseward.sources.tables import read_output, table_path
 from pulseward.sources.topics import stream_messages
 from pulseward.sources.workspace import cached, new_folder
-from pulseward.streaming.analyzer import with_alert_status, write_archive_and_alerts
+from pulseward.streaming.analyzer import Outputs, with_alert_status
+from pulseward.streaming.arrival import Step, run_in_arrival_order
 from pulseward.streaming.batching import closed_batches
-from pulseward.streaming.runner import CATCH_UP, WHOLE_INPUT, Pace, Step, run_in_arrival_order
+from pulseward.streaming.runner import CATCH_UP, WHOLE_INPUT, Pace
 
 
 def run_monitoring(
@@ -47,6 +48,7 @@ def run_monitoring(
     model_name: str = "current",
     window_seconds: float = WINDOW_SECONDS,
     threshold: float = CRITICAL_THRESHOLD,
+    storage_topic: str | None = None,
     rules: Sequence[Rule] | None = None,
     enrichers: Sequence[Enricher] = STANDARD_ENRICHERS,
     pace: Pace = CATCH_UP,
@@ -57,6 +59,7 @@ def run_monitoring(
     ``stage`` tells them apart.
     """
     network = load_model(spark, model_store, model_name)
+    outputs = Outputs(archive, alerts, threshold, storage_topic)
 
     def advance(messages: DataFrame, step: Step) -> None:
         with cached(check_messages(messages, rules)) as checked:
@@ -64,7 +67,7 @@ def run_monitoring(
             with closed_batches(events, step, window_seconds) as batches:
                 results = _as_results(batches)
                 records = archive_records(results.where(F.isnull("feature_name")), network.name, F.col("opened_at"))
-                write_archive_and_alerts(records, archive, alerts, step.batch_id, threshold)
+                outputs.write(records, step.batch_id)
                 append_micro_batch(_set_aside(checked, results), quarantine, step.batch_id)
 
     run_in_arrival_order(stream_messages(spark, source, pace.batch_limit), advance, checkpoint, pace)
@@ -73,11 +76,11 @@ def run_monitoring(
 def _scored_events(accepted: DataFrame, network: DenseNetwork) -> DataFrame:
     """Scores do not depend on batches, so events are scored first and their features stay out of the shuffle."""
     unusable = [F.when(F.abs(event_feature(name)) >= math.inf, name) for name in network.inputs]
-    return accepted.select(
+    return with_archived_event(accepted).select(
         "patient_id",
         "record_id",
         "arrived_at",
-        archived_event(accepted).alias("event"),
+        "event",
         model_output(network, feature_vector(network.inputs, event_feature)).alias("score"),
         F.coalesce(*unusable).alias("bad_feature"),
     )
@@ -121,7 +124,8 @@ def monitoring_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job over the stored raw feed and return one row for each archived batch."""
     run = new_folder(spark, "monitoring")
     outputs = [f"{run}/{name}" for name in ("archive", "alerts", "quarantine", "checkpoint")]
-    run_monitoring(spark, table_path(data_dir, "sensor_raw"), *outputs, table_path(data_dir, "model_store"), pace=WHOLE_INPUT)
+    source, store = table_path(data_dir, "sensor_raw"), table_path(data_dir, "model_store")
+    run_monitoring(spark, source, *outputs, store, pace=WHOLE_INPUT)
     archived = read_output(spark, f"{run}/archive", ARCHIVE).select(
         "record_id",
         "patient_id",

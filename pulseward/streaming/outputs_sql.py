@@ -14,7 +14,9 @@ READINGS_WITHOUT_RESENDS = """
 SELECT record_id, message_id, patient_id, event_time, arrived_at, heart_rate
 FROM sensor_readings
 QUALIFY coalesce(message_id, '') = '' OR coalesce(
-    arrived_at > lag(arrived_at) OVER (PARTITION BY message_id ORDER BY arrived_at, record_id) + INTERVAL 10 MINUTE, true)
+    arrived_at > lag(arrived_at) OVER (PARTITION BY message_id ORDER BY arrived_at, record_id) + INTERVAL 10 MINUTE,
+    true
+)
 """
 
 ON_TIME_WINDOWS = f"""

@@ -1,8 +1,9 @@
 """Streams over typed readings: suppressing resends, aligned windows and scoring with the roster."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseward.functions.clinical import VITAL_RANGES
 from pulseward.functions.fields import non_empty
 from pulseward.functions.predictions import CRITICAL_THRESHOLD
 from pulseward.functions.times import micros, shift_time
@@ -17,7 +18,8 @@ from pulseward.sources.model_store import load_model
 from pulseward.sources.sinks import append_micro_batch
 from pulseward.sources.tables import read_output, stream_files, table_path
 from pulseward.sources.workspace import cached, new_folder
-from pulseward.streaming.runner import CATCH_UP, WHOLE_INPUT, Pace, Step, run_in_arrival_order, run_stream
+from pulseward.streaming.arrival import Step, run_in_arrival_order
+from pulseward.streaming.runner import CATCH_UP, WHOLE_INPUT, Pace, run_stream
 
 RESEND_MEMORY_SECONDS = 600.0
 ALLOWED_LATENESS_SECONDS = 10.0
@@ -84,6 +86,7 @@ def run_window_summaries(
     would drop late readings; here they go to a table of their own.
     """
     until_final = micros(window_seconds + lateness_seconds) + 1
+    window = ("patient_id", "window_start")
 
     def advance(readings: DataFrame, step: Step) -> None:
         valid = readings.where(is_valid_reading()).select("*", window_start(window_seconds))
@@ -91,14 +94,17 @@ def run_window_summaries(
         is_late = (F.col("arrived_at") >= final_at) | step.had_reached(final_at)
         append_micro_batch(valid.where(is_late), late, step.batch_id)
 
-        singles = valid.where(~is_late).select(
-            "patient_id", "window_start", F.lit(1).cast("long").alias("reading_count"), "heart_rate", "oxygen_saturation", "temperature"
-        )
-        windows = step.with_held(singles).groupBy("patient_id", "window_start").agg(
-            F.sum("reading_count").alias("reading_count"),
-            F.sum("heart_rate").alias("heart_rate"),
-            F.min("oxygen_saturation").alias("oxygen_saturation"),
-            F.max("temperature").alias("temperature"),
+        singles = valid.where(~is_late).select(*window, F.lit(1).cast("long").alias("reading_count"), *VITAL_RANGES)
+        # An open window is held as partial aggregates, its heart rates summed.
+        windows = (
+            step.with_held(singles)
+            .groupBy(*window)
+            .agg(
+                F.sum("reading_count").alias("reading_count"),
+                F.sum("heart_rate").alias("heart_rate"),
+                F.min("oxygen_saturation").alias("oxygen_saturation"),
+                F.max("temperature").alias("temperature"),
+            )
         )
         with cached(windows):
             final = windows.where(step.has_reached(final_at))
@@ -133,7 +139,7 @@ def run_roster_scoring(
     """
     network = load_model(spark, model_store, model_name)
 
-    def completed(name: str):
+    def completed(name: str) -> Column:
         return F.coalesce(name, f"roster.{name}") if name in BODY_FIELDS else F.col(name)
 
     def write(readings: DataFrame, batch_id: int) -> None:
@@ -152,6 +158,6 @@ def run_roster_scoring(
 def roster_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored readings through roster scoring and return their scores."""
     run = new_folder(spark, "roster-scoring")
-    source, roster, store = (table_path(data_dir, name) for name in ("sensor_readings", "patient_roster", "model_store"))
-    run_roster_scoring(spark, source, roster, f"{run}/scores", f"{run}/checkpoint", store)
+    source, roster = table_path(data_dir, "sensor_readings"), table_path(data_dir, "patient_roster")
+    run_roster_scoring(spark, source, roster, f"{run}/scores", f"{run}/checkpoint", table_path(data_dir, "model_store"))
     return read_output(spark, f"{run}/scores", SCORED_READING).select(*SCORED_READING.names)

@@ -1,23 +1,12 @@
-"""Starting a stream, and what its micro-batches share: pace, clock and rows held over."""
+"""Starting a stream at a chosen pace."""
 
-import json
-import time
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseward.functions.times import micros, utc_date
-from pulseward.schemas import BIGINT, DATE, TIMESTAMP, struct_of
-from pulseward.sources.files import Location
-from pulseward.sources.sinks import MICRO_BATCH, replace_table
-from pulseward.sources.tables import read_partitions
-
-_BEGINNING, _END = -(2**62), 2**62
+Writer = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -46,146 +35,17 @@ CATCH_UP = Pace()
 WHOLE_INPUT = Pace(finish=True)
 
 
-def run_stream(
-    rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace, mode: str = "append"
-) -> None:
-    """Hand each micro-batch and its id to ``write``, which must be safe to repeat."""
-    query = _start(rows, write, checkpoint, pace, mode)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def _start(rows: DataFrame, write: Callable, checkpoint: str, pace: Pace, mode: str = "append") -> StreamingQuery:
+def start_stream(rows: DataFrame, write: Writer, checkpoint: str, pace: Pace, mode: str = "append") -> StreamingQuery:
+    """Start handing each micro-batch and its id to ``write``, which must be safe to repeat."""
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
     return writer.option("checkpointLocation", f"{checkpoint}/query").start()
 
 
-def first_deliveries(records: DataFrame, ledger: str, date_column: str, batch_id: int) -> DataFrame:
-    """Each record once, unless an earlier micro-batch has put it into the ledger table.
-
-    Copies of a record share their arrival time, so only that stretch of the ledger is read. Unlike
-    streaming deduplication this needs neither ever-growing state nor a watermark that drops rows.
-    """
-    spark = records.sparkSession
-    unique = records.dropDuplicates(["record_id"])
-    if not Location(spark, ledger).exists():
-        return unique
-    arrival = F.unix_micros("arrived_at")
-    dates, first, last = records.agg(F.collect_set(utc_date("arrived_at")), F.min(arrival), F.max(arrival)).first()
-    schema = struct_of(record_id=BIGINT, arrived_at=TIMESTAMP, **{date_column: DATE, MICRO_BATCH: BIGINT})
-    seen = read_partitions(spark, ledger, schema, date_column, dates)
-    if seen is None:
-        return unique
-    in_stretch = F.col("arrived_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-    return unique.join(seen.where((F.col(MICRO_BATCH) < batch_id) & in_stretch), "record_id", "left_anti")
-
-
-class Step:
-    """One micro-batch of a job whose results depend on the order of arrival.
-
-    Its clock is the newest arrival in the whole feed, so a device with a wrong clock cannot move
-    it. Unfinished rows are held over in a table rather than in keyed state: that way each step is
-    an ordinary batch plan, which can split a busy patient among tasks and take any backlog.
-    """
-
-    def __init__(self, batch_id: int, checkpoint: Location, read_clocks: Callable[[], tuple[int, int]]):
-        self.batch_id = batch_id
-        # A retry needs only what the step before it left, so two folders are used in turn.
-        self._folder = checkpoint / f"step-{batch_id % 2}"
-        self._previous = checkpoint / f"step-{(batch_id - 1) % 2}"
-        self._clock_before = json.loads((self._previous / "clock").read_text())["kept"] if batch_id else _BEGINNING
-        self._clock = self._settle_clock(read_clocks)
-
-    def _settle_clock(self, read_clocks: Callable[[], tuple[int, int]]) -> int:
-        """Fix the clock before anything is written, so that a retry closes the same rows."""
-        note = self._folder / "clock"
-        text = note.read_text()
-        if text.endswith("}") and (noted := json.loads(text))["batch_id"] == self.batch_id:
-            return noted["now"]
-        arrival, tick = read_clocks()
-        now = max(self._clock_before, arrival, tick)
-        kept = max(self._clock_before, arrival) if now == _END else now
-        note.write_text(json.dumps({"batch_id": self.batch_id, "now": now, "kept": kept}))
-        return now
-
-    def has_reached(self, instant: Column | str) -> Column:
-        """Whether everything that arrived before the instant has been read."""
-        return _is_not_after(instant, self._clock)
-
-    def had_reached(self, instant: Column | str) -> Column:
-        """Whether that was already so in the step before."""
-        return _is_not_after(instant, self._clock_before)
-
-    def with_held(self, rows: DataFrame) -> DataFrame:
-        """The rows together with those, of the same columns, that the step before held over."""
-        if not self.batch_id:
-            return rows
-        return rows.unionByName(self._held(self._previous, rows.schema))
-
-    def hold(self, rows: DataFrame) -> None:
-        """Keep these rows, and no others, for the next step."""
-        replace_table(rows, (self._folder / "held").path)
-
-    def holds_rows(self) -> bool:
-        return not self._held(self._folder, struct_of(record_id=BIGINT)).isEmpty()
-
-    @staticmethod
-    def _held(folder: Location, schema: T.StructType) -> DataFrame:
-        return folder.spark.read.schema(schema).parquet((folder / "held").path)
-
-
-def _is_not_after(instant: Column | str, clock: int) -> Column:
-    # At either end of time the answer is a constant, which lets Spark drop a whole branch.
-    return F.lit(clock == _END) if clock in (_BEGINNING, _END) else F.unix_micros(instant) <= clock
-
-
-def run_in_arrival_order(
-    rows: DataFrame, advance: Callable[[DataFrame, Step], None], checkpoint: str, pace: Pace
-) -> None:
-    """Hand each micro-batch and its `Step` to ``advance``, which must end by holding rows over.
-
-    A silent feed would never move the clock. So the stream also reads a folder of ticks, which
-    say that the wall clock has moved on or that the input has ended. As records of a source they
-    are checkpointed and replayed like any other.
-    """
-    spark = rows.sparkSession
-    home = Location(spark, checkpoint)
-    ticks = home / "ticks"
-    ticks.make_folder()
-    feed = rows.unionByName(spark.readStream.schema("_tick long").json(ticks.path), allowMissingColumns=True)
-    waiting = True
-
-    def send_tick(clock: int) -> None:
-        ticks.add_file(f"{uuid.uuid4().hex}.json", json.dumps({"_tick": clock}))
-
-    def read_clocks(batch: DataFrame) -> tuple[int, int]:
-        arrival, tick = batch.agg(F.max(F.unix_micros("arrived_at")), F.max("_tick")).first()
-        # A tick must not overtake records that a limited micro-batch has left unread.
-        if tick is None or (pace.batch_limit and arrival is not None):
-            tick = _BEGINNING
-        return (_BEGINNING if arrival is None else arrival - micros(pace.disorder_seconds)), tick
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        nonlocal waiting
-        step = Step(batch_id, Location(batch.sparkSession, checkpoint), lambda: read_clocks(batch))
-        advance(batch.where(F.col("_tick").isNull()).drop("_tick"), step)
-        waiting = bool(pace.every_seconds) and step.holds_rows()
-
-    if not pace.every_seconds:
-        if pace.finish and pace.batch_limit:
-            run_stream(feed, write, checkpoint, pace)
-        if pace.finish:
-            send_tick(_END)
-        run_stream(feed, write, checkpoint, pace)
-        return
-
-    query = _start(feed, write, checkpoint, pace)
+def run_stream(rows: DataFrame, write: Writer, checkpoint: str, pace: Pace, mode: str = "append") -> None:
+    """`start_stream`, and wait until it ends."""
+    query = start_stream(rows, write, checkpoint, pace, mode)
     try:
-        while not query.awaitTermination(max(1, round(pace.every_seconds))):
-            if waiting and query.lastProgress and not query.status["isDataAvailable"]:
-                send_tick(micros(time.time() - pace.every_seconds - pace.disorder_seconds))
+        query.awaitTermination()
     finally:
         query.stop()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.operators.enrichment import STANDARD_ENRICHERS, Enricher
-from pulseward.operators.messages import accepted_events, check_messages, event_payload, rejected_messages
+from pulseward.operators.messages import accepted_events, check_messages, rejected_messages, with_event_payload
 from pulseward.operators.validation import Rule
 from pulseward.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, struct_of
 from pulseward.sources.sinks import append_micro_batch
@@ -47,9 +47,8 @@ def run_validation(
 
     def write(messages: DataFrame, batch_id: int) -> None:
         with cached(check_messages(messages, rules)) as checked:
-            events = accepted_events(checked, enrichers)
-            payload = event_payload(events).alias("payload")
-            publish(events.select(*EVENT_SUMMARY.names, "msg_key", payload, "arrived_at"), output, batch_id)
+            events = with_event_payload(accepted_events(checked, enrichers))
+            publish(events.select(*EVENT_SUMMARY.names, "msg_key", "payload", "arrived_at"), output, batch_id)
             append_micro_batch(rejected_messages(checked), quarantine, batch_id)
 
     run_stream(stream_messages(spark, source, pace.batch_limit), write, checkpoint, pace)

@@ -148,7 +148,7 @@ def run_model(model: dict, inputs) -> float:
     if not all(map(math.isfinite, inputs)):
         return 0.0
     if "arrays" not in model:
-        model["arrays"] = [(layer["activation"], np.array(layer["weights"]), layer["bias"]) for layer in model["layers"]]
+        model["arrays"] = [(each["activation"], np.array(each["weights"]), each["bias"]) for each in model["layers"]]
     signal = np.array(inputs, float)
     for activation, weights, bias in model["arrays"]:
         signal = weights @ signal + bias
@@ -230,9 +230,9 @@ def prepared(export: list[dict]) -> list[dict]:
 
 
 def labelled(export: list[dict]) -> list[dict]:
-    named = [{**row, "hrv": row["derived_hrv"], "label": int(row["risk_category"] == "High Risk")} for row in kept_rows(export)]
-    judged = [row for row in named if row["risk_category"] in ("High Risk", "Low Risk")]
-    return [row for row in judged if all(is_finite(row[name]) for name in SCORER_INPUTS)]
+    judged = [row for row in kept_rows(export) if row["risk_category"] in ("High Risk", "Low Risk")]
+    named = [{**row, "hrv": row["derived_hrv"], "label": int(row["risk_category"] == "High Risk")} for row in judged]
+    return [row for row in named if all(is_finite(row[name]) for name in SCORER_INPUTS)]
 
 
 def matrix(records: list[dict], names) -> np.ndarray:

@@ -13,11 +13,11 @@ from tests.odd_rows import ODD_ROWS
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is not UTC and whose chunks and Arrow blocks are tiny, so that seams abound."""
+    """A session that retries a task once, is not in UTC and has tiny chunks and blocks, so that seams abound."""
     session = build_session(
         "tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

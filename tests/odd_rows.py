@@ -13,7 +13,8 @@ TIMESTAMPS = [
     *("2024-07-19 21:53:45.729841", "2024-07-19 21:53:45.5", "2024-07-19 21:53:45Z", "2024-07-19T21:53:45.1234567"),
     *("2024-07-19T21:53:45-09:30", "2024-07-19T21:53:45.5Z", "2024-07-19T21:53:45\n", " 2024-07-19 21:53:45"),
     *("2025-02-29T00:00:00", "2024-02-29 00:00:00", "2025-01-01T24:00:00", "2025-01-01 00:00:60"),
-    *("0000-01-01T00:00:00", "0001-01-02T00:00:00", "1582-10-10 12:00:00", "9999-12-30T23:59:59", "2025-01-01t00:00:00"),
+    *("0000-01-01T00:00:00", "0001-01-02T00:00:00", "1582-10-10 12:00:00", "9999-12-30T23:59:59"),
+    "2025-01-01t00:00:00",
     *(1721424825729, "1721424825729", 1721424825729.9, -1.5, "-5", "١٢٣", "1_000", 253402300800000, 10**30, "9" * 400),
 ]
 
@@ -37,7 +38,8 @@ PAYLOADS = [
     payload(patient_id=ABSENT, **{"patient id": "B", "Patient ID": None}),
     payload(patient_id=ABSENT, **{"patient id": "B", "PATIENT ID": None}),
     payload(**{"Heart Rate": None, "Body Temperature": 37, "body temperature": 99, "Foo (x)": 1, "ÉTAGE": 2, "": 3}),
-    payload(device={"Wave": [1.50, nan, "NaN", None, {"a|": "|b"}], "q": '"{[\\'}, note="tab\t😀\u0000", wide="x" * 60_000),
+    payload(device={"Wave": [1.50, nan, "NaN", None, {"a|": "|b"}], "q": '"{[\\'}, note="tab\t😀\u0000"),
+    payload(wide="x" * 60_000),
     payload()[:-1] + ', "heart_rate": 80, "heart\\u005frate": 81, "n": {"a": 1, "a": 2}, "big": 1e999}',
 ]
 
@@ -78,7 +80,8 @@ TIMED_READINGS = [
 ]
 
 PREDICTION_LISTS = [
-    *(None, [], [None], [verdict(0.7), verdict(0.69), verdict(0.9, False)], [verdict(0.6)], [verdict(0.5, False, "low")]),
+    *(None, [], [None], [verdict(0.7), verdict(0.69), verdict(0.9, False)]),
+    *([verdict(0.6)], [verdict(0.5, False, "low")]),
     *([verdict(score)] for score in (None, nan, inf, -0.1, 0.0, 1.0)),
     *([verdict(0.8, None)], [verdict(0.8, True, "High")], [verdict(0.8, True, None)]),
 ]
@@ -99,7 +102,8 @@ EXPORT_ROW = {
 }
 
 EXPORT_CHANGES = [
-    *({}, {}, {"patient_no": 2**53 + 1}, {"gender": "Male "}, {"gender": None}, {"gender": None}, {"recorded_at": "TBD"}),
+    *({}, {}, {"patient_no": 2**53 + 1}),
+    *({"gender": "Male "}, {"gender": None}, {"gender": None}, {"recorded_at": "TBD"}),
     *({"respiratory_rate": nan, "heart_rate": value} for value in (nan, nan, None, inf, 1e10)),
     {"height_m": 0.0, "derived_bmi": inf},
     dict.fromkeys(EXPORT_ROW),

@@ -120,7 +120,8 @@ def assert_rows(actual: DataFrame | list[dict], expected: list[dict], tolerance:
 
     def order(row: dict):
         values = [row[name] for name in sorted(row)]
-        exact = [str(v - EPOCH if isinstance(v, datetime) else v) for v in values if not isinstance(v, float | list | dict)]
+        plain = [value for value in values if not isinstance(value, float | list | dict)]
+        exact = [str(value - EPOCH if isinstance(value, datetime) else value) for value in plain]
         return exact, [f"{value:.6g}" for value in values if isinstance(value, float)]
 
     actual = rows(actual) if isinstance(actual, DataFrame) else actual

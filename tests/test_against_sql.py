@@ -47,6 +47,7 @@ STATEMENTS = {
     alerts.alert_latency: alerts_sql.DAILY_LATENCY,
     alerts.alert_episodes: alerts_sql.EPISODES,
     archive.archive_incremental_merge: archive_sql.LAST_DELIVERIES,
+    dataset.dataset_patient_counts: dataset_sql.ROWS_PER_PATIENT,
     dataset.roster_coverage: dataset_sql.ROWS_PER_ROSTER_PATIENT,
     dataset.dataset_preview: dataset_sql.FIRST_ROWS,
     dataset.dataset_profile: dataset_sql.COLUMN_PROFILE,

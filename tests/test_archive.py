@@ -6,7 +6,7 @@ from pulseward.plans import archive
 from pulseward.schemas import READING, RESULT
 from pulseward.streaming.analyzer import run_analyzer
 from tests import brute_force as brute
-from tests.support import EPOCH, assert_rows, at, frame, land, paths, reading, result, stops_at, stored, verdict
+from tests.support import EPOCH, assert_rows, at, frame, land, paths, reading, result, rows, stops_at, stored, verdict
 
 CRISIS = {"heart_rate": 190.0, "temperature": 40.5, "oxygen_saturation": 78.0}
 CALM = {
@@ -49,7 +49,8 @@ def test_backfill_of_one_date_replaces_it_and_leaves_the_others(spark, model_sto
     archive.run_backfill(spark, source, str(output), model_store, date(2025, 3, 21), date(2025, 3, 21), threshold=2.0)
     assert stored(output / "archive", "event_date", "record_ids") == [("2025-03-20", [1]), ("2025-03-21", [3])]
     assert stored(output / "alerts", "record_ids") == [([1],)]
-    assert stored(output / "quarantine", "errors") == [(["Valid heart rate is required", "Heart rate out of range: -5.0"],)]
+    errors = ["Valid heart rate is required", "Heart rate out of range: -5.0"]
+    assert stored(output / "quarantine", "errors") == [(errors,)]
     assert first_day == set(output.glob("*/event_date=2025-03-20/part-*"))
 
 
@@ -69,7 +70,11 @@ def test_rescoring_compares_old_and_new_alerts(spark, data_dir, tables, models):
 
 def test_rescoring_in_place_survives_a_stop_and_a_rerun(spark, model_store, tmp_path):
     high, low = [verdict(0.75)], [verdict(0.1, False, "low")]
-    records = [result(1, 0, high, events=[CALM]), result(2, 10, low, events=[CRISIS]), result(3, 10, high, events=[CRISIS])]
+    records = [
+        result(1, 0, high, events=[CALM]),
+        result(2, 10, low, events=[CRISIS]),
+        result(3, 10, high, events=[CRISIS]),
+    ]
     tables = paths(tmp_path, "archive", "alerts")
     run_analyzer(spark, land(tmp_path / "in", records, RESULT), *tables, str(tmp_path / "checkpoint"))
     assert stored(tmp_path / "alerts", "record_id") == [(1,), (3,)]
@@ -100,8 +105,6 @@ def test_merging_is_repeatable_and_independent_of_order(spark, tmp_path):
     merge(early)
     merge(late)
     assert stored(tmp_path / "deliveries", "record_id") == [(1,), (2,), (3,), (9,)]
-    assert stored(tmp_path / "batches", "record_id", "delivery_count", "first_arrived_at", "predictions") == [
-        (2, 1, at(1), []),
-        (3, 1, at(10), []),
-        (9, 2, at(0), [verdict(0.9)]),
-    ]
+    assert stored(tmp_path / "batches", "record_id", "predictions") == [(2, []), (3, []), (9, [verdict(0.9)])]
+    history = archive.merged_batches(spark, str(tmp_path)).select("record_id", "delivery_count", "first_arrived_at")
+    assert sorted(tuple(row.values()) for row in rows(history)) == [(2, 1, at(1)), (3, 1, at(10)), (9, 2, at(0))]

@@ -20,7 +20,8 @@ def test_required_options_are_enough_to_call_each_job(command):
 
 
 def test_options_are_typed():
-    _, options = cli.parse("backfill --source s --output o --model-store m --first-date 2025-03-04 --threshold .8".split())
+    line = "backfill --source s --output o --model-store m --first-date 2025-03-04 --threshold .8"
+    _, options = cli.parse(line.split())
     assert (options["first_date"], options["last_date"], options["threshold"]) == (date(2025, 3, 4), None, 0.8)
     _, options = cli.parse("batch-readings --source s --output o --checkpoint c --batch-limit 5 --finish".split())
     assert options["pace"] == Pace(batch_limit=5, finish=True)

@@ -21,12 +21,13 @@ def run_with_a_stop(spark, job, folder, schema, first: list[dict], second: list[
 
 def test_ingest_health(spark, data_dir, tables):
     expected = []
-    hours = brute.grouped(tables["sensor_raw"], lambda row: row["arrived_at"].replace(minute=0, second=0, microsecond=0))
+    hours = brute.grouped(tables["sensor_raw"], lambda r: r["arrived_at"].replace(minute=0, second=0, microsecond=0))
     for hour, records in hours.items():
         kinds = [found if isinstance(found := brute.decode(row["payload"]), str) else "object" for row in records]
         sizes = [len((row["payload"] or "").encode()) for row in records]
         expected.append(
-            {"hour_start": hour, "record_count": len(records), "payload_bytes": sum(sizes), "max_payload_bytes": max(sizes)}
+            {"hour_start": hour, "record_count": len(records)}
+            | {"payload_bytes": sum(sizes), "max_payload_bytes": max(sizes)}
             | {f"{kind}_count": kinds.count(kind) for kind in ("bad_json", "not_object", "object")}
         )
     assert_rows(dashboards.ingest_health_stream(spark, data_dir), expected)

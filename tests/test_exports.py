@@ -1,10 +1,11 @@
 """Loading study exports, and turning their rows into sensor events."""
 
+import json
 import os
 
 from pulseward.operators.roster import VITAL_DEFAULTS
-from pulseward.plans import dataset
-from pulseward.streaming import exports
+from pulseward.plans import dataset, study
+from pulseward.streaming import exports, validation
 from tests import brute_force as brute
 from tests.odd_rows import CSV_LINE
 from tests.support import assert_rows, paths, rows, stops_at, stored
@@ -51,7 +52,8 @@ def test_watching_a_folder_loads_each_file_once(spark, tmp_path):
     (tmp_path / "in" / "years old.csv").write_text("\n".join([HEADER, CSV_LINE]))
     os.utime(tmp_path / "in" / "years old.csv", (10**9, 10**9))
     exports.run_export_watch(spark, *locations)
-    assert stored(tmp_path / "out" / "ledger", *exports.LEDGER.names) == [("a.csv", 2, 1, 2, 1), ("years old.csv", 1, 0, 1, 1)]
+    ledger = stored(tmp_path / "out" / "ledger", *exports.LEDGER.names)
+    assert ledger == [("a.csv", 2, 1, 2, 1), ("years old.csv", 1, 0, 1, 1)]
     assert len(stored(tmp_path / "out" / "rows")) == 3
     assert stored(tmp_path / "out" / "quarantine", "line_text") == [("short",)]
 
@@ -73,3 +75,32 @@ def test_export_rows_become_sensor_events(spark, data_dir, tables):
     actual = rows(dataset.dataset_to_sensor_events(spark, data_dir))
     assert len({row.pop("message_id") for row in actual} - {None, ""}) == len(actual)
     assert_rows(actual, expected, 0)
+
+
+def test_replayed_messages_carry_their_events(spark, data_dir):
+    events = {row["message_id"]: row for row in rows(dataset.dataset_to_sensor_events(spark, data_dir))}
+    sent = rows(dataset.export_replay_messages(spark, data_dir))
+    assert len({row["record_id"] for row in sent}) == len(sent) == len(events)
+    for row in sent:
+        body = json.loads(row["payload"])
+        event = events[body["message_id"]]
+        assert (row["msg_key"], brute.written_time(body.get("timestamp"))) == (event["patient_id"], event["event_time"])
+        plain = {name: value for name, value in event.items() if isinstance(value, str) or brute.is_finite(value)}
+        assert plain.items() - body.items() == {("row_no", event["row_no"])}
+
+
+def test_loaded_files_feed_the_study_and_the_services(spark, tmp_path, data_dir):
+    (tmp_path / "in").mkdir()
+    lines = [CSV_LINE.replace("75.5", str(pulse)) for pulse in (60, 70, 70, 300)]
+    (tmp_path / "in" / "a.csv").write_text("\n".join([HEADER, *lines]))
+    dataset.run_export_load(spark, *paths(tmp_path, "in", "loaded"))
+    export, raw = paths(tmp_path, "loaded/rows", "raw")
+
+    study.run_training_table(spark, export, str(tmp_path / "study"))
+    assert stored(tmp_path / "study" / "rows", "row_no", "heart_rate") == [(1, 60), (2, 70), (4, 300)]
+
+    for _ in range(2):
+        dataset.run_export_replay(spark, export, f"{data_dir}/patient_roster.parquet", raw)
+    validation.run_validation(spark, raw, *paths(tmp_path, "events", "quarantine", "checkpoint"))
+    assert stored(tmp_path / "events", "patient_id", "heart_rate") == [("P007", 60), ("P007", 70), ("P007", 70)]
+    assert stored(tmp_path / "quarantine", "errors") == [(["heart_rate_range"],)]

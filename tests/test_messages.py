@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from pulseward.plans import messages, readings
+from pulseward.plans import alerts, messages, readings
 from pulseward.schemas import MESSAGE, READING_FIELDS
 from tests import brute_force as brute
 from tests.support import assert_rows, land, message, rows, stored
@@ -77,7 +77,8 @@ def test_field_inventory(spark, data_dir, tables):
 
 
 def test_key_audit(spark, data_dir, tables):
-    ids = [(brute.canonical(sent).get("patient_id"), row["msg_key"]) for row, sent in brute.objects(tables["sensor_raw"])]
+    objects = brute.objects(tables["sensor_raw"])
+    ids = [(brute.canonical(sent).get("patient_id"), row["msg_key"]) for row, sent in objects]
     expected = [
         {
             "patient_id": patient,
@@ -133,3 +134,23 @@ def test_published_files_hold_each_key_in_order_also_after_a_rerun(spark, data_d
         assert order == sorted(order)
         total += len(order)
     assert total == len(tables["sensor_readings"])
+
+
+def test_every_batch_gives_a_storage_message_and_a_critical_one_an_alert(spark, data_dir, tables):
+    expected = []
+    for row in {row["record_id"]: row for row in tables["inference_result"]}.values():
+        flagged = [item for item in row["predictions"] or [] if item and item["anomaly"]]
+        common = {"record_id": row["record_id"], "patient_id": brute.patient_of(row), "timestamp": row["arrived_at"]}
+        common |= {"batch_size": row["batch_size"] or 0} | {n: len(row[n] or []) for n in ("events", "predictions")}
+        expected.append(common | {"topic": "storage", "has_anomaly": bool(flagged)})
+        if critical := sum((item["score"] or 0) >= 0.7 for item in flagged):
+            expected.append(common | {"topic": "alerts", "anomaly_count": critical, "anomalies": critical})
+
+    actual = []
+    for row in rows(alerts.analyzer_messages(spark, data_dir)):
+        body = json.loads(row["payload"])
+        assert row["msg_key"] == body["patient_id"]
+        body |= {name: len(value) for name, value in body.items() if isinstance(value, list)}
+        body |= {"timestamp": datetime.fromisoformat(body["timestamp"])}
+        actual.append(body | {"record_id": row["record_id"], "topic": row["topic"]})
+    assert_rows(actual, expected)

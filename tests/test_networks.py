@@ -40,4 +40,5 @@ def test_equal_inputs_get_equal_outputs_wherever_they_lie():
 def test_scaling_folds_into_the_first_layer():
     network, matrix = MODELS["classifier"], np.random.default_rng(0).normal(50, 10, size=(4, 3))
     centre, scale = np.array([50.0, 40, 60]), np.array([10.0, 5, 1])
-    np.testing.assert_allclose(network.absorbing(centre, scale).predict(matrix), network.predict((matrix - centre) / scale))
+    expected = network.predict((matrix - centre) / scale)
+    np.testing.assert_allclose(network.absorbing(centre, scale).predict(matrix), expected)

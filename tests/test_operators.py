@@ -43,7 +43,8 @@ def test_running_aggregates_equal_one_window_per_group(spark, skewed):
 
 
 def test_quartiles_are_exact_across_tasks(spark, skewed):
-    ranked = ranked_values(small_frame(spark, [*skewed, ("one", 0, 7)], "key string, n long, x long"), ["key"], F.col("x"))
+    table = small_frame(spark, [*skewed, ("one", 0, 7)], "key string, n long, x long")
+    ranked = ranked_values(table, ["key"], F.col("x"))
     expected = [
         {"key": key} | dict(zip(("q1", "median", "q3"), np.quantile([x for *_, x in group], [0.25, 0.5, 0.75])))
         for key, group in brute.grouped([*skewed, ("one", 0, 7)], lambda row: row[0]).items()
@@ -97,7 +98,8 @@ def test_one_hot_drops_the_first_level_and_refuses_free_text(spark):
 
 
 def test_a_constant_column_has_no_correlation(spark):
-    table = small_frame(spark, [(0.1, 1.0, None), (0.1, 2.0, math.inf), (0.1, 4.0, 5.0)], "a double, b double, c double")
+    records = [(0.1, 1.0, None), (0.1, 2.0, math.inf), (0.1, 4.0, 5.0)]
+    table = small_frame(spark, records, "a double, b double, c double")
     found = {(a, b): (count, value) for a, b, count, value in profiling.correlations(table, ["a", "b", "c"]).collect()}
     assert len(found) == 9
     assert [found["a", "b"], found["b", "b"], found["c", "b"]] == [(3, None), (3, 1.0), (1, None)]

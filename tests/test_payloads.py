@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from pulseward.operators.enrichment import stamp_processed_at
-from pulseward.operators.messages import accepted_events, check_messages, decode_messages, event_payload
+from pulseward.operators.messages import accepted_events, check_messages, decode_messages, with_event_payload
 from pulseward.schemas import MESSAGE, READING_FIELDS
 from tests import brute_force
 from tests.support import at, frame, message, payload, rows, same
@@ -43,18 +43,19 @@ def in_utf8(value):
 def published(spark, texts: list[str], enrichers) -> list[str]:
     messages = frame(spark, [message(n, text) for n, text in enumerate(texts)], MESSAGE)
     events = accepted_events(check_messages(messages), enrichers)
-    return [text for _, text in sorted(events.select("record_id", event_payload(events)).collect())]
+    return [text for _, text in sorted(with_event_payload(events).select("record_id", "payload").collect())]
 
 
 def test_any_text_is_judged_and_written_back_as_python_reads_it(spark):
     chance = random.Random(7)
-    decoded = decode_messages(frame(spark, [message(n, random_text(chance)) for n in range(12_000)], MESSAGE))
+    texts = [random_text(chance) for _ in range(12_000)]
+    decoded = decode_messages(frame(spark, [message(n, text) for n, text in enumerate(texts)], MESSAGE))
     outcomes = set()
-    for row in rows(decoded.select("payload", "reason", event_payload(decoded).alias("written"))):
+    for row in rows(with_event_payload(decoded).select("record_id", "reason", "payload")):
         outcomes.add(row["reason"])
-        sent = in_utf8(brute_force.decode(row["payload"]))
+        sent = in_utf8(brute_force.decode(texts[row["record_id"]]))
         expected = brute_force.canonical(sent) if isinstance(sent, dict) else sent
-        assert same(row["reason"] or json.loads(row["written"]), expected, 0), row
+        assert same(row["reason"] or json.loads(row["payload"]), expected, 0), row
     assert outcomes == {None, "bad_json", "not_object"}
 
 

@@ -49,12 +49,13 @@ def test_batching_is_the_same_however_the_stream_is_cut(spark, tables, tmp_path)
     batching.run_batching(spark, *locations)
     land(tmp_path / "in", feed[102:103], READING)
     land(tmp_path / "in", feed[103:], READING)
-    with stops_at("pulseward.streaming.runner.Step.hold", call=2):
+    with stops_at("pulseward.streaming.arrival.Step.hold", call=2):
         batching.run_batching(spark, *locations, pace=Pace(batch_limit=1))
     batching.run_batching(spark, *locations, pace=Pace(batch_limit=1, finish=True))
 
     batches = brute.anchored(feed, "arrived_at", 3, 500_000)
-    assert stored(tmp_path / "out", "record_ids") == sorted(([r["record_id"] for r in own],) for _, _, own, _ in batches)
+    expected = [([row["record_id"] for row in members],) for _, _, members, _ in batches]
+    assert stored(tmp_path / "out", "record_ids") == sorted(expected)
     assert held(tmp_path / "checkpoint", 3) == []
 
 
@@ -108,6 +109,15 @@ def test_analyzer_stopped_between_alert_and_archive(spark, tmp_path):
     assert alert["anomalies"] == [verdict(0.7) | {"event_index": 1}] and alert["emitted_at"]
 
 
+def test_analyzer_stopped_before_the_storage_topic(spark, tmp_path):
+    *locations, topic = paths(tmp_path, "in", "archive", "alerts", "checkpoint", "storage")
+    land(tmp_path / "in", [result(1, 0, [verdict(0.9)]), result(2, 1, [])], RESULT)
+    with stops_at("pulseward.streaming.analyzer.publish"):
+        analyzer.run_analyzer(spark, *locations, storage_topic=topic)
+    analyzer.run_analyzer(spark, *locations, storage_topic=topic)
+    assert stored(topic, "record_id") == stored(tmp_path / "archive", "record_id") == [(1,), (2,)]
+
+
 def test_monitoring_keeps_open_batches_over_a_stop(spark, model_store, tmp_path):
     locations = [*paths(tmp_path, "in", "archive", "alerts", "quarantine", "checkpoint"), model_store]
     land(tmp_path / "in", [message(1, payload(**CRISIS), 0), message(2, payload(), 4), message(3, "[]", 4)], MESSAGE)
@@ -128,7 +138,8 @@ def test_resend_memory_survives_a_stop_is_renewed_and_runs_out(spark, tmp_path):
     ]
     remembered = []
     for batch_id, increment in enumerate(increments):
-        readings.run_resend_filter(spark, land(tmp_path / "in", increment, READING), *paths(tmp_path, "out", "checkpoint"))
+        land(tmp_path / "in", increment, READING)
+        readings.run_resend_filter(spark, *paths(tmp_path, "in", "out", "checkpoint"))
         remembered.append([name for name, in held(tmp_path / "checkpoint", batch_id, "message_id")])
     assert stored(tmp_path / "out", "record_id") == [(1,), (2,), (3,), (5,), (7,)]
     assert remembered == [["x", "y"], ["x"], ["x", "y"]]
@@ -136,11 +147,13 @@ def test_resend_memory_survives_a_stop_is_renewed_and_runs_out(spark, tmp_path):
 
 def test_windows_are_written_once_and_a_fast_clock_makes_nobody_late(spark, tmp_path):
     locations = paths(tmp_path, "in", "out", "late", "checkpoint")
-    land(tmp_path / "in", [reading(1, 0, heart_rate=60.0), reading(2, 13, patient_id="B", event_time=at(9000))], READING)
+    fast_clock = reading(2, 13, patient_id="B", event_time=at(9000))
+    land(tmp_path / "in", [reading(1, 0, heart_rate=60.0), fast_clock], READING)
     readings.run_window_summaries(spark, *locations)
     assert stored(tmp_path / "out") == []
 
-    land(tmp_path / "in", [reading(3, 13, event_time=at(2), heart_rate=80.0), reading(4, 14, event_time=at(2))], READING)
+    just_in_time = reading(3, 13, event_time=at(2), heart_rate=80.0)
+    land(tmp_path / "in", [just_in_time, reading(4, 14, event_time=at(2))], READING)
     readings.run_window_summaries(spark, *locations)
     assert stored(tmp_path / "out", "patient_id", "reading_count", "mean_heart_rate") == [("A", 2, 70.0)]
 

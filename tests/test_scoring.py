@@ -50,7 +50,10 @@ def test_model_comparison(spark, data_dir, valid, models):
     def levels(row):
         return tuple("critical" if row[n] >= 0.7 else "anomaly" if row[n] > 0.5 else "normal" for n in scoring.SCORERS)
 
-    scored = [row | {n: brute.run_model(models[n], brute.typed_features(row)) for n in scoring.SCORERS} for row in valid]
+    scored = [
+        row | {name: brute.run_model(models[name], brute.typed_features(row)) for name in scoring.SCORERS}
+        for row in valid
+    ]
     expected = [
         {"current_level": current, "candidate_level": candidate, "reading_count": len(group)}
         | {"patient_count": len({row["patient_id"] for row in group})}
@@ -93,7 +96,9 @@ def test_trained_scorer_keeps_up_with_logistic_regression_and_is_saved(spark, da
     assert load_model(spark, str(tmp_path / "model_store"), "trained").inputs == SCORER_INPUTS
 
     labelled = [
-        row | {"split_name": "train" if row["row_no"] % 5 else "test", "score": brute.run_model(saved, brute.typed_features(row))}
+        row
+        | {"split_name": "train" if row["row_no"] % 5 else "test"}
+        | {"score": brute.run_model(saved, brute.typed_features(row))}
         for row in brute.labelled(tables["vitals_dataset"])
     ]
     assert_rows(scored, [{name: row[name] for name in scored[0]} for row in labelled])

@@ -70,4 +70,4 @@ def test_alerts_become_keyed_messages(spark):
     [alert] = rows(alert_messages(alerts_for(records)))
     body = json.loads(alert["payload"])
     assert (alert["msg_key"], body["anomaly_count"], body["anomalies"]) == ("A", 1, [verdict(0.9) | {"event_index": 1}])
-    assert list(body) == ["patient_id", "timestamp", "batch_size", "anomaly_count", "anomalies", "events", "predictions"]
+    assert " ".join(body) == "patient_id timestamp batch_size anomaly_count anomalies events predictions"

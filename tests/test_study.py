@@ -33,7 +33,8 @@ class Prepared:
 
     def metrics(self, errors, chosen=slice(None)):
         errors, mse = errors[chosen], np.mean(errors[chosen] ** 2)
-        return {"row_count": len(errors), "mse": mse, "mae": np.abs(errors).mean(), "r2": 1 - mse / self.actual[chosen].var()}
+        r2 = 1 - mse / self.actual[chosen].var()
+        return {"row_count": len(errors), "mse": mse, "mae": np.abs(errors).mean(), "r2": r2}
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +77,12 @@ def test_split_depends_on_the_seed_and_not_on_the_layout(spark):
     assert sum(row.split_name == "test" for row in first) == 7
 
 
+@pytest.mark.parametrize(("count", "share", "held_out"), [(1, 0.2, 1), (10, 0, 0), (10, 0.7, 7), (10**6, 0.2, 200_000)])
+def test_split_holds_out_an_exact_share_of_any_size(spark, count, share, held_out):
+    split = with_random_split(spark.range(count).toDF("row_no"), share)
+    assert split.where("split_name = 'test'").count() == held_out
+
+
 @pytest.mark.parametrize("regressor", ["linear", "boosted"])
 def test_study_predicts_and_evaluates_both_splits(spark, export, known, tmp_path, regressor):
     found = sorted(rows(study.run_study(spark, export, str(tmp_path), regressor=regressor)), key=lambda r: r["row_no"])
@@ -108,9 +115,8 @@ def test_linear_fit(spark, data_dir, known):
 
 def test_linear_fit_copes_with_dependent_inputs_and_many_tasks(spark):
     x = F.col("id")
-    table = spark.range(0, 200, 1, 40).select(
-        x.alias("a"), (x % 7).alias("b"), (x - x % 7).alias("gap"), F.lit(36.6).alias("flat"), (3 * x - x % 7 + 5).alias("y")
-    )
+    columns = {"a": x, "b": x % 7, "gap": x - x % 7, "flat": F.lit(36.6), "y": 3 * x - x % 7 + 5}
+    table = spark.range(0, 200, 1, 40).withColumns(columns)
     model = fit_linear(table, ["a", "b", "gap", "flat"], "y")
     assert (model.row_count, model.r2) == (200, pytest.approx(1))
     assert model.predict(np.array([[10, 3, 7, 36.6]])) == pytest.approx(32)
