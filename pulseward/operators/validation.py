@@ -1,6 +1,7 @@
 """Validation rules as column expressions, so that any list of them runs in one pass."""
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -28,17 +29,19 @@ RANGE_MESSAGES = {
 
 
 class Rule(NamedTuple):
-    """A named condition under which a row is invalid. Null does not break it."""
+    """A named condition under which a row is invalid.
+
+    Attributes:
+        code: What the rule is called in quarantines and summaries.
+        broken: True where a row breaks the rule. Null does not break it.
+        message: What a person is told; by default the code.
+        group: Of the broken rules of one group, only the first is reported.
+    """
 
     code: str
     broken: Column
     message: Column | str | None = None
-
-
-def first_only(rules: Sequence[Rule]) -> list[Rule]:
-    """The same rules, each staying silent where one before it is broken."""
-    first_broken = F.coalesce(*[F.when(rule.broken, place) for place, rule in enumerate(rules)])
-    return [rule._replace(broken=rule.broken & (first_broken == place)) for place, rule in enumerate(rules)]
+    group: str | None = None
 
 
 def _standard_rules(timestamp_missing: Column, vital: Callable[[str], Column]) -> list[Rule]:
@@ -49,12 +52,12 @@ def _standard_rules(timestamp_missing: Column, vital: Callable[[str], Column]) -
         "timestamp_missing": timestamp_missing,
         "heart_rate_invalid": F.col("heart_rate").isNull() | (vital("heart_rate") <= 0),
     }
-    required = [Rule(code, missing[code], message) for code, message in REQUIRED_MESSAGES.items()]
+    required = [Rule(code, missing[code], message, "required") for code, message in REQUIRED_MESSAGES.items()]
     ranges = [
         Rule(f"{name}_range", ~vital(name).between(*limits), F.format_string(RANGE_MESSAGES[name], name))
         for name, limits in VITAL_RANGES.items()
     ]
-    return first_only(required) + ranges
+    return required + ranges
 
 
 def reading_rules() -> list[Rule]:
@@ -82,9 +85,11 @@ def error_codes(rules: Sequence[Rule]) -> Column:
 
 
 def error_messages(rules: Sequence[Rule]) -> Column:
-    """The messages of all broken rules; a rule without one reports its code."""
-    texts = [F.when(rule.broken, rule.code if rule.message is None else rule.message) for rule in rules]
-    return F.array_compact(F.array(*texts).cast("array<string>"))
+    """The messages of all broken rules, in the order of the rules."""
+    groups = defaultdict(list)
+    for code, broken, message, group in rules:
+        groups[group or code].append(F.when(broken, code if message is None else message))
+    return F.array_compact(F.array(*[F.coalesce(*texts) for texts in groups.values()]).cast("array<string>"))
 
 
 def validate_readings(readings: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
