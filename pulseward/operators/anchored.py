@@ -15,6 +15,7 @@ read more than once, so they should be a scan or be stored.
 from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +28,27 @@ from pulseward.functions.times import floor_time, shift_time
 from pulseward.operators.chunks import CHUNK, Chunks
 from pulseward.operators.closing import ClosingRule, Passage, Progress
 from pulseward.schemas import BIGINT, INT, STRING, TIMESTAMP, struct_of
+from pulseward.sources.tables import small_frame
 
 Blocks = Iterator[pa.RecordBatch]
 Rules = Mapping[str, ClosingRule]
-Entries = dict[tuple[int, str], Progress]
 
 _PLACE = struct_of(batch_no=BIGINT, opened_at=TIMESTAMP, event_index=INT)
 _PASSAGE = "patient string, rule string, chunk long, rows long, horizon long, steps binary"
-_ENTRY = "chunk long, rule string, progress array<long>"
+_ENTRY = "chunk long, rule string, progress array<long>, joining long"
 _BATCH = "_batch"
 
 
+class Entry(NamedTuple):
+    """How far a patient has come where a chunk begins, and how many of its rows join the open batch."""
+
+    progress: Progress = Progress()
+    joining: int = 0
+
+
+Entries = dict[tuple[int, str], Entry]
+
+
 def assign_batches(rows: DataFrame, time: str, **rules: ClosingRule) -> DataFrame:
     """Add, under each rule's name, a struct of ``batch_no``, ``opened_at`` and ``event_index``.
 
@@ -50,6 +61,37 @@ def assign_batches(rows: DataFrame, time: str, **rules: ClosingRule) -> DataFram
     return dealt.mapInArrow(lambda blocks: _placed(blocks, time, rules, entries), schema).drop(CHUNK)
 
 
+def with_batch_details(rows: DataFrame, time: str, rule: ClosingRule) -> DataFrame:
+    """Add ``batch_no``, ``opened_at``, ``event_index`` and ``batch_size``. Even a single batch may span tasks."""
+    chunks, rules = Chunks.of(rows, ["patient_id"], [time, "record_id"]), {_BATCH: rule}
+    entries = _entries(rows, chunks, time, rules)
+
+    def measure(blocks: Blocks) -> Blocks:
+        for block in _whole_batches(_placed(blocks, time, rules, entries)):
+            sizes = np.diff(np.union1d([0, len(block)], _openers(block)))
+            yield block.append_column("_size_in_chunk", pa.array(np.repeat(sizes, sizes), pa.int32()))
+
+    dealt = chunks.deal_sorted(rows)
+    measured = dealt.mapInArrow(measure, T.StructType([*dealt.schema]).add(_BATCH, _PLACE).add("_size_in_chunk", INT))
+
+    # At most one batch for each cut. The last chunk that it reaches into knows its whole size.
+    whole_sizes = {
+        (chunks.cuts[chunk - 1][0], progress.batches): progress.open_size + joining
+        for (chunk, _), (progress, joining) in sorted(entries.items())
+        if progress.open_size
+    }
+    cut_batches = small_frame(
+        rows.sparkSession,
+        [(*batch, size) for batch, size in whole_sizes.items()],
+        "patient_id string, batch_no long, batch_size int",
+    )
+    return (
+        measured.select("*", f"{_BATCH}.*")
+        .join(F.broadcast(cut_batches), ["patient_id", "batch_no"], "left")
+        .select(*rows.columns, *_PLACE.names, F.coalesce("batch_size", "_size_in_chunk").alias("batch_size"))
+    )
+
+
 def collect_batches(rows: DataFrame, time: str, rule: ClosingRule) -> DataFrame:
     """One row per batch, whose ``members`` are structs of its rows' other columns, in order.
 
@@ -92,7 +134,7 @@ def _placed(blocks: Blocks, time: str, rules: Rules, entries: Entries) -> Blocks
     progress = {}
     for block, times, new_patient in _patient_blocks(blocks, time):
         for name, rule in rules.items():
-            before = progress.get(name) or entries.get((block[CHUNK][0].as_py(), name), Progress())
+            before = progress.get(name) or entries.get((block[CHUNK][0].as_py(), name), Entry()).progress
             number, opened_at, index, progress[name] = rule.place(times, new_patient, before)
             columns = [pa.array(number), pa.array(opened_at, block[time].type), pa.array(index, pa.int32())]
             block = block.append_column(name, pa.StructArray.from_arrays(columns, _PLACE.names))
@@ -119,22 +161,23 @@ def _whole_batches(placed: Blocks) -> Blocks:
 def _cut_between_batches(chunks: Chunks, entries: Entries, rule: ClosingRule) -> tuple[Chunks, Entries]:
     """Move each cut that falls inside an open batch back to the row that opened it."""
     cuts, moved = list(chunks.cuts), {}
-    for (chunk, name), entry in entries.items():
-        if entry.open_size:
+    for (chunk, name), (progress, _) in entries.items():
+        if progress.open_size:
             patient = cuts[chunk - 1][0]
-            cuts[chunk - 1] = (patient, entry.due - rule.window, entry.opener)
-            moved[chunk, name] = Progress(batches=entry.batches - 1)
+            cuts[chunk - 1] = (patient, progress.due - rule.window, progress.opener)
+            moved[chunk, name] = Entry(Progress(batches=progress.batches - 1))
     return replace(chunks, cuts=cuts), entries | moved
 
 
 def _entries(rows: DataFrame, chunks: Chunks, time: str, rules: Rules) -> Entries:
-    """The progress with which each chunk is entered: at most one row per chunk and rule."""
+    """How each chunk is entered: at most one row per chunk and rule."""
     if not chunks.cuts:
         return {}
     timelines = chunks.deal_sorted(rows.select("patient_id", time, "record_id").where(chunks.in_cut_group()))
     passages = timelines.mapInArrow(lambda blocks: _passages(blocks, time, rules), _PASSAGE)
     in_order = passages.repartition("patient", "rule").sortWithinPartitions("patient", "rule", "chunk")
-    return {(chunk, rule): Progress(*entry) for chunk, rule, entry in in_order.mapInArrow(_chained, _ENTRY).collect()}
+    chained = in_order.mapInArrow(_chained, _ENTRY).collect()
+    return {(row.chunk, row.rule): Entry(Progress(*row.progress), row.joining) for row in chained}
 
 
 def _passages(blocks: Blocks, time: str, rules: Rules) -> Blocks:
@@ -156,10 +199,11 @@ def _chained(passages: Blocks) -> Blocks:
     """Walk through each patient's passages in order, noting the progress before all but the first."""
     subject, progress = None, Progress()
     for row in (row for block in passages for row in block.to_pylist()):
+        steps = np.frombuffer(row["steps"], np.int64).reshape(2 + len(progress), -1)
+        passage = Passage(row["rows"], row["horizon"], steps)
         if subject == (row["patient"], row["rule"]):
-            entry = {"chunk": row["chunk"], "rule": row["rule"], "progress": list(map(int, progress))}
-            yield pa.RecordBatch.from_pylist([entry])
+            entry = {"progress": list(map(int, progress)), "joining": int(passage.joining(progress.due))}
+            yield pa.RecordBatch.from_pylist([{"chunk": row["chunk"], "rule": row["rule"], **entry}])
         else:
             subject, progress = (row["patient"], row["rule"]), Progress()
-        steps = np.frombuffer(row["steps"], np.int64).reshape(1 + len(progress), -1)
-        progress = Passage(row["rows"], row["horizon"], steps).apply(progress)
+        progress = passage.apply(progress)

@@ -112,10 +112,15 @@ class ClosingRule:
 class Passage(NamedTuple):
     """What a stretch of one patient's readings does to any progress that it may be entered with.
 
-    Only the due time of the open batch matters, and that is at most ``horizon``, one window after
-    the stretch begins. So the effect is a step function with no more steps than that window has
-    distinct times and ticks, however long the stretch is. Each column of ``steps`` holds the
-    latest due time that it applies to, then the progress that it leads to, with batches as added.
+    Only the due time of the open batch matters, and that is at most one window after the stretch
+    begins. So the effect is a step function with no more steps than that window has distinct
+    times and ticks, however long the stretch is.
+
+    Attributes:
+        rows: The length of the stretch.
+        horizon: The latest due time that it can be entered with.
+        steps: One column per step: the latest due time that it applies to, how many rows then join
+            the open batch, and the fields of the `Progress` that follows, with batches as added.
     """
 
     rows: int
@@ -141,30 +146,38 @@ class Passage(NamedTuple):
         final = last.take(first, mode="clip")
         due = times[final] + rule.window
         stays_open = opens & (times[-1] < due)
-        added = opens * (hops.take(first, mode="clip") + 1)
-        after = Progress(np.where(stays_open, due, _IDLE), added, stays_open * (count - final), stays_open * ids[final])
-        return cls._compact(count, horizon, dues, after)
+        after = Progress(
+            due=np.where(stays_open, due, _IDLE),
+            batches=opens * (hops.take(first, mode="clip") + 1),
+            open_size=stays_open * (count - final),
+            opener=stays_open * ids[final],
+        )
+        return cls._compact(count, horizon, np.vstack([dues, first, *after]))
+
+    def joining(self, due: int | np.ndarray) -> np.ndarray:
+        """How many of the rows join the batch that is open on entry."""
+        return np.append(self.steps[1], self.rows)[np.searchsorted(self.steps[0], due)]
 
     def apply(self, before: Progress) -> Progress:
         """The progress after the stretch. A batch that is due only after it takes all its rows."""
-        step = np.searchsorted(self.steps[0], before.due)
-        swallowed = step == self.steps.shape[1]
-        _, due, added, size, opener = self.steps.take(step, axis=1, mode="clip")
+        after = Progress(*self.steps[2:].take(np.searchsorted(self.steps[0], before.due), axis=1, mode="clip"))
+        outlasts = before.due > self.steps[0, -1]
         return Progress(
-            np.where(swallowed, before.due, due),
-            before.batches + np.where(swallowed, 0, added),
-            np.where(swallowed, before.open_size + self.rows, size),
-            np.where(swallowed, before.opener, opener),
+            due=np.where(outlasts, before.due, after.due),
+            batches=before.batches + np.where(outlasts, 0, after.batches),
+            open_size=np.where(outlasts, before.open_size + self.rows, after.open_size),
+            opener=np.where(outlasts, before.opener, after.opener),
         )
 
     def then(self, later: "Passage") -> "Passage":
         """The passage through this stretch and the one that follows it."""
         dues = np.union1d(self.steps[0], later.steps[0])
+        joining = self.joining(dues) + np.where(dues > self.steps[0, -1], later.joining(dues), 0)
         after = later.apply(self.apply(Progress(dues)))
-        return self._compact(self.rows + later.rows, self.horizon, dues, after)
+        return self._compact(self.rows + later.rows, self.horizon, np.vstack([dues, joining, *after]))
 
     @classmethod
-    def _compact(cls, rows: int, horizon: int, dues: np.ndarray, after: Progress) -> "Passage":
-        steps = np.vstack([dues, *after])[:, : np.searchsorted(dues, horizon) + 1]
-        differs_from_next = np.append(np.diff(steps[1:]).any(axis=0), True)
-        return cls(rows, horizon, steps[:, differs_from_next])
+    def _compact(cls, rows: int, horizon: int, steps: np.ndarray) -> "Passage":
+        reachable = steps[:, : np.searchsorted(steps[0], horizon) + 1]
+        differs_from_next = np.append(np.diff(reachable[1:]).any(axis=0), True)
+        return cls(rows, horizon, reachable[:, differs_from_next])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulseward.functions.fields import resolved_patient
 from pulseward.functions.times import seconds_between
-from pulseward.operators.anchored import assign_batches, collect_batches
+from pulseward.operators.anchored import assign_batches, collect_batches, with_batch_details
 from pulseward.operators.closing import ClosingRule
 from pulseward.operators.validation import is_valid_reading
 from pulseward.operators.windows import tumbling_batches
@@ -35,9 +35,7 @@ def anchored_batches_event_close(spark: SparkSession, data_dir: str) -> DataFram
 
 def anchored_batches_timer_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's batch and place in it when a batch ends exactly one window after it opens."""
-    batches = collect_batches(_timeline(spark, data_dir, "event_time"), "event_time", ClosingRule.on_timer())
-    sized = batches.withColumn("batch_size", F.size("members"))
-    placed = sized.select("*", F.posexplode("members.record_id").alias("event_index", "record_id"))
+    placed = with_batch_details(_timeline(spark, data_dir, "event_time"), "event_time", ClosingRule.on_timer())
     return placed.select("record_id", "patient_id", "batch_no", "opened_at", "event_index", "batch_size")
 
 

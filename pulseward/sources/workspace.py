@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_ENCODE_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
+_WHILE_CACHING = {
+    # Searching for a dictionary encoding costs more than a few reads would save.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise a few rows stay spread over all shuffle partitions, and become as many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,11 +48,12 @@ def durable(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several writes need. Blocks lost with an executor are computed again."""
     settings = rows.sparkSession.conf
-    was_encoded = settings.get(_ENCODE_CACHE)
-    # Searching for a dictionary encoding costs more than the few reads of these rows would save.
-    settings.set(_ENCODE_CACHE, "false")
+    before = {name: settings.get(name) for name in _WHILE_CACHING}
+    for name, value in _WHILE_CACHING.items():
+        settings.set(name, value)
     try:
         yield rows.persist()
     finally:
         rows.unpersist()
-        settings.set(_ENCODE_CACHE, was_encoded)
+        for name, value in before.items():
+            settings.set(name, value)

@@ -46,8 +46,9 @@ HOURLY_ALERTS = struct_of(
     hour_start=TIMESTAMP, batch_count=BIGINT, anomalous_count=BIGINT, alert_count=BIGINT, critical_count=BIGINT
 )
 
+PATIENT_FOLDERS = 16
+
 _PART = "part"
-_PATIENT_PARTS = 16
 
 # 2**15 registers give a standard error of 0.6%.
 _SKETCH_BITS = 15
@@ -61,7 +62,8 @@ def _keep_table(rows: DataFrame, key: str, part: Column, table: str, checkpoint:
     """Upsert the rows that a streaming aggregation changes."""
 
     def write(changes: DataFrame, _: int) -> None:
-        with cached(changes.withColumn(_PART, part)) as placed:
+        # Adaptive execution is off behind a stateful stream, so nothing else would gather a folder's rows.
+        with cached(changes.withColumn(_PART, part).repartition(_PART)) as placed:
             upsert(placed, table, [key], _PART)
 
     run_stream(rows, write, checkpoint, pace, mode="update")
@@ -102,12 +104,17 @@ def run_ingest_health(spark: SparkSession, source: str, table: str, checkpoint:
     run_stream(stream_messages(spark, source, pace.batch_limit), write, checkpoint, pace)
 
 
-def run_latest_vitals(spark: SparkSession, source: str, table: str, checkpoint: str, pace: Pace = CATCH_UP) -> None:
-    """Keep each patient's newest valid reading, by event time, so that a late one replaces nothing."""
+def run_latest_vitals(
+    spark: SparkSession, source: str, table: str, checkpoint: str, folders: int = PATIENT_FOLDERS, pace: Pace = CATCH_UP
+) -> None:
+    """Keep each patient's newest valid reading, by event time, so that a late one replaces nothing.
+
+    Patients are hashed into so many folders, a number that must stay the same for a table.
+    """
     valid = stream_files(spark, source, READING, pace.batch_limit).where(is_valid_reading())
     newest = F.max(F.struct("event_time", "record_id", "heart_rate", "temperature", "oxygen_saturation"))
     patients = valid.groupBy("patient_id").agg(newest.alias("newest"), F.count("*").alias("reading_count"))
-    part = F.pmod(F.xxhash64("patient_id"), F.lit(_PATIENT_PARTS))
+    part = F.pmod(F.xxhash64("patient_id"), F.lit(folders))
     _keep_table(patients.select("patient_id", "newest.*", "reading_count"), "patient_id", part, table, checkpoint, pace)
 
 
