@@ -8,14 +8,14 @@ from typing import get_args
 
 from pyspark.sql import SparkSession
 
-from pulseward.plans import alerts, archive, batches, dataset, messages, readings, scoring, study
+from pulseward.plans import alerts, archive, backfill, batches, dataset, messages, readings, scoring, study
 from pulseward.session import build_session
 from pulseward.sources.sinks import replace_table
 from pulseward.streaming import analyzer, batching, dashboards, exports, inference, monitoring, validation
 from pulseward.streaming import readings as reading_streams
 from pulseward.streaming.runner import Pace
 
-_BATCH_MODULES = (alerts, archive, batches, dataset, messages, readings, scoring, study)
+_BATCH_MODULES = (alerts, archive, backfill, batches, dataset, messages, readings, scoring, study)
 _STREAM_MODULES = (analyzer, batching, dashboards, exports, inference, monitoring, reading_streams, validation)
 
 # A report is any public function of a session and a folder of tables.
@@ -56,7 +56,7 @@ COMMANDS = {
     "replay-export": dataset.run_export_replay,
     "publish-readings": readings.run_publish,
     "quarantine": messages.run_quarantine,
-    "backfill": archive.run_backfill,
+    "backfill": backfill.run_backfill,
     "rescore": archive.run_rescore,
     "merge-archive": archive.run_archive_merge,
     "training-table": study.run_training_table,
@@ -67,6 +67,46 @@ COMMANDS = {
     "report": run_report,
 }
 
+# What each parameter means, in whichever job it occurs.
+OPTION_HELP = {
+    "source": "the table, folder or topic to read",
+    "output": "the folder or topic to write",
+    "table": "the table to keep up to date",
+    "archive": "the table of all scored batches",
+    "alerts": "the table or Kafka topic of alerts",
+    "storage_topic": "a topic that also gets every scored batch, as JSON",
+    "quarantine": "the table of records that are set aside",
+    "late": "the table of late readings",
+    "roster": "the table of monitored patients",
+    "checkpoint": "the folder where the stream keeps its progress",
+    "model_store": "the table of saved models",
+    "model_name": "the model's name in its store",
+    "threshold": "the score from which an anomaly is critical",
+    "window_seconds": "how long a batch or window lasts",
+    "lateness_seconds": "how long after its window's end a reading may arrive",
+    "memory_seconds": "how long a message id is remembered",
+    "every_seconds": "keep running, with a micro-batch this often",
+    "batch_limit": "the most files or Kafka records in one micro-batch",
+    "finish": "the input is complete, so close what is still open",
+    "disorder_seconds": "how long after its arrival time a record may become readable",
+    "folders": "how many folders the table has",
+    "partitions": "how many partitions the topic has",
+    "replay_no": "the number under which the topic takes this replay",
+    "first_date": "the first UTC date to rebuild",
+    "last_date": "the last UTC date to rebuild",
+    "increments": "in how many spans of arrival time to load",
+    "regressor": "linear, boosted or attention",
+    "test_share": "the share of rows to hold out",
+    "seed": "the seed of all random choices",
+    "epochs": "how often to go through the rows",
+    "depth": "the number of attention layers",
+    "width": "the channels of a token",
+    "heads": "the attention heads of a layer",
+    "feed_width": "the channels of a layer's feed-forward part",
+    "name": "the report to run",
+    "data_dir": "the folder of tables",
+}
+
 _READERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
@@ -74,16 +114,17 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     """An option for each plain parameter. Rules and enrichers are code, and only for Python callers."""
     for name, parameter in inspect.signature(function).parameters.items():
         kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-        flag = "--" + name.replace("_", "-")
+        flag, default = "--" + name.replace("_", "-"), parameter.default
         if kind is Pace:
             _add_options(parser, Pace)
         elif kind is bool:
-            parser.add_argument(flag, action="store_true")
-        elif kind in _READERS and parameter.default is parameter.empty:
-            choices = sorted(REPORTS) if function is run_report and name == "name" else None
-            parser.add_argument(flag, type=_READERS[kind], required=True, choices=choices)
+            parser.add_argument(flag, action="store_true", help=OPTION_HELP[name])
+        elif kind in _READERS and default is parameter.empty:
+            choices = sorted(REPORTS) if name == "name" else None
+            parser.add_argument(flag, type=_READERS[kind], required=True, choices=choices, help=OPTION_HELP[name])
         elif kind in _READERS:
-            parser.add_argument(flag, type=_READERS[kind], default=parameter.default, help="default: %(default)s")
+            about = OPTION_HELP[name] if default is None else f"{OPTION_HELP[name]} (default: {default})"
+            parser.add_argument(flag, type=_READERS[kind], default=default, help=about)
 
 
 def parse(arguments: Sequence[str] | None = None) -> tuple[str, dict]:

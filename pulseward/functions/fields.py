@@ -26,6 +26,5 @@ def patient_number(code: Column | str) -> Column:
 
 
 def stable_id(*identity: Column | str) -> Column:
-    """An id shaped like a UUID that depends on the identity alone, so a replay repeats it."""
-    digest = F.md5(F.concat_ws("/", *identity))
-    return F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    """An id of 32 hexadecimal digits that depends on the identity alone, so a replay repeats it."""
+    return F.md5(F.concat_ws("/", *identity))

@@ -1,5 +1,6 @@
 """Time arithmetic in UTC, whatever the session's time zone is."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 SECOND = 1_000_000
 HOUR = 3600 * SECOND
+EPOCH_DATE = date(1970, 1, 1)
 
 # Options under which `to_json` writes ISO times in UTC with all their microseconds.
 ISO_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}

@@ -1,5 +1,7 @@
 """Epoch-aligned windows of event time. The window is part of the key, so no patient is a hot spot."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,16 @@ def window_start(seconds: float = WINDOW_SECONDS) -> Column:
     return floor_time("event_time", micros(seconds)).alias("window_start")
 
 
-def tumbling_batches(readings: DataFrame, event: Column, seconds: float = WINDOW_SECONDS) -> DataFrame:
-    """One row per patient and window, with ``record_ids`` and ``events`` in event-time order."""
+def tumbling_batches(
+    readings: DataFrame, event: Column, seconds: float = WINDOW_SECONDS, dealt_by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per patient and window, with ``record_ids`` and ``events`` in event-time order.
+
+    Readings that are already partitioned by columns which no batch spans are not shuffled again.
+    """
     members = F.sort_array(F.collect_list(F.struct("event_time", "record_id", event.alias("event"))))
     return (
-        readings.groupBy("patient_id", window_start(seconds))
+        readings.groupBy(window_start(seconds), "patient_id", *dealt_by)
         .agg(members.alias("members"))
         .select(
             "patient_id",

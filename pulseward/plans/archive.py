@@ -1,136 +1,36 @@
-"""Batch jobs that maintain the archive: rebuilding it, rescoring it and merging results into it."""
+"""Batch jobs that maintain an archive: rescoring it and merging results into it."""
 
-from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseward.functions.predictions import CRITICAL_THRESHOLD, critical_count, event_count, has_anomaly
-from pulseward.functions.times import HOUR, ISO_JSON, micros, utc_date
+from pulseward.functions.times import EPOCH_DATE, ISO_JSON, utc_date
 from pulseward.learning.dense import DenseNetwork
 from pulseward.operators.alerts import ARCHIVE_DATE, alerts_for, archive_records
-from pulseward.operators.closing import WINDOW_SECONDS
-from pulseward.operators.dedup import first_in_group, first_per_message
-from pulseward.operators.enrichment import enrich
+from pulseward.operators.dedup import first_in_group
 from pulseward.operators.scoring import event_predictions
-from pulseward.operators.validation import is_valid_reading, validate_readings
-from pulseward.operators.windows import tumbling_batches
-from pulseward.schemas import ARCHIVE, BIGINT, DATE, READING, READING_FIELDS, RESULT, STRING, TIMESTAMP, struct_of
-from pulseward.sources.files import Location
+from pulseward.schemas import ARCHIVE, BIGINT, DATE, RESULT, STRING, TIMESTAMP, struct_of
 from pulseward.sources.model_store import load_model
 from pulseward.sources.sinks import (
     MICRO_BATCH,
-    empty_partition,
     finish_rewrites,
     merge_into,
     partition_values,
-    replace_partitions,
     replace_table,
     rewrite_partitions,
 )
 from pulseward.sources.tables import read_output, read_partitions, read_table, table_path
-from pulseward.sources.workspace import cached, new_folder
+from pulseward.sources.workspace import new_folder
 
 HISTORY_INCREMENTS = 3
 
-_EPOCH = date(1970, 1, 1)
 _ARCHIVE_LAYOUT = (ARCHIVE_DATE, MICRO_BATCH)
 _DELIVERY = struct_of(batch_key=STRING, record_id=BIGINT, arrived_at=TIMESTAMP, batch_date=DATE)
 
 
-def run_backfill(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    model_store: str,
-    first_date: date | None = None,
-    last_date: date | None = None,
-    model_name: str = "current",
-    window_seconds: float = WINDOW_SECONDS,
-    threshold: float = CRITICAL_THRESHOLD,
-) -> DataFrame:
-    """Rebuild the tables ``archive``, ``alerts`` and ``quarantine`` from stored readings.
-
-    Readings are validated, deduplicated, enriched, windowed by event time and scored. The dates in
-    the range, both ends included, are replaced by what a run over all dates would give them, and
-    other dates are not touched. Returns the archive.
-    """
-    network = load_model(spark, model_store, model_name)
-    readings = spark.read.schema(READING).parquet(source)
-
-    def replace_dates(rows: DataFrame, name: str) -> None:
-        _replace_dates(rows, f"{output}/{name}", first_date or date.min, last_date or date.max)
-
-    filed_under = F.coalesce("event_time", "arrived_at")
-    invalid = readings.where(~is_valid_reading() & _within(filed_under, first_date, last_date))
-    explained = validate_readings(invalid).drop("is_valid")
-    replace_dates(explained.withColumn("event_date", utc_date(filed_under)), "quarantine")
-
-    wanted = _within(F.col("event_time"), first_date, last_date, micros(window_seconds))
-    kept = enrich(_first_copies(readings.where(is_valid_reading()).drop("msg_key"), wanted))
-    batches = (
-        tumbling_batches(kept, F.struct("message_id", "event_time", *READING_FIELDS), window_seconds)
-        .withColumn("predictions", event_predictions(network))
-        .withColumns({"has_anomaly": has_anomaly(), "model_name": F.lit(network.name)})
-        .withColumn("event_date", utc_date("window_start"))
-    )
-    replace_dates(batches, "archive")
-    archive = read_output(spark, f"{output}/archive", batches.schema)
-    covered = archive.where(_within(F.col("window_start"), first_date, last_date))
-    replace_dates(alerts_for(covered, threshold), "alerts")
-    return archive
-
-
-def _within(instant: Column, first: date | None, last: date | None, step_micros: int = 1) -> Column:
-    """Whether the aligned interval that holds the instant starts on one of the dates."""
-
-    def boundary(days: int) -> Column:
-        return F.timestamp_micros(F.lit(-(-days * 24 * HOUR // step_micros) * step_micros))
-
-    after_start = instant >= boundary((first - _EPOCH).days) if first else F.lit(True)
-    before_end = instant < boundary((last - _EPOCH).days + 1) if last else F.lit(True)
-    return after_start & before_end
-
-
-def _first_copies(valid: DataFrame, wanted: Column) -> DataFrame:
-    """The wanted readings that came first under their message id, even against copies on other dates."""
-    candidates = valid.where(wanted)
-    elsewhere = valid.where(~wanted).select("message_id", "arrived_at", "record_id", "event_time")
-    rivals = elsewhere.join(candidates.select("message_id").distinct(), "message_id", "left_semi")
-    return first_per_message(candidates.unionByName(rivals, allowMissingColumns=True)).where(wanted)
-
-
-def _replace_dates(rows: DataFrame, table: str, first: date, last: date) -> None:
-    prefix = "event_date="
-    folders = [name for name in Location(rows.sparkSession, table).children() if name.startswith(prefix)]
-    covered = {name for name in folders if f"{prefix}{first}" <= name <= f"{prefix}{last}"}
-    if not covered:
-        replace_partitions(rows, table, ["event_date"])
-        return
-    with cached(rows):
-        replace_partitions(rows, table, ["event_date"])
-        written = {f"{prefix}{day}" for day in partition_values(rows, "event_date")}
-    for name in sorted(covered - written):
-        empty_partition(rows.drop("event_date"), f"{table}/{name}")
-
-
-def monitoring_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild archive and alerts from all stored readings and return one row for each batch."""
-    source, store = table_path(data_dir, "sensor_readings"), table_path(data_dir, "model_store")
-    batches = run_backfill(spark, source, new_folder(spark, "backfill"), store).select(
-        "patient_id",
-        "window_start",
-        "event_date",
-        "batch_size",
-        F.array_max("predictions.score").alias("max_score"),
-        "has_anomaly",
-        critical_count().alias("anomaly_count"),
-    )
-    return batches.withColumn("alerted", F.col("anomaly_count") > 0)
-
-
 def rescore_records(
     records: DataFrame, network: DenseNetwork, archive: str, alerts: str, threshold: float = CRITICAL_THRESHOLD
 ) -> DataFrame:
@@ -194,7 +94,7 @@ def merge_results(results: DataFrame, output: str) -> None:
     records = archive_records(results).select(
         *("record_id", "patient_id", "batch_time", "arrived_at", "events", "predictions", "has_anomaly"),
         F.sha2(F.to_json(identity, ISO_JSON), 256).alias("batch_key"),
-        F.coalesce(utc_date("batch_time"), F.lit(_EPOCH)).alias("batch_date"),
+        F.coalesce(utc_date("batch_time"), F.lit(EPOCH_DATE)).alias("batch_date"),
     )
     dates = partition_values(records, "batch_date")
     if not dates:

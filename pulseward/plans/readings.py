@@ -109,11 +109,12 @@ def activity_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first reading of each message id, how often it came and whether its copies disagree."""
-    vitals = F.struct(*VITAL_RANGES)
+    differences = [F.min(name) != F.max(name) for name in VITAL_RANGES]
+    gaps = [F.count(name).between(1, F.count("*") - 1) for name in VITAL_RANGES]
     about_copies = {
         "copy_count": F.count("*"),
         "last_arrived_at": F.max("arrived_at"),
-        "conflicting": F.min(vitals) != F.max(vitals),
+        "conflicting": F.greatest(*differences, *gaps),
     }
     described = describe_copies(_readings(spark, data_dir), ["patient_id"], **about_copies)
     return described.select("record_id", "message_id", "patient_id", "arrived_at", *about_copies)

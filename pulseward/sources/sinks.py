@@ -26,13 +26,14 @@ def replace_table(rows: DataFrame, table: str, by: Sequence[str] = ()) -> None:
     rows.write.option("partitionOverwriteMode", "static").parquet(table, "overwrite", list(by))
 
 
-def replace_partitions(rows: DataFrame, table: str, by: Sequence[str]) -> None:
+def replace_partitions(rows: DataFrame, table: str, by: Sequence[str], rebalance: bool = True) -> None:
     """Replace the partitions that the rows fall in and leave all others alone.
 
-    Rebalancing gives each partition few, full files and still splits one that is large.
+    Rebalancing gives each partition few, full files and still splits one that is large. Rows that
+    are laid out by partition already can do without that shuffle.
     """
-    balanced = rows.hint("rebalance", by[0])
-    balanced.write.option("partitionOverwriteMode", "dynamic").parquet(table, "overwrite", list(by))
+    laid_out = rows.hint("rebalance", by[0]) if rebalance else rows
+    laid_out.write.option("partitionOverwriteMode", "dynamic").parquet(table, "overwrite", list(by))
 
 
 def empty_partition(like: DataFrame, folder: str) -> None:

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pulseward.plans import archive
+from pulseward.plans import archive, backfill
 from pulseward.schemas import READING, RESULT
 from pulseward.streaming.analyzer import run_analyzer
 from tests import brute_force as brute
@@ -31,7 +31,7 @@ def test_backfill_scores_the_first_copy_of_each_valid_reading(spark, data_dir, t
             | {"max_score": max(scores), "has_anomaly": max(scores) > 0.5}
             | {"anomaly_count": critical, "alerted": critical > 0}
         )
-    assert_rows(archive.monitoring_backfill(spark, data_dir), expected)
+    assert_rows(backfill.monitoring_backfill(spark, data_dir), expected)
 
 
 def test_backfill_of_one_date_replaces_it_and_leaves_the_others(spark, model_store, tmp_path):
@@ -42,11 +42,11 @@ def test_backfill_of_one_date_replaces_it_and_leaves_the_others(spark, model_sto
         reading(4, 20, heart_rate=-5.0),
     ]
     source, output = land(tmp_path / "in", records, READING), tmp_path / "out"
-    archive.run_backfill(spark, source, str(output), model_store)
+    backfill.run_backfill(spark, source, str(output), model_store)
     assert stored(output / "alerts", "record_ids") == [([1],), ([3],)]
     first_day = set(output.glob("*/event_date=2025-03-20/part-*"))
 
-    archive.run_backfill(spark, source, str(output), model_store, date(2025, 3, 21), date(2025, 3, 21), threshold=2.0)
+    backfill.run_backfill(spark, source, str(output), model_store, date(2025, 3, 21), date(2025, 3, 21), threshold=2.0)
     assert stored(output / "archive", "event_date", "record_ids") == [("2025-03-20", [1]), ("2025-03-21", [3])]
     assert stored(output / "alerts", "record_ids") == [([1],)]
     errors = ["Valid heart rate is required", "Heart rate out of range: -5.0"]
