@@ -4,7 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
-# The few NumPy kernels travel inside their tasks, so executors need no copy of this package.
+# The few functions that run on executors travel inside their tasks, so this package need not be there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

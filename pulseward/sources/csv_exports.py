@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pulseward.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
 from pulseward.operators.layout import spread
 from pulseward.schemas import EXPORT_FIELDS
+from pulseward.sources.tables import file_watcher
 
 HEADER_START = "Patient ID,"
 NULL_MARKERS = ("", "NA", "N/A", "NaN", "null")
@@ -36,11 +37,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of CSV files as they land in a folder, each file whole in one micro-batch."""
-    # A file moved in may be far older than its neighbours and must be loaded all the same.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_names(reader.text(folder, pathGlobFilter=_FILE_NAMES))
+    return _with_file_names(file_watcher(spark, files_per_batch).text(folder, pathGlobFilter=_FILE_NAMES))
 
 
 def _fields(line: Column) -> Column:

@@ -47,12 +47,16 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to a path that does not exist yet."""
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot create {target.path}")
+
     def add_file(self, name: str, text: str) -> None:
         """Put a new file into this folder so that a watcher sees all of it or nothing."""
         hidden = self / f"_{name}"
         hidden.write_text(text)
-        if not self._system.rename(hidden._path, (self / name)._path):
-            raise OSError(f"cannot create {self.path}/{name}")
+        hidden.move_to(self / name)
 
 
 class OwnFolder(Location):

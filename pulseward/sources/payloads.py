@@ -62,18 +62,18 @@ def decode_payloads(messages: DataFrame, read: Callable[[dict], dict], **columns
 
     @F.arrow_udf(schema)
     def decode(payloads: pa.Array) -> pa.Array:
-        return pa.array(_decoded(payloads.to_numpy(zero_copy_only=False), read), arrow_type)
+        return pa.array(_decoded(payloads.cast(pa.large_binary()).to_numpy(zero_copy_only=False), read), arrow_type)
 
     # Spark would decode a second time for any filter on the outcome if it thought that safe.
     decoded = decode.asNondeterministic()("payload").alias("_decoded")
     return spread(messages, "record_id").select("*", decoded).select(*messages.columns, "_decoded.*")
 
 
-def _decoded(payloads: Iterable[str | None], read: Callable[[dict], dict]) -> Iterator[dict]:
+def _decoded(payloads: Iterable[bytes | None], read: Callable[[dict], dict]) -> Iterator[dict]:
     parse = json.JSONDecoder().raw_decode
     for payload in payloads:
-        text = (payload or "").strip(" \t\r\n")
         try:
+            text = (payload or b"").decode().strip(" \t\r\n")
             value, end = parse(text)
             if "\\" in text and _SURROGATE_ESCAPE.search(text):
                 # Half a surrogate pair has no UTF-8 form, and becomes a question mark.

@@ -45,11 +45,25 @@ def append_micro_batch(rows: DataFrame, table: str, batch_id: int, by: Sequence[
     """Add one micro-batch to a table, in folders of its own so that a retry adds nothing."""
     if by:
         replace_partitions(rows.withColumn(MICRO_BATCH, F.lit(batch_id)), table, [*by, MICRO_BATCH])
-        return
-    folder = Location(rows.sparkSession, f"{table}/{MICRO_BATCH}={batch_id}")
-    # Finished files stay as they are, since the next service would take new ones for new records.
-    if not (folder / "_SUCCESS").exists():
-        replace_table(rows, folder.path)
+    else:
+        replace_table(rows, f"{table}/{MICRO_BATCH}={batch_id}")
+
+
+def append_watched_micro_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Add one micro-batch to a table that another stream reads.
+
+    Its files appear together, by one rename, and a retry leaves them alone: the reader would take
+    new files for new records, and a part of them for records out of order.
+    """
+    home = Location(rows.sparkSession, table)
+    folder, hidden = home / f"{MICRO_BATCH}={batch_id}", home / f"_pending-{batch_id}"
+    if not folder.exists():
+        replace_table(rows, hidden.path)
+        hidden.move_to(folder)
+    elif hidden.exists():
+        # An object store renames file by file, and this one stopped half way.
+        for name in sorted(set(hidden.children()) - set(folder.children())):
+            (hidden / name).move_to(folder / name)
 
 
 def rewrite_partitions(rows: DataFrame, table: str, by: Sequence[str]) -> None:

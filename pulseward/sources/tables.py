@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from pulseward.schemas import TABLES
 from pulseward.sources.files import Location
@@ -39,14 +40,16 @@ def read_partitions(
     return spark.read.schema(schema).option("basePath", table).parquet(*folders)
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Every Parquet file at or below a path as a stream, oldest first, each read once."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+def file_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes each file once, oldest first, and so many at a time."""
+    # By default Spark would pass over a file that is moved in a week after it was written.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def stream_files(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Every Parquet file at or below a path as a stream."""
+    return file_watcher(spark, files_per_batch).schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.schemas import MESSAGE
-from pulseward.sources.sinks import append_micro_batch
+from pulseward.sources.sinks import append_watched_micro_batch
 from pulseward.sources.tables import stream_files
 
 _KAFKA = "kafka://"
@@ -73,7 +73,7 @@ def stream_messages(spark: SparkSession, topic: str, batch_limit: int | None = N
 def publish(messages: DataFrame, topic: str, batch_id: int) -> None:
     """Add one micro-batch of messages to a topic. A folder also keeps their other columns."""
     if not is_kafka(topic):
-        append_micro_batch(messages, topic, batch_id)
+        append_watched_micro_batch(messages, topic, batch_id)
         return
     servers, name = kafka_address(topic)
     options = {"kafka.bootstrap.servers": servers, "topic": name, **_PRODUCER_OPTIONS}

@@ -15,7 +15,7 @@ from pulseward.operators.validation import is_valid_reading
 from pulseward.operators.windows import window_start
 from pulseward.schemas import BIGINT, BOOLEAN, DOUBLE, READING, ROSTER, STRING, TIMESTAMP, struct_of
 from pulseward.sources.model_store import load_model
-from pulseward.sources.sinks import append_micro_batch
+from pulseward.sources.sinks import append_micro_batch, append_watched_micro_batch
 from pulseward.sources.tables import read_output, stream_files, table_path
 from pulseward.sources.workspace import cached, new_folder
 from pulseward.streaming.arrival import Step, run_in_arrival_order
@@ -54,7 +54,7 @@ def run_resend_filter(
 
     def advance(readings: DataFrame, step: Step) -> None:
         known = step.with_held(readings)
-        append_micro_batch(drop_recent_resends(known, memory), output, step.batch_id)
+        append_watched_micro_batch(drop_recent_resends(known, memory), output, step.batch_id)
         remembered = non_empty("message_id").isNotNull() & ~step.has_reached(shift_time("arrived_at", memory + 1))
         step.hold(known.where(remembered).groupBy("message_id").agg(F.max("arrived_at").alias("arrived_at")))
 

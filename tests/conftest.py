@@ -34,6 +34,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(params=["cut", "whole"])
+def either_layout(request, spark):
+    """Runs a test with large groups cut into chunks, and again with every group whole."""
+    usual = spark.conf.get(SPLIT_SETTING)
+    spark.conf.set(SPLIT_SETTING, usual if request.param == "cut" else str(10**9))
+    yield
+    spark.conf.set(SPLIT_SETTING, usual)
+
+
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory) -> str:
     """The generated tables, with the hand-made odd rows added as a second file."""

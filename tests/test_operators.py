@@ -3,12 +3,14 @@
 import bisect
 import math
 import random
+from itertools import accumulate
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pulseward.operators import charts, ordering, profiling
+from pulseward.operators.dedup import drop_recent_resends
 from pulseward.operators.enrichment import enrich
 from pulseward.operators.features import one_hot
 from pulseward.operators.quantiles import quartiles, ranked_values
@@ -42,6 +44,7 @@ def test_running_aggregates_equal_one_window_per_group(spark, skewed):
         assert_rows(actual, expected)
 
 
+@pytest.mark.usefixtures("either_layout")
 def test_quartiles_are_exact_across_tasks(spark, skewed):
     table = small_frame(spark, [*skewed, ("one", 0, 7)], "key string, n long, x long")
     ranked = ranked_values(table, ["key"], F.col("x"))
@@ -52,6 +55,20 @@ def test_quartiles_are_exact_across_tasks(spark, skewed):
     assert_rows(ranked.groupBy("key").agg(*quartiles()), expected)
 
 
+@pytest.mark.usefixtures("either_layout")
+def test_resends_of_one_busy_message_id_are_dropped(spark):
+    chance = random.Random(2)
+    arrivals = list(accumulate(chance.choice([0, 1, 600, 601]) for _ in range(1500)))
+    ids = ["x"] * 6 + ["y", "", None]
+    records = [reading(n, time, message_id=chance.choice(ids)) for n, time in enumerate(arrivals)]
+    last_seen, expected = {}, []
+    for record, time in zip(records, arrivals):
+        if not record["message_id"] or time - last_seen.get(record["message_id"], -math.inf) > 600:
+            expected.append({"record_id": record["record_id"]})
+        last_seen[record["message_id"]] = time
+    assert_rows(drop_recent_resends(frame(spark, records, READING), 600 * 10**6).select("record_id"), expected)
+
+
 def test_approximate_quartiles_keep_their_rank_error(spark, data_dir, tables):
     days = brute.grouped(tables["sensor_readings"], lambda row: row["arrived_at"].date())
     groups = {

@@ -75,6 +75,13 @@ def test_texts_that_strain_a_parser_stop_nothing(spark):
     assert found == [(0, "bad_json", None), (1, "bad_json", None), (2, None, "?")]
 
 
+def test_bytes_that_are_no_text_are_bad_json(spark):
+    # Made up: an object with a byte that cannot occur in UTF-8.
+    broken = F.lit(b'{"a": "\xff"}').cast("string")
+    messages = frame(spark, [message(1, None)], MESSAGE).withColumn("payload", broken)
+    assert decode_messages(messages).select("reason").first().reason == "bad_json"
+
+
 def test_an_earlier_stamp_is_replaced(spark):
     [text] = published(spark, [payload(processed_at=1)], [stamp_processed_at])
     assert text.count("processed_at") == 1 and json.loads(text)["processed_at"] > 1

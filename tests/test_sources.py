@@ -1,6 +1,7 @@
 """Sinks, topics and the shared folder."""
 
 import json
+import shutil
 from unittest import mock
 
 import pytest
@@ -26,6 +27,25 @@ def test_a_rewrite_that_lost_a_partition_half_way_is_completed(spark, tmp_path):
     assert stored(tmp_path, "key", "x") == [("a", 3), ("b", 1), ("c", 4)]
 
 
+def test_a_topic_shows_a_micro_batch_whole_or_not_at_all(spark, tmp_path):
+    messages = frame(spark, [message(n, "{}") for n in range(40)], MESSAGE)
+    with stops_at("pulseward.sources.files.Location.move_to"):
+        topics.publish(messages, str(tmp_path), 0)
+    assert spark.read.schema(MESSAGE).parquet(str(tmp_path), recursiveFileLookup=True).isEmpty()
+    topics.publish(messages, str(tmp_path), 0)
+    assert stored(tmp_path, "record_id") == [(n,) for n in range(40)]
+
+
+def test_a_rename_that_stopped_half_way_is_completed(spark, tmp_path):
+    messages = frame(spark, [message(n, "{}") for n in range(40)], MESSAGE).repartition(3)
+    with stops_at("pulseward.sources.files.Location.move_to"):
+        topics.publish(messages, str(tmp_path), 0)
+    (tmp_path / "micro_batch=0").mkdir()
+    shutil.copy(next(tmp_path.glob("_*/part-*")), tmp_path / "micro_batch=0")
+    topics.publish(messages, str(tmp_path), 0)
+    assert stored(tmp_path, "record_id") == [(n,) for n in range(40)]
+
+
 def test_a_folder_with_foreign_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="notes.txt"):
