@@ -84,12 +84,13 @@ class Chunks:
             return rows.withColumn(CHUNK, F.pmod(F.hash(*self.by), F.lit(self.count)))
         names = [*self.by, *self.order]
         keyed = rows.withColumns({"_sort_key": F.struct(*_plain_keys(rows, names)), CHUNK: F.lit(0)})
-        written = json.dumps([dict(zip(names, cut, strict=True)) for cut in self.cuts])
-        cuts = F.from_json(F.lit(written), T.ArrayType(keyed.schema["_sort_key"].dataType))
-        for power in reversed(range(len(self.cuts).bit_length())):
-            later = F.col(CHUNK) + 2**power
-            is_reached = F.get(cuts, later - 1) <= F.col("_sort_key")
-            keyed = keyed.withColumn(CHUNK, F.when(is_reached, later).otherwise(F.col(CHUNK)))
+        cuts = [dict(zip(names, cut, strict=True)) for cut in self.cuts]
+        cuts_type = T.ArrayType(keyed.schema["_sort_key"].dataType)
+        # Each step settles one bit of the chunk number, by the cuts that halve the ranges left so far.
+        for bit in reversed(range(len(cuts).bit_length())):
+            halving = F.from_json(F.lit(json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)])), cuts_type)
+            is_reached = F.get(halving, CHUNK) <= F.col("_sort_key")
+            keyed = keyed.withColumn(CHUNK, 2 * F.col(CHUNK) + F.when(is_reached, 1).otherwise(0))
         return keyed.drop("_sort_key")
 
     def deal(self, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pulseward.operators.chunks import Chunks
+from pulseward.operators.chunks import CHUNK, Chunks
 from pulseward.plans import alerts, batches, dataset, messages, readings, scoring
 
 SHUFFLES = {
@@ -64,6 +64,13 @@ def test_a_large_roster_is_not_broadcast(spark, plan_of):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.mark.parametrize("count", [1, 2, 7, 8, 1000])
+def test_a_row_lies_in_the_chunk_after_the_cuts_that_it_reaches(spark, count):
+    chunks = Chunks(["key"], ["id"], count + 1, cuts=[("k", 3 * n) for n in range(1, count + 1)])
+    labelled = chunks.label(spark.range(3 * count + 9).withColumn("key", F.lit("k")))
+    assert all(row[CHUNK] == min(row.id // 3, count) for row in labelled.collect())
+
+
 def test_groups_are_cut_only_when_one_is_large(spark):
     table = spark.range(30_000).withColumns({"even": F.col("id") % 1000, "skewed": F.greatest("id", F.lit(10_000))})
     assert not Chunks.of(table, ["even"], ["id"]).cuts
