@@ -1,6 +1,5 @@
 """Describing any table: missing values, summary statistics, categories and correlations."""
 
-import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -8,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseward.functions.numbers import finite_or_null
-from pulseward.operators.ordering import number_within
-from pulseward.operators.quantiles import QUARTILES, quartiles, ranked_values
+from pulseward.functions.numbers import finite_or_null, is_finite
+from pulseward.operators.ordering import number_within, running_sum
+from pulseward.operators.quantiles import quartiles
 from pulseward.sources.tables import small_frame
 from pulseward.sources.workspace import durable
 
@@ -35,58 +34,62 @@ def missing_columns(rows: DataFrame) -> Column:
 
 
 def describe(rows: DataFrame) -> DataFrame:
-    """One row per column: its type, counts and, over the finite values of a number, exact statistics."""
-    numeric = [field.name for field in rows.schema if isinstance(field.dataType, T.NumericType)]
-    # Other columns get counts only. Wide integers are counted with them, as text, to stay exact.
-    counted = [name for name, kind in rows.dtypes if name not in numeric or kind == "bigint"]
-    parts = small_frame(rows.sparkSession, rows.dtypes, "column_name string, data_type string")
-    for part in (*_numeric_summaries(rows, numeric), *_value_counts(rows, counted)):
-        parts = parts.unionByName(part, allowMissingColumns=True)
-
-    def merged(name: str) -> Column:
-        return F.max(name) if name in parts.columns else F.lit(None).cast("double")
-
-    def count(name: str) -> Column:
-        return F.zeroifnull(merged(name)).cast("long")
-
-    return parts.groupBy("column_name").agg(
-        merged("data_type").alias("data_type"),
-        *[count(name).alias(name) for name in ("row_count", "missing_count")],
-        F.greatest(count("distinct_count"), count("finite_distinct") + count("infinities")).alias("distinct_count"),
-        F.when(F.col("column_name").isin(numeric), count("finite_count")).alias("finite_count"),
-        *[merged(name).alias(name) for name in ("mean", "stddev", "min_value", *QUARTILES, "max_value")],
-    )
-
+    """One row per column: its type, counts and, over the finite values of a number, exact statistics.
 
-def _numeric_summaries(rows: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
-    if not columns:
-        return []
-    cells = unpivot(rows, [], columns, "column_name", "double")
-    value, finite = F.col("value"), finite_or_null("value")
-    moments = cells.groupBy("column_name").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull() | F.isnan(value)).alias("missing_count"),
-        (F.max((value == math.inf).cast("int")) + F.max((value == -math.inf).cast("int"))).alias("infinities"),
-        F.count(finite).alias("finite_count"),
-        F.avg(finite).alias("mean"),
-        F.stddev_samp(finite).alias("stddev"),
-        F.min(finite).alias("min_value"),
-        F.max(finite).alias("max_value"),
+    The table is read once, to count each column's values. Everything else follows from those counts.
+    """
+    counts = durable(_value_counts(rows))
+    value, copies = F.col("value"), F.col("copies")
+    is_missing, finite_copies = F.isnull("text") & (value.isNull() | F.isnan(value)), F.when(is_finite(value), copies)
+
+    # Both summaries have one row for each of the columns.
+    totals = counts.groupBy("column_name").agg(
+        F.sum(copies).alias("row_count"),
+        F.sum(F.when(is_missing, copies)).alias("missing_count"),
+        F.count_if(~is_missing).alias("distinct_count"),
+        F.sum(finite_copies).alias("finite_count"),
+        (F.sum(value * finite_copies) / F.sum(finite_copies)).alias("mean"),
     )
-    ranked = ranked_values(cells, ["column_name"], finite)
-    return [moments, ranked.groupBy("column_name").agg(F.count("*").alias("finite_distinct"), *quartiles())]
-
-
-def _value_counts(rows: DataFrame, columns: Sequence[str]) -> list[DataFrame]:
-    if not columns:
-        return []
-    counts = unpivot(rows, [], columns, "column_name", "string").groupBy("column_name", "value").count()
-    summary = counts.groupBy("column_name").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("missing_count"),
-        F.count("value").alias("distinct_count"),
+    variance = F.try_divide(F.sum(copies * (value - F.col("mean")) ** 2), F.sum(copies) - 1)
+    spreads = (
+        running_sum(counts.where(is_finite(value)), ["column_name"], ["value"], copies)
+        .join(F.broadcast(totals), "column_name")
+        .groupBy("column_name")
+        .agg(
+            F.sqrt(variance).alias("stddev"),
+            F.min(value).alias("min_value"),
+            *quartiles(),
+            F.max(value).alias("max_value"),
+        )
     )
-    return [summary]
+
+    layout = [(field.name, field.dataType.simpleString(), _is_numeric(field)) for field in rows.schema]
+    return (
+        small_frame(rows.sparkSession, layout, "column_name string, data_type string, is_numeric boolean")
+        .join(F.broadcast(totals), "column_name", "left")
+        .join(F.broadcast(spreads), "column_name", "left")
+        .fillna(0, ["row_count", "missing_count", "distinct_count"])
+        .withColumn("finite_count", F.when(F.col("is_numeric"), F.zeroifnull("finite_count")))
+        .drop("is_numeric")
+    )
+
+
+def _is_numeric(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.NumericType)
+
+
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """The ``copies`` of each column's values: as a double ``value``, and as ``text`` where no double is exact."""
+
+    def cell(field: T.StructField) -> Column:
+        fits_a_double = isinstance(field.dataType, T.DoubleType | T.FloatType | T.IntegerType)
+        value = F.col(field.name) if _is_numeric(field) else F.lit(None)
+        text = F.lit(None) if fits_a_double else F.col(field.name)
+        name = F.lit(field.name).alias("column_name")
+        return F.struct(name, value.cast("double").alias("value"), text.cast("string").alias("text"))
+
+    cells = rows.select(F.inline(F.array(*map(cell, rows.schema))))
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("copies"))
 
 
 def category_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
