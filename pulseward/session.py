@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Noting a call site for every column operation triples the time that a micro-batch takes to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch of the monitoring job nearly fills the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

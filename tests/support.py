@@ -1,4 +1,4 @@
-"""Building small inputs and comparing results."""
+"""Building small inputs and comparing results. All patients, readings and damaged texts are made up."""
 
 import json
 import math

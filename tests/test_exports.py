@@ -1,4 +1,4 @@
-"""Loading study exports, and turning their rows into sensor events."""
+"""Loading study exports, and turning their rows into sensor events. The damaged lines are made up."""
 
 import json
 import os

@@ -1,4 +1,4 @@
-"""Cases worked out by hand, which share nothing with the code or its brute-force version."""
+"""Made-up cases worked out by hand, which share nothing with the code or its brute-force version."""
 
 import json
 
