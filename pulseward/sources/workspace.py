@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +45,23 @@ def durable(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several writes need. Blocks lost with an executor are computed again."""
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _WHILE_CACHING}
-    for name, value in _WHILE_CACHING.items():
-        settings.set(name, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        yield rows.persist()
+        yield
     finally:
-        rows.unpersist()
         for name, value in before.items():
-            settings.set(name, value)
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that several writes need. Blocks lost with an executor are computed again."""
+    with session_settings(rows.sparkSession, _WHILE_CACHING):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()
