@@ -9,8 +9,13 @@ from pulseward.llm import bpe
 from pulseward.llm.bpe_vocabulary import Vocabulary
 from pulseward.llm.contamination import find_contamination
 from pulseward.llm.exact_duplicates import exact_groups
+from pulseward.llm.near_duplicates import near_duplicate_groups
+from pulseward.llm.perplexity import score_language
+from pulseward.llm.pitman_yor import fit_language_model
+from pulseward.llm.quality import fit_quality, score_quality
 from pulseward.llm.secret_scan import BASE_RULES, find_secrets
 from pulseward.llm.token_counts import TokenCounter, count_tokens
+from pulseward.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from pulseward.llm.url_rules import RULE_SCHEMA, judge_urls
 from pulseward.operators.layout import spread
 from pulseward.sources.tables import small_frame, table_path
@@ -52,6 +57,40 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
 
 
+def _in_fold(remainder: int) -> Column:
+    """One of five fixed folds of the documents."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == remainder
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from the labelled documents outside the held-out fold."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(0))
+    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and offending spans. No label of a held-out document is learnt from."""
+    scores = score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", _in_fold(0).alias("held_out"), "score", predicted, "toxic_tokens", "spans")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability and perplexity under a model of the four fifths not held out."""
+    docs = _documents(spark, data_dir)
+    model = fit_language_model(docs.where(~_in_fold(1)))
+    return score_language(docs, model).select(
+        "doc_id",
+        _in_fold(1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.roots[0].tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many secrets of each base kind it holds, and where all secrets lie.
 
@@ -86,6 +125,23 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", site_rule.alias("rule"), "verdict", "pattern")
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade: 0 for junk, 1 for well-formed but toxic, 2 for fit to train on.
+
+    ``score`` is the probability that it is not junk, which decides whether it is ``selected``. No
+    rating of a held-out document is learnt from.
+    """
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
+    ratings = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(0)).select("doc_id", grade.alias("grade"))
+    model = fit_quality(read_corpus_table(spark, data_dir, "documents"), ratings)
+    return score_quality(_documents(spark, data_dir), model, min_grade=1).withColumn("held_out", _in_fold(0))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the smallest id that it reaches through links of 85% similarity or more."""
+    return near_duplicate_groups(_documents(spark, data_dir), threshold=0.85)
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, cache: str | None = None
 ) -> DataFrame:
