@@ -61,7 +61,6 @@ COMMANDS = {
     "merge-archive": archive.run_archive_merge,
     "training-table": study.run_training_table,
     "study": study.run_study,
-    "train-attention": study.run_attention_training,
     "fine-tune": study.run_fine_tuning,
     "train-scorer": scoring.run_scorer_training,
     "report": run_report,
@@ -95,14 +94,10 @@ OPTION_HELP = {
     "first_date": "the first UTC date to rebuild",
     "last_date": "the last UTC date to rebuild",
     "increments": "in how many spans of arrival time to load",
-    "regressor": "linear, boosted or attention",
+    "regressor": "linear or boosted",
     "test_share": "the share of rows to hold out",
     "seed": "the seed of all random choices",
     "epochs": "how often to go through the rows",
-    "depth": "the number of attention layers",
-    "width": "the channels of a token",
-    "heads": "the attention heads of a layer",
-    "feed_width": "the channels of a layer's feed-forward part",
     "name": "the report to run",
     "data_dir": "the folder of tables",
 }

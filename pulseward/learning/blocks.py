@@ -15,10 +15,8 @@ from pulseward.sources.workspace import durable
 
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-# A shard is cut to fit a task's memory. Small inputs are still cut into a few, to use the cores.
-MAX_SHARD_ROWS = 100_000
-_MIN_SHARD_ROWS, _FEW_SHARDS = 256, 8
-_SHARDS_PER_TASK = 16
+SHARD_ROWS = 20_000
+_SHARDS_PER_TASK = 64
 _DIRECT_MERGE_LIMIT = 32
 
 
@@ -41,10 +39,11 @@ class Shards:
     row_count: int
 
     @classmethod
-    def deal(cls, rows: DataFrame, columns: Sequence[Column | str], row_count: int, seed: int) -> "Shards":
+    def deal(
+        cls, rows: DataFrame, columns: Sequence[Column | str], row_count: int, seed: int, shard_rows: int = SHARD_ROWS
+    ) -> "Shards":
         """Shard the given columns of rows that are identified by ``row_no``."""
-        few = min(_FEW_SHARDS, row_count // _MIN_SHARD_ROWS)
-        count = max(1, few, math.ceil(row_count / MAX_SHARD_ROWS))
+        count = max(1, math.ceil(row_count / shard_rows))
         cores = rows.sparkSession.sparkContext.defaultParallelism
         tasks = min(count, max(cores, count // _SHARDS_PER_TASK))
 

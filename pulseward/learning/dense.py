@@ -108,9 +108,7 @@ class DenseNetwork:
         layers = [Layer(old.activation, next(parts).reshape(old.weights.shape), next(parts)) for old in self.layers]
         return replace(self, layers=tuple(layers))
 
-    def loss_and_gradient(
-        self, matrix: np.ndarray, targets: np.ndarray, random: np.random.Generator | None = None
-    ) -> tuple[float, np.ndarray]:
+    def loss_and_gradient(self, matrix: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
         """Both summed over the rows: cross-entropy after a final sigmoid, else squared error."""
         signals = self._signals(matrix)
         outputs, last = signals[-1][:, 0], self.layers[-1].activation

@@ -7,13 +7,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseward.functions.numbers import equal_width_bin
 from pulseward.learning.blocks import Shards
 from pulseward.learning.dense import Predictor
-from pulseward.learning.training import BATCH_ROWS
+from pulseward.operators.charts import BINS
 from pulseward.operators.ordering import running_sum
 from pulseward.sources.tables import small_frame
 from pulseward.sources.workspace import durable
 
+BATCH_ROWS = 32
 SHUFFLES = 10
 
 
@@ -31,6 +33,18 @@ def regression_scores(predictions: DataFrame, by: Sequence[str] = ()) -> DataFra
     )
 
 
+def residual_bins(predictions: DataFrame, bins: int = BINS) -> DataFrame:
+    """The residuals of stored predictions in equal-width bins of the predicted value, empty bins left out."""
+    low, high = predictions.agg(F.zeroifnull(F.min("predicted")), F.zeroifnull(F.max("predicted"))).first()
+    return predictions.groupBy(equal_width_bin(F.col("predicted"), low, high, bins).alias("bin_no")).agg(
+        F.count("*").alias("row_count"),
+        F.avg("predicted").alias("mean_predicted"),
+        F.avg("actual").alias("mean_actual"),
+        F.avg(residual()).alias("mean_residual"),
+        F.sqrt(F.avg(residual() * residual())).alias("rmse"),
+    )
+
+
 def scores_with_batch_loss(predictions: DataFrame, order: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """`regression_scores` beside the loss that a training loop logs: the plain mean over its batches.
 

@@ -1,7 +1,6 @@
 """The kinds of regressor that a study can train. Each learns only from the rows that it is given."""
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
@@ -9,33 +8,26 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseward.learning.attention import AttentionRegressor, AttentionShape
-from pulseward.learning.blocks import Shards
 from pulseward.learning.linear import fit_linear
-from pulseward.learning.training import EPOCHS, LEARNING_RATE, Scaling, descend_in_batches
-from pulseward.operators.layout import spread
-from pulseward.operators.scoring import model_output
 from pulseward.sources.workspace import shared_folder
 
+# A fitted regressor adds ``predicted`` to rows. There is none if there was nothing to learn from.
+Fit = Callable[[DataFrame], DataFrame]
 
-class Fit(NamedTuple):
-    """A function that adds ``predicted`` to rows, and each epoch's training loss if there are epochs."""
 
-    predict: Callable[[DataFrame], DataFrame]
-    losses: Sequence[float] = ()
-
-
-def linear(train: DataFrame, inputs: Sequence[str], target: str, seed: int) -> Fit:
-    """Least squares, in one pass. With nothing to learn from it predicts 0."""
+def linear(train: DataFrame, inputs: Sequence[str], target: str, seed: int) -> Fit | None:
+    """Least squares, in one pass."""
     model = fit_linear(train, inputs, target)
-    return Fit(lambda rows: rows.withColumn("predicted", model.column() if model else F.lit(0.0)))
+    if model is None:
+        return None
+    return lambda rows: rows.withColumn("predicted", model.column())
 
 
-def boosted(train: DataFrame, inputs: Sequence[str], target: str, seed: int, trees: int = 20) -> Fit:
+def boosted(train: DataFrame, inputs: Sequence[str], target: str, seed: int, trees: int = 20) -> Fit | None:
     """Gradient-boosted trees from Spark ML on what a linear fit leaves, since steps follow a slope badly."""
     trend = fit_linear(train, inputs, target)
     if trend is None:
-        return linear(train, inputs, target, seed)
+        return None
     shared_folder(train.sparkSession)
     stages = [
         VectorAssembler(inputCols=list(inputs), outputCol="features"),
@@ -43,26 +35,7 @@ def boosted(train: DataFrame, inputs: Sequence[str], target: str, seed: int, tre
     ]
     model = Pipeline(stages=stages).fit(train.withColumn("left_over", F.col(target) - trend.column()))
     predicted = F.col("predicted") + trend.column()
-    return Fit(lambda rows: model.transform(rows).withColumn("predicted", predicted).drop("features"))
-
-
-def attention(
-    train: DataFrame,
-    inputs: Sequence[str],
-    target: str,
-    seed: int,
-    shape: AttentionShape | None = None,
-    epochs: int = EPOCHS,
-) -> Fit:
-    """The attention network, trained on standardised values. Losses are in the target's own units."""
-    scaling = Scaling.of(train, [*inputs, target])
-    centre, scale = float(scaling.centre[-1]), float(scaling.scale[-1])
-    network, losses = AttentionRegressor.initial(inputs, shape or AttentionShape(), seed), []
-    if scaling.row_count:
-        shards = Shards.deal(train, scaling.columns(), scaling.row_count, seed)
-        network, losses = descend_in_batches(network, shards, [LEARNING_RATE] * epochs, seed)
-    predicted = model_output(network, F.array(*scaling.columns()[:-1])) * scale + centre
-    return Fit(lambda rows: spread(rows).withColumn("predicted", predicted), [loss * scale**2 for loss in losses])
+    return lambda rows: model.transform(rows).withColumn("predicted", predicted).drop("features")
 
 
-REGRESSORS = {"linear": linear, "boosted": boosted, "attention": attention}
+REGRESSORS = {"linear": linear, "boosted": boosted}

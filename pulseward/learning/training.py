@@ -1,44 +1,24 @@
 """Data-parallel training with Adam. Rows stay on the executors; only parameters travel.
 
-The last column of a shard is the target.
+Every update uses the exact gradient over all rows, so how they are sharded changes nothing but
+rounding. The last column of a shard is the target.
 """
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple, Protocol, Self, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.learning.blocks import Shards
+from pulseward.learning.dense import DenseNetwork
 
 EPOCHS = 10
 LEARNING_RATE = 0.001
-BATCH_ROWS = 32
 
 _DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
-# Larger shards take larger batches, so that their models do not drift apart before being averaged.
-_MAX_STEPS_PER_PASS = 128
-
-
-class Trainable(Protocol):
-    """A model whose parameters form one vector."""
-
-    parameters: np.ndarray
-
-    def with_parameters(self, parameters: np.ndarray) -> Self:
-        """The same model with other parameters."""
-
-    def loss_and_gradient(
-        self, matrix: np.ndarray, targets: np.ndarray, random: np.random.Generator | None = None
-    ) -> tuple[float, np.ndarray]:
-        """Both summed over the rows."""
-
-
-Model = TypeVar("Model", bound=Trainable)
-
 
 class Scaling(NamedTuple):
     """The mean and standard deviation of some columns, and the number of rows behind them."""
@@ -87,56 +67,22 @@ class Adam(NamedTuple):
 
 
 def descend_exactly(
-    model: Model, shards: Shards, epochs: int = EPOCHS, rate: float = LEARNING_RATE
-) -> tuple[Model, list[float]]:
-    """One update per epoch from the gradient over all rows.
+    model: DenseNetwork, shards: Shards, epochs: int = EPOCHS, rate: float = LEARNING_RATE, decay: float = 0.0
+) -> tuple[DenseNetwork, list[float]]:
+    """One update per epoch from the gradient over all rows, with an L2 penalty that ``decay`` weighs.
 
     Returns the model and the mean loss before the first and after every update.
     """
 
-    def measure(current: Model) -> np.ndarray:
+    def measure(current: DenseNetwork) -> np.ndarray:
         sums = shards.total(lambda _, rows: np.append(*current.loss_and_gradient(rows[:, :-1], rows[:, -1])))
         return sums / shards.row_count
 
     optimiser, measured = Adam.start(model.parameters), measure(model)
     losses = [float(measured[0])]
     for _ in range(epochs):
-        optimiser = optimiser.step(measured[1:], rate)
+        optimiser = optimiser.step(measured[1:] + decay * optimiser.parameters, rate)
         model = model.with_parameters(optimiser.parameters)
         measured = measure(model)
         losses.append(float(measured[0]))
     return model, losses
-
-
-def descend_in_batches(
-    model: Model, shards: Shards, rates: Sequence[float], seed: int, passes: int = 1, decay: float = 0.0
-) -> tuple[Model, list[float]]:
-    """Mini-batch training for one epoch per rate (local SGD: Stich, 2019).
-
-    In an epoch every shard trains its own copy on its shuffled rows, ``passes`` times over, and
-    the copies are then averaged by their numbers of rows. ``decay`` weighs an L2 penalty. Returns
-    the model and each epoch's mean training loss.
-    """
-
-    def run_epoch(start: Adam, epoch: int, rate: float) -> tuple[Adam, float]:
-        def train_shard(number: int, rows: np.ndarray) -> np.ndarray:
-            random = np.random.default_rng([seed, epoch, number])
-            steps = min(math.ceil(len(rows) / BATCH_ROWS), _MAX_STEPS_PER_PASS)
-            state, loss_sum = start, 0.0
-            for _ in range(passes):
-                for batch in np.array_split(random.permutation(rows), steps):
-                    current = model.with_parameters(state.parameters)
-                    loss, gradient = current.loss_and_gradient(batch[:, :-1], batch[:, -1], random)
-                    state = state.step(gradient / len(batch) + decay * state.parameters, rate)
-                    loss_sum += loss
-            return np.hstack([loss_sum / passes, *[part * len(rows) for part in state]])
-
-        average = shards.total(train_shard) / shards.row_count
-        vectors = np.split(average[1:-1].astype(start.parameters.dtype), 3)
-        return Adam(*vectors, float(average[-1])), float(average[0])
-
-    optimiser, losses = Adam.start(model.parameters), []
-    for epoch, rate in enumerate(rates):
-        optimiser, loss = run_epoch(optimiser, epoch, rate)
-        losses.append(loss)
-    return model.with_parameters(optimiser.parameters), losses

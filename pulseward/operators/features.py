@@ -27,14 +27,21 @@ def one_hot(rows: DataFrame, column: str, levels: Sequence[str] | None = None) -
     """Replace a text column by an indicator ``<column>_<level>`` for each level but the first.
 
     Without given levels the column's sorted values are used. A column with more than `MAX_LEVELS`
-    of them is no category, and is refused.
+    of them is no category, and is refused. Spark ignores case in names, so a name that is taken
+    in any case gets the number of its level appended.
     """
     if levels is None:
         found = rows.select(column).dropna().distinct().orderBy(column).take(MAX_LEVELS + 1)
         if len(found) > MAX_LEVELS:
             raise ValueError(f"{column} has more than {MAX_LEVELS} different values")
         levels = [row[0] for row in found]
-    indicators = [indicator(column, level).alias(f"{column}_{level}") for level in levels[1:]]
+    taken, indicators = {name.lower() for name in rows.columns}, []
+    for number, level in enumerate(levels[1:], 1):
+        name = f"{column}_{level}"
+        while name.lower() in taken:
+            name += f"_{number}"
+        taken.add(name.lower())
+        indicators.append(indicator(column, level).alias(name))
     return rows.select("*", *indicators).drop(column)
 
 

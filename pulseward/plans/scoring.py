@@ -1,31 +1,30 @@
 """Applying, comparing, evaluating and training the anomaly scorers."""
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.functions.numbers import all_finite
 from pulseward.functions.predictions import ANOMALY_CUT_OFF, CRITICAL_THRESHOLD, risk_level, score_level
-from pulseward.learning.blocks import Shards
+from pulseward.learning.blocks import SHARD_ROWS, Shards
 from pulseward.learning.dense import DenseNetwork
 from pulseward.learning.evaluation import classifier_scores
-from pulseward.learning.training import Scaling, descend_in_batches
+from pulseward.learning.training import Scaling, descend_exactly
 from pulseward.operators.features import labelled_rows
 from pulseward.operators.scoring import feature_vector, model_output, scorable_readings
 from pulseward.operators.splitting import SEED, train_split, with_fixed_split
-from pulseward.schemas import EXPORT_ROW, SCORER_INPUTS
+from pulseward.schemas import SCORER_INPUTS
 from pulseward.sources.model_store import load_model, load_models, save_model
 from pulseward.sources.sinks import replace_table
-from pulseward.sources.tables import read_table, table_path
+from pulseward.sources.tables import read_export, read_table, table_path
 from pulseward.sources.workspace import durable, new_folder
 
 SCORERS = ("current", "candidate")
 
 # Width and activation of each layer of an anomaly scorer.
 SCORER_SHAPE = ((64, "relu"), (32, "relu"), (1, "sigmoid"))
+SCORER_EPOCHS = 40
 
-_SCORER_RATES = tuple(np.linspace(0.02, 0.002, 8).tolist())
-_SCORER_PASSES = 2
+_SCORER_RATE = 0.03
 _SCORER_PENALTY = 10.0
 
 
@@ -68,27 +67,33 @@ def scorer_label_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier_scores(by_model, "model_name", SCORERS, _cut_offs())
 
 
-def train_scorer(train: DataFrame, name: str, seed: int = SEED) -> DenseNetwork:
+def train_scorer(
+    train: DataFrame, name: str, seed: int = SEED, epochs: int = SCORER_EPOCHS, shard_rows: int = SHARD_ROWS
+) -> DenseNetwork:
     """Train a scorer on labelled rows. Their scaling is folded into it, so it takes raw inputs."""
     network = DenseNetwork.initial(name, SCORER_INPUTS, SCORER_SHAPE, seed)
     scaling = Scaling.of(train, SCORER_INPUTS)
     if scaling.row_count:
-        shards = Shards.deal(train, [*scaling.columns(), "label"], scaling.row_count, seed)
-        decay = _SCORER_PENALTY / scaling.row_count
-        network, _ = descend_in_batches(network, shards, _SCORER_RATES, seed, _SCORER_PASSES, decay)
+        shards = Shards.deal(train, [*scaling.columns(), "label"], scaling.row_count, seed, shard_rows)
+        network, _ = descend_exactly(network, shards, epochs, _SCORER_RATE, _SCORER_PENALTY / scaling.row_count)
     return network.absorbing(scaling.centre, scaling.scale).checked()
 
 
 def run_scorer_training(
-    spark: SparkSession, source: str, output: str, model_name: str = "trained", seed: int = SEED
+    spark: SparkSession,
+    source: str,
+    output: str,
+    model_name: str = "trained",
+    seed: int = SEED,
+    epochs: int = SCORER_EPOCHS,
 ) -> DataFrame:
     """Train an anomaly scorer on the risk labels of a study export and return its score for each row.
 
     Writes the tables ``model_store``, from which the scoring jobs can load it, and ``metrics``
     with precision, recall and ROC area on the held-out rows.
     """
-    rows = durable(with_fixed_split(labelled_rows(spark.read.schema(EXPORT_ROW).parquet(source))))
-    network = train_scorer(train_split(rows), model_name, seed)
+    rows = durable(with_fixed_split(labelled_rows(read_export(spark, source))))
+    network = train_scorer(train_split(rows), model_name, seed, epochs)
     save_model(spark, network, f"{output}/model_store")
     scored = rows.select("row_no", "split_name", "label", model_output(network).alias("score"))
     held_out = scored.where(F.col("split_name") == "test")

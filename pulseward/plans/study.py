@@ -1,16 +1,22 @@
 """The respiratory-rate study: preparing rows, training regressors and looking at their errors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseward.functions.numbers import equal_width_bin
 from pulseward.learning import regressors
-from pulseward.learning.attention import AttentionShape
 from pulseward.learning.blocks import Shards
-from pulseward.learning.evaluation import permutation_losses, regression_scores, residual, scores_with_batch_loss
+from pulseward.learning.evaluation import (
+    permutation_losses,
+    regression_scores,
+    residual,
+    residual_bins,
+    scores_with_batch_loss,
+)
 from pulseward.learning.linear import fit_linear
 from pulseward.learning.training import EPOCHS, descend_exactly
-from pulseward.operators.charts import BINS, histogram, kernel_density
+from pulseward.operators.charts import histogram, kernel_density
 from pulseward.operators.features import STUDY_INPUTS, TARGET, is_complete, prepared_rows, study_rows
 from pulseward.operators.scoring import model_output
 from pulseward.operators.splitting import (
@@ -21,10 +27,9 @@ from pulseward.operators.splitting import (
     with_random_split,
     with_shuffle_no,
 )
-from pulseward.schemas import EXPORT_ROW
 from pulseward.sources.model_store import load_model, save_model
 from pulseward.sources.sinks import replace_table
-from pulseward.sources.tables import read_output, small_frame, table_path
+from pulseward.sources.tables import read_export, read_output, small_frame, table_path
 from pulseward.sources.workspace import cached, durable, new_folder
 
 SAVED_REGRESSOR = "respiratory"
@@ -35,7 +40,7 @@ def _export_path(data_dir: str) -> str:
 
 
 def _prepared(spark: SparkSession, source: str) -> DataFrame:
-    return prepared_rows(spark.read.schema(EXPORT_ROW).parquet(source))
+    return prepared_rows(read_export(spark, source))
 
 
 def _saved_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +51,7 @@ def _saved_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_training_table(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace the table ``rows`` by the prepared rows, and ``report`` by how many were dropped and why."""
-    distinct = study_rows(spark.read.schema(EXPORT_ROW).parquet(source))
+    distinct = study_rows(read_export(spark, source))
     with cached(distinct):
         rows = distinct.where(is_complete()).drop("copy_count")
         replace_table(rows, f"{output}/rows")
@@ -70,7 +75,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_shuffle_no(with_random_split(rows)).select("row_no", "split_name", "shuffle_no", TARGET)
 
 
-def run_study(
+def fit_and_evaluate(
     spark: SparkSession,
     source: str,
     output: str,
@@ -78,64 +83,73 @@ def run_study(
     seed: int = SEED,
     regressor: str = "linear",
 ) -> DataFrame:
-    """Prepare and split an export, train a linear, boosted or attention regressor, and evaluate it.
-
-    Writes the tables ``predictions``, which is also returned, and ``metrics`` with MSE, MAE and R²
-    of each split. Nothing is learned from the test rows.
-    """
+    """Write the study's ``predictions``, which are also returned, and its ``metrics``."""
     if regressor not in regressors.REGRESSORS:
         raise ValueError(f"unknown regressor {regressor!r}; choose from {', '.join(regressors.REGRESSORS)}")
     rows = with_random_split(durable(_prepared(spark, source)), test_share, seed)
     fit = regressors.REGRESSORS[regressor](train_split(rows), STUDY_INPUTS, TARGET, seed)
-    return _evaluate(fit, rows, output)
-
-
-def _evaluate(fit: regressors.Fit, rows: DataFrame, output: str) -> DataFrame:
-    predictions = fit.predict(rows).select("row_no", "split_name", F.col(TARGET).alias("actual"), "predicted")
+    # The test share is rounded up, so an export of one row has no train row through no one's fault.
+    if fit is None and rows.count() > 1:
+        raise ValueError("no row is left to train on; lower the test share")
+    predicted = fit(rows) if fit else rows.withColumn("predicted", F.lit(0.0))
+    predictions = predicted.select("row_no", "split_name", F.col(TARGET).alias("actual"), "predicted")
     replace_table(predictions, f"{output}/predictions")
-    stored = read_output(rows.sparkSession, f"{output}/predictions", predictions.schema)
+    stored = read_output(spark, f"{output}/predictions", predictions.schema)
     replace_table(regression_scores(stored, ["split_name"]), f"{output}/metrics")
     return stored
 
 
-def respiratory_rate_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole study over the stored export: each prepared row's split, actual and predicted rate."""
-    return run_study(spark, _export_path(data_dir), new_folder(spark, "study"))
-
-
-def run_attention_training(
+def run_study(
     spark: SparkSession,
     source: str,
     output: str,
-    epochs: int = EPOCHS,
-    depth: int = AttentionShape.depth,
-    width: int = AttentionShape.width,
-    heads: int = AttentionShape.heads,
-    feed_width: int = AttentionShape.feed_width,
+    test_share: float = TEST_SHARE,
     seed: int = SEED,
+    regressor: str = "linear",
 ) -> DataFrame:
-    """Run the study with an attention network of a chosen size, and report how training went.
+    """Prepare and split an export, train a linear or boosted regressor, and evaluate and diagnose it.
 
-    Beside the study's tables it writes and returns ``history``: each epoch's mean training loss,
-    then the final metrics of both splits.
+    Writes the tables ``predictions``, which is also returned, and ``metrics`` with MSE, MAE and R²
+    of each split. The errors of that same model on the test rows are charted in ``test_residuals``,
+    ``error_histogram``, ``error_density`` and ``residual_bins``. Nothing is learned from the test rows.
     """
-    rows = with_random_split(durable(_prepared(spark, source)), TEST_SHARE, seed)
-    shape = AttentionShape(depth, width, heads, feed_width)
-    fit = regressors.attention(train_split(rows), STUDY_INPUTS, TARGET, seed, shape, epochs)
-    final = regression_scores(_evaluate(fit, rows, output), ["split_name"]).withColumns(
-        {"stage": F.lit("final"), "epoch": F.lit(epochs)}
-    )
-    progress = [("training", epoch, "train", loss) for epoch, loss in enumerate(fit.losses, 1)]
-    history = small_frame(spark, progress, "stage string, epoch int, split_name string, mse double").unionByName(
-        final, allowMissingColumns=True
-    )
-    replace_table(history, f"{output}/history")
-    return read_output(spark, f"{output}/history", history.schema)
+    predictions = fit_and_evaluate(spark, source, output, test_share, seed, regressor)
+    test = predictions.where(F.col("split_name") == "test").drop("split_name")
+    charts = {
+        "test_residuals": test.withColumn("residual", residual()),
+        "error_histogram": histogram(test, residual()),
+        "error_density": kernel_density(test, residual()),
+        "residual_bins": residual_bins(test),
+    }
+    for name, chart in charts.items():
+        replace_table(chart, f"{output}/{name}")
+    return predictions
 
 
-def respiratory_transformer_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the 12-layer attention network on the stored export; each epoch's loss and final metrics."""
-    return run_attention_training(spark, _export_path(data_dir), new_folder(spark, "attention"))
+def respiratory_rate_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study over the stored export: each prepared row's split, actual and predicted rate."""
+    return fit_and_evaluate(spark, _export_path(data_dir), new_folder(spark, "study"))
+
+
+def study_test_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's four charts of its own test errors, as points. A chart over a range of zero is left out."""
+    run = new_folder(spark, "study")
+    run_study(spark, _export_path(data_dir), run)
+
+    def chart(name: str, table: str, item: str, x: Column, y: str) -> DataFrame:
+        points = spark.read.parquet(f"{run}/{table}")
+        return points.select(F.lit(name), F.col(item).cast("long"), x, F.col(y).cast("double"))
+
+    spans = [F.min(name) < F.max(name) for name in ("residual", "predicted")]
+    errors_vary, predictions_vary = spark.read.parquet(f"{run}/test_residuals").agg(*spans).first()
+    charts = [chart("point", "test_residuals", "row_no", F.col("predicted"), "residual")]
+    if errors_vary:
+        centre = (F.col("bin_low") + F.col("bin_high")) / 2
+        charts.append(chart("histogram", "error_histogram", "bin_no", centre, "row_count"))
+        charts.append(chart("density", "error_density", "point_no", F.col("value"), "density"))
+    if predictions_vary:
+        charts.append(chart("residual", "residual_bins", "bin_no", F.col("mean_predicted"), "mean_residual"))
+    return reduce(DataFrame.union, charts).toDF("chart", "item_no", "x", "y")
 
 
 def linear_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,15 +222,7 @@ def error_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residuals_by_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved regressor's residuals by bin of its prediction, which shows where it is biased."""
-    predictions = durable(_saved_predictions(spark, data_dir).drop("row_no"))
-    low, high = predictions.agg(F.zeroifnull(F.min("predicted")), F.zeroifnull(F.max("predicted"))).first()
-    return predictions.groupBy(equal_width_bin(F.col("predicted"), low, high, BINS).alias("bin_no")).agg(
-        F.count("*").alias("row_count"),
-        F.avg("predicted").alias("mean_predicted"),
-        F.avg("actual").alias("mean_actual"),
-        F.avg(residual()).alias("mean_residual"),
-        F.sqrt(F.avg(residual() * residual())).alias("rmse"),
-    )
+    return residual_bins(durable(_saved_predictions(spark, data_dir).drop("row_no")))
 
 
 def run_fine_tuning(

@@ -4,13 +4,17 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
-from pulseward.schemas import TABLES
+from pulseward.schemas import EXPORT_ROW, TABLES
 from pulseward.sources.files import Location
 
+# A stream takes a backlog in micro-batches of so much for each core, unless it is told otherwise.
+_BATCH_BYTES_PER_CORE = 64 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of files."""
@@ -22,6 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_export(spark: SparkSession, table: str) -> DataFrame:
+    """The typed rows of a study export. Splits and message ids rest on ``row_no``, so a null there is an error."""
+    row_no = F.coalesce("row_no", F.raise_error(f"{table} has rows without a row_no"))
+    return spark.read.schema(EXPORT_ROW).parquet(table).withColumn("row_no", row_no)
+
+
 def read_output(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame:
     """A table that a job writes, which is empty until the job has had something to write."""
     if not Location(spark, table).exists():
@@ -40,16 +50,22 @@ def read_partitions(
     return spark.read.schema(schema).option("basePath", table).parquet(*folders)
 
 
-def file_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes each file once, oldest first, and so many at a time."""
+def file_watcher(spark: SparkSession, files_per_batch: int | None = None, whole: bool = False) -> DataStreamReader:
+    """A reader that takes each file once, oldest first: so many at a time, or the ``whole`` backlog together."""
     # By default Spark would pass over a file that is moved in a week after it was written.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if whole:
+        return reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
-def stream_files(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None, whole: bool = False
+) -> DataFrame:
     """Every Parquet file at or below a path as a stream."""
-    return file_watcher(spark, files_per_batch).schema(schema).parquet(path, recursiveFileLookup=True)
+    return file_watcher(spark, files_per_batch, whole).schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str) -> DataFrame:

@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from pulseward.learning.attention import AttentionRegressor, AttentionShape
 from pulseward.learning.dense import DenseNetwork
 
 INPUTS = ("a", "b", "c")
@@ -11,7 +10,6 @@ INPUTS = ("a", "b", "c")
 MODELS = {
     "regressor": DenseNetwork.initial("m", INPUTS, [(5, "relu"), (4, "sigmoid"), (1, "none")], 1),
     "classifier": DenseNetwork.initial("m", INPUTS, [(5, "relu"), (1, "sigmoid")], 1),
-    "attention": AttentionRegressor.initial(INPUTS, AttentionShape(2, 4, 2, 6, (5, 3)), 1),
 }
 
 
@@ -22,8 +20,7 @@ def test_gradient_matches_finite_differences(name):
     point = chance.normal(0, 0.5, len(MODELS[name].parameters))
 
     def measure(parameters):
-        same_dropout = np.random.default_rng(5)
-        return MODELS[name].with_parameters(parameters).loss_and_gradient(matrix, targets, same_dropout)
+        return MODELS[name].with_parameters(parameters).loss_and_gradient(matrix, targets)
 
     estimate = [(measure(point + step)[0] - measure(point - step)[0]) / 2e-6 for step in 1e-6 * np.eye(len(point))]
     np.testing.assert_allclose(measure(point)[1], estimate, rtol=1e-4, atol=1e-5)

@@ -3,15 +3,17 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pulseward.learning import regressors
 from pulseward.learning.linear import fit_linear
+from pulseward.operators.features import one_hot
 from pulseward.operators.splitting import with_random_split, with_shuffle_no
-from pulseward.plans import study
+from pulseward.plans import scoring, study
+from pulseward.schemas import EXPORT_ROW, SCORER_INPUTS
 from tests import brute_force as brute
-from tests.support import assert_rows, rows, stored
+from tests.support import assert_rows, land, rows, stored
 
 
 class Prepared:
@@ -97,13 +99,48 @@ def test_study_predicts_and_evaluates_both_splits(spark, export, known, tmp_path
         np.testing.assert_allclose(errors, linear_errors, atol=1e-8)
 
 
-def test_attention_network_learns(spark, export, known, tmp_path):
-    history = brute.grouped(rows(study.run_attention_training(spark, export, str(tmp_path))), lambda row: row["stage"])
-    losses = [row["mse"] for row in sorted(history["training"], key=lambda row: row["epoch"])]
-    assert len(losses) == 10 and losses[-1] < 0.8 * losses[0]
-    is_test = np.array([name == "test" for _, name in stored(tmp_path / "predictions", "row_no", "split_name")])
-    [held_out] = [row for row in history["final"] if row["split_name"] == "test"]
-    assert held_out["mse"] <= 1.1 * np.mean(known.least_squares(~is_test)[1][is_test] ** 2)
+def test_diagnostics_chart_the_trained_models_own_test_errors(spark, data_dir, known):
+    found = sorted(rows(study.study_test_diagnostics(spark, data_dir)), key=lambda row: row["item_no"])
+    charts = {
+        name: np.array([(row["item_no"], row["x"], row["y"]) for row in chart]).T
+        for name, chart in brute.grouped(found, lambda row: row["chart"]).items()
+    }
+    is_test = np.isin(known.ids, [row["item_no"] for row in found if row["chart"] == "point"])
+    assert is_test.sum() == math.ceil(len(known.ids) / 5)
+    errors = known.least_squares(~is_test)[1][is_test]
+    predicted = known.actual[is_test] + errors
+    np.testing.assert_allclose(charts["point"][1:], [predicted, errors], atol=1e-7)
+
+    counts, edges = np.histogram(errors, 30)
+    np.testing.assert_allclose(charts["histogram"], [range(30), (edges[1:] + edges[:-1]) / 2, counts], atol=1e-7)
+    points, density = brute.kernel_density(errors)
+    np.testing.assert_allclose(charts["density"], [range(200), points, density], rtol=0, atol=1e-3 * density.max())
+    bins = np.digitize(predicted, np.histogram_bin_edges(predicted, 30)[1:-1])
+    means = [(n, predicted[bins == n].mean(), errors[bins == n].mean()) for n in np.unique(bins)]
+    np.testing.assert_allclose(charts["residual"].T, means, atol=1e-7)
+
+
+def test_a_scorer_is_the_same_from_one_shard_as_from_many_and_rivals_logistic_regression(spark):
+    chance = np.random.default_rng(0)
+    inputs = chance.normal(size=(55_000, 9))
+    risk = inputs @ np.linspace(-1, 1, 9)
+    labels = (risk + chance.logistic(size=len(risk)) > 0).astype(int)
+    table = pa.table({"row_no": range(len(risk)), "label": labels, **dict(zip(SCORER_INPUTS, inputs.T))})
+    train = spark.createDataFrame(table[5000:])
+    one, many = (scoring.train_scorer(train, "m", shard_rows=size).predict(inputs[:5000]) for size in (10**6, 3000))
+    np.testing.assert_allclose(one, many, atol=1e-7)
+
+    def roc_area(scores):
+        return (scores[labels[:5000] == 1, None] > scores[labels[:5000] == 0]).mean()
+
+    # The labels follow a logistic model, so no fitted one ranks them better than their true risk.
+    assert roc_area(many) >= roc_area(risk[:5000]) - 0.03
+
+
+def test_levels_that_differ_only_in_case_get_columns_of_their_own(spark, tmp_path):
+    genders = spark.createDataFrame(pa.table({"gender": ["Female", "Male", "male", None]}))
+    one_hot(genders, "gender").write.parquet(str(tmp_path / "encoded"))
+    assert stored(tmp_path / "encoded", "gender_Male", "gender_male_2") == [(0, 0), (0, 0), (0, 1), (1, 0)]
 
 
 def test_linear_fit(spark, data_dir, known):
@@ -123,11 +160,12 @@ def test_linear_fit_copes_with_dependent_inputs_and_many_tasks(spark):
     assert fit_linear(table.coalesce(2), ["a"], "flat").r2 is None
 
 
-@pytest.mark.parametrize("name", regressors.REGRESSORS)
-def test_a_regressor_without_train_rows_still_predicts(spark, name):
-    table = spark.range(1).select(F.col("id").alias("row_no"), F.lit(1.0).alias("a"), F.lit(2.0).alias("y"))
-    fit = regressors.REGRESSORS[name](table.where("row_no < 0"), ["a"], "y", 42)
-    assert fit.predict(table).first().predicted == 0
+def test_a_study_refuses_rows_without_numbers_and_a_split_without_train_rows(spark, tables, export, tmp_path):
+    unnumbered = land(tmp_path / "in", [row | {"row_no": None} for row in tables["vitals_dataset"][:9]], EXPORT_ROW)
+    with pytest.raises(Exception, match="without a row_no"):
+        study.run_study(spark, unnumbered, str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="no row is left"):
+        study.run_study(spark, export, str(tmp_path / "out"), test_share=1.0)
 
 
 def test_linear_baseline(spark, data_dir, known):
