@@ -4,7 +4,7 @@ Either way a message is ``record_id, msg_key, payload, arrived_at``, so one serv
 the next one's input. Kafka needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseward.schemas import MESSAGE
@@ -13,6 +13,7 @@ from pulseward.sources.tables import stream_files
 
 _KAFKA = "kafka://"
 _OFFSET_BITS = 48
+_BATCH_RECORDS_PER_CORE = 1_000_000
 
 _PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -35,46 +36,59 @@ def kafka_address(topic: str) -> tuple[str, str]:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. The id joins partition and offset, so it is unique and stable."""
+    """Kafka records as messages, with the id and arrival time that their headers carry.
+
+    So a record that was sent twice is still one record. One without them, as from a device, gets its
+    log time and an id that joins partition and offset, which is unique and stable.
+    """
+
+    def carried(name: str) -> Column:
+        header = F.try_element_at(F.filter("headers", lambda header: header["key"] == name), F.lit(-1))
+        return header["value"].cast("string").try_cast("long")
+
+    position = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
     return records.select(
-        (F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")).alias("record_id"),
+        F.coalesce(carried("record_id"), position).alias("record_id"),
         F.make_valid_utf8(F.col("key").cast("string")).alias("msg_key"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
-        F.col("timestamp").alias("arrived_at"),
+        F.coalesce(F.timestamp_micros(carried("arrived_at")), "timestamp").alias("arrived_at"),
     )
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka records, each key's in order.
+def to_kafka_records(messages: DataFrame, in_order: bool = True) -> DataFrame:
+    """Messages as Kafka records, with their id and arrival time as headers.
 
-    A key lives in one Kafka partition, where only a single sender can keep its order. Kafka may
-    get a retried micro-batch twice; the ``record_id`` header lets consumers tell.
+    A key lives in one Kafka partition, where only a single sender can keep its order. Messages
+    without a key have no order to keep and are spread. Unless ``in_order``, nothing is shuffled.
     """
-    header = F.struct(
-        F.lit("record_id").alias("key"), F.col("record_id").cast("string").cast("binary").alias("value")
-    )
-    ordered = messages.repartition("msg_key").sortWithinPartitions("arrived_at", "record_id")
-    return ordered.select(
-        F.col("msg_key").alias("key"), F.col("payload").alias("value"), F.array(header).alias("headers")
-    )
-
-
-def stream_messages(spark: SparkSession, topic: str, batch_limit: int | None = None) -> DataFrame:
-    """A topic as a stream from its earliest record, so many files or Kafka records at a time."""
+    carried = {"record_id": F.col("record_id"), "arrived_at": F.unix_micros("arrived_at")}
+    headers = [
+        F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+        for name, value in carried.items()
+    ]
+    if in_order:
+        senders = messages.repartition("msg_key", F.when(F.isnull("msg_key"), F.col("record_id")))
+        messages = senders.sortWithinPartitions("arrived_at", "record_id")
+    return messages.select("msg_key", "payload", F.array(*headers)).toDF("key", "value", "headers")
+
+
+def stream_messages(spark: SparkSession, topic: str, batch_limit: int | None = None, whole: bool = False) -> DataFrame:
+    """A topic as a stream from its earliest record: so many files or records at a time, or the ``whole`` backlog."""
     if not is_kafka(topic):
-        return stream_files(spark, topic, MESSAGE, batch_limit)
+        return stream_files(spark, topic, MESSAGE, batch_limit, whole)
     servers, name = kafka_address(topic)
-    options = {"kafka.bootstrap.servers": servers, "subscribe": name, "startingOffsets": "earliest"}
-    if batch_limit:
-        options["maxOffsetsPerTrigger"] = str(batch_limit)
-    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+    options = {"subscribe": name, "startingOffsets": "earliest", "includeHeaders": "true"}
+    if not whole:
+        options["maxOffsetsPerTrigger"] = batch_limit or _BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+    return from_kafka_records(reader.options(**options).load())
 
 
-def publish(messages: DataFrame, topic: str, batch_id: int) -> None:
+def publish(messages: DataFrame, topic: str, batch_id: int, in_order: bool = True) -> None:
     """Add one micro-batch of messages to a topic. A folder also keeps their other columns."""
     if not is_kafka(topic):
         append_watched_micro_batch(messages, topic, batch_id)
         return
     servers, name = kafka_address(topic)
     options = {"kafka.bootstrap.servers": servers, "topic": name, **_PRODUCER_OPTIONS}
-    to_kafka_records(messages).write.format("kafka").options(**options).save()
+    to_kafka_records(messages, in_order).write.format("kafka").options(**options).save()

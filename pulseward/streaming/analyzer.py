@@ -45,7 +45,7 @@ class Outputs:
             append_micro_batch(critical, self.alerts, batch_id, by=[ARCHIVE_DATE])
         append_micro_batch(records, self.archive, batch_id, by=[ARCHIVE_DATE])
         if self.storage_topic:
-            publish(storage_messages(records), self.storage_topic, batch_id)
+            publish(storage_messages(records), self.storage_topic, batch_id, in_order=False)
 
     def write_unseen(self, results: DataFrame, batch_id: int) -> None:
         """`write` the results that are not in the archive yet."""

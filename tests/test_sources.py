@@ -5,12 +5,14 @@ import shutil
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulseward.operators.alerts import alert_messages, alerts_for, archive_records
 from pulseward.schemas import MESSAGE, RESULT
 from pulseward.sources import sinks, topics, workspace
 from pulseward.sources.tables import small_frame
-from tests.support import at, frame, message, result, rows, stops_at, stored, verdict
+from pulseward.streaming.analyzer import run_message_analyzer
+from tests.support import at, frame, land, message, paths, result, rows, stops_at, stored, verdict
 
 
 def test_a_rewrite_that_lost_a_partition_half_way_is_completed(spark, tmp_path):
@@ -73,6 +75,7 @@ def test_kafka_locations():
 def test_kafka_records_become_messages(spark):
     schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
     records = small_frame(spark, [(None, b"{}", 0, 5, at(0)), ("é".encode(), b"\xff", 1, 5, at(1))], schema)
+    records = records.withColumn("headers", F.lit(None).cast("array<struct<key: string, value: binary>>"))
     assert rows(topics.from_kafka_records(records)) == [message(5, "{}", 0, None), message(2**48 + 5, "�", 1, "é")]
 
 
@@ -85,6 +88,27 @@ def test_messages_become_kafka_records_in_order(spark):
     ]
 
 
+def test_a_result_that_kafka_got_twice_is_archived_and_alerted_once(spark, tmp_path):
+    body = json.dumps({"patient_id": "A", "events": [{}], "predictions": [verdict(0.9)]})
+    sent = topics.to_kafka_records(frame(spark, [message(7, body)], MESSAGE))
+    for offset in (1, 100_000):
+        logged = sent.withColumns({"partition": F.lit(0), "offset": F.lit(offset), "timestamp": F.lit(at(offset))})
+        land(tmp_path / "in", rows(topics.from_kafka_records(logged)), MESSAGE)
+        run_message_analyzer(spark, *paths(tmp_path, "in", "archive", "alerts", "quarantine", "checkpoint"))
+    for table in ("archive", "alerts"):
+        assert stored(tmp_path / table, "record_id", "arrived_at") == [(7, at(0))]
+
+
+def test_only_keys_that_must_stay_in_order_are_sent_from_one_task(spark):
+    messages = frame(spark, [message(n, "{}", key="K" if n % 2 else None) for n in range(80)], MESSAGE).repartition(4)
+
+    def senders(**options) -> dict:
+        tasks = topics.to_kafka_records(messages, **options).select("key", F.spark_partition_id()).distinct()
+        return dict(tasks.groupBy("key").count().collect())
+
+    assert senders() == {"K": 1, None: 4} and senders(in_order=False)["K"] > 1
+
+
 def test_alerts_become_keyed_messages(spark):
     records = archive_records(frame(spark, [result(1, 0, [verdict(0.6), verdict(0.9)]), result(2, 0, [])], RESULT))
     [alert] = rows(alert_messages(alerts_for(records)))
