@@ -85,7 +85,9 @@ OPTION_HELP = {
     "lateness_seconds": "how long after its window's end a reading may arrive",
     "memory_seconds": "how long a message id is remembered",
     "every_seconds": "keep running, with a micro-batch this often",
-    "batch_limit": "the most files or Kafka records in one micro-batch",
+    "until_idle": "stop running once nothing is left to read or to wait for",
+    "batch_limit": "the most files or Kafka records in one micro-batch, where order does not matter",
+    "span_rows": "about how many records to take in one step, where the order of arrival matters",
     "finish": "the input is complete, so close what is still open",
     "disorder_seconds": "how long after its arrival time a record may become readable",
     "folders": "how many folders the table has",

@@ -12,6 +12,7 @@ Rows need a non-null ``patient_id`` and time, and a unique ``record_id`` that br
 read more than once, so they should be a scan or be stored.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from itertools import pairwise
@@ -92,13 +93,13 @@ def with_batch_details(rows: DataFrame, time: str, rule: ClosingRule) -> DataFra
     )
 
 
-def collect_batches(rows: DataFrame, time: str, rule: ClosingRule) -> DataFrame:
+def collect_batches(rows: DataFrame, time: str, rule: ClosingRule, at_most: float = math.inf) -> DataFrame:
     """One row per batch, whose ``members`` are structs of its rows' other columns, in order.
 
     ``closed_at`` is the time of the reading or tick that closes the batch; without a timer it is
-    null for a batch that is still waiting.
+    null for a batch that is still waiting. Knowing that there are ``at_most`` so many rows saves a pass.
     """
-    chunks, rules = Chunks.of(rows, ["patient_id"], [time, "record_id"]), {_BATCH: rule}
+    chunks, rules = Chunks.of(rows, ["patient_id"], [time, "record_id"], at_most=at_most), {_BATCH: rule}
     chunks, entries = _cut_between_batches(chunks, _entries(rows, chunks, time, rules), rule)
     member = rows.drop("patient_id").schema
 

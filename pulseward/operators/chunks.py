@@ -48,13 +48,22 @@ class Chunks:
     cut_group_hashes: Sequence[int] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], always_cut: bool = False) -> "Chunks":
+    def of(
+        cls,
+        rows: DataFrame,
+        by: Sequence[str],
+        order: Sequence[str],
+        always_cut: bool = False,
+        at_most: float = math.inf,
+    ) -> "Chunks":
         """Even chunks for the rows, placed by a sample of their keys that is bounded in size.
 
         Cuts are made only if some group is too large for hashing, unless they are always asked for.
+        Rows that are known to be ``at_most`` a few are not even counted.
         """
-        spark, total = rows.sparkSession, rows.count()
+        spark = rows.sparkSession
         split_above = int(spark.conf.get(SPLIT_SETTING, str(SPLIT_ABOVE_ROWS)))
+        total = at_most if at_most <= split_above and not always_cut else rows.count()
         cores = spark.sparkContext.defaultParallelism
         full_waves = cores * math.ceil(total / (cores * _CHUNK_ROWS))
         count = max(2, min(MAX_CHUNKS, full_waves, math.ceil(_CHUNKS_AT_SPLIT * total / split_above)))

@@ -40,10 +40,11 @@ def describe_copies(readings: DataFrame, of_first: Sequence[str], **aggregates:
 def drop_recent_resends(readings: DataFrame, memory_micros: int) -> DataFrame:
     """Drop each reading whose message id last arrived, dropped or not, at most so long before.
 
-    Rows without a ``record_id`` stand for arrivals that were read earlier: they suppress but never pass.
+    Rows without a ``record_id`` stand for arrivals that were read earlier. They never pass, and
+    suppress only readings that did not arrive before them.
     """
     marked = readings.withColumn("_is_new", F.col("record_id").isNotNull())
-    traced = running_max(marked, ["message_id"], ["_is_new", *_ARRIVAL_ORDER], F.col("arrived_at"))
+    traced = running_max(marked, ["message_id"], ["arrived_at", "_is_new", "record_id"], F.col("arrived_at"))
     is_resend = (F.col("message_id") != "") & (F.col("arrived_at") <= shift_time("preceding", memory_micros))
     return traced.where(F.col("_is_new") & ~is_resend.eqNullSafe(True)).select(*readings.columns)
 

@@ -1,87 +1,150 @@
 """Streams whose results depend on the order of arrival: open batches, open windows, recent ids.
 
-Keyed state would hand all of a patient's rows in a micro-batch to one task, and a watermark would
-drop rows. These jobs instead hold their unfinished rows over in a table under the checkpoint. Each
-micro-batch is then an ordinary batch plan, which can split a busy patient and take any backlog.
+Keyed state would hand all of a patient's rows to one task, and a watermark would drop rows. These
+jobs instead advance in steps, and hold their unfinished rows over in a table under the checkpoint.
+Each step is an ordinary batch plan, which can split a busy patient.
+
+Files need not be in order. A micro-batch takes all that are new; if that is much, it is laid out
+once by spans of arrival time, and each span is a step that is committed on its own.
 """
 
 import json
+import math
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseward.functions.times import micros
-from pulseward.schemas import BIGINT, struct_of
-from pulseward.sources.files import Location
-from pulseward.sources.sinks import replace_table
-from pulseward.streaming.runner import Pace, run_stream, start_stream
+from pulseward.operators.chunks import CHUNK, Chunks
+from pulseward.sources.files import Location, OwnFolder
+from pulseward.sources.sinks import append_micro_batch, replace_table
+from pulseward.sources.tables import read_output
+from pulseward.streaming.runner import Pace, run_stream
+
+# The table, under the checkpoint, that lists rows which became readable only after later ones were dealt with.
+OUT_OF_ORDER = "out_of_order"
 
 _BEGINNING, _END = -(2**62), 2**62
 _TICK = "_tick"
+_SPAN_ROWS_PER_CORE = 1_000_000
 
 
+@dataclass
 class Step:
-    """One micro-batch: its clock, the rows held over for it and those that it holds over in turn.
+    """One span of arrivals: its clock, the rows held over for it and those that it holds over in turn.
 
     The clock is the newest arrival in the whole feed, so a device with a wrong clock cannot move it.
+
+    Attributes:
+        number: Counts the steps of a checkpoint, and names the step's folders in the outputs.
+        is_last: The input has been declared complete, so whatever is open must be closed.
+        is_retry: An earlier run may have written some of this step's output.
     """
 
-    def __init__(self, batch: DataFrame, batch_id: int, checkpoint: str, pace: Pace):
-        self.batch_id = batch_id
-        # A retry needs only what the step before it left, so two folders are used in turn.
-        self._folder = Location(batch.sparkSession, f"{checkpoint}/step-{batch_id % 2}")
-        self._previous = Location(batch.sparkSession, f"{checkpoint}/step-{(batch_id - 1) % 2}")
-        self._clock_before = json.loads((self._previous / "clock").read_text())["kept"] if batch_id else _BEGINNING
-        self._clock = self._settle_clock(batch, pace)
+    home: Location
+    number: int
+    clock_before: int
+    clock: int
+    is_last: bool
+    is_retry: bool
+    new_rows: int
+    held_rows: int
 
     def has_reached(self, instant: Column | str) -> Column:
         """Whether everything that arrived before the instant has been read."""
-        return _is_not_after(instant, self._clock)
+        return F.unix_micros(instant) <= self.clock
 
     def had_reached(self, instant: Column | str) -> Column:
         """Whether that was already so in the step before."""
-        return _is_not_after(instant, self._clock_before)
+        return F.unix_micros(instant) <= self.clock_before
+
+    def closes(self, due: Column | str) -> Column:
+        """Whether something with this due time is to be written now."""
+        return F.lit(True) if self.is_last else self.has_reached(due)
 
     def with_held(self, rows: DataFrame) -> DataFrame:
         """The rows together with those, of the same columns, that the step before held over."""
-        return rows.unionByName(_held(self._previous, rows.schema)) if self.batch_id else rows
+        return rows.unionByName(self.held(rows.schema)) if self.held_rows else rows
+
+    def held(self, schema: T.StructType | str) -> DataFrame:
+        """What the step before held over, if that was anything."""
+        return self.home.spark.read.schema(schema).parquet((_step_folder(self.home, self.number - 1) / "held").path)
 
     def hold(self, rows: DataFrame) -> None:
-        """Keep these rows, and no others, for the next step."""
-        replace_table(rows, (self._folder / "held").path)
-
-    def holds_rows(self) -> bool:
-        """Whether anything was kept for the next step."""
-        return not _held(self._folder, struct_of(record_id=BIGINT)).isEmpty()
-
-    def _settle_clock(self, batch: DataFrame, pace: Pace) -> int:
-        """Note the clock before anything is written, so that a retry closes the same rows."""
-        note = self._folder / "clock"
-        text = note.read_text()
-        if text.endswith("}") and (noted := json.loads(text))["batch_id"] == self.batch_id:
-            return noted["now"]
-
-        arrival, tick = batch.agg(F.max(F.unix_micros("arrived_at")), F.max(_TICK)).first()
-        read_up_to = self._clock_before
-        if arrival is not None:
-            read_up_to = max(read_up_to, arrival - micros(pace.disorder_seconds))
-        # A tick must not overtake records that a limited micro-batch has left unread.
-        tick_counts = tick is not None and not (pace.batch_limit and arrival is not None)
-        now = max(read_up_to, tick) if tick_counts else read_up_to
-        # The end of one run's input is not the end of the feed.
-        kept = read_up_to if now == _END else now
-        note.write_text(json.dumps({"batch_id": self.batch_id, "now": now, "kept": kept}))
-        return now
+        """Keep these rows, and no others, for the next step, and commit this one."""
+        folder, counted = _step_folder(self.home, self.number), Observation()
+        replace_table(rows.observe(counted, F.count("*").alias("rows")), (folder / "held").path)
+        (folder / "done").write_text(json.dumps({"number": self.number, "held_rows": counted.get["rows"]}))
+
+
+@dataclass(frozen=True)
+class _Spans:
+    """How one micro-batch is cut into steps. It is noted before any write, so that a retry cuts it alike."""
+
+    batch_id: int
+    first_step: int
+    clocks: list[int]
+    rows: int
+    earliest: int
+    ends_input: bool
+
+    @property
+    def steps(self) -> range:
+        return range(self.first_step, self.first_step + len(self.clocks) - 1)
+
+    @classmethod
+    def settle(cls, batch: DataFrame, batch_id: int, home: Location, pace: Pace) -> tuple["_Spans", bool]:
+        """The spans, and whether an earlier attempt had settled them already."""
+        note = home / f"spans-{batch_id % 2}"
+        if (noted := _read_note(note)) and noted["batch_id"] == batch_id:
+            return cls(**noted), True
+        before = cls(**_read_note(home / f"spans-{(batch_id - 1) % 2}")) if batch_id else None
+        clock = before.clocks[-1] if before else _BEGINNING
+
+        arrival = F.unix_micros("arrived_at")
+        ends = F.coalesce(F.min(arrival), F.lit(_END)), F.coalesce(F.max(arrival), F.lit(_BEGINNING))
+        rows, earliest, latest, tick = batch.agg(F.count(arrival), *ends, F.max(_TICK)).first()
+        now = max(clock, latest - micros(pace.disorder_seconds), clock if tick in (None, _END) else tick)
+        count = math.ceil(rows / (pace.span_rows or _SPAN_ROWS_PER_CORE * home.spark.sparkContext.defaultParallelism))
+        cuts = []
+        if count > 1:
+            shares = [span / count for span in range(1, count)]
+            cuts = batch.agg(F.percentile_approx(arrival, shares, 100 * count)).first()[0]
+        clocks = [clock, *sorted({cut for cut in cuts if max(clock, earliest) < cut <= now}), now]
+        spans = cls(batch_id, before.steps.stop if before else 0, clocks, rows, earliest, tick == _END)
+        note.write_text(json.dumps(asdict(spans)))
+        return spans, False
+
+    @contextmanager
+    def laid_out(self, rows: DataFrame, home: Location) -> Iterator[Callable[[int], DataFrame]]:
+        """A reader of each span's rows. Several spans are first written apart, so that none rereads the rest."""
+        if len(self.steps) == 1:
+            yield lambda _: rows
+            return
+        cuts = Chunks(["arrived_at"], [], len(self.steps), [(clock,) for clock in self.clocks[1:-1]])
+        folder = OwnFolder(home.spark, f"{home.path}/backlog-{uuid.uuid4().hex}")
+        try:
+            labelled = cuts.label(rows).withColumnRenamed(CHUNK, "span")
+            labelled.hint("rebalance", "span").write.parquet(folder.path, "append", "span")
+            yield lambda span: read_output(home.spark, f"{folder.path}/span={span}", rows.schema)
+        finally:
+            folder.remove(first="_SUCCESS")
 
 
 def run_in_arrival_order(
     rows: DataFrame, advance: Callable[[DataFrame, Step], None], checkpoint: str, pace: Pace
 ) -> None:
-    """Hand each micro-batch and its `Step` to ``advance``, which must end by holding rows over.
+    """Hand each span of a stream and its `Step` to ``advance``, which must end by holding rows over.
+
+    The stream must take its whole backlog at once. A row that turns up behind the clock is still
+    handed on, since it may be critical, but it cannot change what has been written. It is therefore
+    also listed in the table `OUT_OF_ORDER`.
 
     A silent feed would never move the clock. So the stream also reads a folder of ticks, which
     say that the wall clock has moved on or that the input has ended. As records of a source they
@@ -91,38 +154,53 @@ def run_in_arrival_order(
     ticks.make_folder()
     tick_stream = rows.sparkSession.readStream.schema(f"{_TICK} long").json(ticks.path)
     feed = rows.unionByName(tick_stream, allowMissingColumns=True)
-    waiting = True
 
     def send_tick(clock: int) -> None:
         ticks.add_file(f"{uuid.uuid4().hex}.json", json.dumps({_TICK: clock}))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        nonlocal waiting
-        step = Step(batch, batch_id, checkpoint, pace)
-        advance(batch.where(F.isnull(_TICK)).drop(_TICK), step)
-        waiting = bool(pace.every_seconds) and step.holds_rows()
-
-    if not pace.every_seconds:
-        if pace.finish and pace.batch_limit:
-            run_stream(feed, write, checkpoint, pace)
-        if pace.finish:
-            send_tick(_END)
-        run_stream(feed, write, checkpoint, pace)
-        return
-
-    query = start_stream(feed, write, checkpoint, pace)
-    try:
-        while not query.awaitTermination(max(1, round(pace.every_seconds))):
-            if waiting and query.lastProgress and not query.status["isDataAvailable"]:
-                send_tick(micros(time.time() - pace.every_seconds - pace.disorder_seconds))
-    finally:
-        query.stop()
-
-
-def _held(folder: Location, schema: T.StructType) -> DataFrame:
-    return folder.spark.read.schema(schema).parquet((folder / "held").path)
-
-
-def _is_not_after(instant: Column | str, clock: int) -> Column:
-    # At either end of time the answer is a constant, which lets Spark drop a whole branch.
-    return F.lit(clock == _END) if clock in (_BEGINNING, _END) else F.unix_micros(instant) <= clock
+        home = Location(batch.sparkSession, checkpoint)
+        spans, is_retry = _Spans.settle(batch, batch_id, home, pace)
+        with spans.laid_out(batch.where(F.isnull(_TICK)).drop(_TICK), home) as read_span:
+            while (done := _last_step(home))["number"] + 1 in spans.steps:
+                number = done["number"] + 1
+                span = number - spans.first_step
+                arrivals, (clock_before, clock) = read_span(span), spans.clocks[span : span + 2]
+                if span == 0 and spans.earliest < clock_before:
+                    _list_out_of_order(arrivals, clock_before, home, number)
+                is_last = spans.ends_input and number == spans.steps[-1]
+                new_rows = spans.rows if len(spans.steps) == 1 else arrivals.count()
+                step = Step(home, number, clock_before, clock, is_last, is_retry, new_rows, done["held_rows"])
+                advance(arrivals, step)
+                is_retry = False
+
+    def tick_if_waiting() -> bool:
+        waiting = _last_step(Location(rows.sparkSession, checkpoint))["held_rows"] > 0
+        if waiting:
+            send_tick(micros(time.time() - pace.every_seconds - pace.disorder_seconds))
+        return waiting
+
+    if pace.finish:
+        send_tick(_END)
+    run_stream(feed, write, checkpoint, pace, when_idle=tick_if_waiting)
+
+
+def _list_out_of_order(arrivals: DataFrame, clock: int, home: Location, number: int) -> None:
+    behind = arrivals.where(F.unix_micros("arrived_at") < clock).withColumn("reason", F.lit("behind_clock"))
+    append_micro_batch(behind, (home / OUT_OF_ORDER).path, number)
+
+
+def _step_folder(home: Location, number: int) -> Location:
+    # A retry needs only what the step before it left, so two folders are used in turn.
+    return home / f"step-{number % 2}"
+
+
+def _last_step(home: Location) -> dict:
+    notes = filter(None, (_read_note(_step_folder(home, number) / "done") for number in range(2)))
+    return max(notes, key=lambda note: note["number"], default={"number": -1, "held_rows": 0})
+
+
+def _read_note(note: Location) -> dict | None:
+    """None if the note is absent or was not written to its end."""
+    text = note.read_text()
+    return json.loads(text) if text.endswith("}") else None

@@ -24,8 +24,9 @@ from pulseward.streaming.runner import CATCH_UP, WHOLE_INPUT, Pace
 def closed_batches(events: DataFrame, step: Step, window_seconds: float) -> Iterator[DataFrame]:
     """The batches that have closed by this step. The events of the others are held for the next."""
     rule = ClosingRule.ticking(window_seconds)
-    with cached(collect_batches(step.with_held(events), "arrived_at", rule)) as batches:
-        is_closed = step.has_reached("closed_at")
+    batches = collect_batches(step.with_held(events), "arrived_at", rule, at_most=step.new_rows + step.held_rows)
+    with cached(batches):
+        is_closed = step.closes("closed_at")
         yield batches.where(is_closed)
         step.hold(batches.where(~is_closed).select("patient_id", F.inline("members")))
 
@@ -48,9 +49,9 @@ def run_batching(
         patient = resolved_patient().alias("patient_id")
         events = readings.select(patient, "record_id", "arrived_at", event_struct().alias("event"))
         with closed_batches(events, step, window_seconds) as batches:
-            publish(request_messages(batches, F.to_json("members.event", ISO_JSON)), output, step.batch_id)
+            publish(request_messages(batches, F.to_json("members.event", ISO_JSON)), output, step.number)
 
-    run_in_arrival_order(stream_files(spark, source, READING, pace.batch_limit), advance, checkpoint, pace)
+    run_in_arrival_order(stream_files(spark, source, READING, whole=True), advance, checkpoint, pace)
 
 
 def run_message_batching(
@@ -67,13 +68,13 @@ def run_message_batching(
     def advance(messages: DataFrame, step: Step) -> None:
         with cached(attribute_messages(messages)) as opened:
             is_sound = F.col("reason").isNull()
-            append_micro_batch(opened.where(~is_sound), quarantine, step.batch_id)
+            append_micro_batch(opened.where(~is_sound), quarantine, step.number)
             events = opened.where(is_sound).drop("msg_key", "reason")
             with closed_batches(events, step, window_seconds) as batches:
                 events_json = F.concat(F.lit("["), F.array_join("members.payload", ","), F.lit("]"))
-                publish(request_messages(batches, events_json), output, step.batch_id)
+                publish(request_messages(batches, events_json), output, step.number)
 
-    run_in_arrival_order(stream_messages(spark, source, pace.batch_limit), advance, checkpoint, pace)
+    run_in_arrival_order(stream_messages(spark, source, whole=True), advance, checkpoint, pace)
 
 
 def batching_service(spark: SparkSession, data_dir: str) -> DataFrame:

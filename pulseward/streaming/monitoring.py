@@ -9,12 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulseward.functions.predictions import CRITICAL_THRESHOLD, prediction
 from pulseward.functions.times import ISO_JSON
 from pulseward.learning.dense import DenseNetwork
-from pulseward.operators.alerts import archive_records
-from pulseward.operators.closing import WINDOW_SECONDS
+from pulseward.operators.alerts import ARCHIVE_DATE, archive_records
+from pulseward.operators.closing import TICK_SECONDS, WINDOW_SECONDS
 from pulseward.operators.enrichment import STANDARD_ENRICHERS, Enricher
 from pulseward.operators.messages import (
     accepted_events,
@@ -25,7 +26,7 @@ from pulseward.operators.messages import (
 )
 from pulseward.operators.scoring import feature_vector, model_output
 from pulseward.operators.validation import Rule
-from pulseward.schemas import ARCHIVE
+from pulseward.schemas import ARCHIVE, INT
 from pulseward.sources.model_store import load_model
 from pulseward.sources.sinks import append_micro_batch
 from pulseward.sources.tables import read_output, table_path
@@ -34,6 +35,7 @@ from pulseward.sources.workspace import cached, new_folder
 from pulseward.streaming.analyzer import Outputs, with_alert_status
 from pulseward.streaming.arrival import Step, run_in_arrival_order
 from pulseward.streaming.batching import closed_batches
+from pulseward.streaming.redelivery import first_deliveries
 from pulseward.streaming.runner import CATCH_UP, WHOLE_INPUT, Pace
 
 
@@ -67,10 +69,13 @@ def run_monitoring(
             with closed_batches(events, step, window_seconds) as batches:
                 results = _as_results(batches)
                 records = archive_records(results.where(F.isnull("feature_name")), network.name, F.col("opened_at"))
-                outputs.write(records, step.batch_id)
-                append_micro_batch(_set_aside(checked, results), quarantine, step.batch_id)
+                if step.is_retry:
+                    # A compaction may have moved what the stopped attempt wrote out of this step's folders.
+                    records = first_deliveries(records, archive, ARCHIVE_DATE, step.number)
+                outputs.write(records, step.number)
+                append_micro_batch(_set_aside(checked, results), quarantine, step.number)
 
-    run_in_arrival_order(stream_messages(spark, source, pace.batch_limit), advance, checkpoint, pace)
+    run_in_arrival_order(stream_messages(spark, source, whole=True), advance, checkpoint, pace)
 
 
 def _scored_events(accepted: DataFrame, network: DenseNetwork) -> DataFrame:
@@ -120,12 +125,16 @@ def _set_aside(checked: DataFrame, results: DataFrame) -> DataFrame:
     return messages.unionByName(batches, allowMissingColumns=True)
 
 
-def monitoring_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole job over the stored raw feed and return one row for each archived batch."""
+def _monitor_stored_feed(spark: SparkSession, data_dir: str, pace: Pace) -> str:
     run = new_folder(spark, "monitoring")
     outputs = [f"{run}/{name}" for name in ("archive", "alerts", "quarantine", "checkpoint")]
-    source, store = table_path(data_dir, "sensor_raw"), table_path(data_dir, "model_store")
-    run_monitoring(spark, source, *outputs, store, pace=WHOLE_INPUT)
+    run_monitoring(spark, table_path(data_dir, "sensor_raw"), *outputs, table_path(data_dir, "model_store"), pace=pace)
+    return run
+
+
+def monitoring_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job over the stored raw feed and return one row for each archived batch."""
+    run = _monitor_stored_feed(spark, data_dir, WHOLE_INPUT)
     archived = read_output(spark, f"{run}/archive", ARCHIVE).select(
         "record_id",
         "patient_id",
@@ -135,3 +144,13 @@ def monitoring_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         "has_anomaly",
     )
     return with_alert_status(archived, f"{run}/alerts").withColumnRenamed("record_id", "first_record_id")
+
+
+def live_alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the raw feed live, every half second, until it is silent, and return the alerts raised.
+
+    The input is never declared complete, so it is the wall clock that flushes the last batches.
+    """
+    run = _monitor_stored_feed(spark, data_dir, Pace(every_seconds=TICK_SECONDS, until_idle=True))
+    alert = T.StructType([ARCHIVE[name] for name in ("record_id", "patient_id", "batch_time", "emitted_at")])
+    return read_output(spark, f"{run}/alerts", alert.add("anomaly_count", INT)).select(*alert.names)

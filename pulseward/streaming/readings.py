@@ -54,11 +54,11 @@ def run_resend_filter(
 
     def advance(readings: DataFrame, step: Step) -> None:
         known = step.with_held(readings)
-        append_watched_micro_batch(drop_recent_resends(known, memory), output, step.batch_id)
+        append_watched_micro_batch(drop_recent_resends(known, memory), output, step.number)
         remembered = non_empty("message_id").isNotNull() & ~step.has_reached(shift_time("arrived_at", memory + 1))
         step.hold(known.where(remembered).groupBy("message_id").agg(F.max("arrived_at").alias("arrived_at")))
 
-    run_in_arrival_order(stream_files(spark, source, READING, pace.batch_limit), advance, checkpoint, pace)
+    run_in_arrival_order(stream_files(spark, source, READING, whole=True), advance, checkpoint, pace)
 
 
 def reading_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,8 @@ def run_window_summaries(
 
     A window is final when the feed's arrivals have passed its end by the allowed lateness. An
     event-time watermark would let one device whose clock runs ahead make everyone else late, and
-    would drop late readings; here they go to a table of their own.
+    would drop late readings; here they go to a table of their own. So do readings that were in time
+    but turn up after their window was written, with the ``reason`` ``window_written``.
     """
     until_final = micros(window_seconds + lateness_seconds) + 1
     window = ("patient_id", "window_start")
@@ -91,10 +92,16 @@ def run_window_summaries(
     def advance(readings: DataFrame, step: Step) -> None:
         valid = readings.where(is_valid_reading()).select("*", window_start(window_seconds))
         final_at = shift_time("window_start", until_final)
-        is_late = (F.col("arrived_at") >= final_at) | step.had_reached(final_at)
-        append_micro_batch(valid.where(is_late), late, step.batch_id)
-
-        singles = valid.where(~is_late).select(*window, F.lit(1).cast("long").alias("reading_count"), *VITAL_RANGES)
+        written = step.had_reached(final_at)
+        if step.held_rows:
+            held = step.held("patient_id string, window_start timestamp, written boolean")
+            valid, written = valid.join(held.where("written"), list(window), "left"), written | F.col("written")
+        reason = F.when(F.col("arrived_at") >= final_at, "late").when(written, "window_written")
+        judged = valid.withColumn("reason", reason).drop("written")
+        append_micro_batch(judged.where(F.isnotnull("reason")), late, step.number)
+
+        single = F.lit(1).cast("long").alias("reading_count"), *VITAL_RANGES, F.lit(False).alias("written")
+        singles = judged.where(F.isnull("reason")).select(*window, *single)
         # An open window is held as partial aggregates, its heart rates summed.
         windows = (
             step.with_held(singles)
@@ -104,15 +111,18 @@ def run_window_summaries(
                 F.sum("heart_rate").alias("heart_rate"),
                 F.min("oxygen_saturation").alias("oxygen_saturation"),
                 F.max("temperature").alias("temperature"),
+                F.max("written").alias("written"),
             )
         )
         with cached(windows):
-            final = windows.where(step.has_reached(final_at))
+            final = windows.where(step.closes(final_at) & ~F.col("written")).drop("written")
             summaries = final.withColumn("heart_rate", F.col("heart_rate") / F.col("reading_count"))
-            append_micro_batch(summaries.toDF(*WINDOW_SUMMARY.names), output, step.batch_id)
-            step.hold(windows.where(~step.has_reached(final_at)))
+            append_micro_batch(summaries.toDF(*WINDOW_SUMMARY.names), output, step.number)
+            # A window that the end of the input closes early is remembered, so that no later run reopens it.
+            unfinished = windows.where(~step.has_reached(final_at))
+            step.hold(unfinished.withColumn("written", F.col("written") | step.is_last))
 
-    run_in_arrival_order(stream_files(spark, source, READING, pace.batch_limit), advance, checkpoint, pace)
+    run_in_arrival_order(stream_files(spark, source, READING, whole=True), advance, checkpoint, pace)
 
 
 def tumbling_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:

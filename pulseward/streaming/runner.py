@@ -1,10 +1,10 @@
 """Starting a stream at a chosen pace."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 Writer = Callable[[DataFrame, int], None]
 
@@ -16,13 +16,19 @@ class Pace:
     Attributes:
         every_seconds: Keep running, with a micro-batch this often. By default a job processes
             what is there and returns; the next run resumes from its checkpoint.
-        batch_limit: The most files, or Kafka records, in one micro-batch.
+        until_idle: Stop running once nothing is left to read or to wait for.
+        batch_limit: The most files, or Kafka records, in one micro-batch of a job for which order
+            does not matter. By default the limit follows the number of cores.
+        span_rows: About how many records a job that follows the order of arrival takes in one
+            step. By default that follows the number of cores too.
         finish: The input is complete, so batches and windows that are still open get closed.
         disorder_seconds: How much later than its arrival time a record may become readable.
     """
 
     every_seconds: float | None = None
+    until_idle: bool = False
     batch_limit: int | None = None
+    span_rows: int | None = None
     finish: bool = False
     disorder_seconds: float = 0.0
 
@@ -35,17 +41,28 @@ CATCH_UP = Pace()
 WHOLE_INPUT = Pace(finish=True)
 
 
-def start_stream(rows: DataFrame, write: Writer, checkpoint: str, pace: Pace, mode: str = "append") -> StreamingQuery:
-    """Start handing each micro-batch and its id to ``write``, which must be safe to repeat."""
+def run_stream(
+    rows: DataFrame,
+    write: Writer,
+    checkpoint: str,
+    pace: Pace,
+    mode: str = "append",
+    when_idle: Callable[[], bool] = lambda: False,
+) -> None:
+    """Hand each micro-batch and its id to ``write``, which must be safe to repeat, until the stream ends.
+
+    While a running job has nothing to read, ``when_idle`` is called and says whether it waits for more.
+    """
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{checkpoint}/query").start()
-
-
-def run_stream(rows: DataFrame, write: Writer, checkpoint: str, pace: Pace, mode: str = "append") -> None:
-    """`start_stream`, and wait until it ends."""
-    query = start_stream(rows, write, checkpoint, pace, mode)
+    query = writer.option("checkpointLocation", f"{checkpoint}/query").start()
     try:
+        while pace.every_seconds and query.isActive:
+            is_idle = query.lastProgress and not query.status["isDataAvailable"]
+            if is_idle and not when_idle() and pace.until_idle:
+                query.processAllAvailable()
+                query.stop()
+            time.sleep(pace.every_seconds)
         query.awaitTermination()
     finally:
         query.stop()

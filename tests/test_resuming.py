@@ -1,16 +1,17 @@
 """Streams give the same output however they are cut, and wherever they are stopped."""
 
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
 
-from pulseward.schemas import MESSAGE, READING, RESULT, ROSTER
+from pulseward.schemas import MESSAGE, READING, RESULT, ROSTER, TABLES
 from pulseward.streaming import analyzer, batching, inference, monitoring, readings, validation
 from pulseward.streaming.runner import WHOLE_INPUT, Pace
 from tests import brute_force as brute
-from tests.support import at, land, message, paths, payload, reading, result, stops_at, stored, verdict
+from tests.support import assert_rows, at, land, message, paths, payload, reading, result, stops_at, stored, verdict
 
 CRISIS = {"heart_rate": 190, "temperature": 40.5, "oxygen_saturation": 78}
 
@@ -50,8 +51,8 @@ def test_batching_is_the_same_however_the_stream_is_cut(spark, tables, tmp_path)
     land(tmp_path / "in", feed[102:103], READING)
     land(tmp_path / "in", feed[103:], READING)
     with stops_at("pulseward.streaming.arrival.Step.hold", call=2):
-        batching.run_batching(spark, *locations, pace=Pace(batch_limit=1))
-    batching.run_batching(spark, *locations, pace=Pace(batch_limit=1, finish=True))
+        batching.run_batching(spark, *locations, pace=Pace(span_rows=150))
+    batching.run_batching(spark, *locations, pace=WHOLE_INPUT)
 
     batches = brute.anchored(feed, "arrived_at", 3, 500_000)
     expected = [([row["record_id"] for row in members],) for _, _, members, _ in batches]
@@ -59,6 +60,56 @@ def test_batching_is_the_same_however_the_stream_is_cut(spark, tables, tmp_path)
     assert held(tmp_path / "checkpoint", 3) == []
 
 
+ORDERED_JOBS = {
+    "batches": (batching.run_batching, "sensor_readings", ["requests"]),
+    "resends": (readings.run_resend_filter, "sensor_readings", ["passed"]),
+    "windows": (readings.run_window_summaries, "sensor_readings", ["windows", "late"]),
+    "monitoring": (monitoring.run_monitoring, "sensor_raw", ["archive", "alerts", "quarantine"]),
+}
+
+
+@pytest.mark.parametrize("name", ORDERED_JOBS)
+def test_shuffled_files_in_several_steps_give_what_one_step_gives(spark, tables, model_store, tmp_path, name):
+    job, table, outputs = ORDERED_JOBS[name]
+    feed = random.Random(0).sample(tables[table], len(tables[table]))
+    for start in range(3):
+        source = land(tmp_path / "in", feed[start::3], TABLES[table])
+
+    def run(folder: str, **pace) -> None:
+        models = [model_store] if name == "monitoring" else []
+        job(spark, source, *paths(tmp_path / folder, *outputs, "checkpoint"), *models, pace=Pace(finish=True, **pace))
+
+    def content(table) -> list[dict]:
+        stamps = ("micro_batch", "emitted_at", "events", "payload")
+        return [{column: value for column, value in row.items() if column not in stamps} for row in stored(table)]
+
+    run("whole")
+    with stops_at("pulseward.streaming.arrival.Step.hold", call=2):
+        run("cut", batch_limit=1, span_rows=len(feed) // 3 + 1)
+    first_step = set((tmp_path / "cut").rglob("micro_batch=0/part-*"))
+    run("cut")
+    assert first_step and all(path.exists() for path in first_step)
+    assert {0, 1, 2} <= {row["micro_batch"] for row in stored(tmp_path / "cut" / outputs[0])}
+    for output in outputs:
+        assert_rows(content(tmp_path / "cut" / output), content(tmp_path / "whole" / output))
+
+
+def test_a_reading_behind_the_clock_is_listed_and_not_taken_for_a_resend(spark, tmp_path):
+    for record in (reading(1, 7200, message_id="x"), reading(2, 0, message_id="x")):
+        land(tmp_path / "in", [record], READING)
+        readings.run_resend_filter(spark, *paths(tmp_path, "in", "out", "checkpoint"))
+    assert stored(tmp_path / "out", "record_id") == [(1,), (2,)]
+    assert stored(tmp_path / "checkpoint" / "out_of_order", "record_id", "reason") == [(2, "behind_clock")]
+
+
+def test_a_window_that_the_end_of_the_input_closed_is_not_reopened(spark, tmp_path):
+    for records in ([reading(1, 0)], [reading(2, 1), reading(3, 1, patient_id="B")], [reading(4, 99)]):
+        land(tmp_path / "in", records, READING)
+        readings.run_window_summaries(spark, *paths(tmp_path, "in", "out", "late", "checkpoint"), pace=WHOLE_INPUT)
+    assert stored(tmp_path / "out", "patient_id", "window_start") == [("A", at(0)), ("A", at(99)), ("B", at(0))]
+    assert stored(tmp_path / "late", "record_id", "reason") == [(2, "window_written")]
+
+
 def test_batching_closes_a_silent_patients_batch_and_forgets_it(spark, tmp_path):
     land(tmp_path / "in", [reading(1, 0), reading(2, 1), reading(3, 3, patient_id="B")], READING)
     batching.run_batching(spark, *paths(tmp_path, "in", "out", "checkpoint"))

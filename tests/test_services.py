@@ -127,6 +127,8 @@ def test_monitoring_end_to_end(spark, data_dir, tables, models):
                 | {"has_anomaly": max(scores) > 0.5, "anomaly_count": critical, "alerted": critical > 0}
             )
     assert_rows(monitoring.monitoring_end_to_end(spark, data_dir), expected)
+    live = monitoring.live_alert_delivery(spark, data_dir).select("record_id", "anomaly_count").collect()
+    assert sorted(live) == sorted((row["first_record_id"], row["anomaly_count"]) for row in expected if row["alerted"])
 
 
 def test_the_fused_job_equals_the_services_in_sequence(spark, tables, model_store, tmp_path):
