@@ -1,6 +1,9 @@
-"""Keeping expensive row work parallel."""
+"""Keeping expensive row work parallel, and small tables out of shuffles."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def spread(scan: DataFrame, *identity: str) -> DataFrame:
@@ -12,3 +15,8 @@ def spread(scan: DataFrame, *identity: str) -> DataFrame:
     if scan.isStreaming or scan.rdd.getNumPartitions() > 2 * cores or len(scan.inputFiles()) >= cores:
         return scan
     return scan.repartition(cores, *identity)
+
+
+def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
+    """Mark a table of so many short rows for broadcast if they are few, else leave it to a shuffle."""
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table

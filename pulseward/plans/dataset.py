@@ -11,10 +11,11 @@ from pulseward.operators.features import STUDY_INPUTS, TARGET, one_hot, study_ro
 from pulseward.operators.profiling import category_shares, correlations, describe, missing_columns, missing_flags
 from pulseward.operators.roster import coverage, device_messages, sensor_events
 from pulseward.operators.splitting import SEED
-from pulseward.schemas import EXPORT_ROW, LOADED_LINE, MESSAGE, ROSTER
-from pulseward.sources.csv_exports import loaded_rows, parse_lines, read_lines, rejected_lines
+from pulseward.schemas import LOADED_LINE, MESSAGE, ROSTER
+from pulseward.sources.csv_exports import loaded_rows, parse_by_header, parse_lines, rejected_lines
+from pulseward.sources.csv_lines import numbered_lines, read_text
 from pulseward.sources.sinks import replace_table
-from pulseward.sources.tables import read_output, read_table, table_path
+from pulseward.sources.tables import read_export, read_output, read_table, table_path
 from pulseward.sources.topics import publish
 from pulseward.sources.workspace import cached, new_folder
 
@@ -30,25 +31,25 @@ def _export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vitals_dataset")
 
 
-def load_lines(lines: DataFrame, output: str) -> DataFrame:
+def load_lines(parsed: DataFrame, output: str) -> DataFrame:
     """Replace the tables ``rows`` and ``quarantine`` by the readable and unreadable lines; return the rows."""
-    with cached(parse_lines(lines)) as parsed:
+    with cached(parsed):
         replace_table(loaded_rows(parsed), f"{output}/rows")
         replace_table(rejected_lines(parsed), f"{output}/quarantine")
-    return read_output(lines.sparkSession, f"{output}/rows", LOADED_LINE)
+    return read_output(parsed.sparkSession, f"{output}/rows", LOADED_LINE)
 
 
 def run_export_load(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Load a folder of CSV exports into a typed table, setting unreadable lines aside.
+    """Load a folder of CSV exports into a typed table by header name, setting unreadable lines aside.
 
     The table ``rows`` can be the source of a replay and of every training job.
     """
-    return load_lines(read_lines(spark, source), output)
+    return load_lines(parse_by_header(numbered_lines(read_text(spark, source))), output)
 
 
 def csv_dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the stored export files."""
-    return load_lines(read_table(spark, data_dir, "vitals_csv"), new_folder(spark, "export"))
+    return load_lines(parse_lines(read_table(spark, data_dir, "vitals_csv")), new_folder(spark, "export"))
 
 
 def dataset_to_sensor_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +62,8 @@ def run_export_replay(spark: SparkSession, source: str, roster: str, output: str
 
     A topic folder takes each replay number once, so a rerun sends nothing twice.
     """
-    export, patients = spark.read.schema(EXPORT_ROW).parquet(source), spark.read.schema(ROSTER).parquet(roster)
-    publish(device_messages(sensor_events(export, patients)), output, replay_no)
+    export, patients = read_export(spark, source), spark.read.schema(ROSTER).parquet(roster)
+    publish(device_messages(sensor_events(export, patients)), output, replay_no, in_order=False)
 
 
 def export_replay_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,83 +1,74 @@
-"""Study exports as CSV: finding the lines, and reading each under the declared schema.
+"""Study exports as CSV, read under the declared schema. Every line is skipped, rejected with a reason, or loaded."""
 
-Spark's CSV reader repairs broken quoting silently, knows a single null marker and drops empty
-lines uncounted. Here every line ends up skipped, rejected with a reason, or loaded.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseward.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
 from pulseward.operators.layout import spread
 from pulseward.schemas import EXPORT_FIELDS
-from pulseward.sources.tables import file_watcher
+from pulseward.sources.csv_lines import field_values, file_headers, place_in_header
 
 HEADER_START = "Patient ID,"
-NULL_MARKERS = ("", "NA", "N/A", "NaN", "null")
 
 SKIPPED, LOADED = "skipped", "loaded"
 
-_FILE_NAMES = "*.{csv,csv.gz}"
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
-
-def _with_file_names(text: DataFrame) -> DataFrame:
-    # The name comes as part of a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the CSV files in a folder, each with a unique ``line_id``. Large files are split among tasks."""
-    lines = _with_file_names(spark.read.text(folder, pathGlobFilter=_FILE_NAMES))
-    return lines.withColumn("line_id", F.monotonically_increasing_id())
-
-
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of CSV files as they land in a folder, each file whole in one micro-batch."""
-    return _with_file_names(file_watcher(spark, files_per_batch).text(folder, pathGlobFilter=_FILE_NAMES))
+# The fields whose column in a header has another canonical name.
+_HEADER_NAMES = {
+    "patient_no": "patient_id",
+    "recorded_at": "timestamp",
+    "derived_hrv": "hrv",
+    "derived_pulse_pressure": "pulse_pressure",
+    "derived_bmi": "bmi",
+    "derived_map": "map",
+}
 
 
-def _fields(line: Column) -> Column:
-    """The unquoted fields of a line, with null for the null markers; null if its quoting is broken."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), with_quotes)
-    return F.transform(fields, lambda field: F.when(~field.isin(*NULL_MARKERS), field))
-
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Read lines whose fields are in the standard order.
 
-def _field_pattern(kind: T.DataType) -> str:
-    if isinstance(kind, T.StringType):
-        return _FIELD
-    content = "|".join([INTEGER_TEXT if isinstance(kind, T.IntegralType) else DECIMAL_TEXT, *NULL_MARKERS])
-    return f'(?:{content}|"(?:{content})")'
+    Adds the typed fields and an ``outcome``: skipped, loaded, or why the line is rejected. Only a
+    rejected line keeps its text.
+    """
+    places = {name: F.lit(place) for place, name in enumerate(EXPORT_FIELDS)}
+    return _parse(spread(lines), places, F.lit(len(places)), F.lit(False))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields and an ``outcome``: skipped, loaded, or why the line is rejected.
+def parse_by_header(lines: DataFrame) -> DataFrame:
+    """`parse_lines` for numbered lines whose fields are in the order of their own file's header.
 
-    Only a rejected line keeps its text.
+    A field that the header lacks is null. A file whose first line names no field has no header, and
+    is read in the standard order.
     """
+    spelled = {name: _HEADER_NAMES.get(name, name) for name in EXPORT_FIELDS}
+    found = {name: F.coalesce(place_in_header(spelled[name]), place_in_header(name)) for name in EXPORT_FIELDS}
+    headers = file_headers(lines).where(F.coalesce(*found.values()).isNotNull())
+    headers = headers.select("file_name", "header_text", F.size("header"), F.array(*found.values()))
+    headed = spread(lines).join(headers.toDF("file_name", "header_text", "width", "places"), "file_name", "left")
+    places = {
+        name: F.when(F.isnull("places"), place).otherwise(F.col("places")[place]) for place, name in enumerate(found)
+    }
+    parsed = _parse(headed, places, F.coalesce("width", F.lit(len(places))), F.col("line_text") == F.col("header_text"))
+    return parsed.drop("header_text", "width", "places")
+
+
+def _parse(lines: DataFrame, places: dict[str, Column], width: Column, is_header: Column) -> DataFrame:
     line = F.col("line_text")
-    texts = {name: F.get("fields", place) for place, name in enumerate(EXPORT_FIELDS)}
+    texts = {name: F.get("fields", place) for name, place in places.items()}
     typed = {name: texts[name].try_cast(kind) for name, kind in EXPORT_FIELDS.items()}
-    is_readable = line.rlike(rf"\A{','.join(map(_field_pattern, EXPORT_FIELDS.values()))}\z")
     integers = [name for name, kind in EXPORT_FIELDS.items() if isinstance(kind, T.IntegralType)]
+    numbers = [name for name, kind in EXPORT_FIELDS.items() if isinstance(kind, T.NumericType)]
+    forms = ",".join(f"(?:{INTEGER_TEXT if name in integers else DECIMAL_TEXT})?" for name in numbers)
+    is_readable = F.array_join(F.array(*[texts[name] for name in numbers]), ",", "").rlike(rf"\A{forms}\z")
     overflows = F.greatest(*[F.isnull(name) & texts[name].isNotNull() for name in integers])
     outcome = (
-        F.when((line == "") | line.startswith(HEADER_START), SKIPPED)
+        F.when((line == "") | line.startswith(HEADER_START) | is_header, SKIPPED)
         .when(F.col("fields").isNull(), "broken_quoting")
-        .when(F.size("fields") != len(EXPORT_FIELDS), "wrong_field_count")
+        .when(F.size("fields") != width, "wrong_field_count")
         .when(~is_readable | overflows, "unreadable_number")
         .otherwise(LOADED)
     )
-    parsed = spread(lines).withColumn("fields", _fields(line)).withColumns(typed).withColumn("outcome", outcome)
+    parsed = lines.withColumn("fields", field_values(line)).withColumns(typed).withColumn("outcome", outcome)
     return parsed.withColumn("line_text", F.when(~F.col("outcome").isin(SKIPPED, LOADED), line)).drop("fields")
 
 

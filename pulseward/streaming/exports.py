@@ -1,9 +1,12 @@
 """Loading study exports as they land in a folder, each file exactly once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseward.schemas import BIGINT, CSV_LINE, STRING, struct_of
-from pulseward.sources.csv_exports import load_ledger, loaded_rows, parse_lines, rejected_lines, stream_lines
+from pulseward.sources.csv_exports import load_ledger, loaded_rows, parse_by_header, parse_lines, rejected_lines
+from pulseward.sources.csv_lines import numbered_lines, stream_text
 from pulseward.sources.sinks import append_micro_batch
 from pulseward.sources.tables import read_output, stream_files, table_path
 from pulseward.sources.workspace import cached, new_folder
@@ -14,7 +17,9 @@ LEDGER = struct_of(
 )
 
 
-def load_line_stream(lines: DataFrame, output: str, checkpoint: str, pace: Pace = CATCH_UP) -> None:
+def load_line_stream(
+    lines: DataFrame, parse: Callable[[DataFrame], DataFrame], output: str, checkpoint: str, pace: Pace = CATCH_UP
+) -> None:
     """Append to the tables ``rows``, ``quarantine`` and ``ledger`` in the output folder.
 
     All lines of a file must come in one micro-batch. Its ledger row is written last, so a file
@@ -22,7 +27,7 @@ def load_line_stream(lines: DataFrame, output: str, checkpoint: str, pace: Pace
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(batch)) as parsed:
+        with cached(parse(batch)) as parsed:
             append_micro_batch(loaded_rows(parsed), f"{output}/rows", batch_id)
             append_micro_batch(rejected_lines(parsed), f"{output}/quarantine", batch_id)
             append_micro_batch(load_ledger(parsed), f"{output}/ledger", batch_id)
@@ -31,12 +36,14 @@ def load_line_stream(lines: DataFrame, output: str, checkpoint: str, pace: Pace
 
 
 def run_export_watch(spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = CATCH_UP) -> None:
-    """Load the CSV files in a folder that no earlier run has loaded, and keep a ledger per file."""
-    load_line_stream(stream_lines(spark, source, pace.batch_limit), output, checkpoint, pace)
+    """Load the CSV files in a folder that no earlier run has loaded, by header name, and keep a ledger per file."""
+    text = stream_text(spark, source, pace.batch_limit)
+    load_line_stream(text, lambda batch: parse_by_header(numbered_lines(batch)), output, checkpoint, pace)
 
 
 def csv_folder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored export files through the loader and return its ledger."""
     run = new_folder(spark, "exports")
-    load_line_stream(stream_files(spark, table_path(data_dir, "vitals_csv"), CSV_LINE), run, f"{run}/checkpoint")
+    lines = stream_files(spark, table_path(data_dir, "vitals_csv"), CSV_LINE, whole=True)
+    load_line_stream(lines, parse_lines, run, f"{run}/checkpoint")
     return read_output(spark, f"{run}/ledger", LEDGER).select(*LEDGER.names)

@@ -4,13 +4,18 @@ import json
 import os
 
 from pulseward.operators.roster import VITAL_DEFAULTS
-from pulseward.plans import dataset, study
+from pulseward.plans import dataset, imports, study
+from pulseward.sources.workspace import session_settings
 from pulseward.streaming import exports, validation
 from tests import brute_force as brute
-from tests.odd_rows import CSV_LINE
+from tests.odd_rows import CSV_LINE, ODD_ROWS
 from tests.support import assert_rows, paths, rows, stops_at, stored
 
-HEADER = "Patient ID,Timestamp,Gender"
+HEADER = (
+    "Patient ID,Timestamp,Gender,Risk Category,Respiratory Rate,Heart Rate,Body Temperature,Oxygen Saturation,"
+    "Systolic Blood Pressure,Diastolic Blood Pressure,Age,Weight (kg),Height (m),"
+    "Derived_HRV,Derived_Pulse_Pressure,Derived_BMI,Derived_MAP"
+)
 
 
 def test_loaded_lines(spark, data_dir, tables):
@@ -58,6 +63,60 @@ def test_watching_a_folder_loads_each_file_once(spark, tmp_path):
     assert stored(tmp_path / "out" / "quarantine", "line_text") == [("short",)]
 
 
+def test_watching_and_loading_give_the_same_rows_whatever_the_splits_and_the_order_of_columns(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    lines = [HEADER, *(CSV_LINE.replace("75.5", str(pulse)) for pulse in range(2, 80))]
+    (tmp_path / "in" / "a.csv").write_text("\n".join(lines))
+    (tmp_path / "in" / "B.CSV").write_text("\n".join(",".join(line.split(",")[-2::-1]) for line in lines))
+    (tmp_path / "in" / "bare.csv").write_text("\n".join(["", *lines[1:]]))
+    exports.run_export_watch(spark, *paths(tmp_path, "in", "watched", "checkpoint"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        dataset.run_export_load(spark, *paths(tmp_path, "in", "loaded"))
+
+    loaded = stored(tmp_path / "loaded" / "rows")
+    assert_rows(stored(tmp_path / "watched" / "rows"), [row | {"micro_batch": 0} for row in loaded], 0)
+    assert len({row["row_no"] for row in loaded}) == 3 * 78
+    assert all((row["heart_rate"], row["respiratory_rate"]) == (row["line_no"], 16) for row in loaded)
+    assert all((row["derived_map"] is None) == (row["file_name"] == "B.CSV") for row in loaded)
+
+
+def test_readings_are_imported_by_header_name_and_only_once(spark, tmp_path):
+    files = {
+        "a.csv": [
+            "",
+            'Heart Rate,"Ward (Bed)",patient id,heart_rate,Systolic Blood Pressure',
+            '1,"4,""b""", 007, 6.5e1 ,-119.9',
+            "1,NA,,N/A,null",
+            'Heart Rate,"Ward (Bed)",patient id,heart_rate,Systolic Blood Pressure',
+            *("1,,7,1e999,1", "1,,7,1,3e9", "1,,7,1d,1", "1,,7,1", '1,"x,7,1,1'),
+        ],
+        "b.csv": ["Heart Rate", "70"],
+        "c.csv": ['"Patient ID', "7"],
+    }
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    first = rows(imports.run_readings_import(spark, *paths(tmp_path, "in", "out")).orderBy("line_id"))
+    assert rows(imports.run_readings_import(spark, *paths(tmp_path, "in", "out")).orderBy("line_id")) == first
+    assert [list(row.values())[3:] for row in first] == [
+        [" 007", None, 65.0, -119, 80, 37.0, 98.0, 16, [("ward_bed", '4,"b"')]],
+        [None, None, None, None, 80, 37.0, 98.0, 16, [("ward_bed", None)]],
+    ]
+    reasons = [reason for *_, reason in stored(tmp_path / "out" / "quarantine", "file_name", "line_no", "reason")]
+    assert reasons[:3] == ["unreadable_number"] * 3
+    assert reasons[3:] == ["wrong_field_count", "broken_quoting", "no_patient_column", "broken_header"]
+
+
+def test_imported_readings_agree_with_the_lines_that_load(spark, data_dir, tables):
+    found = {row["line_id"]: row for row in rows(imports.csv_readings_import(spark, data_dir))}
+    assert len({row["message_id"] for row in found.values()}) == len(found)
+    for line in tables["vitals_csv"]:
+        fields = brute.read_csv_line(line["line_text"])
+        if isinstance(fields, dict) and line not in ODD_ROWS["vitals_csv"]:
+            assert all(found[line["line_id"]][name] == fields[name] for name in ("recorded_at", *VITAL_DEFAULTS))
+        assert fields != "skipped" or line["line_id"] not in found
+
+
 def test_export_rows_become_sensor_events(spark, data_dir, tables):
     by_number = brute.grouped(tables["vitals_dataset"], lambda row: str(row["patient_no"]))
     expected = []
@@ -97,7 +156,8 @@ def test_loaded_files_feed_the_study_and_the_services(spark, tmp_path, data_dir)
     export, raw = paths(tmp_path, "loaded/rows", "raw")
 
     study.run_training_table(spark, export, str(tmp_path / "study"))
-    assert stored(tmp_path / "study" / "rows", "row_no", "heart_rate") == [(1, 60), (2, 70), (4, 300)]
+    prepared = stored(tmp_path / "study" / "rows", "row_no", "heart_rate")
+    assert [(row_no - prepared[0][0], pulse) for row_no, pulse in prepared] == [(0, 60), (1, 70), (3, 300)]
 
     for _ in range(2):
         dataset.run_export_replay(spark, export, f"{data_dir}/patient_roster.parquet", raw)
