@@ -1,5 +1,6 @@
 """Batch jobs that maintain an archive: rescoring it and merging results into it."""
 
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,43 +10,35 @@ from pyspark.sql import types as T
 from pulseward.functions.predictions import CRITICAL_THRESHOLD, critical_count, event_count, has_anomaly
 from pulseward.functions.times import EPOCH_DATE, ISO_JSON, utc_date
 from pulseward.learning.dense import DenseNetwork
-from pulseward.operators.alerts import ARCHIVE_DATE, alerts_for, archive_records
+from pulseward.operators.alerts import alerts_for, archive_records
 from pulseward.operators.dedup import first_in_group
+from pulseward.operators.layout import broadcast_if_small
 from pulseward.operators.scoring import event_predictions
 from pulseward.schemas import ARCHIVE, BIGINT, DATE, RESULT, STRING, TIMESTAMP, struct_of
+from pulseward.sources.archives import BATCH_DATE, STREAMED, archive_layout, stored_dates
+from pulseward.sources.files import Location
 from pulseward.sources.model_store import load_model
 from pulseward.sources.sinks import (
     MICRO_BATCH,
     finish_rewrites,
     merge_into,
     partition_values,
+    replace_partitions,
     replace_table,
     rewrite_partitions,
 )
 from pulseward.sources.tables import read_output, read_partitions, read_table, table_path
-from pulseward.sources.workspace import new_folder
+from pulseward.sources.workspace import durable, new_folder
 
 HISTORY_INCREMENTS = 3
 
-_ARCHIVE_LAYOUT = (ARCHIVE_DATE, MICRO_BATCH)
-_DELIVERY = struct_of(batch_key=STRING, record_id=BIGINT, arrived_at=TIMESTAMP, batch_date=DATE)
+_DELIVERY = struct_of(batch_key=STRING, record_id=BIGINT, arrived_at=TIMESTAMP, batch_date=DATE, key_date=DATE)
 
 
-def rescore_records(
-    records: DataFrame, network: DenseNetwork, archive: str, alerts: str, threshold: float = CRITICAL_THRESHOLD
-) -> DataFrame:
-    """Put archive records into the archive with a model's predictions, and make the alerts match.
-
-    The records may come from that very archive. Alerts are derived from the archive afresh, which
-    raises, updates and withdraws them in one write. Returns the archive.
-    """
-    rescored = records.withColumn("predictions", event_predictions(network)).withColumns(
-        {"has_anomaly": has_anomaly(), "model_name": F.lit(network.name)}
-    )
-    rewrite_partitions(rescored, archive, _ARCHIVE_LAYOUT)
-    stored = read_output(records.sparkSession, archive, rescored.schema)
-    replace_table(alerts_for(stored, threshold), alerts, by=_ARCHIVE_LAYOUT)
-    return stored
+def rescored(records: DataFrame, network: DenseNetwork) -> DataFrame:
+    """Archive records with a model's predictions and name in place of their own."""
+    predicted = records.withColumn("predictions", event_predictions(network))
+    return predicted.withColumns({"has_anomaly": has_anomaly(), "model_name": F.lit(network.name)})
 
 
 def run_rescore(
@@ -55,11 +48,31 @@ def run_rescore(
     model_store: str,
     model_name: str = "candidate",
     threshold: float = CRITICAL_THRESHOLD,
+    first_date: date | None = None,
+    last_date: date | None = None,
 ) -> None:
-    """Rescore the analyzer's archive in place, while the analyzer is stopped. A rerun changes nothing."""
+    """Rescore an archive in place, date by date, and replace each date's alerts to match.
+
+    It may come from a stream, a backfill or a merge, and nothing else may write to it meanwhile. A
+    table of any other layout is refused before anything is written. Records are not rewritten on
+    dates that carry the model's name throughout, so a stopped run resumes and a rerun changes nothing.
+    """
     network = load_model(spark, model_store, model_name)
-    finish_rewrites(spark, archive, _ARCHIVE_LAYOUT)
-    rescore_records(spark.read.schema(ARCHIVE).parquet(archive), network, archive, alerts, threshold)
+    if Location(spark, f"{archive}/batches").exists():
+        archive = f"{archive}/batches"
+    layout = archive_layout(spark, archive)
+    if layout is None:
+        raise FileNotFoundError(f"there is no archive at {archive}")
+    if archive_layout(spark, alerts) not in (None, layout):
+        raise ValueError(f"{alerts} is not laid out like {archive}")
+    finish_rewrites(spark, archive, layout)
+
+    for name in stored_dates(spark, archive, layout[0], first_date, last_date):
+        day = spark.read.option("basePath", archive).parquet(f"{archive}/{name}", mergeSchema=True)
+        if not day.where(~F.col("model_name").eqNullSafe(network.name)).isEmpty():
+            rewrite_partitions(rescored(day, network), archive, layout)
+        day = spark.read.parquet(f"{archive}/{name}", mergeSchema=True)
+        replace_table(alerts_for(day, threshold), f"{alerts}/{name}", by=layout[1:])
 
 
 def archive_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,19 +81,19 @@ def archive_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     network = load_model(spark, table_path(data_dir, "model_store"), "candidate")
     records = archive_records(read_table(spark, data_dir, "inference_result").dropDuplicates(["record_id"]))
     marked = records.withColumns({"old_critical_count": critical_count(), MICRO_BATCH: F.lit(0).cast("long")})
+    archived = rescored(marked, network)
+    replace_partitions(archived, f"{run}/archive", STREAMED)
+    archived = read_output(spark, f"{run}/archive", archived.schema)
+    replace_partitions(alerts_for(archived), f"{run}/alerts", STREAMED, rebalance=False)
     was, now = F.col("old_critical_count") > 0, F.col("new_critical_count") > 0
     change = F.when(was & now, "kept").when(was, "withdrawn").when(now, "raised").otherwise("none")
-    return (
-        rescore_records(marked, network, f"{run}/archive", f"{run}/alerts")
-        .select(
-            "record_id",
-            "patient_id",
-            "old_critical_count",
-            F.col("predictions.score").alias("new_scores"),
-            critical_count().alias("new_critical_count"),
-        )
-        .withColumn("alert_change", change)
-    )
+    return archived.select(
+        "record_id",
+        "patient_id",
+        "old_critical_count",
+        F.col("predictions.score").alias("new_scores"),
+        critical_count().alias("new_critical_count"),
+    ).withColumn("alert_change", change)
 
 
 def merge_results(results: DataFrame, output: str) -> None:
@@ -89,27 +102,48 @@ def merge_results(results: DataFrame, output: str) -> None:
     Deliveries of one batch agree in patient, batch time and message ids; the last one wins. Each
     is noted in the table ``deliveries`` rather than in a list that could grow without bound. Both
     steps can be repeated, and increments can come in any order.
+
+    A batch lies under the date of its batch time or, lacking one, of the arrival that first brought
+    it. So an increment rewrites only the dates that it has batches of.
     """
     identity = F.struct("patient_id", "batch_time", "events.message_id")
     records = archive_records(results).select(
         *("record_id", "patient_id", "batch_time", "arrived_at", "events", "predictions", "has_anomaly"),
+        "model_name",
         F.sha2(F.to_json(identity, ISO_JSON), 256).alias("batch_key"),
-        F.coalesce(utc_date("batch_time"), F.lit(EPOCH_DATE)).alias("batch_date"),
+        F.coalesce(utc_date("batch_time"), F.lit(EPOCH_DATE)).alias("key_date"),
     )
-    dates = partition_values(records, "batch_date")
+    dates = partition_values(records, "key_date")
     if not dates:
         return
 
     ledger = f"{output}/deliveries"
-    known = read_partitions(results.sparkSession, ledger, _DELIVERY, "batch_date", dates)
+    known = read_partitions(results.sparkSession, ledger, _DELIVERY, "key_date", dates)
+    homes = durable(_home_dates(records.where(F.isnull("batch_time")), known))
+    per_date = dict(homes.groupBy(BATCH_DATE).count().collect())
+    records = records.join(broadcast_if_small(homes, sum(per_date.values())), "batch_key", "left")
+    records = records.withColumn(BATCH_DATE, F.coalesce(BATCH_DATE, "key_date"))
+
     deliveries = records.select(*_DELIVERY.names).distinct()
     unknown = deliveries if known is None else deliveries.join(known, "record_id", "left_anti")
-    unknown.hint("rebalance", "batch_date").write.parquet(ledger, "append", "batch_date")
+    unknown.hint("rebalance", "key_date").write.parquet(ledger, "append", "key_date")
+    records = records.drop("key_date")
 
     def merge(stored: DataFrame) -> DataFrame:
         return _last_deliveries(stored.unionByName(records))
 
-    merge_into(_last_deliveries(records), f"{output}/batches", "batch_date", merge, dates)
+    merge_into(_last_deliveries(records), f"{output}/batches", BATCH_DATE, merge, sorted({*dates, *per_date}))
+
+
+def _home_dates(undated: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The date under which each batch without a time lies already, or else is to lie."""
+    arrivals = undated.groupBy("batch_key").agg(utc_date(F.min("arrived_at")).alias(BATCH_DATE))
+    if known is None:
+        return arrivals
+    earlier = known.where(F.col("key_date") == EPOCH_DATE).join(arrivals, "batch_key", "left_semi")
+    earlier = earlier.groupBy("batch_key").agg(F.min(BATCH_DATE).alias("home"))
+    homes = arrivals.join(earlier, "batch_key", "left")
+    return homes.select("batch_key", F.coalesce("home", BATCH_DATE).alias(BATCH_DATE))
 
 
 def _last_deliveries(deliveries: DataFrame) -> DataFrame:

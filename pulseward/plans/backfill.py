@@ -17,14 +17,12 @@ from pulseward.operators.scoring import event_predictions
 from pulseward.operators.validation import is_valid_reading, validate_readings
 from pulseward.operators.windows import tumbling_batches, window_start
 from pulseward.schemas import READING, READING_FIELDS
-from pulseward.sources.files import Location
+from pulseward.sources.archives import EVENT_DATE, stored_dates
 from pulseward.sources.model_store import load_model
 from pulseward.sources.sinks import empty_partition, partition_values, replace_partitions
 from pulseward.sources.tables import read_output, table_path
 from pulseward.sources.workspace import cached, new_folder
 
-EVENT_DATE = "event_date"
-
 
 @dataclass(frozen=True)
 class DateRange:
@@ -49,8 +47,7 @@ class DateRange:
 
     def replace(self, rows: DataFrame, table: str, rebalance: bool = True) -> None:
         """Make the rows the table's whole content on these dates, even on a date for which there are none."""
-        first, last = f"{EVENT_DATE}={self.first or date.min}", f"{EVENT_DATE}={self.last or date.max}"
-        stored = {name for name in Location(rows.sparkSession, table).children() if first <= name <= last}
+        stored = set(stored_dates(rows.sparkSession, table, EVENT_DATE, self.first, self.last))
         if not stored:
             replace_partitions(rows, table, [EVENT_DATE], rebalance)
             return

@@ -66,19 +66,19 @@ def append_watched_micro_batch(rows: DataFrame, table: str, batch_id: int) -> No
             (hidden / name).move_to(folder / name)
 
 
-def rewrite_partitions(rows: DataFrame, table: str, by: Sequence[str]) -> None:
+def rewrite_partitions(rows: DataFrame, table: str, by: Sequence[str], rebalance: bool = True) -> None:
     """Replace partitions by rows that were computed from them.
 
     The rows are written aside in full before the table is touched, so `finish_rewrites` can
     complete a replacement that stopped half way.
     """
     if not Location(rows.sparkSession, table).exists():
-        replace_partitions(rows, table, by)
+        replace_partitions(rows, table, by, rebalance)
         return
     staged = OwnFolder(rows.sparkSession, f"{table}/{_STAGING}/{uuid.uuid4().hex}")
     rows.write.parquet((staged / "rows").path)
     (staged / _READY).write_text()
-    replace_partitions(rows.sparkSession.read.schema(rows.schema).parquet((staged / "rows").path), table, by)
+    replace_partitions(rows.sparkSession.read.schema(rows.schema).parquet((staged / "rows").path), table, by, rebalance)
     staged.remove(first=_READY)
 
 

@@ -1,8 +1,11 @@
-"""Rebuilding, rescoring and merging the archive."""
+"""Rebuilding, rescoring, merging and compacting the archive."""
 
 from datetime import date, timedelta
 
+import pytest
+
 from pulseward.plans import archive, backfill
+from pulseward.plans.compaction import run_compaction
 from pulseward.schemas import READING, RESULT
 from pulseward.streaming.analyzer import run_analyzer
 from tests import brute_force as brute
@@ -91,6 +94,69 @@ def test_rescoring_in_place_survives_a_stop_and_a_rerun(spark, model_store, tmp_
         assert_rows(stored(table), content, 0)
 
 
+def test_rescoring_a_range_of_a_backfilled_archive(spark, model_store, tmp_path):
+    source = land(tmp_path / "in", [reading(1, 0, **CRISIS), reading(2, 20, **CRISIS), reading(3, 30, **CALM)], READING)
+    backfill.run_backfill(spark, source, str(tmp_path), model_store)
+    archive.run_rescore(spark, *paths(tmp_path, "archive", "alerts"), model_store, first_date=date(2025, 3, 21))
+    kept = [("2025-03-20", [1], "current"), ("2025-03-21", [2], "candidate")]
+    assert stored(tmp_path / "alerts", "event_date", "record_ids", "model_name") == kept
+    kept.append(("2025-03-21", [3], "candidate"))
+    assert stored(tmp_path / "archive", "event_date", "record_ids", "model_name") == kept
+
+
+def test_rescoring_a_merged_archive_which_can_then_be_merged_into_again(spark, model_store, tmp_path):
+    merged, alerts = paths(tmp_path, "merged", "alerts")
+    archive.merge_results(frame(spark, [result(1, 0, [verdict(0.1, False)], events=[CRISIS])], RESULT), merged)
+    archive.run_rescore(spark, merged, alerts, model_store)
+    archive.merge_results(frame(spark, [result(2, 1, [])], RESULT), merged)
+    assert stored(f"{merged}/batches", "record_id", "model_name") == [(1, "candidate"), (2, None)]
+    assert stored(alerts, "record_id", "batch_date") == [(1, "2025-03-20")]
+
+
+@pytest.mark.parametrize(("archive_by", "alerts_by"), [("ward", "ward"), ("event_date", "batch_date")])
+def test_tables_of_an_unknown_layout_are_refused_and_left_alone(spark, model_store, tmp_path, archive_by, alerts_by):
+    land(tmp_path / "archive" / f"{archive_by}=2025-03-20", [result(1, 0, [])], RESULT)
+    land(tmp_path / "alerts" / f"{alerts_by}=2025-03-20", [result(1, 0, [])], RESULT)
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(ValueError, match="not laid out"):
+        archive.run_rescore(spark, *paths(tmp_path, "archive", "alerts"), model_store)
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_compaction_survives_a_stop_and_the_analyzer_goes_on(spark, tmp_path):
+    locations = paths(tmp_path, "in", "archive", "alerts", "checkpoint")
+
+    def analyze(*records: dict) -> None:
+        land(tmp_path / "in", list(records), RESULT)
+        run_analyzer(spark, *locations)
+
+    def content() -> list[dict]:
+        return [row | {"micro_batch": None} for row in stored(locations[1])]
+
+    analyze(result(1, 0, [verdict(0.9)]), result(2, 10, []))
+    analyze(result(3, 1, None))
+    before, compact_already = content(), set(tmp_path.glob("archive/*=2025-03-21/*/part-*"))
+    with stops_at("pulseward.sources.files.Location.move_to"):
+        run_compaction(spark, locations[1])
+    run_compaction(spark, locations[1])
+    assert_rows(content(), before, 0)
+    assert len(files := set(tmp_path.glob("archive/*=*/*/part-*"))) == 2 and compact_already < files
+
+    analyze(result(1, 0, [verdict(0.9)]), result(4, 2, []))
+    run_compaction(spark, locations[1], last_date=date(2025, 3, 20))
+    assert stored(locations[1], "record_id", "micro_batch") == [(1, -1), (2, 0), (3, -1), (4, -1)]
+
+
+def test_merging_a_batch_without_a_time_leaves_earlier_ones_untouched(spark, tmp_path):
+    old, new = (result(number, 86_400 * number, [verdict(0.2)], batch_time=None) for number in (1, 5))
+    archive.merge_results(frame(spark, [old], RESULT), str(tmp_path))
+    files = set(tmp_path.rglob("part-*"))
+    archive.merge_results(frame(spark, [new], RESULT), str(tmp_path))
+    assert all(path.exists() for path in files)
+    archive.merge_results(frame(spark, [old | {"record_id": 9, "arrived_at": at(10**6)}], RESULT), str(tmp_path))
+    assert stored(tmp_path / "batches", "record_id", "batch_date") == [(5, "2025-03-25"), (9, "2025-03-21")]
+
+
 def test_merging_is_repeatable_and_independent_of_order(spark, tmp_path):
     first = result(1, 0, [verdict(0.2, False)])
     resent = first | {"record_id": 9, "arrived_at": at(500), "predictions": [verdict(0.9)]}
