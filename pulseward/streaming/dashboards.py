@@ -13,10 +13,19 @@ from pyspark.sql import types as T
 from pulseward.functions.fields import non_empty
 from pulseward.functions.predictions import CRITICAL_THRESHOLD, critical_count, has_anomaly
 from pulseward.functions.times import HOUR, floor_time, utc_date
+from pulseward.operators.dedup import first_in_group
 from pulseward.operators.validation import is_valid_reading
 from pulseward.schemas import BIGINT, DATE, DOUBLE, READING, RESULT, STRING, TIMESTAMP, struct_of
 from pulseward.sources.payloads import BAD_JSON, NOT_OBJECT, decode_payloads
-from pulseward.sources.sinks import MICRO_BATCH, append_micro_batch, merge_into, upsert
+from pulseward.sources.sinks import (
+    MICRO_BATCH,
+    append_micro_batch,
+    finish_rewrites,
+    merge_into,
+    replace_table,
+    rewrite_partitions,
+    upsert,
+)
 from pulseward.sources.tables import read_output, stream_files, table_path
 from pulseward.sources.topics import stream_messages
 from pulseward.sources.workspace import cached, new_folder
@@ -46,7 +55,7 @@ HOURLY_ALERTS = struct_of(
     hour_start=TIMESTAMP, batch_count=BIGINT, anomalous_count=BIGINT, alert_count=BIGINT, critical_count=BIGINT
 )
 
-PATIENT_FOLDERS = 16
+COMPACT_EVERY = 32
 
 _PART = "part"
 
@@ -105,17 +114,41 @@ def run_ingest_health(spark: SparkSession, source: str, table: str, checkpoint:
 
 
 def run_latest_vitals(
-    spark: SparkSession, source: str, table: str, checkpoint: str, folders: int = PATIENT_FOLDERS, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    compact_every: int = COMPACT_EVERY,
+    pace: Pace = CATCH_UP,
 ) -> None:
     """Keep each patient's newest valid reading, by event time, so that a late one replaces nothing.
 
-    Patients are hashed into so many folders, a number that must stay the same for a table.
+    A micro-batch writes only the patients that it changes, and `read_latest_vitals` merges on
+    reading. Every so many micro-batches, a number that must stay the same for a table, all changes
+    are folded into the first folder, and the other folders are then used again.
     """
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        if batch_id % compact_every or not batch_id:
+            replace_table(changes, f"{table}/{_PART}={batch_id % compact_every}")
+            return
+        finish_rewrites(changes.sparkSession, table, [_PART])
+        versions = read_output(changes.sparkSession, table, LATEST_VITALS).drop(_PART).unionByName(changes)
+        rewrite_partitions(_last_versions(versions).withColumn(_PART, F.lit(0)), table, [_PART], rebalance=False)
+
     valid = stream_files(spark, source, READING, pace.batch_limit).where(is_valid_reading())
     newest = F.max(F.struct("event_time", "record_id", "heart_rate", "temperature", "oxygen_saturation"))
     patients = valid.groupBy("patient_id").agg(newest.alias("newest"), F.count("*").alias("reading_count"))
-    part = F.pmod(F.xxhash64("patient_id"), F.lit(folders))
-    _keep_table(patients.select("patient_id", "newest.*", "reading_count"), "patient_id", part, table, checkpoint, pace)
+    run_stream(patients.select("patient_id", "newest.*", "reading_count"), write, checkpoint, pace, mode="update")
+
+
+def read_latest_vitals(spark: SparkSession, table: str) -> DataFrame:
+    """The ward table that `run_latest_vitals` keeps, with one row for each patient."""
+    return _last_versions(read_output(spark, table, LATEST_VITALS).select(*LATEST_VITALS.names))
+
+
+def _last_versions(versions: DataFrame) -> DataFrame:
+    return first_in_group(versions, ["patient_id"], [F.desc("reading_count")])
 
 
 def run_active_patients(spark: SparkSession, source: str, table: str, checkpoint: str, pace: Pace = CATCH_UP) -> None:
@@ -170,7 +203,9 @@ def ingest_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_latest_vitals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ward table after streaming the stored readings."""
-    return _final_table(spark, run_latest_vitals, table_path(data_dir, "sensor_readings"), LATEST_VITALS)
+    run = new_folder(spark, "dashboard")
+    run_latest_vitals(spark, table_path(data_dir, "sensor_readings"), f"{run}/table", f"{run}/checkpoint")
+    return read_latest_vitals(spark, f"{run}/table")
 
 
 def active_patients_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,12 +58,22 @@ def test_active_patients_resume(spark, tmp_path):
 def test_a_late_reading_does_not_replace_a_newer_one(spark, tmp_path):
     first = [reading(1, 5), reading(2, 5, patient_id="B", temperature=37.0), reading(3, 5, patient_id="C")]
     second = [reading(4, 9, event_time=at(1)), reading(5, 9, patient_id="B")]
-    run_with_a_stop(spark, dashboards.run_latest_vitals, tmp_path, READING, first, second)
-    assert stored(tmp_path / "table", "patient_id", "record_id", "temperature", "reading_count") == [
-        ("A", 1, None, 2),
-        ("B", 5, None, 2),
-        ("C", 3, None, 1),
-    ]
+    locations = paths(tmp_path, "in", "table", "checkpoint")
+
+    def ward_after(increment: list[dict]) -> list[tuple]:
+        land(tmp_path / "in", increment, READING)
+        dashboards.run_latest_vitals(spark, *locations, compact_every=2)
+        ward = dashboards.read_latest_vitals(spark, locations[1])
+        return sorted(ward.select("patient_id", "record_id", "temperature", "reading_count").collect())
+
+    ward_after(first)
+    files = set((tmp_path / "table").rglob("part-*"))
+    assert ward_after(second) == [("A", 1, None, 2), ("B", 5, None, 2), ("C", 3, None, 1)]
+    assert all(path.exists() for path in files)
+
+    with stops_at(AFTER_PUBLISHING):
+        ward_after([reading(6, 10, patient_id="C")])
+    assert ward_after([reading(7, 11, patient_id="C")]) == [("A", 1, None, 2), ("B", 5, None, 2), ("C", 7, None, 3)]
 
 
 def test_hourly_alerts_correct_a_past_hour_and_count_a_record_once(spark, tmp_path):
