@@ -10,6 +10,7 @@ about what the values mean are column expressions over the outcome.
 import json
 import math
 import re
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -70,6 +71,8 @@ def decode_payloads(messages: DataFrame, read: Callable[[dict], dict], **columns
 
 
 def _decoded(payloads: Iterable[bytes | None], read: Callable[[dict], dict]) -> Iterator[dict]:
+    # JSON sets no limit on the digits of a number.
+    sys.set_int_max_str_digits(0)
     parse = json.JSONDecoder().raw_decode
     for payload in payloads:
         try:

@@ -78,6 +78,19 @@ def test_rejected_messages(spark):
     assert [(row["reason"], row["errors"]) for row in found] == [case[1:] for case in REJECTED]
 
 
+def test_a_repeated_spelling_keeps_its_first_place_and_numbers_may_be_long(spark):
+    start = payload(heart_rate=ABSENT)[:-1]
+    endings = {
+        ',"heart_rate":70,"Heart Rate":80,"heart_rate":300}': 80,
+        ',"Heart Rate":300,"heart_rate":70,"Heart Rate":80}': 70,
+        ',"Heart Rate":80,"heart_rate":300,"heart_rate":90}': 90,
+        ',"heart_rate":60,"serial":' + "9" * 5000 + "}": 60,
+    }
+    messages = frame(spark, [message(number, start + ending) for number, ending in enumerate(endings)], MESSAGE)
+    events = rows(accepted_events(check_messages(messages)).orderBy("record_id"))
+    assert [event["heart_rate"] for event in events] == list(endings.values()) and "9" * 5000 in events[-1]["extras"]
+
+
 def test_activity_bands(spark):
     bands = evaluated(spark, clinical.activity_band(), "heart_rate double", [(59.9,), (60,), (100,), (140,)])
     assert bands == ["resting", "light", "moderate", "vigorous"]
