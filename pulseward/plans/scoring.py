@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseward.functions.numbers import all_finite
+from pulseward.functions.numbers import all_finite, finite_or_null
 from pulseward.functions.predictions import ANOMALY_CUT_OFF, CRITICAL_THRESHOLD, risk_level, score_level
+from pulseward.functions.times import utc_date
 from pulseward.learning.blocks import SHARD_ROWS, Shards
 from pulseward.learning.dense import DenseNetwork
 from pulseward.learning.evaluation import classifier_scores
 from pulseward.learning.training import Scaling, descend_exactly
+from pulseward.operators.drift import distribution_drift
 from pulseward.operators.features import labelled_rows
+from pulseward.operators.profiling import unpivot
 from pulseward.operators.scoring import feature_vector, model_output, scorable_readings
 from pulseward.operators.splitting import SEED, train_split, with_fixed_split
 from pulseward.schemas import SCORER_INPUTS
@@ -67,6 +70,30 @@ def scorer_label_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier_scores(by_model, "model_name", SCORERS, _cut_offs())
 
 
+def scorer_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and input, how far what the scorer is fed, filled-in values included, lies from the study export."""
+    was_null = F.array(*map(F.isnull, SCORER_INPUTS))
+    readings = scorable_readings(read_table(spark, data_dir, "sensor_readings").withColumn("was_null", was_null))
+    inputs = F.arrays_zip(F.lit(list(SCORER_INPUTS)), feature_vector(SCORER_INPUTS), "was_null")
+    day, value = ["arrival_date", "feature_name"], finite_or_null("value").alias("value")
+    fed = readings.select(utc_date("arrived_at"), F.inline(inputs)).toDF(*day, "value", "filled")
+    live = durable(fed.groupBy(*day, value).agg(F.count("*").alias("copies"), F.count_if("filled").alias("filled")))
+
+    export = read_table(spark, data_dir, "vitals_dataset").withColumnRenamed("derived_hrv", "hrv")
+    study = unpivot(export, [], SCORER_INPUTS, "feature_name", "double").where(all_finite("value"))
+    study = durable(study.groupBy("feature_name", "value").agg(F.count("*").alias("copies")))
+
+    counts = live.groupBy(*day).agg(
+        F.sum(F.when(F.isnotnull("value"), F.col("copies")).otherwise(0)).alias("live_count"),
+        F.sum("filled").alias("filled_count"),
+    )
+    return (
+        counts.join(study.groupBy("feature_name").agg(F.sum("copies").alias("study_count")), "feature_name", "left")
+        .fillna(0, "study_count")
+        .join(distribution_drift(live.dropna().drop("filled"), study, "arrival_date"), day, "left")
+    )
+
+
 def train_scorer(
     train: DataFrame, name: str, seed: int = SEED, epochs: int = SCORER_EPOCHS, shard_rows: int = SHARD_ROWS
 ) -> DenseNetwork:

@@ -138,3 +138,21 @@ def test_a_malformed_model_is_an_error(spark, tmp_path, layers):
 def test_a_missing_model_is_an_error(spark, model_store):
     with pytest.raises(ModelError, match="0 models"):
         load_model(spark, model_store, "retired")
+
+
+def test_input_drift_is_the_exact_distance_between_the_distributions(spark, data_dir, tables):
+    expected = []
+    days = brute.grouped(brute.valid_readings(tables["sensor_readings"]), lambda row: row["arrived_at"].date())
+    for name in SCORER_INPUTS:
+        exported = [row["derived_hrv" if name == "hrv" else name] for row in tables["vitals_dataset"]]
+        study = np.sort(list(filter(brute.is_finite, exported)))
+        for day, records in days.items():
+            fed = [(name == "hrv") * 6000 / row["heart_rate"] if row[name] is None else row[name] for row in records]
+            live = np.sort(list(filter(brute.is_finite, fed)))
+            shares = [np.searchsorted(side, np.append(live, study), "right") / len(side) for side in (live, study)]
+            expected.append(
+                {"arrival_date": day, "feature_name": name, "live_count": len(live), "study_count": len(study)}
+                | {"filled_count": sum(row[name] is None for row in records), "mean_shift": live.mean() - study.mean()}
+                | {"ks_distance": np.abs(shares[0] - shares[1]).max()}
+            )
+    assert_rows(scoring.scorer_input_drift(spark, data_dir), expected)
