@@ -10,6 +10,9 @@ from pulseward.functions.times import ISO_JSON, floor_time, micros, shift_time,
 ARCHIVE_DATE = "archive_date"
 EPISODE_GAP_SECONDS = 60
 
+_ALERT_FIELDS = ("anomaly_count", "anomalies", "events", "predictions")
+_STORAGE_FIELDS = ("events", "predictions", "has_anomaly")
+
 
 def archive_records(results: DataFrame, model_name: str | None = None, opened_at: Column | None = None) -> DataFrame:
     """Scored batches as they are archived: nothing missing, and stamped with the time of emission."""
@@ -38,18 +41,30 @@ def alerts_for(records: DataFrame, threshold: float = CRITICAL_THRESHOLD) -> Dat
 
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """Alerts as JSON messages keyed by patient, for whoever pages the ward."""
-    return _messages(alerts, "anomaly_count", "anomalies", "events", "predictions")
+    return _messages(alerts.withColumn("payload", _payload(_ALERT_FIELDS)))
 
 
 def storage_messages(records: DataFrame) -> DataFrame:
     """Archive records as JSON messages keyed by patient, for an archive that another system keeps."""
-    return _messages(records, "events", "predictions", "has_anomaly")
+    return _messages(records.withColumn("payload", _payload(_STORAGE_FIELDS)))
+
+
+def topic_messages(records: DataFrame, threshold: float = CRITICAL_THRESHOLD) -> DataFrame:
+    """Both kinds of message from one pass over the records, told apart by their ``topic``."""
+    judged = records.withColumn("anomalies", critical_predictions(threshold))
+    alert = F.when(F.col("anomaly_count") > 0, _payload(_ALERT_FIELDS))
+    payloads = F.create_map(F.lit("alerts"), alert, F.lit("storage"), _payload(_STORAGE_FIELDS))
+    both = judged.withColumn("anomaly_count", F.size("anomalies"))
+    both = both.select("*", F.explode(payloads).alias("topic", "payload"))
+    return _messages(both.where(F.isnotnull("payload")), "topic")
+
+
+def _payload(fields: tuple[str, ...]) -> Column:
+    return F.to_json(F.struct("patient_id", F.col("emitted_at").alias("timestamp"), "batch_size", *fields), ISO_JSON)
 
 
-def _messages(records: DataFrame, *fields: str) -> DataFrame:
-    body = F.struct("patient_id", F.col("emitted_at").alias("timestamp"), "batch_size", *fields)
-    payload = F.to_json(body, ISO_JSON).alias("payload")
-    return records.select("record_id", F.col("patient_id").alias("msg_key"), payload, "arrived_at")
+def _messages(records: DataFrame, *more: str) -> DataFrame:
+    return records.select("record_id", F.col("patient_id").alias("msg_key"), "payload", "arrived_at", *more)
 
 
 def episodes(alerts: DataFrame, gap_seconds: float = EPISODE_GAP_SECONDS) -> DataFrame:

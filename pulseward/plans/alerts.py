@@ -21,7 +21,7 @@ from pulseward.functions.predictions import (
     risk_level,
 )
 from pulseward.functions.times import seconds_between, utc_date
-from pulseward.operators.alerts import alert_messages, alerts_for, archive_records, episodes, storage_messages
+from pulseward.operators.alerts import archive_records, episodes, topic_messages
 from pulseward.operators.charts import BINS
 from pulseward.operators.quantiles import quantile, ranked_values
 from pulseward.operators.roster import with_roster_entry
@@ -75,8 +75,7 @@ def analyzer_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     unique = _results(spark, data_dir).dropDuplicates(["record_id"])
     records = archive_records(unique).withColumn("emitted_at", F.col("arrived_at"))
-    alerts = alert_messages(alerts_for(records)).withColumn("topic", F.lit("alerts"))
-    return alerts.unionByName(storage_messages(records).withColumn("topic", F.lit("storage")))
+    return topic_messages(records)
 
 
 def scored_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pulseward.operators.validation import error_codes, is_valid_reading, readin
 from pulseward.schemas import READING
 from pulseward.sources.sinks import replace_table
 from pulseward.sources.tables import read_output, read_table, table_path
-from pulseward.sources.workspace import new_folder
+from pulseward.sources.workspace import durable, new_folder
 
 TOPIC_PARTITIONS = 4
 
@@ -93,11 +93,10 @@ def activity_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity levels that devices report, against the band that the heart rate implies."""
     plausible = _readings(spark, data_dir).where(F.col("heart_rate").between(*VITAL_RANGES["heart_rate"]))
     banded = fill_activity_level(plausible).withColumn("band", activity_band())
-    pairs = banded.groupBy("band", F.col("activity_level").alias("reported_level")).agg(
-        F.count("*").alias("reading_count"), F.avg("heart_rate").alias("mean_heart_rate")
-    )
+    groups = banded.groupBy("band", F.col("activity_level").alias("reported_level"))
+    pairs = durable(groups.agg(F.count("*").alias("reading_count"), F.avg("heart_rate").alias("mean_heart_rate")))
     # Levels are free text, so a window over a band has no bound; there are only four totals.
-    totals = banded.groupBy("band").agg(F.count("*").alias("band_total"))
+    totals = pairs.groupBy("band").agg(F.sum("reading_count").alias("band_total"))
     return pairs.join(F.broadcast(totals), "band").select(
         "band",
         "reported_level",
