@@ -44,12 +44,18 @@ def either_layout(request, spark):
 
 
 @pytest.fixture(scope="session")
-def data_dir(tmp_path_factory) -> str:
+def generated_tables() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_TABLES", "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def data_dir(tmp_path_factory, generated_tables) -> str:
     """The generated tables, with the hand-made odd rows added as a second file."""
-    source = Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_TABLES", "sf0.01")
     folder = tmp_path_factory.mktemp("tables")
     for name in TABLES:
-        table = pq.read_table(source / f"{name}.parquet")
+        table = pq.read_table(generated_tables / f"{name}.parquet")
         (folder / f"{name}.parquet").mkdir()
         pq.write_table(table, folder / f"{name}.parquet" / "generated.parquet")
         odd = pa.Table.from_pylist(ODD_ROWS.get(name, []), table.schema)
