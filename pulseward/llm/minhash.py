@@ -53,7 +53,7 @@ class SignatureLayout:
         """The chance that sets of this Jaccard similarity get signatures beyond ``max_distance``."""
         size = self.chunks * self.symbols
         misses = range(self.max_distance + 1, size + 1)
-        return sum(math.comb(size, wrong) * (1 - similarity) ** wrong * similarity ** (size - wrong) for wrong in misses)
+        return sum(math.comb(size, n) * (1 - similarity) ** n * similarity ** (size - n) for n in misses)
 
     def sign(self, shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """A row of chunks for each of consecutive sets; zeros for an empty set."""
@@ -74,10 +74,11 @@ class SignatureLayout:
     def postings(self, signed: DataFrame) -> DataFrame:
         """``bucket, doc_id``: each chunk with each one of its symbols blanked, which covers every allowed error."""
         blanks = [~((1 << self.bits) - 1 << self.bits * place) for place in range(self.symbols)]
+        bucket = F.xxhash64("chunk_no", "blank", F.col("chunk").bitwiseAND(F.col("blank")))
         return (
             signed.select("doc_id", F.posexplode("signature").alias("chunk_no", "chunk"))
             .withColumn("blank", F.explode(F.lit(blanks).cast("array<long>")))
-            .select(F.xxhash64("chunk_no", "blank", F.col("chunk").bitwiseAND(F.col("blank"))).alias("bucket"), "doc_id")
+            .select(bucket.alias("bucket"), "doc_id")
         )
 
     def in_range(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -74,7 +74,8 @@ def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
             keys = keys[by_key]
             firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             columns = {name: word[by_key[firsts]].view(np.int64) for name, word in zip(names, words, strict=True)}
-            yield by_shard(keys[firsts], shards, columns | {"count": np.diff(firsts, append=len(keys)).astype(np.int32)})
+            columns["count"] = np.diff(firsts, append=len(keys)).astype(np.int32)
+            yield by_shard(keys[firsts], shards, columns)
 
     schema = ", ".join(["shard int", *(f"{name} array<long>" for name in names), "count array<int>"])
     return (
@@ -115,7 +116,8 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 def by_shard(sorted_keys: np.ndarray, shards: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """Columns that run parallel to the keys, as a row of lists for each ``shard`` that has any."""
     present, lengths = np.unique(shard_of(sorted_keys, shards), return_counts=True)
-    return pa.record_batch({"shard": present} | {name: arrays.as_lists(part, lengths) for name, part in columns.items()})
+    lists = {name: arrays.as_lists(column, lengths) for name, column in columns.items()}
+    return pa.record_batch({"shard": present} | lists)
 
 
 def look_up(

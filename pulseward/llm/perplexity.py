@@ -18,7 +18,9 @@ from pulseward.llm.staging import Staging, stored
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def score_language(docs: DataFrame, model: LanguageModel, tokens_per_shard: int = 1_000_000, waves: int = 2) -> DataFrame:
+def score_language(
+    docs: DataFrame, model: LanguageModel, tokens_per_shard: int = 1_000_000, waves: int = 2
+) -> DataFrame:
     """Score every whole text: its lower-cased words between ASCII white space, then an end token.
 
     Returns ``doc_id``; ``n_tokens``; ``n_known``, the tokens seen in training; ``base_score``, the

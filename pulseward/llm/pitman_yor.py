@@ -125,9 +125,8 @@ class _Sampler:
         top = shared.union(lone).withColumn("weight", F.col("weight").cast("float"))
         kept = [F.col(name).cast("float") for name in self._kept_columns()]
         lower = [self.levels[level].select(key_column(level).alias("key"), "count", *kept) for level in range(1, order)]
-        return LanguageModel(
-            self.settings, stored(top, "ngrams"), stored(reduce(DataFrame.union, lower), "ngrams"), tuple(self.kept_roots)
-        )
+        tables = stored(top, "ngrams"), stored(reduce(DataFrame.union, lower), "ngrams")
+        return LanguageModel(self.settings, *tables, tuple(self.kept_roots))
 
     def _weight(self, tables: Column) -> Column:
         return F.col("customers") - self.settings.discount * tables

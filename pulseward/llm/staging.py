@@ -7,12 +7,11 @@ the table only while it is small, and can split the hot keys of a join when it i
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulseward.sources.files import OwnFolder
 from pulseward.sources.workspace import new_folder, session_settings
 
-MAX_BROADCAST_ROWS = 1_000_000
+_MARKER = "rows/_SUCCESS"
 
 # Once a table is written, nothing reads the shuffle files that led to it.
 _WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -45,7 +44,11 @@ class Staging:
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, and read them back."""
         folder = OwnFolder(self._spark, new_folder(self._spark, "staged"))
-        table = _write(rows, f"{folder.path}/rows")
+        try:
+            table = _write(rows, f"{folder.path}/rows")
+        except Exception:
+            folder.remove(first=_MARKER)
+            raise
         self._folders[table] = folder
         return table
 
@@ -53,9 +56,4 @@ class Staging:
         """Remove tables early. DataFrames that this object did not write are left alone."""
         for table in tables:
             if folder := self._folders.pop(table, None):
-                folder.remove(first="rows/_SUCCESS")
-
-
-def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
-    """Mark a table of so many short rows for broadcast if they are few, else leave it to a shuffle."""
-    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
+                folder.remove(first=_MARKER)

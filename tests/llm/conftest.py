@@ -1,6 +1,3 @@
-import os
-from pathlib import Path
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +6,7 @@ from tests.llm.support import ODD_TEXTS, ODD_URLS
 
 
 @pytest.fixture(scope="session")
-def corpus_dir(tmp_path_factory) -> str:
+def corpus_dir(tmp_path_factory, generated_tables) -> str:
     """The generated corpus tables, with hand-made odd rows added as a second file."""
     odd = {
         "documents": [{"doc_id": 2**40 + number, "text": text} for number, text in enumerate(ODD_TEXTS)],
@@ -19,7 +16,7 @@ def corpus_dir(tmp_path_factory) -> str:
     }
     folder = tmp_path_factory.mktemp("corpus")
     for name, rows in odd.items():
-        table = pq.read_table(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01" / f"{name}.parquet")
+        table = pq.read_table(generated_tables / f"{name}.parquet")
         (folder / f"{name}.parquet").mkdir()
         pq.write_table(table, folder / f"{name}.parquet" / "generated.parquet")
         pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet" / "odd.parquet")

@@ -21,10 +21,11 @@ def test_held_out_junk_is_not_selected(spark, corpus_dir, corpus, labels):
 def test_five_uneven_grades_are_learnt_in_order(spark):
     rng, grades = random.Random(6), [1, 2, 3, 5, 9]
     level = {number: rng.randrange(5) for number in range(700)}
-    texts = {
-        number: " ".join(f"{'fine' if rng.random() < (1 + 2 * rank) / 10 else 'poor'}{rng.randrange(9)}" for _ in range(150))
-        for number, rank in level.items()
-    }
+
+    def word(rank: int) -> str:
+        return f"{'fine' if rng.random() < (1 + 2 * rank) / 10 else 'poor'}{rng.randrange(9)}"
+
+    texts = {number: " ".join(word(rank) for _ in range(150)) for number, rank in level.items()}
     ratings = frame(spark, [(number, grades[level[number]]) for number in range(500)], RATINGS)
     model = fit_quality(frame(spark, texts), ratings)
     assert model.grades.tolist() == grades and (np.diff(model.thresholds) > 0).all()
