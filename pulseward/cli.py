@@ -8,14 +8,15 @@ from typing import get_args
 
 from pyspark.sql import SparkSession
 
-from pulseward.plans import alerts, archive, backfill, batches, dataset, messages, readings, scoring, study
+from pulseward.plans import alerts, archive, backfill, batches, dataset, imports, messages, readings, scoring, study
+from pulseward.plans.compaction import run_compaction
 from pulseward.session import build_session
 from pulseward.sources.sinks import replace_table
 from pulseward.streaming import analyzer, batching, dashboards, exports, inference, monitoring, validation
 from pulseward.streaming import readings as reading_streams
 from pulseward.streaming.runner import Pace
 
-_BATCH_MODULES = (alerts, archive, backfill, batches, dataset, messages, readings, scoring, study)
+_BATCH_MODULES = (alerts, archive, backfill, batches, dataset, imports, messages, readings, scoring, study)
 _STREAM_MODULES = (analyzer, batching, dashboards, exports, inference, monitoring, reading_streams, validation)
 
 # A report is any public function of a session and a folder of tables.
@@ -53,12 +54,14 @@ COMMANDS = {
     "hourly-alerts": dashboards.run_hourly_alerts,
     "watch-exports": exports.run_export_watch,
     "load-exports": dataset.run_export_load,
+    "import-readings": imports.run_readings_import,
     "replay-export": dataset.run_export_replay,
     "publish-readings": readings.run_publish,
     "quarantine": messages.run_quarantine,
     "backfill": backfill.run_backfill,
     "rescore": archive.run_rescore,
     "merge-archive": archive.run_archive_merge,
+    "compact-archive": run_compaction,
     "training-table": study.run_training_table,
     "study": study.run_study,
     "fine-tune": study.run_fine_tuning,
@@ -90,11 +93,12 @@ OPTION_HELP = {
     "span_rows": "about how many records to take in one step, where the order of arrival matters",
     "finish": "the input is complete, so close what is still open",
     "disorder_seconds": "how long after its arrival time a record may become readable",
-    "folders": "how many folders the table has",
+    "compact_every": "after how many micro-batches the changes are folded together",
+    "target_bytes": "the size to aim for in a file",
     "partitions": "how many partitions the topic has",
     "replay_no": "the number under which the topic takes this replay",
-    "first_date": "the first UTC date to rebuild",
-    "last_date": "the last UTC date to rebuild",
+    "first_date": "the first UTC date to work on",
+    "last_date": "the last UTC date to work on",
     "increments": "in how many spans of arrival time to load",
     "regressor": "linear or boosted",
     "test_share": "the share of rows to hold out",
