@@ -22,11 +22,11 @@ class Posterior(NamedTuple):
 
 def forward_backward(odds: np.ndarray, bond: float) -> Posterior:
     """Exact inference. The backward pass is the forward pass from the other end."""
-    forward, backward = _filter(odds, bond), _filter(odds[::-1], bond)[::-1]
-    ahead = np.append(backward[1:], 0.0)[: len(odds)]
-    both = bond * forward * ahead
-    total = 1 + forward + ahead + both
-    return Posterior((forward + both) / total, float((both / total).sum()), float(np.log1p(forward).sum()))
+    forward = _filter(odds, bond)
+    ahead = np.append(_filter(odds[::-1], bond)[::-1], 0.0)[1:]
+    total = 1 + forward + ahead * (1 + bond * forward)
+    bonds = bond * (forward / total) @ ahead
+    return Posterior((1 + bond * ahead) * forward / total, float(bonds), float(np.log1p(forward).sum()))
 
 
 def _filter(odds: np.ndarray, bond: float) -> np.ndarray:

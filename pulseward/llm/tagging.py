@@ -38,24 +38,29 @@ class Tokens:
     """
 
     def __init__(self, texts: pa.Array):
-        points, bounds = arrays.code_points(texts)
-        folded = _FOLDED.take(points, mode="clip")
-        inside = folded > 0
-        joined = np.zeros(len(points) + 1, bool)
-        joined[1:-1] = inside[:-1] & inside[1:]
-        joined[bounds] = False
-        starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-
+        letters, starts, ends, bounds = _find_runs(texts)
         firsts = np.searchsorted(starts, bounds)
         self.per_text = np.diff(firsts)
         self.text = arrays.owners(self.per_text + 1)
         self.start = np.insert(starts, firsts[:-1], bounds[:-1]) - bounds[self.text]
         self.end = np.insert(ends, firsts[:-1], bounds[:-1]) - bounds[self.text]
-        spellings = arrays.as_strings(folded[inside], arrays.offsets(self.end - self.start)).dictionary_encode()
+        spellings = arrays.as_strings(letters, arrays.offsets(self.end - self.start)).dictionary_encode()
         self.word = spellings.indices.to_numpy().astype(np.intp)
         self.features = _word_features(spellings.dictionary)
 
 
+def _find_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """All folded letters and digits in a row; where their runs start and end; and the bounds of the texts."""
+    folded, bounds = arrays.code_points(texts)
+    folded = _FOLDED[np.minimum(folded, len(_FOLDED) - 1)]
+    inside = folded > 0
+    joined = np.zeros(len(folded) + 1, bool)
+    joined[1:-1] = inside[:-1] & inside[1:]
+    joined[bounds] = False
+    starts, lasts = (np.flatnonzero(inside & ~side).astype(np.int32) for side in (joined[:-1], joined[1:]))
+    return folded[inside], starts, lasts + 1, bounds.astype(np.int32)
+
+
 def _word_features(spellings: pa.Array) -> np.ndarray:
     """A stem's key is the sum of a hash of each letter with its place, so one running sum gives all."""
     data, bounds = arrays.from_strings(spellings)
@@ -81,10 +86,7 @@ class Tagger:
 
 def fit_tagger(tokens: Tokens, marked: np.ndarray, penalty: float = 1.0, min_count: int = 3) -> Tagger:
     """Maximise the L2-penalised likelihood of the given tags, over features seen ``min_count`` times."""
-    codes, keys = pd.factorize(tokens.features.ravel())
-    counts = np.bincount(codes, np.repeat(np.bincount(tokens.word), tokens.features.shape[1]))
-    is_kept = (counts >= min_count) & (keys != NO_FEATURE)
-    keys = pd.Index(keys[is_kept])
+    keys, counts = _frequent_features(tokens, min_count)
     slots = _slots(keys, tokens)
     observed = _feature_totals(marked.astype(float), (marked[:-1] & marked[1:]).sum(), slots, tokens.word, len(keys))
 
@@ -98,10 +100,17 @@ def fit_tagger(tokens: Tokens, marked: np.ndarray, penalty: float = 1.0, min_cou
         loss = posterior.log_partition - weights @ observed + penalty / 2 * (drift @ drift)
         return loss, expected - observed + penalty * drift
 
-    curvature = penalty + (np.append(counts[is_kept], [len(marked), 0]) * rate + observed) / 50
+    curvature = penalty + (np.append(counts, [len(marked), 0]) * rate + observed) / 50
     return Tagger(keys, minimise(objective, prior, curvature, max_steps=60, tolerance=2e-3))
 
 
+def _frequent_features(tokens: Tokens, min_count: int) -> tuple[pd.Index, np.ndarray]:
+    codes, keys = pd.factorize(tokens.features.ravel())
+    counts = np.bincount(codes, np.repeat(np.bincount(tokens.word), tokens.features.shape[1]))
+    is_kept = (counts >= min_count) & (keys != NO_FEATURE)
+    return pd.Index(keys[is_kept]), counts[is_kept]
+
+
 def _slots(keys: pd.Index, tokens: Tokens) -> np.ndarray:
     """For each feature of each word, its place among the keys plus 1, or 0 if it has none."""
     return keys.get_indexer(tokens.features.ravel()).reshape(tokens.features.shape) + 1
@@ -112,7 +121,9 @@ def _posterior(weights: np.ndarray, slots: np.ndarray, word: np.ndarray) -> Post
     scores = (by_feature[:, OWN].sum(axis=1) + weights[-2])[word]
     scores[1:] += by_feature[:, _ON_NEXT].copy()[word[:-1]]
     scores[:-1] += by_feature[:, _ON_PREVIOUS].copy()[word[1:]]
-    return forward_backward(np.exp(scores.clip(max=100)) * (word != _BREAK), np.exp(weights[-1].clip(-30, 30)))
+    odds = np.exp(scores.clip(max=100), out=scores)
+    odds[word == _BREAK] = 0
+    return forward_backward(odds, np.exp(weights[-1].clip(-30, 30)))
 
 
 def _feature_totals(marks: np.ndarray, bonds: float, slots: np.ndarray, word: np.ndarray, size: int) -> np.ndarray:

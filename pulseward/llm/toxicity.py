@@ -20,7 +20,7 @@ from pulseward.llm.columns import texts
 from pulseward.llm.fitting import SampleBound, labelled_sample, minimise, sigmoid
 from pulseward.llm.tagging import NO_FEATURE, OWN, Tagger, Tokens, fit_tagger
 
-_JUDGEMENT = "score double, toxic_tokens double, spans array<struct<start: long, end: long>>"
+_JUDGEMENT = "score double, toxic_tokens double, spans array<struct<start: int, end: int>>"
 # How many times commoner in toxic documents than in clean ones a word or stem must be to mark a token.
 _CUE_RATIO = 15
 
