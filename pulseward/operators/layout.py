@@ -1,10 +1,16 @@
 """Keeping expensive row work parallel, and small tables out of shuffles."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseward.sources.files import Location
+
 MAX_BROADCAST_ROWS = 1_000_000
 
+_SMALL_BYTES_PER_CORE = 16 << 20
+
 
 def spread(scan: DataFrame, *identity: str) -> DataFrame:
     """Deal a scan of a few files out to all cores. A scan that fills them is not shuffled.
@@ -17,6 +23,16 @@ def spread(scan: DataFrame, *identity: str) -> DataFrame:
     return scan.repartition(cores, *identity)
 
 
+def spread_files(scan: DataFrame, *identity: str) -> DataFrame:
+    """`spread` for a plain scan, judged by the number and size of its files without planning it."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    sizes = (Location(spark, unquote(file)).size() for file in files)
+    if len(files) >= cores or sum(sizes) > cores * _SMALL_BYTES_PER_CORE:
+        return scan
+    return scan.repartition(cores, *identity)
+
+
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     """Mark a table of so many short rows for broadcast if they are few, else leave it to a shuffle."""
     return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table

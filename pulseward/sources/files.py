@@ -25,6 +25,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of this file."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def file_sizes(self, pattern: str) -> list[int]:
         """The sizes of the files below this folder that match a glob pattern."""
         return [status.getLen() for status in self._system.globStatus((self / pattern)._path) or ()]
