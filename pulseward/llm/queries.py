@@ -17,7 +17,7 @@ from pulseward.llm.secret_scan import BASE_RULES, find_secrets
 from pulseward.llm.token_counts import TokenCounter, count_tokens
 from pulseward.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from pulseward.llm.url_rules import RULE_SCHEMA, judge_urls
-from pulseward.operators.layout import spread
+from pulseward.operators.layout import spread_files
 from pulseward.sources.tables import small_frame, table_path
 from pulseward.sources.workspace import new_folder
 
@@ -54,7 +54,7 @@ def byte_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+    return spread_files(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
 
 
 def _in_fold(remainder: int) -> Column:
