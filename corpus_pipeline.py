@@ -16,7 +16,7 @@ from pulseward.llm.near_duplicates import drop_near_duplicates
 from pulseward.llm.queries import byte_vocabulary, read_corpus_table, toxicity_model
 from pulseward.llm.staging import Staging, stored
 from pulseward.llm.toxicity import drop_toxic
-from pulseward.operators.layout import spread
+from pulseward.operators.layout import spread_files
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *filters, (last_name, last_stage) = STAGES
     with Staging(spark) as staging:
         for _, stage in filters:
-            kept = staging.table(stage(spark, spread(docs, "doc_id"), sf_dir))
+            kept = staging.table(stage(spark, spread_files(docs, "doc_id"), sf_dir))
             staging.discard(docs)
             docs = kept
-        return stored(last_stage(spark, spread(docs, "doc_id"), sf_dir), last_name)
+        return stored(last_stage(spark, spread_files(docs, "doc_id"), sf_dir), last_name)
