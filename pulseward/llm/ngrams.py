@@ -1,27 +1,23 @@
-"""The n-grams of a corpus, moved through shuffles as arrays.
-
-A corpus has nearly as many distinct n-grams as words, so a row for each would outweigh the text. A
-task reduces a block of documents to its distinct n-grams and sends one array to each shard.
+"""The tokens and n-grams of a corpus, as packed tables.
 
 Words are 64-bit hashes. In an n-gram, ``w0`` is the word itself, ``w1`` the one before, and so on.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.llm import arrays
+from pulseward.llm.packed import Columns, by_shard, fields, pack, unpack
 
 # What stands before a text, and the token that ends it. No word can hold white space.
 _MARKERS = ["<before text>", "<end of text>"]
 _BLOCK_BYTES = 6 << 20
-_BATCHES_AT_ONCE = 32
 
 
 def word_columns(order: int) -> list[str]:
@@ -45,47 +41,55 @@ def keys_of(words: Sequence[np.ndarray]) -> np.ndarray:
     return key
 
 
-def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the distinct tokens, each token's index among them, and the tokens of each text, its end included."""
+def tokenise(texts: pa.Array) -> Columns:
+    """``hashes`` of the distinct tokens, each token's place among them as ``codes``, and the texts' ``lengths``."""
     distinct, codes, lengths = arrays.split_words(pc.ascii_lower(texts))
-    hashes = np.concatenate([arrays.hash_strings(pa.array(_MARKERS)), arrays.hash_strings(distinct)])
-    return hashes, np.insert(codes + len(_MARKERS), arrays.offsets(lengths)[1:], 1), lengths + 1
+    return {
+        "hashes": np.concatenate([arrays.hash_strings(pa.array(_MARKERS)), arrays.hash_strings(distinct)]),
+        "codes": np.insert(codes + len(_MARKERS), arrays.offsets(lengths)[1:], 1),
+        "lengths": lengths + 1,
+    }
 
 
-def histories(hashes: np.ndarray, codes: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarray]:
-    """The words ``w0, w1, ...`` at every token of a tokenised block."""
-    words = [hashes[codes]]
+def histories(tokens: Columns, order: int) -> list[np.ndarray]:
+    """The words ``w0, w1, ...`` at every token of tokenised texts."""
+    words = [tokens["hashes"].take(tokens["codes"])]
     for _ in range(1, order):
         words.append(np.roll(words[-1], 1))
-        words[-1][arrays.offsets(lengths)[:-1]] = hashes[0]
+        words[-1][arrays.offsets(tokens["lengths"])[:-1]] = tokens["hashes"][0]
     return words
 
 
-def count_ngrams(docs: DataFrame, order: int) -> DataFrame:
-    """Every distinct n-gram of the texts with its ``count``. A frequent one leaves each block as one entry."""
+def count_ngrams(docs: DataFrame, order: int) -> tuple[DataFrame, int]:
+    """Every distinct n-gram of the texts with its ``count``, and into how many blocks they are dealt.
+
+    A task counts a block of texts first, so a frequent n-gram leaves it as one entry.
+    """
     names = word_columns(order)
-    shards = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(1, math.ceil((docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) / _BLOCK_BYTES))
+
+    def add_up(words: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, Columns]:
+        keys = keys_of(words)
+        by_key = np.argsort(keys)
+        keys = keys[by_key]
+        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        distinct = {name: word[by_key[firsts]] for name, word in zip(names, words, strict=True)}
+        return keys[firsts], distinct | {"count": np.add.reduceat(counts[by_key], firsts, dtype=np.int64)}
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.text_blocks(batches, _BLOCK_BYTES):
-            words = histories(*tokenise(block["text"]), order)
-            keys = keys_of(words)
-            by_key = np.argsort(keys)
-            keys = keys[by_key]
-            firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            columns = {name: word[by_key[firsts]].view(np.int64) for name, word in zip(names, words, strict=True)}
-            columns["count"] = np.diff(firsts, append=len(keys)).astype(np.int32)
-            yield by_shard(keys[firsts], shards, columns)
-
-    schema = ", ".join(["shard int", *(f"{name} array<long>" for name in names), "count array<int>"])
-    return (
-        docs.mapInArrow(count_blocks, schema)
-        .repartition("shard")
-        .select("shard", F.inline(F.arrays_zip(*names, "count")))
-        .groupBy("shard", *names)
-        .agg(F.sum("count").alias("count"))
-        .drop("shard")
-    )
+            words = histories(tokenise(block["text"]), order)
+            keys, ngrams = add_up(words, np.ones(len(words[0]), np.int8))
+            yield pa.record_batch(by_shard(keys, shards, ngrams))
+
+    def merge_shard(parts: pa.Table) -> pa.Table:
+        columns = unpack(parts)
+        _, ngrams = add_up([columns[name] for name in names], columns["count"])
+        return pa.table({"block": parts["shard"][:1].cast(pa.int64())} | pack(ngrams))
+
+    ngram = fields([*names, "count"])
+    parts = docs.mapInArrow(count_blocks, f"shard int, {ngram}")
+    return parts.groupBy("shard").applyInArrow(merge_shard, f"block long, {ngram}"), shards
 
 
 def token_blocks(docs: DataFrame) -> DataFrame:
@@ -93,73 +97,8 @@ def token_blocks(docs: DataFrame) -> DataFrame:
 
     def tokenise_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.text_blocks(batches, _BLOCK_BYTES):
-            hashes, codes, lengths = tokenise(block["text"])
-            columns = {"doc_ids": block["doc_id"], "hashes": hashes.view(np.int64), "codes": codes, "lengths": lengths}
-            lists = {name: arrays.as_lists(values, np.array([len(values)])) for name, values in columns.items()}
-            yield pa.record_batch(lists | {"tokens": [len(codes)]})
+            tokens, doc_ids = tokenise(block["text"]), arrays.as_lists(block["doc_id"], np.array([len(block)]))
+            yield pa.record_batch({"doc_ids": doc_ids, "tokens": [len(tokens["codes"])]} | pack(tokens))
 
-    schema = "doc_ids array<long>, hashes array<long>, codes array<int>, lengths array<long>, tokens long"
+    schema = f"doc_ids array<long>, tokens long, {fields(['hashes', 'codes', 'lengths'])}"
     return docs.mapInArrow(tokenise_blocks, schema).withColumn("block", F.monotonically_increasing_id())
-
-
-def block_histories(block: pa.RecordBatch | pa.Table, order: int) -> list[np.ndarray]:
-    """``histories`` of one row of ``token_blocks``."""
-    hashes, codes, lengths = (arrays.from_lists(block[name])[0] for name in ("hashes", "codes", "lengths"))
-    return histories(hashes.view(np.uint64), codes, lengths, order)
-
-
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Shards are equal ranges of the unsigned keys."""
-    return ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
-
-
-def by_shard(sorted_keys: np.ndarray, shards: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Columns that run parallel to the keys, as a row of lists for each ``shard`` that has any."""
-    present, lengths = np.unique(shard_of(sorted_keys, shards), return_counts=True)
-    lists = {name: arrays.as_lists(column, lengths) for name, column in columns.items()}
-    return pa.record_batch({"shard": present} | lists)
-
-
-def look_up(
-    blocks: DataFrame, keys_in: Callable[[pa.RecordBatch], np.ndarray], table: DataFrame, shards: int, wave: range
-) -> DataFrame:
-    """Join each block's distinct keys to a table's ``key``, for the shards of one wave.
-
-    ``keys_in`` gives the keys of a block. The result has ``block, shard`` and a list for each other
-    column of the table, with 0 for an absent key. Taken in the order of their shards, the lists
-    follow the block's sorted distinct keys, so no key has to travel back.
-    """
-    values = [field for field in table.schema if field.name != "key"]
-    value_lists = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in values)
-
-    def in_wave(keys: np.ndarray) -> np.ndarray:
-        shard = shard_of(keys, shards)
-        return np.flatnonzero((shard >= wave.start) & (shard < wave.stop))
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            keys = keys_in(block)
-            keys = np.sort(pd.unique(keys[in_wave(keys)]))
-            questions = by_shard(keys, shards, {"key": keys.view(np.int64)})
-            yield questions.append_column("block", pa.repeat(block["block"][0], len(questions)))
-
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while several := list(islice(batches, _BATCHES_AT_ONCE)):
-            entries = pa.Table.from_batches(several)
-            keys = entries["key"].to_numpy().view(np.uint64)
-            rows = in_wave(keys)
-            rows = rows[np.argsort(keys[rows])]
-            yield by_shard(keys[rows], shards, {name: entries[name].to_numpy()[rows] for name in entries.column_names})
-
-    def answer(questions: pa.Table, entries: pa.Table) -> pa.Table:
-        keys, lengths = arrays.from_lists(questions["key"])
-        rows = pc.index_in(keys, pa.array(arrays.from_lists(entries["key"])[0])).fill_null(-1).to_numpy()
-        found = {field.name: np.pad(arrays.from_lists(entries[field.name])[0], (0, 1))[rows] for field in values}
-        lists = {name: arrays.as_lists(column, lengths) for name, column in found.items()}
-        return pa.table({"block": questions["block"], "shard": questions["shard"]} | lists)
-
-    questions = blocks.mapInArrow(ask, "shard int, key array<long>, block long")
-    entries = table.select("key", *(field.name for field in values))
-    entries = entries.mapInArrow(offer, f"shard int, key array<long>, {value_lists}")
-    pairs = questions.groupBy("shard").cogroup(entries.groupBy("shard"))
-    return pairs.applyInArrow(answer, f"block long, shard int, {value_lists}")

@@ -1,6 +1,7 @@
 """Scoring documents with a hierarchical Pitman-Yor model that is too large to broadcast."""
 
 import math
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -11,15 +12,17 @@ from pyspark.sql import functions as F
 
 from pulseward.llm import arrays
 from pulseward.llm.columns import texts
-from pulseward.llm.ngrams import block_histories, keys_of, look_up, token_blocks
+from pulseward.llm.ngrams import histories, keys_of, token_blocks
+from pulseward.llm.packed import Columns, look_up, sorted_places, unpack
 from pulseward.llm.pitman_yor import LanguageModel, Settings, predictive
 from pulseward.llm.staging import Staging, stored
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_MIN_SHARDS_PER_WAVE = 16
 
 
 def score_language(
-    docs: DataFrame, model: LanguageModel, tokens_per_shard: int = 1_000_000, waves: int = 2
+    docs: DataFrame, model: LanguageModel, tokens_per_shard: int = 1_000_000, max_waves: int = 3
 ) -> DataFrame:
     """Score every whole text: its lower-cased words between ASCII white space, then an end token.
 
@@ -27,8 +30,8 @@ def score_language(
     log10 probability under unigram counts with one half added; ``score``, that under the model, with
     each token's predictive probability averaged over the samples; and ``perplexity``.
 
-    Each block of documents asks once for each of its distinct n-grams. The longest are looked up in
-    ``waves`` rounds, which divides the disk that their shuffle needs. Neither that nor
+    Each block of documents asks once for each of its distinct n-grams. The two largest shuffles
+    run in up to ``max_waves`` parts, which divides the disk that they need. Neither that nor
     ``tokens_per_shard`` changes a score.
 
     A null or empty text is its end token alone. Rows are independent: repeated rows and null ids pass
@@ -36,25 +39,31 @@ def score_language(
     """
     settings, roots = model.settings, model.roots
 
-    def top_keys(block: pa.RecordBatch) -> np.ndarray:
-        return keys_of(block_histories(block, settings.order))
+    def top_keys(tokens: Columns) -> np.ndarray:
+        return keys_of(histories(tokens, settings.order))
 
-    def lower_keys(block: pa.RecordBatch) -> np.ndarray:
-        return _lower_keys(block_histories(block, settings.order)).ravel()
+    def lower_keys(tokens: Columns) -> np.ndarray:
+        return _lower_keys(histories(tokens, settings.order)).ravel()
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(block, answers.sort_by("shard"), settings, roots)
+        return _score_block(block, unpack(answers.sort_by("shard")), settings, roots)
 
     with Staging(docs.sparkSession) as staging:
         blocks = staging.table(token_blocks(texts(docs)))
         tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
         shards = max(math.ceil((tokens + roots[0].tokens) / tokens_per_shard), 1)
-        answers = staging.table(look_up(blocks, lower_keys, model.lower, shards, range(shards)))
-        for first, stop in pairwise(sorted({shards * wave // waves for wave in range(waves + 1)})):
+        waves = max(1, min(max_waves, shards // _MIN_SHARDS_PER_WAVE))
+        answers = staging.table(look_up(blocks, lower_keys, model.lower, shards))
+        for first, stop in pairwise(shards * wave // waves for wave in range(waves + 1)):
             found = staging.table(look_up(blocks, top_keys, model.top, shards, range(first, stop)))
             answers = answers.unionByName(found, allowMissingColumns=True)
-        scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_block, _SCORES)
-        return stored(scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens"))), "perplexity")
+
+        parts = []
+        for wave in range(waves):
+            in_wave = F.pmod(F.xxhash64("block"), waves) == wave
+            informed = blocks.where(in_wave).groupBy("block").cogroup(answers.where(in_wave).groupBy("block"))
+            parts.append(stored(informed.applyInArrow(score_block, _SCORES), "perplexity"))
+    return reduce(DataFrame.union, parts).withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
 def _lower_keys(words: list[np.ndarray]) -> np.ndarray:
@@ -63,21 +72,14 @@ def _lower_keys(words: list[np.ndarray]) -> np.ndarray:
     return np.array([np.append(keys_of([words[1][:1]] * level), keys_of(words[:level])) for level in levels])
 
 
-def _sorted_places(keys: np.ndarray) -> np.ndarray:
-    """The place of each key among the sorted distinct ones."""
-    encoded = pa.array(keys.ravel()).dictionary_encode()
-    places = np.empty(len(encoded.dictionary), np.int32)
-    places[np.argsort(encoded.dictionary.to_numpy())] = np.arange(len(places))
-    return places[encoded.indices.to_numpy()].reshape(keys.shape)
-
-
-def _score_block(block: pa.Table, answers: pa.Table, settings: Settings, roots: tuple[Row, ...]) -> pa.Table:
+def _score_block(block: pa.Table, answers: Columns, settings: Settings, roots: tuple[Row, ...]) -> pa.Table:
     def found(name: str, places: np.ndarray) -> np.ndarray:
-        return pc.list_flatten(answers[name]).to_numpy().astype(float).take(places)
+        return answers[name].astype(float).take(places)
 
-    words, lengths = block_histories(block, settings.order), arrays.from_lists(block["lengths"])[0]
-    top_weight = found("weight", _sorted_places(keys_of(words)))
-    places = _sorted_places(_lower_keys(words))
+    tokens = unpack(block)
+    words, lengths = histories(tokens, settings.order), tokens["lengths"]
+    top_weight = found("weight", sorted_places(keys_of(words)))
+    places = sorted_places(_lower_keys(words))
     # A token's context is the n-gram of the token before, except at the start of a text.
     dishes, contexts = places[:, 1:], places[:, :-1].copy()
     contexts[:, arrays.offsets(lengths)[:-1]] = places[:, :1]

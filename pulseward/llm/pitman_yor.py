@@ -4,23 +4,25 @@ Each context is a Chinese restaurant, and each word seen after it a dish. Every
 customer to the parent restaurant, whose context lacks the oldest word and which its children share.
 The root, with no context, draws from the uniform distribution over the vocabulary and one unknown.
 
-The state is a table for each *level*, the length of its n-grams. A row is a dish, with ``customers``
-and ``tables``. Below the top it is also the restaurant of that context, with totals ``seated`` and
-``opened``. A sweep reseats the levels from the top down to the root, each against the parent
-probabilities of the sweep before, as distributed Gibbs samplers do.
+The state is a table for each *level*, the length of its n-grams. The top level is by far the
+largest and is packed. Below it, a row is a dish, with ``customers`` and ``tables``, and also the
+restaurant of that context, with the totals ``seated`` and ``opened``. A sweep reseats the levels
+from the top down to the root, each against the parent probabilities of the sweep before, as
+distributed Gibbs samplers do.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pulseward.llm.columns import texts
-from pulseward.llm.ngrams import count_ngrams, key_column, word_columns
+from pulseward.llm.ngrams import key_column, word_columns
 from pulseward.llm.seating import Seating
 from pulseward.llm.staging import Staging, stored
+from pulseward.llm.top_level import TopLevel
 
 _TOTALS = ("count", "customers", "seated", "opened")
 
@@ -45,7 +47,7 @@ class Settings:
 class LanguageModel:
     """The kept seatings. A dish's ``weight`` is its customers less the discount on its tables.
 
-    ``top`` has ``key, weight`` for the longest n-grams, averaged since probabilities are linear in
+    ``top`` packs ``key, weight`` of the longest n-grams, averaged since probabilities are linear in
     it. ``lower`` has ``key, count`` and ``weight_i, seated_i, opened_i`` of each sample i for all
     shorter ones. ``roots`` has the root restaurant of each sample, with the corpus's size.
     """
@@ -68,104 +70,80 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
     model gives every text probability 1.
     """
     with Staging(docs.sparkSession) as staging:
-        sampler = _Sampler(staging.table(count_ngrams(texts(docs), settings.order)), settings, staging)
+        sampler = _Sampler(texts(docs), settings, staging)
         for sweep in range(settings.burn_in + settings.samples):
             sampler.sweep(sweep)
         return sampler.model()
 
 
 class _Sampler:
-    """The seating of all levels. Top dishes with one customer can only have one table, and are set aside."""
+    """The seating of all levels. Just below the top, n-grams seen once can never change, and are set aside."""
 
-    def __init__(self, counts: DataFrame, settings: Settings, staging: Staging):
-        self.settings, self.staging, self.counts = settings, staging, counts
+    def __init__(self, docs: DataFrame, settings: Settings, staging: Staging):
+        self.settings, self.staging = settings, staging
         self.seating = Seating(settings.discount, settings.strength)
+        self.top = TopLevel(docs, settings.order, self.seating, staging)
+        self.highest = settings.order - 1
+        self.sampled = {
+            "weight": F.col("customers") - settings.discount * F.col("tables"),
+            "seated": F.col("seated"),
+            "opened": F.col("opened"),
+        }
         self.kept_roots: list[Row] = []
-        order = settings.order
-        first_guess = F.round(F.pow("customers", settings.discount)).cast("long")
-        top = counts.withColumn("customers", F.col("count")).withColumn("tables", first_guess)
-        self.levels = {order: staging.table(top.where("count > 1").withColumn("kept_tables", F.lit(0)))}
 
-        alone = (F.col("count") == 1).cast("long")
-        messages = self._messages(top, order, {"lone_children": alone}, {"lone_dishes": alone})
-        for level in range(order - 1, 0, -1):
-            self.levels[level] = staging.table(self._sum(messages, level).withColumn("tables", first_guess))
-            messages = self._messages(self.levels[level], level)
-        self.root = self._root()
+        self.levels: dict[int, DataFrame] = {}
+        first_guess = F.round(F.pow("customers", settings.discount)).cast("long")
+        messages = self.top.first_messages()
+        for level in range(self.highest, 0, -1):
+            self.levels[level] = staging.table(_add_up(messages, level).withColumn("tables", first_guess))
+            messages = _messages(self.levels[level], level)
+        self.root = _root(self.levels[1])
+        is_settled = (F.col("count") <= 1) & (F.col("seated") <= 1)
+        self.settled = self.levels[self.highest].where(is_settled)
+        self.levels[self.highest] = self.levels[self.highest].where(~is_settled)
 
     def sweep(self, number: int) -> None:
         """Reseat every level, and remember the seating once the burn-in is over."""
-        order, sample = self.settings.order, number - self.settings.burn_in
-        top = self._reseat(self.levels[order], order, number)
-        if sample >= 0:
-            top = self.staging.table(top.withColumn("kept_tables", F.col("kept_tables") + F.col("tables")))
-        levels = {order: top if sample >= 0 else self.levels[order]}
-
-        above = top
-        for level in range(order - 1, 0, -1):
-            messages = self._messages(above, level + 1).unionByName(self._carried(level), allowMissingColumns=True)
-            above = self._reseat(self._sum(messages, level), level, number)
-            if sample >= 0:
-                kept = {"weight": self._weight(F.col("tables")), "seated": F.col("seated"), "opened": F.col("opened")}
-                above = above.withColumns({f"{name}_{sample}": value for name, value in kept.items()})
-            levels[level] = above = self.staging.table(above)
-
-        self.staging.discard(*(table for level, table in self.levels.items() if table is not levels[level]))
-        self.levels = levels
-        self.root = self._root()
-        if sample >= 0:
+        is_kept, seed = number >= self.settings.burn_in, self.settings.seed * 1_000_003 + number
+        below = self._with_probability(self.highest)
+        below = below.select(key_column(self.highest).alias("key"), "opened", "probability")
+        messages, levels = self.top.reseat(below, seed, is_kept), {}
+        for level in range(self.highest, 0, -1):
+            messages = messages.unionByName(self._carried(level), allowMissingColumns=True)
+            dishes = self._reseat(_add_up(messages, level), level, seed)
+            if is_kept:
+                dishes = dishes.withColumns({f"{name}_{len(self.kept_roots)}": v for name, v in self.sampled.items()})
+            levels[level] = dishes = self.staging.table(dishes)
+            if level == self.highest:
+                dishes = dishes.unionByName(self.settled, allowMissingColumns=True)
+            messages = _messages(dishes, level)
+
+        self.staging.discard(*self.levels.values())
+        self.levels, self.root = levels, _root(dishes)
+        if is_kept:
             self.kept_roots.append(self.root)
 
     def model(self) -> LanguageModel:
         """The kept samples, in tables that outlast the sampler."""
-        order, samples = self.settings.order, self.settings.samples
-        key = key_column(order).alias("key")
-        shared = self.levels[order].select(key, self._weight(F.col("kept_tables") / samples).alias("weight"))
-        lone = self.counts.where("count = 1").select(key, F.lit(1 - self.settings.discount).alias("weight"))
-        top = shared.union(lone).withColumn("weight", F.col("weight").cast("float"))
-        kept = [F.col(name).cast("float") for name in self._kept_columns()]
-        lower = [self.levels[level].select(key_column(level).alias("key"), "count", *kept) for level in range(1, order)]
-        tables = stored(top, "ngrams"), stored(reduce(DataFrame.union, lower), "ngrams")
-        return LanguageModel(self.settings, *tables, tuple(self.kept_roots))
-
-    def _weight(self, tables: Column) -> Column:
-        return F.col("customers") - self.settings.discount * tables
-
-    def _kept_columns(self) -> list[str]:
-        return [f"{name}_{i}" for i in range(len(self.kept_roots)) for name in ("weight", "seated", "opened")]
-
-    def _root(self) -> Row:
-        sums = {"seated": "customers", "opened": "tables", "tokens": "count"}
-        totals = [F.coalesce(F.sum(column), F.lit(0)).alias(name) for name, column in sums.items()]
-        return self.levels[1].agg(*totals, F.count_if(F.col("count") > 0).alias("vocabulary")).first()
-
-    @staticmethod
-    def _messages(dishes: DataFrame, level: int, to_parent=None, to_context=None) -> DataFrame:
-        """Two rows of the level below for each dish: what it adds to its parent dish, and to its restaurant."""
-        to_parent = {"count": F.col("count"), "customers": F.col("tables"), **(to_parent or {})}
-        to_context = {"seated": F.col("customers"), "opened": F.col("tables"), **(to_context or {})}
-        words, below = word_columns(level), word_columns(level - 1)
-
-        def message(address: list[str], amounts: dict[str, Column]) -> Column:
-            fields = [F.col(word).alias(name) for word, name in zip(address, below, strict=True)]
-            fields += [amounts.get(name, F.lit(0).cast("long")).alias(name) for name in to_parent | to_context]
-            return F.struct(*fields)
-
-        return dishes.select(F.inline(F.array(message(words[:-1], to_parent), message(words[1:], to_context))))
-
-    @staticmethod
-    def _sum(messages: DataFrame, level: int) -> DataFrame:
-        words = word_columns(level)
-        return messages.groupBy(*words).agg(*(F.sum(name).alias(name) for name in messages.drop(*words).columns))
+        kept = {f"{name}_{i}": value for i in range(self.settings.samples) for name, value in self.sampled.items()}
+        tables = [*self.levels.items(), (self.highest, self.settled.withColumns(kept))]
+        lower = [rows.select(key_column(level).alias("key"), "count", *kept) for level, rows in tables]
+        top = stored(self.top.weights(self.settings.samples), "ngrams")
+        return LanguageModel(self.settings, top, stored(reduce(DataFrame.union, lower), "ngrams"), (*self.kept_roots,))
 
     def _carried(self, level: int) -> DataFrame:
-        """What a level keeps through a sweep: its samples so far, and its share of the dishes set aside."""
+        """What a level keeps through a sweep: its samples so far, and its share of the top dishes set aside."""
         rows = self.levels[level].drop(*_TOTALS, "tables")
-        if level < self.settings.order - 1:
+        if level < self.highest:
             return rows
         children, dishes = F.col("lone_children"), F.col("lone_dishes")
         return rows.withColumns({"count": children, "customers": children, "seated": dishes, "opened": dishes})
 
+    def _with_probability(self, level: int) -> DataFrame:
+        inputs = (self.sampled["weight"], F.col("all_seated"), F.col("all_opened"), F.col("parent"))
+        dishes = self._with_restaurant(self.levels[level], level)
+        return dishes.withColumn("probability", predictive(*inputs, self.settings))
+
     def _with_restaurant(self, dishes: DataFrame, level: int) -> DataFrame:
         """Add the totals of each dish's restaurant, and the dish's probability in the parent."""
         if level == 1:
@@ -175,22 +153,37 @@ class _Sampler:
         words, below = word_columns(level), word_columns(level - 1)
         restaurants = self.levels[level - 1].select(*below, "seated", "opened")
         restaurants = restaurants.toDF(*words[1:], "all_seated", "all_opened")
-        inputs = (self._weight(F.col("tables")), F.col("all_seated"), F.col("all_opened"), F.col("parent"))
-        parents = self._with_restaurant(self.levels[level - 1], level - 1)
-        if level == self.settings.order:
-            restaurants, parents = restaurants.where("all_seated > 1"), parents.where("count > 1")
-        parents = parents.select(*below, predictive(*inputs, self.settings).alias("parent"))
+        parents = self._with_probability(level - 1).select(*below, F.col("probability").alias("parent"))
         return dishes.join(restaurants, words[1:], "left").join(parents, below, "left")
 
-    def _reseat(self, dishes: DataFrame, level: int, sweep: int) -> DataFrame:
+    def _reseat(self, dishes: DataFrame, level: int, seed: int) -> DataFrame:
         seating, words = self.seating, word_columns(level)
 
         @F.arrow_udf("long")
         def draw(*columns: pa.Array) -> pa.Array:
             return pa.array(seating.reseat(*(column.fill_null(1).to_numpy() for column in columns)))
 
-        salt = (F.lit(self.settings.seed), F.lit(sweep), F.lit(level))
+        salt = (F.lit(seed), F.lit(level))
         tables = draw("customers", "all_opened", "parent", F.xxhash64(*salt, *words), F.xxhash64(*salt, *words[1:]))
         # The context of a text's first word is a restaurant but no dish, and has no customers.
         reseated = self._with_restaurant(dishes, level).withColumn("tables", F.least(tables, "customers"))
         return reseated.drop("all_seated", "all_opened", "parent")
+
+
+def _messages(dishes: DataFrame, level: int) -> DataFrame:
+    """Two rows of the level below for each dish: what it adds to its parent dish, and to its restaurant."""
+    words, nothing = word_columns(level), [F.lit(0)] * 2
+    to_parents = dishes.select(*words[:-1], "count", "tables", *nothing)
+    to_restaurants = dishes.select(*words[1:], *nothing, "customers", "tables")
+    return to_parents.toDF(*words[:-1], *_TOTALS).union(to_restaurants)
+
+
+def _add_up(messages: DataFrame, level: int) -> DataFrame:
+    words = word_columns(level)
+    return messages.groupBy(*words).agg(*(F.sum(name).alias(name) for name in messages.drop(*words).columns))
+
+
+def _root(words: DataFrame) -> Row:
+    sums = {"seated": "customers", "opened": "tables", "tokens": "count"}
+    totals = [F.coalesce(F.sum(column), F.lit(0)).alias(name) for name, column in sums.items()]
+    return words.agg(*totals, F.count_if(F.col("count") > 0).alias("vocabulary")).first()

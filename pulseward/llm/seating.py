@@ -35,13 +35,13 @@ class Seating:
         restaurant_seed: np.ndarray,
     ) -> np.ndarray:
         """New numbers of tables for dishes. All dishes of a restaurant must get the same seed for it."""
-        auxiliary = _gamma(self.strength / self.discount + restaurant_tables, restaurant_seed.view(np.uint64))
+        auxiliary = _gamma(self.strength / self.discount + restaurant_tables.astype(float), restaurant_seed)
         return self.draw(customers, self.discount * auxiliary * parent_probability, dish_seed.view(np.uint64))
 
     def draw(self, customers: np.ndarray, rate: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         """Numbers of tables t with probability proportional to S(customers, t) rate ** t."""
         tables = np.ones(len(customers), np.int64)
-        widths = 1 << np.frexp(customers - 1)[1].astype(np.int64)
+        widths = 1 << np.frexp(np.maximum(customers - 1, 0))[1].astype(np.int64)
         for width in np.unique(widths[(widths > 1) & (widths <= _TABULATED)]):
             rows = np.flatnonzero(widths == width)
             logs = self._log_stirling[customers[rows], 1 : width + 1] + np.log(rate[rows, None]) * np.arange(width)
@@ -92,7 +92,7 @@ def _uniform(seeds: np.ndarray) -> np.ndarray:
 
 def _gamma(shape: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Gamma variates of shape 1 or more, by the rejection method of Marsaglia and Tsang."""
-    draws, waiting = np.empty(len(shape)), np.arange(len(shape))
+    draws, waiting, seeds = np.empty(len(shape)), np.arange(len(shape)), seeds.view(np.uint64)
     while len(waiting):
         seeds, scale = mix(seeds), shape[waiting] - 1 / 3
         normal = np.sqrt(-2 * np.log(_uniform(seeds + 1))) * np.cos(2 * np.pi * _uniform(seeds + 2))

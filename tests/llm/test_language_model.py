@@ -4,9 +4,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pulseward.llm import queries
+from pulseward.llm.ngrams import tokenise
 from pulseward.llm.perplexity import score_language
 from pulseward.llm.pitman_yor import Settings, fit_language_model
 from pulseward.llm.seating import Seating, log_stirling
@@ -47,11 +49,12 @@ def test_trigram_probabilities_add_up_to_one_and_use_the_longer_context(spark):
     model = fit_language_model(frame(spark, texts), Settings(order=3, strength=1.0, burn_in=0, samples=2))
     # After two unknown words no context is left, so every probe ends with the same factor.
     probes = {1: "a x b ? ?", 2: "a x a ? ?", 3: "? ?", 4: "? ? ?"}
-    scores = {doc_id: row["score"] for doc_id, row in by_id(score_language(frame(spark, probes), model, 500)).items()}
+    scores = {doc_id: row["score"] for doc_id, row in by_id(score_language(frame(spark, probes), model, 50)).items()}
     assert scores[1] > scores[2] + 1
 
     unknown = 10 ** (scores[4] - scores[3])
-    unigrams = [row for row in model.lower.collect() if row.seated_0 < 20 and row["count"] >= 200]
+    keys = tokenise(pa.array(["a b c x"]))["hashes"].view(np.int64).tolist()
+    unigrams = [row for row in model.lower.collect() if row.key in keys and row["count"]]
     assert len(unigrams) == model.roots[0].vocabulary == 5
     own = [sum(row[f"weight_{i}"] for row in unigrams) / (1 + root.seated) for i, root in enumerate(model.roots)]
     assert np.mean(own) + 6 * unknown == pytest.approx(1, abs=1e-6)
