@@ -25,6 +25,7 @@ from pulseward.operators.chunks import CHUNK, Chunks
 from pulseward.sources.files import Location, OwnFolder
 from pulseward.sources.sinks import append_micro_batch, replace_table
 from pulseward.sources.tables import read_output
+from pulseward.sources.workspace import session_settings
 from pulseward.streaming.runner import Pace, run_stream
 
 # The table, under the checkpoint, that lists rows which became readable only after later ones were dealt with.
@@ -34,6 +35,10 @@ _BEGINNING, _END = -(2**62), 2**62
 _TICK = "_tick"
 _SPAN_ROWS_PER_CORE = 1_000_000
 
+# For the few rows of a live step, planning again after each shuffle takes longer than the work.
+_FEW_ROWS = 5000
+_FOR_FEW_ROWS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+
 
 @dataclass
 class Step:
@@ -77,10 +82,14 @@ class Step:
         return self.home.spark.read.schema(schema).parquet((_step_folder(self.home, self.number - 1) / "held").path)
 
     def hold(self, rows: DataFrame) -> None:
-        """Keep these rows, and no others, for the next step, and commit this one."""
-        folder, counted = _step_folder(self.home, self.number), Observation()
-        replace_table(rows.observe(counted, F.count("*").alias("rows")), (folder / "held").path)
-        (folder / "done").write_text(json.dumps({"number": self.number, "held_rows": counted.get["rows"]}))
+        """Keep these rows, and no others, for the next step, and commit this one.
+
+        Each row's ``due_at`` says when it needs a step even if nothing arrives.
+        """
+        folder, seen = _step_folder(self.home, self.number), Observation()
+        summary = F.count("*").alias("held_rows"), F.min(F.unix_micros("due_at")).alias("next_due")
+        replace_table(rows.observe(seen, *summary), (folder / "held").path)
+        (folder / "done").write_text(json.dumps({"number": self.number, **seen.get}))
 
 
 @dataclass(frozen=True)
@@ -171,14 +180,16 @@ def run_in_arrival_order(
                 is_last = spans.ends_input and number == spans.steps[-1]
                 new_rows = spans.rows if len(spans.steps) == 1 else arrivals.count()
                 step = Step(home, number, clock_before, clock, is_last, is_retry, new_rows, done["held_rows"])
-                advance(arrivals, step)
+                with session_settings(home.spark, _FOR_FEW_ROWS if new_rows + step.held_rows <= _FEW_ROWS else {}):
+                    advance(arrivals, step)
                 is_retry = False
 
     def tick_if_waiting() -> bool:
-        waiting = _last_step(Location(rows.sparkSession, checkpoint))["held_rows"] > 0
-        if waiting:
-            send_tick(micros(time.time() - pace.every_seconds - pace.disorder_seconds))
-        return waiting
+        done = _last_step(Location(rows.sparkSession, checkpoint))
+        now = micros(time.time() - pace.every_seconds - pace.disorder_seconds)
+        if done["held_rows"] and done["next_due"] <= now:
+            send_tick(now)
+        return done["held_rows"] > 0
 
     if pace.finish:
         send_tick(_END)

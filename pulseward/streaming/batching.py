@@ -28,7 +28,8 @@ def closed_batches(events: DataFrame, step: Step, window_seconds: float) -> Iter
     with cached(batches):
         is_closed = step.closes("closed_at")
         yield batches.where(is_closed)
-        step.hold(batches.where(~is_closed).select("patient_id", F.inline("members")))
+        still_open = batches.where(~is_closed).withColumnRenamed("closed_at", "due_at")
+        step.hold(still_open.select("patient_id", "due_at", F.inline("members")))
 
 
 def run_batching(

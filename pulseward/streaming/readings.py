@@ -55,8 +55,10 @@ def run_resend_filter(
     def advance(readings: DataFrame, step: Step) -> None:
         known = step.with_held(readings)
         append_watched_micro_batch(drop_recent_resends(known, memory), output, step.number)
-        remembered = non_empty("message_id").isNotNull() & ~step.has_reached(shift_time("arrived_at", memory + 1))
-        step.hold(known.where(remembered).groupBy("message_id").agg(F.max("arrived_at").alias("arrived_at")))
+        expiry = shift_time("arrived_at", memory + 1)
+        remembered = known.where(non_empty("message_id").isNotNull() & ~step.has_reached(expiry))
+        latest = remembered.groupBy("message_id").agg(F.max("arrived_at").alias("arrived_at"))
+        step.hold(latest.withColumn("due_at", expiry))
 
     run_in_arrival_order(stream_files(spark, source, READING, whole=True), advance, checkpoint, pace)
 
@@ -120,7 +122,7 @@ def run_window_summaries(
             append_micro_batch(summaries.toDF(*WINDOW_SUMMARY.names), output, step.number)
             # A window that the end of the input closes early is remembered, so that no later run reopens it.
             unfinished = windows.where(~step.has_reached(final_at))
-            step.hold(unfinished.withColumn("written", F.col("written") | step.is_last))
+            step.hold(unfinished.withColumns({"written": F.col("written") | step.is_last, "due_at": final_at}))
 
     run_in_arrival_order(stream_files(spark, source, READING, whole=True), advance, checkpoint, pace)
 
