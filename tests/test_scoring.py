@@ -140,9 +140,10 @@ def test_a_missing_model_is_an_error(spark, model_store):
         load_model(spark, model_store, "retired")
 
 
-def test_input_drift_is_the_exact_distance_between_the_distributions(spark, data_dir, tables):
+def test_input_drift_is_the_exact_distance_between_the_distributions(spark, data_dir, tables, valid):
     expected = []
-    days = brute.grouped(brute.valid_readings(tables["sensor_readings"]), lambda row: row["arrived_at"].date())
+    as_sent = {row["record_id"]: row for row in tables["sensor_readings"]}
+    days = brute.grouped([as_sent[row["record_id"]] for row in valid], lambda row: row["arrived_at"].date())
     for name in SCORER_INPUTS:
         exported = [row["derived_hrv" if name == "hrv" else name] for row in tables["vitals_dataset"]]
         study = np.sort(list(filter(brute.is_finite, exported)))

@@ -165,7 +165,7 @@ def test_a_study_refuses_rows_without_numbers_and_a_split_without_train_rows(spa
     with pytest.raises(Exception, match="without a row_no"):
         study.run_study(spark, unnumbered, str(tmp_path / "out"))
     with pytest.raises(ValueError, match="no row is left"):
-        study.run_study(spark, export, str(tmp_path / "out"), test_share=1.0)
+        study.run_study(spark, export, str(tmp_path / "out"), test_share=0.99999)
 
 
 def test_linear_baseline(spark, data_dir, known):
