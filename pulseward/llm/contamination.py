@@ -113,7 +113,8 @@ def _describe_partitions(items: DataFrame) -> list[Row]:
 def _explode_shingles(worded: DataFrame, partitions: Sequence[Row], form: Callable[..., Column]) -> DataFrame:
     """A row with a ``shingle`` for each word of each document and each width that items have."""
     widths = sorted({partition.width for partition in partitions}) or [1]
-    starts = worded.select("*", F.posexplode("words").alias("start", "word"))
+    # An inner explode would make Spark split every text once more, in a filter pushed down to the scan.
+    starts = worded.select("*", F.posexplode_outer("words").alias("start", "word"))
     shingles = [form(*_shingle(F.col("start"), width)) for width in widths]
     return starts.withColumn("shingle", shingles[0] if len(widths) == 1 else F.explode(F.array(*shingles)))
 
