@@ -18,6 +18,7 @@ from pulseward.llm.packed import Columns, by_shard, fields, pack, unpack
 # What stands before a text, and the token that ends it. No word can hold white space.
 _MARKERS = ["<before text>", "<end of text>"]
 _BLOCK_BYTES = 6 << 20
+_TEXT_BYTES_PER_SHARD = 12 << 20
 
 
 def word_columns(order: int) -> list[str]:
@@ -66,7 +67,8 @@ def count_ngrams(docs: DataFrame, order: int) -> tuple[DataFrame, int]:
     A task counts a block of texts first, so a frequent n-gram leaves it as one entry.
     """
     names = word_columns(order)
-    shards = max(1, math.ceil((docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) / _BLOCK_BYTES))
+    text_bytes = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    shards = math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD)
 
     def add_up(words: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, Columns]:
         keys = keys_of(words)

@@ -19,6 +19,7 @@ from pulseward.llm.staging import Staging, stored
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _MIN_SHARDS_PER_WAVE = 16
+_TOKENS_AT_ONCE = 1 << 13
 
 
 def score_language(
@@ -73,27 +74,28 @@ def _lower_keys(words: list[np.ndarray]) -> np.ndarray:
 
 
 def _score_block(block: pa.Table, answers: Columns, settings: Settings, roots: tuple[Row, ...]) -> pa.Table:
-    def found(name: str, places: np.ndarray) -> np.ndarray:
-        return answers[name].astype(float).take(places)
-
     tokens = unpack(block)
     words, lengths = histories(tokens, settings.order), tokens["lengths"]
-    top_weight = found("weight", sorted_places(keys_of(words)))
+    top_weight = answers["weight"].take(sorted_places(keys_of(words)))
     places = sorted_places(_lower_keys(words))
     # A token's context is the n-gram of the token before, except at the start of a text.
     dishes, contexts = places[:, 1:], places[:, :-1].copy()
     contexts[:, arrays.offsets(lengths)[:-1]] = places[:, :1]
 
-    average = np.zeros(len(top_weight))
-    for sample, root in enumerate(roots):
-        weights = [*(found(f"weight_{sample}", dish) for dish in dishes), top_weight]
-        probability = predictive(weights[0], root.seated, root.opened, 1 / (root.vocabulary + 1), settings)
-        for weight, context in zip(weights[1:], contexts, strict=True):
-            seated, opened = found(f"seated_{sample}", context), found(f"opened_{sample}", context)
-            probability = predictive(weight, seated, opened, probability, settings)
-        average += probability / len(roots)
-
-    counts = found("count", dishes[0])
+    samples = range(len(roots))
+    as_dish = np.column_stack([answers[f"weight_{i}"] for i in samples])
+    as_restaurant = np.column_stack([answers[f"{total}_{i}"] for total in ("seated", "opened") for i in samples])
+    in_root = np.array([(root.seated, root.opened) for root in roots]).T
+    average = np.empty(len(top_weight))
+    for start in range(0, len(average), _TOKENS_AT_ONCE):
+        part = slice(start, start + _TOKENS_AT_ONCE)
+        weights = [*as_dish.take(dishes[:, part], axis=0), top_weight[part, None]]
+        probability = predictive(weights[0], *in_root, 1 / (roots[0].vocabulary + 1), settings)
+        for weight, totals in zip(weights[1:], as_restaurant.take(contexts[:, part], axis=0), strict=True):
+            probability = predictive(weight, *np.hsplit(totals.astype(float), 2), probability, settings)
+        average[part] = probability @ np.full(len(roots), 1 / len(roots))
+
+    counts = answers["count"].take(dishes[0])
     base = (counts + 0.5) / (roots[0].tokens + 0.5 * (roots[0].vocabulary + 1))
     return pa.table(
         {

@@ -14,15 +14,16 @@ from pulseward.sources.workspace import new_folder, session_settings
 _MARKER = "rows/_SUCCESS"
 
 # A row can be a whole block, so the writer must not wait for a hundred of them before it looks at its size.
-_PARQUET = {"compression": "zstd", "parquet.page.size.row.check.min": "2"}
+_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.page.size.row.check.min": "2"}
 
 # Once a table is written, nothing reads the shuffle files that led to it.
 _WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
+    no_dictionary = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "binary"}
     with session_settings(rows.sparkSession, _WHILE_WRITING):
-        rows.write.options(**_PARQUET).parquet(path)
+        rows.write.options(**_PARQUET, **no_dictionary).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
