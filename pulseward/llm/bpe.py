@@ -12,11 +12,17 @@ from pulseward.llm import arrays
 from pulseward.llm.bpe_vocabulary import Vocabulary
 from pulseward.llm.columns import texts
 from pulseward.llm.pretokens import WordCutter
+from pulseward.llm.staging import bound_arrow_batches
 
 # Each distinct word of a block is encoded once, so larger blocks trade memory for time.
 _BLOCK_BYTES = 4 << 20
 _WORD_BYTES_AT_ONCE = 1 << 17
 
+_ENCODED = "doc_id long, token_ids array<int>"
+_DECODED = f"{_ENCODED}, decoded string"
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id, token_ids`` for every row, as the tokenizers library gives them with nothing added.
@@ -24,17 +30,35 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The text of a special token becomes its id. Null and empty texts give an empty list. Rows are
     independent: repeated rows and null ids pass through, and an empty table stays empty.
     """
+    bound_arrow_batches(docs.sparkSession)
+    return texts(docs).mapInArrow(lambda batches: _encoded(batches, vocabulary), _ENCODED)
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id, token_ids, decoded`` for every row, special tokens included.
+
+    Null and unknown ids spell nothing, and a null list is empty. Bytes that are not UTF-8, as when
+    a list ends inside a character, become U+FFFD.
+    """
+    bound_arrow_batches(encoded.sparkSession)
+    rows = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
+    return rows.mapInArrow(lambda batches: _decoded(batches, vocabulary), _DECODED)
 
-    def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter = WordCutter(list(vocabulary.specials))
-        for block in arrays.text_blocks(batches, _BLOCK_BYTES):
-            words, words_per_text = cutter.cut(block["text"])
-            words = words.dictionary_encode()
-            tokens = _encode_words(words.dictionary, vocabulary).take(words.indices)
-            token_ids = pa.ListArray.from_arrays(tokens.offsets.take(arrays.offsets(words_per_text)), tokens.values)
-            yield pa.record_batch({"doc_id": block["doc_id"], "token_ids": token_ids})
 
-    return texts(docs).mapInArrow(encode_blocks, "doc_id long, token_ids array<int>")
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`decode` of `encode`, in one Python worker for each task where chaining them would take two."""
+    bound_arrow_batches(docs.sparkSession)
+    return texts(docs).mapInArrow(lambda batches: _decoded(_encoded(batches, vocabulary), vocabulary), _DECODED)
+
+
+def _encoded(batches: Batches, vocabulary: Vocabulary) -> Batches:
+    cutter = WordCutter(list(vocabulary.specials))
+    for block in arrays.text_blocks(batches, _BLOCK_BYTES):
+        words, words_per_text = cutter.cut(block["text"])
+        words = words.dictionary_encode()
+        tokens = _encode_words(words.dictionary, vocabulary).take(words.indices)
+        token_ids = pa.ListArray.from_arrays(tokens.offsets.take(arrays.offsets(words_per_text)), tokens.values)
+        yield pa.record_batch({"doc_id": block["doc_id"], "token_ids": token_ids})
 
 
 def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
@@ -53,23 +77,13 @@ def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return arrays.as_lists(tokens[starts], np.diff(np.searchsorted(starts, bounds)))
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id, token_ids, decoded`` for every row, special tokens included.
-
-    Null and unknown ids spell nothing, and a null list is empty. Bytes that are not UTF-8, as when
-    a list ends inside a character, become U+FFFD.
-    """
-
-    def decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch["token_ids"]).fill_null(0).to_numpy()
-            for rows in arrays.slices(lengths, _BLOCK_BYTES // 4):
-                ids = batch[rows]["token_ids"].flatten().fill_null(-1).to_numpy()
-                known = pa.array(ids, mask=(ids < 0) | (ids >= vocabulary.size))
-                data, bounds = arrays.from_strings(vocabulary.spellings.take(known))
-                spelled = arrays.as_strings(data, bounds[arrays.offsets(lengths[rows])]).to_pylist()
-                decoded = pa.array([text.decode(errors="replace") for text in spelled], pa.string())
-                yield batch[rows].append_column("decoded", decoded)
-
-    rows = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-    return rows.mapInArrow(decode_blocks, "doc_id long, token_ids array<int>, decoded string")
+def _decoded(batches: Batches, vocabulary: Vocabulary) -> Batches:
+    for batch in batches:
+        lengths = pc.list_value_length(batch["token_ids"]).fill_null(0).to_numpy()
+        for rows in arrays.slices(lengths, _BLOCK_BYTES // 16):
+            ids = batch[rows]["token_ids"].flatten().fill_null(-1).to_numpy()
+            known = pa.array(ids, mask=(ids < 0) | (ids >= vocabulary.size))
+            data, bounds = arrays.from_strings(vocabulary.spellings.take(known))
+            spelled = arrays.as_strings(data, bounds[arrays.offsets(lengths[rows])]).to_pylist()
+            decoded = pa.array([text.decode(errors="replace") for text in spelled], pa.string())
+            yield batch[rows].append_column("decoded", decoded)

@@ -167,8 +167,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests of its token ids and of the decoded text."""
-    vocabulary = byte_vocabulary(tokenizer_dir)
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return bpe.round_trip(_documents(spark, data_dir), byte_vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -12,6 +12,7 @@ from pulseward.sources.files import OwnFolder
 from pulseward.sources.workspace import new_folder, session_settings
 
 _MARKER = "rows/_SUCCESS"
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A row can be a whole block, so the writer must not wait for a hundred of them before it looks at its size.
 _PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.page.size.row.check.min": "2"}
@@ -20,6 +21,15 @@ _PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1",
 _WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 8 MiB, unless the session has chosen a size.
+
+    Each task keeps several copies of a batch outside the heap, and Spark's default allows 64 MiB.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "8m")
+
+
 def _write(rows: DataFrame, path: str) -> DataFrame:
     no_dictionary = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "binary"}
     with session_settings(rows.sparkSession, _WHILE_WRITING):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pulseward.llm import arrays
 from pulseward.llm.columns import texts
 from pulseward.llm.fitting import SampleBound, labelled_sample, minimise, sigmoid
+from pulseward.llm.staging import bound_arrow_batches
 from pulseward.llm.tagging import NO_FEATURE, OWN, Tagger, Tokens, fit_tagger
 
 _JUDGEMENT = "score double, toxic_tokens double, spans array<struct<start: int, end: int>>"
@@ -73,11 +74,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     exclusive. Null and empty texts have no span and the score of no evidence. Rows are independent:
     repeated rows and null ids pass through, and an empty table stays empty.
     """
+    bound_arrow_batches(docs.sparkSession)
     return texts(docs).select("doc_id", _judge(model)("text").alias("judged")).select("doc_id", "judged.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns, that score below the threshold."""
+    bound_arrow_batches(docs.sparkSession)
     return docs.where(_judge(model)(F.col("text").cast("string"))["score"] < threshold)
 
 
