@@ -60,9 +60,10 @@ def count_tokens(
     """``doc_id, n_bytes, n_tokens`` of each normalised text, by way of the table at ``cache``.
 
     Digests of the content and of the tokenizer are joined to the stored counts. One text of each
-    missing digest is encoded, and the new counts are appended. With no misses, texts are only
-    hashed and never shuffled. A cache has one writer at a time; a count stored twice does no harm.
-    The default normalisation only repairs broken UTF-8, so counts are those of the text as written.
+    missing digest is encoded, and the new counts are appended. Texts cross one shuffle at
+    most, and none if few of them miss or few do not. A cache has one writer at a time; a count stored
+    twice does no harm. The default normalisation only repairs broken UTF-8, so counts are those of
+    the text as written.
 
     Null and empty texts have 0 tokens. A repeated row repeats its result, a row without an id is
     left out, and an empty table gives an empty result.
@@ -71,17 +72,24 @@ def count_tokens(
     contents = identified_texts(docs).withColumn("text", normalise(F.col("text")))
     key = ["content_digest", "tokenizer_digest"]
     digests = [sha256(F.col("text")).alias("content_digest"), F.lit(counter.digest).alias("tokenizer_digest")]
+
+    def known() -> DataFrame:
+        return read_output(spark, cache, CACHE_SCHEMA).where(F.col("tokenizer_digest") == counter.digest)
+
     with Staging(spark) as staging:
         wanted = staging.table(contents.select("doc_id", F.octet_length("text").alias("n_bytes"), *digests))
         distinct = wanted.groupBy(*key).agg(F.min("doc_id").alias("doc_id"))
-        known = read_output(spark, cache, CACHE_SCHEMA).where(F.col("tokenizer_digest") == counter.digest)
-        misses = staging.table(distinct.join(known, key, "left_anti").select("doc_id"))
-        if not misses.isEmpty():
-            unseen = contents.join(misses, "doc_id", "left_semi").select("text", *digests)
-            _encode(unseen, counter).write.mode("append").partitionBy("tokenizer_digest").parquet(cache)
-
-        known = read_output(spark, cache, CACHE_SCHEMA).where(F.col("tokenizer_digest") == counter.digest)
-        counts = staging.table(known.join(distinct, key, "left_semi").dropDuplicates(key))
+        misses = staging.table(distinct.join(known(), key, "left_anti").select("doc_id"))
+        if missing := misses.count():
+            # Texts stay where they are while the ids can be broadcast, so the shorter list of ids is joined.
+            if 2 * missing <= wanted.count():
+                unseen = contents.join(misses, "doc_id", "left_semi")
+            else:
+                others = staging.table(wanted.select("doc_id").join(misses, "doc_id", "left_anti"))
+                unseen = contents.join(others, "doc_id", "left_anti")
+            _encode(unseen.select("text", *digests), counter).write.parquet(cache, "append", "tokenizer_digest")
+
+        counts = staging.table(known().join(distinct, key, "left_semi").dropDuplicates(key))
         result = wanted.join(counts, key).select("doc_id", F.col("n_bytes").cast("long"), "n_tokens")
         return stored(result, "token-counts")
 
