@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.llm import arrays
-from pulseward.llm.packed import Columns, by_shard, fields, pack, unpack
+from pulseward.llm.packed import Columns, by_shard, fields, pack, small_batches, unpack
 
 # What stands before a text, and the token that ends it. No word can hold white space.
 _MARKERS = ["<before text>", "<end of text>"]
 _BLOCK_BYTES = 6 << 20
-_TEXT_BYTES_PER_SHARD = 12 << 20
+_TEXT_BYTES_PER_SHARD = 6 << 20
+_NGRAMS_PER_BLOCK = 1 << 14
 
 
 def word_columns(order: int) -> list[str]:
@@ -62,9 +63,10 @@ def histories(tokens: Columns, order: int) -> list[np.ndarray]:
 
 
 def count_ngrams(docs: DataFrame, order: int) -> tuple[DataFrame, int]:
-    """Every distinct n-gram of the texts with its ``count``, and into how many blocks they are dealt.
+    """Every distinct n-gram of the texts with its ``count``, and into how many shards they are dealt.
 
-    A task counts a block of texts first, so a frequent n-gram leaves it as one entry.
+    A task counts a block of texts first, so a frequent n-gram leaves it as one entry. The counts come
+    in small blocks, since Spark copies a row many times; each goes by the key of its first n-gram.
     """
     names = word_columns(order)
     text_bytes = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
@@ -82,12 +84,14 @@ def count_ngrams(docs: DataFrame, order: int) -> tuple[DataFrame, int]:
         for block in arrays.text_blocks(batches, _BLOCK_BYTES):
             words = histories(tokenise(block["text"]), order)
             keys, ngrams = add_up(words, np.ones(len(words[0]), np.int8))
-            yield pa.record_batch(by_shard(keys, shards, ngrams))
+            yield from small_batches(by_shard(keys, shards, ngrams))
 
     def merge_shard(parts: pa.Table) -> pa.Table:
         columns = unpack(parts)
-        _, ngrams = add_up([columns[name] for name in names], columns["count"])
-        return pa.table({"block": parts["shard"][:1].cast(pa.int64())} | pack(ngrams))
+        keys, ngrams = add_up([columns[name] for name in names], columns["count"])
+        starts = np.arange(0, len(keys), _NGRAMS_PER_BLOCK)
+        blocks = {"block": keys[starts].view(np.int64)} | pack(ngrams, np.append(starts, len(keys)))
+        return pa.Table.from_batches(small_batches(blocks))
 
     ngram = fields([*names, "count"])
     parts = docs.mapInArrow(count_blocks, f"shard int, {ngram}")

@@ -21,6 +21,7 @@ Columns = dict[str, np.ndarray]
 # A column's name says what its numbers are.
 _TYPES = {r"key|hashes|w\d+": np.uint64, "codes": np.int32, "count|lengths|.*tables": np.int64, ".*": np.float32}
 _BATCHES_PER_BLOCK = 32
+_RETURNED_BYTES = 2 << 20
 
 
 def fields(names: Iterable[str]) -> str:
@@ -47,12 +48,24 @@ def unpack(rows: pa.Table | pa.RecordBatch) -> Columns:
     }
 
 
-def map_blocks(blocks: DataFrame, function: Callable[[int, Columns], dict], schema: str) -> DataFrame:
-    """Turn the number and the arrays of each ``block`` into the columns of new rows."""
+def small_batches(columns: dict) -> list[pa.RecordBatch]:
+    """The rows in batches that fit the JVM's pooled buffers, where one large batch would need memory of its own."""
+    rows = pa.record_batch(columns)
+    step = max(1, len(rows) * _RETURNED_BYTES // max(1, rows.nbytes))
+    return [rows[start : start + step] for start in range(0, max(1, len(rows)), step)]
+
+
+def map_blocks(
+    blocks: DataFrame, function: Callable[[int, Columns], dict], schema: str, join_bytes: int = 0
+) -> DataFrame:
+    """Turn the number and the arrays of each ``block`` into the columns of new rows.
+
+    Consecutive blocks are joined until they hold ``join_bytes``, and go by the number of the first.
+    """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _each_row(batches):
-            yield pa.record_batch(function(row["block"][0].as_py(), unpack(row)))
+        for rows in _joined(_each_row(batches), join_bytes):
+            yield from small_batches(function(rows["block"][0].as_py(), unpack(rows)))
 
     return blocks.mapInArrow(apply, schema)
 
@@ -95,13 +108,14 @@ def look_up(
             rows = in_wave(entries["key"])
             rows = rows[np.argsort(entries["key"][rows])]
             entries = {name: entries[name][rows] for name in ("key", *values)}
-            yield pa.record_batch(by_shard(entries["key"], shards, entries))
+            yield from small_batches(by_shard(entries["key"], shards, entries))
 
     def answer(questions: pa.Table, offered: pa.Table) -> pa.Table:
         entries, bounds = unpack(offered), arrays.offsets(pc.binary_length(questions["key"]).to_numpy() // 8)
         rows = pc.index_in(unpack(questions)["key"], pa.array(entries["key"])).fill_null(-1).to_numpy()
         found = {name: np.pad(entries[name], (0, 1))[rows] for name in values}
-        return pa.table({"block": questions["block"], "shard": questions["shard"]} | pack(found, bounds))
+        addresses = {name: questions[name].combine_chunks() for name in ("block", "shard")}
+        return pa.Table.from_batches(small_batches(addresses | pack(found, bounds)))
 
     asked = map_blocks(blocks, ask, "shard int, key binary, block long").groupBy("shard")
     known = table.mapInArrow(offer, f"shard int, {fields(['key', *values])}").groupBy("shard")
@@ -130,6 +144,18 @@ def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
 
 
+def _joined(rows: Iterator[pa.RecordBatch], enough_bytes: int) -> Iterator[pa.Table]:
+    run, size = [], 0
+    for row in rows:
+        run.append(row)
+        size += row.nbytes
+        if size >= enough_bytes:
+            yield pa.Table.from_batches(run)
+            run, size = [], 0
+    if run:
+        yield pa.Table.from_batches(run)
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     while several := list(islice(batches, _BATCHES_PER_BLOCK)):
         rows = pa.Table.from_batches(several)

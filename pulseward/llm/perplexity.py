@@ -15,7 +15,7 @@ from pulseward.llm.columns import texts
 from pulseward.llm.ngrams import histories, keys_of, token_blocks
 from pulseward.llm.packed import Columns, look_up, sorted_places, unpack
 from pulseward.llm.pitman_yor import LanguageModel, Settings, predictive
-from pulseward.llm.staging import Staging, stored
+from pulseward.llm.staging import Staging, bound_arrow_batches, stored
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _MIN_SHARDS_PER_WAVE = 16
@@ -49,6 +49,7 @@ def score_language(
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score_block(block, unpack(answers.sort_by("shard")), settings, roots)
 
+    bound_arrow_batches(docs.sparkSession)
     with Staging(docs.sparkSession) as staging:
         blocks = staging.table(token_blocks(texts(docs)))
         tokens = blocks.agg(F.sum("tokens")).first()[0] or 0

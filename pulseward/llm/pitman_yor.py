@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pulseward.llm.columns import texts
 from pulseward.llm.ngrams import key_column, word_columns
 from pulseward.llm.seating import Seating
-from pulseward.llm.staging import Staging, stored
+from pulseward.llm.staging import Staging, bound_arrow_batches, stored
 from pulseward.llm.top_level import TopLevel
 
 _TOTALS = ("count", "customers", "seated", "opened")
@@ -69,6 +69,7 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
     A null or empty text teaches its end token, and a repeated row counts again. Without any rows the
     model gives every text probability 1.
     """
+    bound_arrow_batches(docs.sparkSession)
     with Staging(docs.sparkSession) as staging:
         sampler = _Sampler(texts(docs), settings, staging)
         for sweep in range(settings.burn_in + settings.samples):

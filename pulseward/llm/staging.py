@@ -14,15 +14,21 @@ from pulseward.sources.workspace import new_folder, session_settings
 _MARKER = "rows/_SUCCESS"
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-# A row can be a whole block, so the writer must not wait for a hundred of them before it looks at its size.
-_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.page.size.row.check.min": "2"}
+_PARQUET = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # A row can be a whole block, so the writer must not wait for a hundred of them before it looks at its size.
+    "parquet.page.size.row.check.min": "2",
+    # A reader takes thousands of rows at once, which for such rows is their whole row group.
+    "parquet.block.size": str(8 << 20),
+}
 
 # Once a table is written, nothing reads the shuffle files that led to it.
 _WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def bound_arrow_batches(spark: SparkSession) -> None:
-    """Hand texts to Python in batches of 8 MiB, unless the session has chosen a size.
+    """Hand rows to Python in batches of 8 MiB, unless the session has chosen a size.
 
     Each task keeps several copies of a batch outside the heap, and Spark's default allows 64 MiB.
     """

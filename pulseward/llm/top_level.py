@@ -15,6 +15,9 @@ from pulseward.llm.packed import Columns, fields, look_up, map_blocks, pack, sor
 from pulseward.llm.seating import Seating
 from pulseward.llm.staging import Staging
 
+# The more dishes a task sums at once, the fewer sums it sends to the level below.
+_BYTES_AT_ONCE = 16 << 20
+
 
 class TopLevel:
     """All dishes with their counts, and apart those with several customers, as only these can be reseated."""
@@ -31,7 +34,7 @@ class TopLevel:
             none = np.zeros_like(shared["count"])
             return {"block": [block]} | pack(shared | {"tables": none, "kept_tables": none})
 
-        self._shared = staging.table(map_blocks(self._counts, shared_dishes, self._state))
+        self._shared = staging.table(map_blocks(self._counts, shared_dishes, self._state, _BYTES_AT_ONCE))
 
     def first_messages(self) -> DataFrame:
         """What all dishes add to the level below under a power-law seating, and how much of it never changes."""
@@ -45,7 +48,7 @@ class TopLevel:
             return _messages([dishes[word] for word in words], to_parent, to_restaurant)
 
         schema = f"{self._message}, lone_children long, seated long, opened long, lone_dishes long"
-        return map_blocks(self._counts, messages, schema)
+        return map_blocks(self._counts, messages, schema, _BYTES_AT_ONCE)
 
     def reseat(self, below: DataFrame, seed: int, is_kept: bool) -> DataFrame:
         """Draw a new seating, and return what the reseated dishes add to the level below.
