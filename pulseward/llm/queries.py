@@ -94,12 +94,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many secrets of each base kind it holds, and where all secrets lie.
 
-    ``spans`` lists ``kind:start:end`` by start, then by rule; for an assignment that is the span of
-    the value. ``base_sha256`` is the digest of that list for the base kinds alone.
+    ``spans`` lists ``kind:start:end`` by start, then by rule; an assignment spans its name and its
+    value. ``base_sha256`` is the digest of that list for the base kinds alone.
     """
-    docs = _documents(spark, data_dir)
+    docs, text_key = _documents(spark, data_dir), F.xxhash64("text")
+    row = F.struct("doc_id", "text_key").alias("row")
     span = F.struct("start", "rule_no", F.concat_ws(":", "kind", "start", "end").alias("label"))
-    found = find_secrets(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("found"))
+    found = find_secrets(docs, text_key=text_key).groupBy(row).agg(F.sort_array(F.collect_list(span)).alias("found"))
 
     def spans_of(*rule_numbers: int) -> Column:
         return F.filter("found", lambda span: span["rule_no"].isin(*rule_numbers))
@@ -108,7 +109,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.array_size(spans_of(number)), F.lit(0)).cast("long").alias(f"n_{rule.kind}")
         for number, rule in enumerate(BASE_RULES)
     ]
-    return docs.join(found, "doc_id", "left").select(
+    rows = docs.withColumn("text_key", text_key).select("doc_id", row)
+    return rows.join(found, "row", "left").select(
         "doc_id",
         *counts,
         F.sha2(F.concat_ws(",", spans_of(*range(len(BASE_RULES)))["label"]), 256).alias("base_sha256"),

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseward.llm.columns import identified_texts
+from pulseward.llm.columns import texts
 from pulseward.llm.staging import stored
 from pulseward.llm.trigram_index import EVERYTHING, bit_of, search, segment_of, trigram_index, trigram_query
 
@@ -17,13 +17,15 @@ class SecretRule:
     """A kind of secret, as a pattern in the syntax that Java and Python share.
 
     The secret is the capture ``group``, which must end the match; put what follows in a lookahead.
-    A match whose secret is shorter than ``min_length`` uses up its text but is not reported.
+    A match whose secret is shorter than ``min_length`` uses up its text but is not reported. The
+    reported span is the secret's, or with ``whole_match`` that of the match around it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def __post_init__(self):
         if re.match(self.pattern, ""):
@@ -36,6 +38,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
+        whole_match=True,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", r"[0-9a-f]{16,}"),
@@ -54,7 +57,10 @@ STANDARD_RULES = BASE_RULES + FORMAT_RULES
 
 
 def find_secrets(
-    docs: DataFrame, rules: Sequence[SecretRule] = STANDARD_RULES, index: DataFrame | None = None
+    docs: DataFrame,
+    rules: Sequence[SecretRule] = STANDARD_RULES,
+    index: DataFrame | None = None,
+    text_key: Column | None = None,
 ) -> DataFrame:
     """One row per secret: ``doc_id, kind, rule_no, start, end``, in code points from 0, end exclusive.
 
@@ -64,10 +70,16 @@ def find_secrets(
 
     Matches of one rule are leftmost and do not overlap; those of different rules may. Null and
     empty texts have none. A repeated row is reported once, and a row without an id not at all.
+    Where ids can be shared or missing, pass ``text_key``, an expression of ``text`` such as its hash.
+    It is returned after ``doc_id`` to tell the rows apart, and rows without an id are then scanned too.
     """
     if not rules:
         raise ValueError("at least one rule is needed")
-    rows = identified_texts(docs)
+    has_id = F.col("doc_id").isNotNull()
+    if text_key is None:
+        rows, identity = texts(docs).where(has_id).withColumn("text_key", F.xxhash64("text")), ["doc_id"]
+    else:
+        rows, identity = texts(docs).withColumn("text_key", text_key), ["doc_id", "text_key"]
     queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern)) != EVERYTHING}
     is_candidate = dict.fromkeys(rules, F.lit(True))
     if queries:
@@ -75,25 +87,26 @@ def find_secrets(
         rows = rows.withColumn("segment", segment_of(F.col("doc_id")))
         rows = rows.join(stored(found, "secret-candidates"), "segment", "left")
         for number, rule in enumerate(queries):
-            is_candidate[rule] = F.col("candidates")[number].bitwiseAND(bit_of(F.col("doc_id"))) != 0
+            is_candidate[rule] = ~has_id | (F.col("candidates")[number].bitwiseAND(bit_of(F.col("doc_id"))) != 0)
 
     matches = F.array(*(F.when(is_candidate[rule], _match_lengths(rule)) for rule in rules))
     lengths = (
-        rows.select("doc_id", F.posexplode(matches).alias("rule_no", "matches"))
-        .select("doc_id", "rule_no", F.posexplode("matches").alias("match_no", "lengths"))
-        .select("doc_id", "rule_no", "match_no", "lengths.*")
+        rows.select("doc_id", "text_key", F.posexplode(matches).alias("rule_no", "matches"))
+        .select("doc_id", "text_key", "rule_no", F.posexplode("matches").alias("match_no", "lengths"))
+        .select("doc_id", "text_key", "rule_no", "match_no", "lengths.*")
         .distinct()
     )
-    in_order = Window.partitionBy("doc_id", "rule_no").orderBy("match_no")
+    in_order = Window.partitionBy("doc_id", "text_key", "rule_no").orderBy("match_no")
     rule_no = F.col("rule_no")
+    is_whole = F.lit([rule.whole_match for rule in rules])[rule_no]
     return (
         lengths.withColumn("end", F.sum(F.col("gap") + F.col("match")).over(in_order))
         .where(F.col("secret") >= F.lit([rule.min_length for rule in rules])[rule_no])
         .select(
-            "doc_id",
+            *identity,
             F.lit([rule.kind for rule in rules])[rule_no].alias("kind"),
             "rule_no",
-            (F.col("end") - F.col("secret")).alias("start"),
+            (F.col("end") - F.when(is_whole, F.col("match")).otherwise(F.col("secret"))).alias("start"),
             "end",
         )
     )
