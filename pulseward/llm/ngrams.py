@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseward.llm import arrays
-from pulseward.llm.packed import Columns, by_shard, fields, pack, small_batches, unpack
+from pulseward.llm.packed import Columns, Distinct, by_shard, fields, joined, map_tasks, pack, unpack
 
 # What stands before a text, and the token that ends it. No word can hold white space.
 _MARKERS = ["<before text>", "<end of text>"]
-_BLOCK_BYTES = 6 << 20
-_TEXT_BYTES_PER_SHARD = 6 << 20
+# A little more than an Arrow batch of 8 MiB, so that none is cut into a block and a remnant.
+_BLOCK_BYTES = 9 << 20
+_TEXT_BYTES_PER_SHARD = 12 << 20
 _NGRAMS_PER_BLOCK = 1 << 14
 
 
@@ -27,6 +28,11 @@ def word_columns(order: int) -> list[str]:
     return [f"w{back}" for back in range(order)]
 
 
+def ngrams_per_row() -> int:
+    """Sorted n-grams are stored in small rows, since Spark copies a row many times."""
+    return _NGRAMS_PER_BLOCK
+
+
 def key_column(order: int) -> Column:
     """One key for an n-gram: each word's hash, rotated by its distance, all combined by exclusive or."""
     key = F.col("w0")
@@ -62,49 +68,51 @@ def histories(tokens: Columns, order: int) -> list[np.ndarray]:
     return words
 
 
-def count_ngrams(docs: DataFrame, order: int) -> tuple[DataFrame, int]:
-    """Every distinct n-gram of the texts with its ``count``, and into how many shards they are dealt.
+def count_in_blocks(docs: DataFrame, order: int) -> tuple[DataFrame, int]:
+    """How often each block of texts has ``seen`` its n-grams, packed by ``shard``, and the number of shards.
 
-    A task counts a block of texts first, so a frequent n-gram leaves it as one entry. The counts come
-    in small blocks, since Spark copies a row many times; each goes by the key of its first n-gram.
+    A frequent n-gram thus leaves a block as one entry.
     """
     names = word_columns(order)
     text_bytes = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     shards = math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD)
 
-    def add_up(words: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, Columns]:
-        keys = keys_of(words)
-        by_key = np.argsort(keys)
-        keys = keys[by_key]
-        firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        distinct = {name: word[by_key[firsts]] for name, word in zip(names, words, strict=True)}
-        return keys[firsts], distinct | {"count": np.add.reduceat(counts[by_key], firsts, dtype=np.int64)}
-
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in arrays.text_blocks(batches, _BLOCK_BYTES):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for block in _text_blocks(batches):
             words = histories(tokenise(block["text"]), order)
-            keys, ngrams = add_up(words, np.ones(len(words[0]), np.int8))
-            yield from small_batches(by_shard(keys, shards, ngrams))
+            distinct = Distinct(keys_of(words))
+            examples = distinct.examples()
+            ngrams = {name: word.take(examples) for name, word in zip(names, words, strict=True)}
+            yield by_shard(distinct.keys, shards, ngrams | {"seen": distinct.counts()})
 
-    def merge_shard(parts: pa.Table) -> pa.Table:
-        columns = unpack(parts)
-        keys, ngrams = add_up([columns[name] for name in names], columns["count"])
-        starts = np.arange(0, len(keys), _NGRAMS_PER_BLOCK)
-        blocks = {"block": keys[starts].view(np.int64)} | pack(ngrams, np.append(starts, len(keys)))
-        return pa.Table.from_batches(small_batches(blocks))
+    return map_tasks(docs, count, f"shard int, {fields([*names, 'seen'])}"), shards
 
-    ngram = fields([*names, "count"])
-    parts = docs.mapInArrow(count_blocks, f"shard int, {ngram}")
-    return parts.groupBy("shard").applyInArrow(merge_shard, f"block long, {ngram}"), shards
+
+def add_up(rows: pa.Table, words: Sequence[str]) -> tuple[np.ndarray, Columns]:
+    """The sorted keys of the rows' distinct n-grams; their words, and the sums of all other packed columns."""
+    columns, sizes = unpack(rows), pc.binary_length(rows["w0"]).to_numpy() // 8
+    distinct = Distinct(keys_of([columns[word] for word in words]))
+    examples, places = distinct.examples(), distinct.places()
+    sums = {word: columns.pop(word).take(examples) for word in words}
+    for name, amounts in columns.items():
+        given = np.repeat(rows[name].is_valid().to_numpy(), sizes) if rows[name].null_count else slice(None)
+        sums[name] = np.bincount(places[given], amounts, len(examples)).astype(np.int64)
+    return distinct.keys, sums
 
 
 def token_blocks(docs: DataFrame) -> DataFrame:
     """The tokenised texts, a row per block. Block numbers are arbitrary, so store the rows before using them."""
 
     def tokenise_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in arrays.text_blocks(batches, _BLOCK_BYTES):
+        for block in _text_blocks(batches):
             tokens, doc_ids = tokenise(block["text"]), arrays.as_lists(block["doc_id"], np.array([len(block)]))
             yield pa.record_batch({"doc_ids": doc_ids, "tokens": [len(tokens["codes"])]} | pack(tokens))
 
     schema = f"doc_ids array<long>, tokens long, {fields(['hashes', 'codes', 'lengths'])}"
     return docs.mapInArrow(tokenise_blocks, schema).withColumn("block", F.monotonically_increasing_id())
+
+
+def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bounded blocks. Each sends a row to every shard, so the small batches of short texts are joined first."""
+    for rows in joined(batches, _BLOCK_BYTES * 2 // 3):
+        yield from arrays.text_blocks(rows.combine_chunks().to_batches(), _BLOCK_BYTES)

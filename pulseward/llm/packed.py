@@ -7,23 +7,71 @@ array. Spark stores and shuffles the blocks, and tasks work on them with NumPy.
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pulseward.llm import arrays
 
 Columns = dict[str, np.ndarray]
 
+# The leading 32 bits of a row's least and greatest key, and how many keys it has.
+RANGE = "low long, high long, size long"
+QUESTION = "block long, shard int, key binary"
+
 # A column's name says what its numbers are.
-_TYPES = {r"key|hashes|w\d+": np.uint64, "codes": np.int32, "count|lengths|.*tables": np.int64, ".*": np.float32}
-_BATCHES_PER_BLOCK = 32
+_TYPES = {
+    r"key|hashes|w\d+": np.uint64,
+    "codes|parent|restaurant|seen|lone_.*": np.int32,
+    "count|lengths|.*tables|sum_.*": np.int64,
+    ".*": np.float32,
+}
+_OFFERED_BYTES = 16 << 20
+_PART_BYTES = 256 << 10
 _RETURNED_BYTES = 2 << 20
 
 
+class Distinct:
+    """The distinct ``keys`` among some hashes, in order."""
+
+    def __init__(self, hashes: np.ndarray):
+        # With its position in place of its last bits, a hash is sorted several times faster than by argsort.
+        last_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+        order = hashes & ~last_bits
+        order |= np.arange(len(hashes), dtype=np.uint64)
+        order.sort()
+        order &= last_bits
+        self._order = order.view(np.int64)
+        in_order = hashes.take(self._order)
+        if (in_order[1:] < in_order[:-1]).any():
+            by_all_bits = np.argsort(in_order, kind="stable")
+            self._order, in_order = self._order.take(by_all_bits), in_order.take(by_all_bits)
+        self._starts = _run_starts(in_order)
+        self.keys = in_order.take(self._starts)
+
+    def counts(self) -> np.ndarray:
+        """How often each key occurs."""
+        return np.diff(self._starts, append=len(self._order))
+
+    def examples(self) -> np.ndarray:
+        """For each key, a position among the hashes that has it."""
+        return self._order.take(self._starts)
+
+    def places(self) -> np.ndarray:
+        """For each hash, its position among the keys."""
+        steps, places = np.zeros(len(self._order), np.int32), np.empty(len(self._order), np.int32)
+        steps[self._starts[1:]] = 1
+        places[self._order] = np.cumsum(steps, out=steps)
+        return places
+
+
 def fields(names: Iterable[str]) -> str:
     """Packed columns of these names, as part of a schema."""
     return ", ".join(f"{name} binary" for name in names)
@@ -39,7 +87,7 @@ def pack(columns: Columns, bounds: np.ndarray | None = None) -> dict[str, pa.Arr
 
 
 def unpack(rows: pa.Table | pa.RecordBatch) -> Columns:
-    """The packed columns, each as one array over all the rows."""
+    """The packed columns, each as one array over all the rows that have it."""
     table = pa.table(rows)
     return {
         name: np.require(arrays.from_strings(column.combine_chunks())[0].view(_type_of(name)), requirements="A")
@@ -55,108 +103,164 @@ def small_batches(columns: dict) -> list[pa.RecordBatch]:
     return [rows[start : start + step] for start in range(0, max(1, len(rows)), step)]
 
 
-def map_blocks(
-    blocks: DataFrame, function: Callable[[int, Columns], dict], schema: str, join_bytes: int = 0
-) -> DataFrame:
-    """Turn the number and the arrays of each ``block`` into the columns of new rows.
+def joined(batches: Iterable[pa.RecordBatch], enough_bytes: int) -> Iterator[pa.Table]:
+    """Consecutive batches, put together until they hold so many bytes."""
+    run, size = [], 0
+    for batch in batches:
+        run.append(batch)
+        size += batch.nbytes
+        if size >= enough_bytes:
+            yield pa.Table.from_batches(run)
+            run, size = [], 0
+    if run:
+        yield pa.Table.from_batches(run)
 
-    Consecutive blocks are joined until they hold ``join_bytes``, and go by the number of the first.
-    """
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _joined(_each_row(batches), join_bytes):
-            yield from small_batches(function(rows["block"][0].as_py(), unpack(rows)))
+def by_shard(sorted_keys: np.ndarray, shards: int, columns: Columns) -> dict:
+    """Arrays that run parallel to the keys, as a row for each ``shard`` that has any, with its ``size``."""
+    starts = np.searchsorted(sorted_keys, _shard_start(np.arange(shards), shards).astype(np.uint64) << 32)
+    sizes = np.diff(starts, append=len(sorted_keys))
+    present = np.flatnonzero(sizes)
+    return {"shard": present, "size": sizes[present]} | pack(columns, arrays.offsets(sizes[present]))
 
-    return blocks.mapInArrow(apply, schema)
 
+def by_range(keys: np.ndarray, keys_per_row: int, columns: Columns) -> dict:
+    """Arrays that run parallel to the keys, as rows with their `RANGE`, which is narrow if the keys are sorted."""
+    bounds, leading = np.append(np.arange(0, len(keys), keys_per_row), len(keys)), keys >> 32
+    low, high = np.minimum.reduceat(leading, bounds[:-1]), np.maximum.reduceat(leading, bounds[:-1])
+    return {"low": low, "high": high, "size": np.diff(bounds)} | pack(columns, bounds)
 
-def by_shard(sorted_keys: np.ndarray, shards: int, columns: Columns) -> dict:
-    """Arrays that run parallel to the keys, as a row for each ``shard`` that has any."""
-    present, lengths = np.unique(_shard_of(sorted_keys, shards), return_counts=True)
-    return {"shard": present} | pack(columns, arrays.offsets(lengths))
 
+def in_parts(columns: Columns) -> dict:
+    """Arrays of any lengths as small rows, numbered by ``part``, since Spark copies a row many times."""
+    parts = 1 + sum(values.nbytes for values in columns.values()) // _PART_BYTES
+    rows = {"part": np.arange(parts)}
+    for name, values in columns.items():
+        rows |= pack({name: values}, np.arange(parts + 1) * len(values) // parts)
+    return rows
 
-def look_up(
-    blocks: DataFrame,
-    keys_in: Callable[[Columns], np.ndarray],
-    table: DataFrame,
-    shards: int,
-    wave: range | None = None,
+
+def map_tasks(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str
 ) -> DataFrame:
-    """Join each block's distinct keys to the ``key`` of a plain or packed table, in all shards or a wave of them.
+    """Turn a task's batches into the columns of new rows. A single value fills its column; a missing one is null."""
+    wanted = to_arrow_schema(StructType.fromDDL(schema))
 
-    The result has ``block, shard`` and the table's other columns, packed, with 0 for an absent key.
-    In the order of their shards they follow the block's sorted distinct keys, so no key has to travel
-    back; see `sorted_places`. However frequent a key is, a block asks for it once.
-    """
-    values, is_packed = table.drop("key").columns, dict(table.dtypes)["key"] == "binary"
-    wave = wave or range(shards)
-
-    def in_wave(keys: np.ndarray) -> np.ndarray:
-        shard = _shard_of(keys, shards)
-        return np.flatnonzero((shard >= wave.start) & (shard < wave.stop))
-
-    def ask(block: int, columns: Columns) -> dict:
-        keys = keys_in(columns).ravel()
-        keys = np.sort(keys[in_wave(keys)])
-        keys = np.delete(keys, np.flatnonzero(keys[1:] == keys[:-1]))
-        questions = by_shard(keys, shards, {"key": keys})
-        return questions | {"block": np.full(len(questions["shard"]), block)}
-
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in map(unpack, _each_row(batches)) if is_packed else _gathered(batches):
-            rows = in_wave(entries["key"])
-            rows = rows[np.argsort(entries["key"][rows])]
-            entries = {name: entries[name][rows] for name in ("key", *values)}
-            yield from small_batches(by_shard(entries["key"], shards, entries))
-
-    def answer(questions: pa.Table, offered: pa.Table) -> pa.Table:
-        entries, bounds = unpack(offered), arrays.offsets(pc.binary_length(questions["key"]).to_numpy() // 8)
-        rows = pc.index_in(unpack(questions)["key"], pa.array(entries["key"])).fill_null(-1).to_numpy()
-        found = {name: np.pad(entries[name], (0, 1))[rows] for name in values}
-        addresses = {name: questions[name].combine_chunks() for name in ("block", "shard")}
-        return pa.Table.from_batches(small_batches(addresses | pack(found, bounds)))
-
-    asked = map_blocks(blocks, ask, "shard int, key binary, block long").groupBy("shard")
-    known = table.mapInArrow(offer, f"shard int, {fields(['key', *values])}").groupBy("shard")
-    return asked.cogroup(known).applyInArrow(answer, f"block long, shard int, {fields(values)}")
-
-
-def sorted_places(keys: np.ndarray) -> np.ndarray:
-    """Where each key's values lie in what `look_up` found for its block."""
-    order = np.argsort(keys, axis=None)
-    in_order = keys.ravel()[order]
-    places = np.zeros(keys.size, np.int32)
-    places[order[1:]] = np.cumsum(in_order[1:] != in_order[:-1])
-    return places.reshape(keys.shape)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in function(batches):
+            given = pa.record_batch({name: values for name, values in columns.items() if not np.isscalar(values)})
+            whole = {
+                field.name: given[field.name].cast(field.type)
+                if field.name in given.column_names
+                else pa.repeat(pa.scalar(columns.get(field.name), field.type), len(given))
+                for field in wanted
+            }
+            if len(given):
+                yield from small_batches(whole)
+
+    return rows.mapInArrow(apply, schema)
+
+
+def map_groups(
+    rows: DataFrame, by: str, tasks: int, function: Callable[[pa.Table], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Deal rows to tasks by the remainder of a number, and turn all rows of a task at once into new ones."""
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterable[dict]:
+        held = list(batches)
+        return function(pa.Table.from_batches(held)) if held else ()
 
-def _type_of(name: str) -> type:
-    return next(kind for names, kind in _TYPES.items() if re.fullmatch(names, name))
+    return map_tasks(rows.repartitionById(tasks, F.col(by).cast("int")), apply, schema)
 
 
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+def shard_column(leading_bits: str, shards: int) -> Column:
     """Shards are equal ranges of the keys."""
-    return ((keys >> 32) * np.uint64(shards) >> 32).astype(np.int32)
+    return F.shiftright(F.col(leading_bits) * shards, 32).cast("int")
 
 
-def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+def ask(blocks: DataFrame, keys_in: Callable[[Columns], np.ndarray], shards: int, wave: range) -> DataFrame:
+    """A `QUESTION` from each block to each shard of a wave. However frequent a key is, a block asks for it once."""
+    least, greatest = _shard_start(wave.start, shards) << 32, (_shard_start(wave.stop, shards) << 32) - 1
 
+    def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for row, block in enumerate(batch["block"].to_pylist()):
+                keys = keys_in(unpack(batch[row : row + 1]))
+                keys = keys.compress((keys >= least) & (keys <= greatest))
+                keys.sort()
+                keys = keys.take(_run_starts(keys))
+                yield by_shard(keys, shards, {"key": keys}) | {"block": block}
 
-def _joined(rows: Iterator[pa.RecordBatch], enough_bytes: int) -> Iterator[pa.Table]:
-    run, size = [], 0
-    for row in rows:
-        run.append(row)
-        size += row.nbytes
-        if size >= enough_bytes:
-            yield pa.Table.from_batches(run)
-            run, size = [], 0
-    if run:
-        yield pa.Table.from_batches(run)
+    return map_tasks(blocks, questions, QUESTION)
+
+
+def offer_rows(table: DataFrame, shards: int) -> DataFrame:
+    """A plain table of numbers, packed by the ``shard`` of its ``key``."""
+    names = table.columns
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for rows in joined(batches, _OFFERED_BYTES):
+            columns = {name: rows[name].to_numpy().astype(_type_of(name)) for name in names}
+            distinct = Distinct(columns["key"])
+            order = distinct.examples()
+            yield by_shard(distinct.keys, shards, {name: values.take(order) for name, values in columns.items()})
+
+    return map_tasks(table, entries, f"shard int, {fields(names)}")
+
+
+def offer_ranges(table: DataFrame, shards: int, wave: range) -> DataFrame:
+    """Rows packed by `by_range`, once for each ``shard`` of a wave that their keys reach into."""
+    start, stop = _shard_start(wave.start, shards), _shard_start(wave.stop, shards)
+    return (
+        table.where((F.col("high") >= start) & (F.col("low") < stop))
+        .withColumn("shard", F.explode(F.sequence(shard_column("low", shards), shard_column("high", shards))))
+        .where(F.col("shard").between(wave.start, wave.stop - 1))
+        .drop("low", "high", "size")
+    )
+
+
+def look_up(questions: DataFrame, offered: DataFrame, tasks: int) -> DataFrame:
+    """Join the keys that blocks ask for to the offered ones. A task holds its entries while questions stream by.
+
+    The result has ``block, part`` and the offered values, packed, with 0 for an absent key. In the
+    order of their parts they follow the block's `Distinct` keys, so no key has to travel back.
+    """
+    names = offered.drop("shard", "key").columns
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        held = []
+        for batch in batches:
+            held.append(batch[: batch["block"].null_count])
+            if len(first_questions := batch[len(held[-1]) :]):
+                break
+        else:
+            return
+        entries = unpack(pa.Table.from_batches(held))
+        held.clear()
+        index = pd.Index(entries["key"])
+        rows = slice(None) if index.is_unique else ~index.duplicated()
+        index, values = index.unique(), {name: np.pad(entries.pop(name)[rows], (0, 1)) for name in names}
+        for asked in chain([first_questions], batches):
+            found = index.get_indexer(unpack(asked.select(["key"]))["key"])
+            bounds = arrays.offsets(pc.binary_length(asked["key"]).to_numpy() // 8)
+            addresses = {"block": asked["block"], "part": asked["shard"]}
+            yield addresses | pack({name: column.take(found) for name, column in values.items()}, bounds)
+
+    both = offered.unionByName(questions, allowMissingColumns=True).repartitionById(tasks, "shard")
+    entries_first = both.sortWithinPartitions(F.asc_nulls_first("block"))
+    return map_tasks(entries_first, answer, f"block long, part int, {fields(names)}")
+
+
+def _type_of(name: str) -> type:
+    return next(kind for names, kind in _TYPES.items() if re.fullmatch(names, name))
+
+
+def _shard_start(shard, shards: int):
+    """The least leading bits that `shard_column` gives to a shard, for a number or an array."""
+    return ((shard << 32) + shards - 1) // shards
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    while several := list(islice(batches, _BATCHES_PER_BLOCK)):
-        rows = pa.Table.from_batches(several)
-        yield {name: rows[name].to_numpy().astype(_type_of(name)) for name in rows.column_names}
+def _run_starts(sorted_keys: np.ndarray) -> np.ndarray:
+    is_new = np.ones(len(sorted_keys), bool)
+    np.not_equal(sorted_keys[1:], sorted_keys[:-1], out=is_new[1:])
+    return np.flatnonzero(is_new)

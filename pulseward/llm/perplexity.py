@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 from pulseward.llm import arrays
 from pulseward.llm.columns import texts
 from pulseward.llm.ngrams import histories, keys_of, token_blocks
-from pulseward.llm.packed import Columns, look_up, sorted_places, unpack
+from pulseward.llm.packed import Columns, Distinct, ask, look_up, offer_ranges, offer_rows, unpack
 from pulseward.llm.pitman_yor import LanguageModel, Settings, predictive
 from pulseward.llm.staging import Staging, bound_arrow_batches, stored
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-_MIN_SHARDS_PER_WAVE = 16
+_MIN_SHARDS_PER_WAVE = 4
+# In units of one of the longest n-grams: the room that a shorter one takes, and the work that a token gives.
+_LOWER_ENTRY, _TOP_QUESTION, _LOWER_QUESTION = 4, 1 / 4, 1 / 16
 _TOKENS_AT_ONCE = 1 << 13
 
 
 def score_language(
-    docs: DataFrame, model: LanguageModel, tokens_per_shard: int = 1_000_000, max_waves: int = 3
+    docs: DataFrame, model: LanguageModel, ngrams_per_shard: int = 1_000_000, max_waves: int = 3
 ) -> DataFrame:
     """Score every whole text: its lower-cased words between ASCII white space, then an end token.
 
@@ -33,7 +35,7 @@ def score_language(
 
     Each block of documents asks once for each of its distinct n-grams. The two largest shuffles
     run in up to ``max_waves`` parts, which divides the disk that they need. Neither that nor
-    ``tokens_per_shard`` changes a score.
+    ``ngrams_per_shard``, the share of the model that a task holds, changes a score.
 
     A null or empty text is its end token alone. Rows are independent: repeated rows and null ids pass
     through, and an empty table stays empty.
@@ -44,66 +46,90 @@ def score_language(
         return keys_of(histories(tokens, settings.order))
 
     def lower_keys(tokens: Columns) -> np.ndarray:
-        return _lower_keys(histories(tokens, settings.order)).ravel()
+        return _lower_keys(tokens, settings.order)
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(block, unpack(answers.sort_by("shard")), settings, roots)
+        return _score_block(block, unpack(answers.sort_by("part")), settings, roots)
 
     bound_arrow_batches(docs.sparkSession)
     with Staging(docs.sparkSession) as staging:
         blocks = staging.table(token_blocks(texts(docs)))
-        tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
-        shards = max(math.ceil((tokens + roots[0].tokens) / tokens_per_shard), 1)
+        tokens = blocks.agg(F.sum("tokens")).first()[0] or 1
+        ngrams = model.top.agg(F.sum("size")).first()[0] or 0
+        shards = math.ceil(max(ngrams, tokens * _TOP_QUESTION) / ngrams_per_shard)
         waves = max(1, min(max_waves, shards // _MIN_SHARDS_PER_WAVE))
-        answers = staging.table(look_up(blocks, lower_keys, model.lower, shards))
+        weights = []
         for first, stop in pairwise(shards * wave // waves for wave in range(waves + 1)):
-            found = staging.table(look_up(blocks, top_keys, model.top, shards, range(first, stop)))
-            answers = answers.unionByName(found, allowMissingColumns=True)
-
+            wave = range(first, stop)
+            found = look_up(ask(blocks, top_keys, shards, wave), offer_ranges(model.top, shards, wave), len(wave))
+            weights.append(staging.table(found))
+
+        shards = math.ceil(max(model.lower.count() * _LOWER_ENTRY, tokens * _LOWER_QUESTION) / ngrams_per_shard)
+        lower, bounds = offer_rows(model.lower, shards), []
+        if waves > 1:
+            lower = staging.table(lower)
+            shares = [wave / waves for wave in range(1, waves)]
+            bounds = blocks.agg(F.percentile_approx("block", shares)).first()[0] or []
+        askers = blocks.select("block", "hashes") if settings.order == 2 else blocks
         parts = []
-        for wave in range(waves):
-            in_wave = F.pmod(F.xxhash64("block"), waves) == wave
-            informed = blocks.where(in_wave).groupBy("block").cogroup(answers.where(in_wave).groupBy("block"))
+        # Ranges of blocks, so that each wave reads only its own share of the stored tables.
+        for after, last in pairwise([-1, *sorted(set(bounds)), 2**63 - 1]):
+            in_wave = F.col("block").between(after + 1, last)
+            answers = look_up(ask(askers.where(in_wave), lower_keys, shards, range(shards)), lower, shards)
+            answers = answers.unionByName(reduce(DataFrame.union, weights).where(in_wave), allowMissingColumns=True)
+            informed = blocks.where(in_wave).groupBy("block").cogroup(answers.groupBy("block"))
             parts.append(stored(informed.applyInArrow(score_block, _SCORES), "perplexity"))
     return reduce(DataFrame.union, parts).withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _lower_keys(words: list[np.ndarray]) -> np.ndarray:
-    """A row for each level below the top: the context of a text's first token, then every token's n-gram."""
-    levels = range(1, len(words))
-    return np.array([np.append(keys_of([words[1][:1]] * level), keys_of(words[:level])) for level in levels])
+def _lower_keys(tokens: Columns, order: int) -> np.ndarray:
+    """The distinct words; then for each longer level below the top, a text's first context and every n-gram."""
+    keys = [tokens["hashes"]]
+    for level in range(2, order):
+        keys += [keys_of([tokens["hashes"][:1]] * level), keys_of(histories(tokens, level))]
+    return np.concatenate(keys)
 
 
 def _score_block(block: pa.Table, answers: Columns, settings: Settings, roots: tuple[Row, ...]) -> pa.Table:
     tokens = unpack(block)
-    words, lengths = histories(tokens, settings.order), tokens["lengths"]
-    top_weight = answers["weight"].take(sorted_places(keys_of(words)))
-    places = sorted_places(_lower_keys(words))
+    codes, lengths = tokens["codes"].astype(np.intp), tokens["lengths"]
+    top_weight = answers["weight"].take(Distinct(keys_of(histories(tokens, settings.order))).places())
+    places = Distinct(_lower_keys(tokens, settings.order)).places()
+    starts = range(len(tokens["hashes"]), len(places), len(codes) + 1)
+    dishes = [codes, *(start + 1 + np.arange(len(codes)) for start in starts)]
     # A token's context is the n-gram of the token before, except at the start of a text.
-    dishes, contexts = places[:, 1:], places[:, :-1].copy()
-    contexts[:, arrays.offsets(lengths)[:-1]] = places[:, :1]
-
-    samples = range(len(roots))
-    as_dish = np.column_stack([answers[f"weight_{i}"] for i in samples])
-    as_restaurant = np.column_stack([answers[f"{total}_{i}"] for total in ("seated", "opened") for i in samples])
-    in_root = np.array([(root.seated, root.opened) for root in roots]).T
-    average = np.empty(len(top_weight))
-    for start in range(0, len(average), _TOKENS_AT_ONCE):
+    contexts = [np.roll(level, 1) for level in dishes]
+    for level, start in zip(contexts, [0, *starts], strict=True):
+        level[arrays.offsets(lengths)[:-1]] = start
+
+    def per_ngram(per_sample: np.ndarray) -> np.ndarray:
+        return per_sample.T.take(places, axis=0)
+
+    weight, seated, opened = (
+        np.array([answers[f"{name}_{i}"] for i in range(len(roots))], float) for name in ("weight", "seated", "opened")
+    )
+    in_root = np.array([(root.seated, root.opened) for root in roots]).T[:, :, None]
+    unigram = per_ngram(predictive(weight, *in_root, 1 / (roots[0].vocabulary + 1), settings))
+    # A probability is linear in the dish's weight and in the parent's probability, with these two factors.
+    share, backoff = 1 / (settings.strength + seated), per_ngram(predictive(0, seated, opened, 1, settings))
+    total = top_weight * share.sum(axis=0).take(places).take(contexts[-1])
+    if settings.order > 2:
+        weight, share = per_ngram(weight), per_ngram(share)
+    for start in range(0, len(codes), _TOKENS_AT_ONCE):
         part = slice(start, start + _TOKENS_AT_ONCE)
-        weights = [*as_dish.take(dishes[:, part], axis=0), top_weight[part, None]]
-        probability = predictive(weights[0], *in_root, 1 / (roots[0].vocabulary + 1), settings)
-        for weight, totals in zip(weights[1:], as_restaurant.take(contexts[:, part], axis=0), strict=True):
-            probability = predictive(weight, *np.hsplit(totals.astype(float), 2), probability, settings)
-        average[part] = probability @ np.full(len(roots), 1 / len(roots))
-
-    counts = answers["count"].take(dishes[0])
-    base = (counts + 0.5) / (roots[0].tokens + 0.5 * (roots[0].vocabulary + 1))
+        parent = unigram.take(codes[part], axis=0)
+        for dish, context in zip(dishes[1:], contexts[:-1], strict=True):
+            parent = weight[dish[part]] * share[context[part]] + backoff[context[part]] * parent
+        total[part] += (backoff.take(contexts[-1][part], axis=0) * parent) @ np.ones(len(roots))
+
+    counts = answers["count"].take(places)
+    base = np.log10((counts + 0.5) / (roots[0].tokens + 0.5 * (roots[0].vocabulary + 1)))
     return pa.table(
         {
             "doc_id": pc.list_flatten(block["doc_ids"]),
             "n_tokens": lengths,
-            "n_known": arrays.run_sums((counts > 0).astype(np.int64), lengths),
-            "base_score": arrays.run_sums(np.log10(base), lengths),
-            "score": arrays.run_sums(np.log10(average), lengths),
+            "n_known": arrays.run_sums(np.minimum(counts, 1).take(codes), lengths),
+            "base_score": arrays.run_sums(base.take(codes), lengths),
+            "score": arrays.run_sums(np.log10(total / len(roots)), lengths),
         }
     )

@@ -94,10 +94,10 @@ class _Sampler:
 
         self.levels: dict[int, DataFrame] = {}
         first_guess = F.round(F.pow("customers", settings.discount)).cast("long")
-        messages = self.top.first_messages()
+        dishes = self.top.first_level_below()
         for level in range(self.highest, 0, -1):
-            self.levels[level] = staging.table(_add_up(messages, level).withColumn("tables", first_guess))
-            messages = _messages(self.levels[level], level)
+            self.levels[level] = staging.table(dishes.withColumn("tables", first_guess))
+            dishes = _add_up(_messages(self.levels[level], level), level - 1)
         self.root = _root(self.levels[1])
         is_settled = (F.col("count") <= 1) & (F.col("seated") <= 1)
         self.settled = self.levels[self.highest].where(is_settled)
@@ -129,16 +129,15 @@ class _Sampler:
         kept = {f"{name}_{i}": value for i in range(self.settings.samples) for name, value in self.sampled.items()}
         tables = [*self.levels.items(), (self.highest, self.settled.withColumns(kept))]
         lower = [rows.select(key_column(level).alias("key"), "count", *kept) for level, rows in tables]
-        top = stored(self.top.weights(self.settings.samples), "ngrams")
+        top = stored(self.top.weights(), "ngrams")
         return LanguageModel(self.settings, top, stored(reduce(DataFrame.union, lower), "ngrams"), (*self.kept_roots,))
 
     def _carried(self, level: int) -> DataFrame:
-        """What a level keeps through a sweep: its samples so far, and its share of the top dishes set aside."""
-        rows = self.levels[level].drop(*_TOTALS, "tables")
+        """What a level keeps through a sweep: its samples so far, and what no seating of the top level changes."""
+        rows = self.levels[level].drop("tables")
         if level < self.highest:
-            return rows
-        children, dishes = F.col("lone_children"), F.col("lone_dishes")
-        return rows.withColumns({"count": children, "customers": children, "seated": dishes, "opened": dishes})
+            return rows.drop(*_TOTALS)
+        return rows.withColumns({"customers": F.col("lone_children"), "opened": F.col("lone_dishes")})
 
     def _with_probability(self, level: int) -> DataFrame:
         inputs = (self.sampled["weight"], F.col("all_seated"), F.col("all_opened"), F.col("parent"))

@@ -15,6 +15,7 @@ from pulseward.llm.arrays import mix
 
 # S is tabulated up to so many customers. Beyond, its saddle-point form stands in for the table.
 _TABULATED = 256
+_WEIGHTS_AT_ONCE = 1 << 15
 
 
 class Seating:
@@ -24,7 +25,7 @@ class Seating:
         if not (0 < discount < 1 and strength > 0):
             raise ValueError("the discount must lie between 0 and 1, and the strength be positive")
         self.discount, self.strength = discount, strength
-        self._log_stirling = log_stirling(_TABULATED, discount)
+        self._by_tables = log_stirling(_TABULATED, discount).T[1:].copy()
 
     def reseat(
         self,
@@ -33,20 +34,27 @@ class Seating:
         parent_probability: np.ndarray,
         dish_seed: np.ndarray,
         restaurant_seed: np.ndarray,
+        restaurant: np.ndarray | slice = slice(None),
     ) -> np.ndarray:
-        """New numbers of tables for dishes. All dishes of a restaurant must get the same seed for it."""
+        """New numbers of tables for dishes. All dishes of a restaurant must get the same seed for it.
+
+        The restaurants' tables and seeds are given per dish, or once each, with every dish's ``restaurant``.
+        """
         auxiliary = _gamma(self.strength / self.discount + restaurant_tables.astype(float), restaurant_seed)
-        return self.draw(customers, self.discount * auxiliary * parent_probability, dish_seed.view(np.uint64))
+        rate = self.discount * auxiliary[restaurant] * parent_probability
+        return self.draw(customers, rate, dish_seed.view(np.uint64))
 
     def draw(self, customers: np.ndarray, rate: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         """Numbers of tables t with probability proportional to S(customers, t) rate ** t."""
         tables = np.ones(len(customers), np.int64)
         widths = 1 << np.frexp(np.maximum(customers - 1, 0))[1].astype(np.int64)
-        for width in np.unique(widths[(widths > 1) & (widths <= _TABULATED)]):
-            rows = np.flatnonzero(widths == width)
-            logs = self._log_stirling[customers[rows], 1 : width + 1] + np.log(rate[rows, None]) * np.arange(width)
-            running = np.exp(logs - logs.max(axis=1, keepdims=True)).cumsum(axis=1)
-            tables[rows] += (running < running[:, -1:] * _uniform(seeds[rows])[:, None]).sum(axis=1)
+        for width in 1 << np.arange(1, _TABULATED.bit_length()):
+            alike = np.flatnonzero(widths == width)
+            for rows in np.array_split(alike, 1 + len(alike) * width // _WEIGHTS_AT_ONCE):
+                logs = self._by_tables[:width].take(customers[rows], axis=1)
+                logs += np.log(rate[rows]) * np.arange(width)[:, None]
+                running = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
+                tables[rows] += (running < running[-1] * _uniform(seeds[rows])).sum(axis=0)
         rows = np.flatnonzero(widths > _TABULATED)
         if len(rows):
             tables[rows] = self._draw_for_crowds(customers[rows], rate[rows], seeds[rows])

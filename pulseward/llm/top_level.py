@@ -1,115 +1,182 @@
 """The seating of the longest n-grams of a Pitman-Yor model, which are most of its dishes.
 
 They are dealt into blocks by the hash of the whole n-gram, so a restaurant of any size is shared
-among all blocks. A block exchanges only sums with the level below, one for each distinct n-gram there.
+among all blocks. A block's *neighbours* are the distinct n-grams of the level below that are parents
+or restaurants of its dishes. They are found once, and a sweep exchanges only a few numbers for each.
 """
 
+import math
+from collections.abc import Callable, Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pulseward.llm import packed
 from pulseward.llm.arrays import mix
-from pulseward.llm.ngrams import count_ngrams, keys_of, word_columns
-from pulseward.llm.packed import Columns, fields, look_up, map_blocks, pack, sorted_places, unpack
+from pulseward.llm.ngrams import add_up, count_in_blocks, keys_of, ngrams_per_row, word_columns
+from pulseward.llm.packed import QUESTION, RANGE, Columns, Distinct, by_range, by_shard, fields, in_parts, unpack
 from pulseward.llm.seating import Seating
 from pulseward.llm.staging import Staging
 
 # The more dishes a task sums at once, the fewer sums it sends to the level below.
 _BYTES_AT_ONCE = 16 << 20
+_SUMS_PER_SHARD = 1_500_000
+
+_LONE_SUMS = ("lone_children", "lone_dishes")
+_COUNT_SUMS = ("sum_count", "sum_seated")
+_TABLE_SUMS = ("sum_customers", "sum_opened")
 
 
 class TopLevel:
-    """All dishes with their counts, and apart those with several customers, as only these can be reseated."""
+    """The lone dishes, and apart those with several customers, as only these can be reseated."""
 
     def __init__(self, docs: DataFrame, order: int, seating: Seating, staging: Staging):
-        self._seating, self._staging, self._words = seating, staging, word_columns(order)
-        counts, self._shards = count_ngrams(docs, order)
-        self._counts = staging.table(counts)
-        self._state = f"block long, {fields([*self._words, 'count', 'tables', 'kept_tables'])}"
-        self._message = ", ".join(f"{name} long" for name in (*self._words[:-1], "count", "customers"))
+        self._seating, self._staging = seating, staging
+        self._words, self._below = word_columns(order), word_columns(order - 1)
+        self._kept: dict[str, DataFrame] = {}
+
+        parts, count_shards = count_in_blocks(docs, order)
+        self._counted = staging.table(self._count(parts, count_shards))
+        sizes = dict(self._counted.groupBy("kind").sum("size").collect())
+        shared = sizes.get("shared", 1)
+        self._blocks = math.ceil(shared * 8 * (order + 1) / _BYTES_AT_ONCE)
+        self._shards = min(count_shards, math.ceil((shared + sizes.get("sums", 0)) / _SUMS_PER_SHARD))
+        self._linked = staging.table(self._link(count_shards))
+
+    def first_level_below(self) -> DataFrame:
+        """Each n-gram of the level below: its totals under a power-law seating, and how much of them never changes."""
+        lone = _of_kind(self._counted, "sums", "shard", *self._below, *_LONE_SUMS)
+        shared = _of_kind(self._linked, "sums", "shard", *self._below, *_COUNT_SUMS, *_TABLE_SUMS)
+        totals = [
+            (F.col(name) + F.col(fixed)).alias(name.removeprefix("sum_"))
+            for name, fixed in zip(_COUNT_SUMS + _TABLE_SUMS, _LONE_SUMS * 2, strict=True)
+        ]
+        sums = self._add_up(lone.unionByName(shared, allowMissingColumns=True))
+        return sums.select(*self._below, *totals, *_LONE_SUMS)
 
-        def shared_dishes(block: int, dishes: Columns) -> dict:
-            shared = {name: values[dishes["count"] > 1] for name, values in dishes.items()}
-            none = np.zeros_like(shared["count"])
-            return {"block": [block]} | pack(shared | {"tables": none, "kept_tables": none})
+    def reseat(self, below: DataFrame, seed: int, is_kept: bool) -> DataFrame:
+        """Draw a new seating, and return the ``customers`` and ``opened`` that its tables add to the level below.
 
-        self._shared = staging.table(map_blocks(self._counts, shared_dishes, self._state, _BYTES_AT_ONCE))
+        ``below`` has that level's ``key``, the tables ``opened`` in its restaurant and its ``probability``.
+        """
+        words, seating, shards = self._below, self._seating, self._shards
+        salt = mix(np.array([seed % 2**64], np.uint64))
+
+        def draw(number: int, block: Columns) -> Iterator[dict]:
+            keys = keys_of([block[word] for word in words])
+            seeds = _dish_keys(block, keys) + salt, keys - salt
+            # A neighbour without tables is no restaurant, and what is drawn for it is not used.
+            opened, probability = np.maximum(block["opened"], 1), block["probability"].take(block["parent"])
+            tables = seating.reseat(block["count"], opened, probability, *seeds, block["restaurant"])
+            yield by_shard(keys, shards, _sums(block, words, _TABLE_SUMS, tables)) | {"kind": "sums"}
+            # A draw does not depend on a dish's own earlier tables, so only a kept one needs to be stored.
+            if is_kept:
+                yield in_parts({"tables": tables}) | {"kind": "tables", "block": number}
+
+        questions = _of_kind(self._linked, "questions", "block", "shard", "key")
+        answers = packed.look_up(questions, packed.offer_rows(below, shards), shards)
+        schema = f"kind string, block long, part int, shard int, {fields([*words, *_TABLE_SUMS, 'tables'])}"
+        drawn = self._map_blocks([answers], draw, schema)
+        if is_kept:
+            drawn, name = self._staging.table(drawn), f"sample_{len(self._kept)}_tables"
+            self._kept[name] = _of_kind(drawn, "tables", "block", "part", "tables").withColumnRenamed("tables", name)
+        return self._add_up(_of_kind(drawn, "sums", "shard", *words, *_TABLE_SUMS)).toDF(*words, "customers", "opened")
+
+    def weights(self) -> DataFrame:
+        """Packed ``key, weight`` of every dish: its customers less the discount on its mean number of tables."""
+        words, discount, samples, per_row = self._below, self._seating.discount, list(self._kept), ngrams_per_row()
+
+        def weigh(_: int, block: Columns) -> Iterator[dict]:
+            keys = _dish_keys(block, keys_of([block[word] for word in words]))
+            weight = block["count"] - discount * sum(block[name] for name in samples) / len(samples)
+            yield by_range(keys, per_row, {"key": keys, "weight": weight})
+
+        shared = self._map_blocks(list(self._kept.values()), weigh, f"{RANGE}, {fields(['key', 'weight'])}")
+        return shared.union(_of_kind(self._counted, "lone", *shared.columns))
+
+    def _count(self, parts: DataFrame, shards: int) -> DataFrame:
+        """The "shared" dishes with their counts, the weights of the "lone" ones, and the "sums" of those."""
+        words, below, discount, per_row = self._words, self._below, self._seating.discount, ngrams_per_row()
+
+        def count(rows: pa.Table) -> Iterator[dict]:
+            keys, dishes = add_up(rows, words)
+            dishes["count"] = dishes.pop("seen")
+            shared, lone = np.flatnonzero(dishes["count"] > 1), np.flatnonzero(dishes["count"] == 1)
+            counts = {name: values[shared] for name, values in dishes.items()}
+            yield by_range(keys[shared], per_row, counts) | {"kind": "shared"}
+            weights = {"key": keys[lone], "weight": np.full(len(lone), 1 - discount)}
+            yield by_range(weights["key"], per_row, weights) | {"kind": "lone"}
+            keys, block = _neighbours([dishes.pop(word)[lone] for word in words])
+            yield by_shard(keys, shards, _sums(block, below, _LONE_SUMS)) | {"kind": "sums"}
+
+        schema = f"kind string, shard int, {RANGE}, {fields([*words, 'count', 'key', 'weight', *_LONE_SUMS])}"
+        return packed.map_groups(parts, "shard", shards, count, schema)
+
+    def _link(self, count_shards: int) -> DataFrame:
+        """Blocks of shared "dishes" with their neighbours, their "questions" for those, and their first "sums"."""
+        words, below, discount, shards = self._words, self._below, self._seating.discount, self._shards
+
+        def link(rows: pa.Table) -> Iterator[dict]:
+            number, dishes = rows["block"][0].as_py(), unpack(rows.sort_by("low"))
+            keys, block = _neighbours([dishes[word] for word in words])
+            count = dishes["count"]
+            yield in_parts(block | {"count": count}) | {"kind": "dishes", "block": number}
+            yield by_shard(keys, shards, {"key": keys}) | {"kind": "questions", "block": number}
+            sums = _sums(block, below, _COUNT_SUMS, count) | _sums(block, below, _TABLE_SUMS, np.rint(count**discount))
+            yield by_shard(keys, count_shards, sums) | {"kind": "sums"}
 
-    def first_messages(self) -> DataFrame:
-        """What all dishes add to the level below under a power-law seating, and how much of it never changes."""
-        words, discount = self._words, self._seating.discount
+        shared = _of_kind(self._counted, "shared", "low", *words, "count")
+        shared = shared.withColumn("block", packed.shard_column("low", self._blocks))
+        names = [*below, "parent", "restaurant", "count", *_COUNT_SUMS, *_TABLE_SUMS]
+        schema = f"kind string, part int, {QUESTION}, {fields(names)}"
+        return packed.map_groups(shared, "block", self._blocks, link, schema)
 
-        def messages(_: int, dishes: Columns) -> Columns:
-            count = dishes["count"]
-            tables = np.rint(count**discount)
-            to_parent = {"count": count, "customers": tables, "lone_children": count == 1}
-            to_restaurant = {"seated": count, "opened": tables, "lone_dishes": count == 1}
-            return _messages([dishes[word] for word in words], to_parent, to_restaurant)
+    def _map_blocks(
+        self, extras: list[DataFrame], function: Callable[[int, Columns], Iterator[dict]], schema: str
+    ) -> DataFrame:
+        """Turn each block of shared dishes, with the arrays that further tables have for it, into new rows."""
 
-        schema = f"{self._message}, lone_children long, seated long, opened long, lone_dishes long"
-        return map_blocks(self._counts, messages, schema, _BYTES_AT_ONCE)
+        def apply(rows: pa.Table) -> Iterator[dict]:
+            return function(rows["block"][0].as_py(), unpack(rows.sort_by("part")))
 
-    def reseat(self, below: DataFrame, seed: int, is_kept: bool) -> DataFrame:
-        """Draw a new seating, and return what the reseated dishes add to the level below.
+        parts = _of_kind(self._linked, "dishes", "block", "part", *self._below, "parent", "restaurant", "count")
+        for extra in extras:
+            parts = parts.unionByName(extra, allowMissingColumns=True)
+        return packed.map_groups(parts, "block", self._blocks, apply, schema)
 
-        ``below`` has that level's ``key``, the tables ``opened`` in its restaurant and its ``probability``.
-        """
-        words, seating, salt = self._words, self._seating, mix(np.array([seed % 2**64], np.uint64))
-
-        def neighbours(dishes: Columns) -> np.ndarray:
-            return np.array([keys_of([dishes[word] for word in part]) for part in (words[:-1], words[1:])])
-
-        def draw(block: pa.Table, answers: pa.Table) -> pa.Table:
-            dishes, found = unpack(block), unpack(answers.sort_by("shard"))
-            keys = neighbours(dishes)
-            parent, restaurant = sorted_places(keys)
-            seeds = keys_of([dishes[word] for word in words]) + salt, keys[1] - salt
-            tables = seating.reseat(dishes["count"], found["opened"][restaurant], found["probability"][parent], *seeds)
-            seated = {"tables": tables, "kept_tables": dishes["kept_tables"] + tables}
-            return pa.table({"block": block["block"]} | pack(dishes | seated))
-
-        def messages(_: int, dishes: Columns) -> Columns:
-            count, tables = dishes["count"], dishes["tables"]
-            sums = {"count": count, "customers": tables}, {"seated": count, "opened": tables}
-            return _messages([dishes[word] for word in words], *sums)
-
-        def draw_and_forget(block: pa.Table, answers: pa.Table) -> pa.Table:
-            return pa.table(messages(0, unpack(draw(block, answers))))
-
-        answers = look_up(self._shared.select("block", *words), neighbours, below, self._shards)
-        informed = self._shared.groupBy("block").cogroup(answers.groupBy("block"))
-        schema = f"{self._message}, seated long, opened long"
-        # A draw does not depend on a dish's own earlier tables, so only a kept one needs to be stored.
-        if not is_kept:
-            return informed.applyInArrow(draw_and_forget, schema)
-        before, self._shared = self._shared, self._staging.table(informed.applyInArrow(draw, self._state))
-        self._staging.discard(before)
-        return map_blocks(self._shared, messages, schema)
-
-    def weights(self, samples: int) -> DataFrame:
-        """Packed ``key, weight`` of every dish: its customers less the discount on its mean number of tables."""
-        words, discount = self._words, self._seating.discount
+    def _add_up(self, sums: DataFrame) -> DataFrame:
+        """Packed sums as one plain row for each n-gram of the level below."""
+        words = self._below
+
+        def totals(rows: pa.Table) -> Iterator[dict]:
+            yield {name: values.view(np.int64) for name, values in add_up(rows, words)[1].items()}
 
-        def shared(_: int, dishes: Columns) -> dict:
-            weight = dishes["count"] - discount * dishes["kept_tables"] / samples
-            return pack({"key": keys_of([dishes[word] for word in words]), "weight": weight})
+        schema = ", ".join(f"{name} long" for name in sums.drop("shard").columns)
+        return packed.map_groups(sums, "shard", self._shards, totals, schema)
 
-        def lone(_: int, dishes: Columns) -> dict:
-            keys = keys_of([dishes[word] for word in words])[dishes["count"] == 1]
-            return pack({"key": keys, "weight": np.full(len(keys), 1 - discount)})
 
-        schema = fields(["key", "weight"])
-        return map_blocks(self._shared, shared, schema).union(map_blocks(self._counts, lone, schema))
+def _of_kind(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
+    """One of the several tables that a single pass has made."""
+    return rows.where(F.col("kind") == kind).select(*columns)
 
 
-def _messages(words: list[np.ndarray], to_parent: Columns, to_restaurant: Columns) -> Columns:
-    """Sum amounts per n-gram of the level below, some by each dish's parent and some by its restaurant."""
+def _neighbours(words: list[np.ndarray]) -> tuple[np.ndarray, Columns]:
+    """The neighbours' sorted keys; their words, and each dish's ``parent`` and ``restaurant`` among them."""
     addresses = [np.concatenate(pair) for pair in zip(words[:-1], words[1:], strict=True)]
-    codes, distinct = pd.factorize(keys_of(addresses))
-    example = np.empty(len(distinct), np.intp)
-    example[codes] = np.arange(len(codes))
-    sums = {f"w{back}": word[example].view(np.int64) for back, word in enumerate(addresses)}
-    for side, amounts in zip(np.split(codes, 2), (to_parent, to_restaurant), strict=True):
-        sums |= {name: np.bincount(side, amount, len(distinct)).astype(np.int64) for name, amount in amounts.items()}
-    return sums
+    distinct = Distinct(keys_of(addresses))
+    examples, (parent, restaurant) = distinct.examples(), np.split(distinct.places(), 2)
+    block = {f"w{back}": word.take(examples) for back, word in enumerate(addresses)}
+    return distinct.keys, block | {"parent": parent, "restaurant": restaurant}
+
+
+def _dish_keys(block: Columns, neighbour_keys: np.ndarray) -> np.ndarray:
+    """A dish is its parent's last word, after the context that is its restaurant."""
+    return keys_of([block["w0"].take(block["parent"]), neighbour_keys.take(block["restaurant"])])
+
+
+def _sums(block: Columns, words: list[str], names: tuple[str, str], amounts: np.ndarray | None = None) -> Columns:
+    """The neighbours' words, and the dishes' amounts or their number, summed by parent and by restaurant."""
+    sums = (np.bincount(block[side], amounts, len(block["w0"])) for side in ("parent", "restaurant"))
+    return {word: block[word] for word in words} | dict(zip(names, sums, strict=True))

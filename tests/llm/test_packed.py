@@ -1,15 +1,19 @@
 """How packed tables are cut into rows and batches must never show in a result."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from pulseward.llm import ngrams, top_level
+from pulseward.llm import ngrams, packed, top_level
 from pulseward.llm.packed import pack, small_batches, unpack
 from pulseward.llm.perplexity import score_language
 from pulseward.llm.pitman_yor import Settings, fit_language_model
+from pulseward.llm.seating import Seating
+from pulseward.llm.staging import Staging
 from tests.llm.support import by_id, frame, prose
 
 
@@ -34,3 +38,43 @@ def test_scores_do_not_depend_on_how_ngrams_are_cut_and_joined(spark, monkeypatc
     monkeypatch.setattr(ngrams, "_NGRAMS_PER_BLOCK", 3)
     monkeypatch.setattr(top_level, "_BYTES_AT_ONCE", 200)
     assert scores() == pytest.approx(whole, rel=1e-12)
+
+
+def test_a_sweep_sends_one_row_per_word_to_the_level_below_however_many_blocks_there_are(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "_NGRAMS_PER_BLOCK", 8)
+    monkeypatch.setattr(top_level, "_BYTES_AT_ONCE", 500)
+    text = " ".join(prose(random.Random(6), 500, vocabulary=10))
+    keys = ngrams.tokenise(pa.array([text]))["hashes"].view(np.int64).tolist()
+    below = frame(spark, [(key,) for key in keys], "key long")
+    below = below.select("key", F.lit(10).alias("opened"), F.lit(0.1).alias("probability"))
+    with Staging(spark) as staging:
+        docs = frame(spark, {1: text, 2: text}).select("doc_id", "text")
+        sums = top_level.TopLevel(docs, 2, Seating(0.8, 1.0), staging).reseat(below, 0, is_kept=False).collect()
+    assert sorted(row.w0 for row in sums) == sorted(keys)
+    assert sum(row.customers for row in sums) == sum(row.opened for row in sums)
+
+
+def test_scores_do_not_depend_on_shards_and_waves(spark):
+    rng = random.Random(7)
+    docs = frame(spark, {number: " ".join(prose(rng, 60, vocabulary=50)) for number in range(40)}).repartition(4)
+    model = fit_language_model(docs.where("doc_id < 30"), Settings(burn_in=0, samples=1))
+    assert by_id(score_language(docs, model, 150)) == by_id(score_language(docs, model))
+
+
+@pytest.mark.parametrize("size", [0, 1, 1000])
+@pytest.mark.parametrize("bound", [50, 2**64])
+def test_distinct_keys_are_exact_even_where_only_their_last_bits_differ(size, bound):
+    hashes = np.random.default_rng(8).integers(bound, size=size, dtype=np.uint64)
+    found = packed.Distinct(hashes)
+    expected = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    assert all(map(np.array_equal, (found.keys, found.examples(), found.places(), found.counts()), expected))
+
+
+def test_many_busy_dishes_are_reseated_in_little_memory():
+    seating, dishes = Seating(0.8, 1.0), 30_000
+    tracemalloc.start()
+    try:
+        seating.draw(np.full(dishes, 200), np.ones(dishes), np.arange(dishes, dtype=np.uint64))
+        assert tracemalloc.get_traced_memory()[1] < 16 << 20
+    finally:
+        tracemalloc.stop()
