@@ -33,6 +33,12 @@ def spread_files(scan: DataFrame, *identity: str) -> DataFrame:
     return scan.repartition(cores, *identity)
 
 
+def is_small_scan(scan: DataFrame) -> bool:
+    """Whether a scan gives each core only a little to read. One of unknown size, as of a Kafka topic, does not."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= cores * _SMALL_BYTES_PER_CORE
+
+
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     """Mark a table of so many short rows for broadcast if they are few, else leave it to a shuffle."""
     return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table

@@ -13,7 +13,7 @@ import math
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulseward.functions.times import micros
-from pulseward.operators.chunks import CHUNK, Chunks
+from pulseward.operators.chunks import CHUNK, SPLIT_ABOVE_ROWS, Chunks
+from pulseward.operators.layout import is_small_scan
 from pulseward.sources.files import Location, OwnFolder
 from pulseward.sources.sinks import append_micro_batch, replace_table
 from pulseward.sources.tables import read_output
-from pulseward.sources.workspace import session_settings
+from pulseward.sources.workspace import cached, session_settings
 from pulseward.streaming.runner import Pace, run_stream
 
 # The table, under the checkpoint, that lists rows which became readable only after later ones were dealt with.
@@ -35,9 +36,13 @@ _BEGINNING, _END = -(2**62), 2**62
 _TICK = "_tick"
 _SPAN_ROWS_PER_CORE = 1_000_000
 
+# The pass that counts a backlog also takes so many quantiles of its arrival times, to choose cuts from.
+_QUANTILES, _LEAST_QUANTILES_PER_SPAN = 1000, 10
+
 # For the few rows of a live step, planning again after each shuffle takes longer than the work.
 _FEW_ROWS = 5000
-_FOR_FEW_ROWS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+_PLAN_ONCE = {"spark.sql.adaptive.enabled": "false"}
+_FOR_FEW_ROWS = {**_PLAN_ONCE, "spark.sql.shuffle.partitions": "1"}
 
 
 @dataclass
@@ -50,6 +55,7 @@ class Step:
         number: Counts the steps of a checkpoint, and names the step's folders in the outputs.
         is_last: The input has been declared complete, so whatever is open must be closed.
         is_retry: An earlier run may have written some of this step's output.
+        new_rows: At most so many rows arrive in this step.
     """
 
     home: Location
@@ -108,7 +114,9 @@ class _Spans:
         return range(self.first_step, self.first_step + len(self.clocks) - 1)
 
     @classmethod
-    def settle(cls, batch: DataFrame, batch_id: int, home: Location, pace: Pace) -> tuple["_Spans", bool]:
+    def settle(
+        cls, batch: DataFrame, batch_id: int, home: Location, pace: Pace, expect_cuts: bool
+    ) -> tuple["_Spans", bool]:
         """The spans, and whether an earlier attempt had settled them already."""
         note = home / f"spans-{batch_id % 2}"
         if (noted := _read_note(note)) and noted["batch_id"] == batch_id:
@@ -118,18 +126,25 @@ class _Spans:
 
         arrival = F.unix_micros("arrived_at")
         ends = F.coalesce(F.min(arrival), F.lit(_END)), F.coalesce(F.max(arrival), F.lit(_BEGINNING))
-        rows, earliest, latest, tick = batch.agg(F.count(arrival), *ends, F.max(_TICK)).first()
+        spacing = _quantiles(arrival, _QUANTILES, 10 * _QUANTILES) if expect_cuts else F.lit(None)
+        rows, earliest, latest, tick, quantiles = batch.agg(F.count(arrival), *ends, F.max(_TICK), spacing).first()
         now = max(clock, latest - micros(pace.disorder_seconds), clock if tick in (None, _END) else tick)
         count = math.ceil(rows / (pace.span_rows or _SPAN_ROWS_PER_CORE * home.spark.sparkContext.defaultParallelism))
         cuts = []
-        if count > 1:
-            shares = [span / count for span in range(1, count)]
-            cuts = batch.agg(F.percentile_approx(arrival, shares, 100 * count)).first()[0]
+        if quantiles and count * _LEAST_QUANTILES_PER_SPAN <= _QUANTILES:
+            cuts = [quantiles[span * _QUANTILES // count - 1] for span in range(1, count)]
+        elif count > 1:
+            cuts = batch.agg(_quantiles(arrival, count, 100 * count)).first()[0]
         clocks = [clock, *sorted({cut for cut in cuts if max(clock, earliest) < cut <= now}), now]
         spans = cls(batch_id, before.steps.stop if before else 0, clocks, rows, earliest, tick == _END)
         note.write_text(json.dumps(asdict(spans)))
         return spans, False
 
+    def rows_at_most(self, arrivals: DataFrame) -> int:
+        """A bound on the rows of one span. Only small steps are planned by it, so large spans are not counted."""
+        is_small_part = len(self.steps) > 1 and self.rows <= len(self.steps) * SPLIT_ABOVE_ROWS
+        return arrivals.count() if is_small_part else self.rows
+
     @contextmanager
     def laid_out(self, rows: DataFrame, home: Location) -> Iterator[Callable[[int], DataFrame]]:
         """A reader of each span's rows. Several spans are first written apart, so that none rereads the rest."""
@@ -147,7 +162,11 @@ class _Spans:
 
 
 def run_in_arrival_order(
-    rows: DataFrame, advance: Callable[[DataFrame, Step], None], checkpoint: str, pace: Pace
+    rows: DataFrame,
+    advance: Callable[[DataFrame, Step], None],
+    checkpoint: str,
+    pace: Pace,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Hand each span of a stream and its `Step` to ``advance``, which must end by holding rows over.
 
@@ -158,6 +177,10 @@ def run_in_arrival_order(
     A silent feed would never move the clock. So the stream also reads a folder of ticks, which
     say that the wall clock has moved on or that the input has ended. As records of a source they
     are checkpointed and replayed like any other.
+
+    ``prepare`` is work on single rows, whose result ``advance`` then gets and may read repeatedly.
+    A small micro-batch is prepared first and its clock taken from the result, so its source is read
+    once. ``prepare`` must therefore keep all rows and columns, also ticks, whose fields are null.
     """
     ticks = Location(rows.sparkSession, f"{checkpoint}/ticks")
     ticks.make_folder()
@@ -169,19 +192,28 @@ def run_in_arrival_order(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         home = Location(batch.sparkSession, checkpoint)
-        spans, is_retry = _Spans.settle(batch, batch_id, home, pace)
-        with spans.laid_out(batch.where(F.isnull(_TICK)).drop(_TICK), home) as read_span:
+        is_small = pace.span_rows is None and is_small_scan(batch)
+        prepare_first, prepare_spans = prepare and is_small, prepare and not is_small
+        with ExitStack() as kept:
+            with session_settings(home.spark, _PLAN_ONCE):
+                source = kept.enter_context(cached(prepare(batch))) if prepare_first else batch
+                spans, is_retry = _Spans.settle(source, batch_id, home, pace, expect_cuts=not is_small)
+            read_span = kept.enter_context(spans.laid_out(_without_ticks(source), home))
             while (done := _last_step(home))["number"] + 1 in spans.steps:
                 number = done["number"] + 1
                 span = number - spans.first_step
                 arrivals, (clock_before, clock) = read_span(span), spans.clocks[span : span + 2]
                 if span == 0 and spans.earliest < clock_before:
-                    _list_out_of_order(arrivals, clock_before, home, number)
+                    as_sent = _without_ticks(batch) if prepare_first else arrivals
+                    _list_out_of_order(as_sent, clock_before, home, number)
                 is_last = spans.ends_input and number == spans.steps[-1]
-                new_rows = spans.rows if len(spans.steps) == 1 else arrivals.count()
+                new_rows = spans.rows_at_most(arrivals)
                 step = Step(home, number, clock_before, clock, is_last, is_retry, new_rows, done["held_rows"])
-                with session_settings(home.spark, _FOR_FEW_ROWS if new_rows + step.held_rows <= _FEW_ROWS else {}):
-                    advance(arrivals, step)
+                with (
+                    session_settings(home.spark, _FOR_FEW_ROWS if new_rows + step.held_rows <= _FEW_ROWS else {}),
+                    cached(prepare(arrivals)) if prepare_spans else nullcontext(arrivals) as prepared,
+                ):
+                    advance(prepared, step)
                 is_retry = False
 
     def tick_if_waiting() -> bool:
@@ -196,6 +228,16 @@ def run_in_arrival_order(
     run_stream(feed, write, checkpoint, pace, when_idle=tick_if_waiting)
 
 
+def _without_ticks(batch: DataFrame) -> DataFrame:
+    return batch.where(F.isnull(_TICK)).drop(_TICK)
+
+
+def _quantiles(values: Column, parts: int, accuracy: int) -> Column:
+    """About where the values divide into so many equal parts."""
+    shares = ", ".join(f"{part / parts}D" for part in range(1, parts))
+    return F.percentile_approx(values, F.expr(f"array({shares})"), accuracy).alias("quantiles")
+
+
 def _list_out_of_order(arrivals: DataFrame, clock: int, home: Location, number: int) -> None:
     behind = arrivals.where(F.unix_micros("arrived_at") < clock).withColumn("reason", F.lit("behind_clock"))
     append_micro_batch(behind, (home / OUT_OF_ORDER).path, number)

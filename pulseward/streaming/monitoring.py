@@ -6,6 +6,7 @@ only typed events cross the shuffle.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from pulseward.sources.model_store import load_model
 from pulseward.sources.sinks import append_micro_batch
 from pulseward.sources.tables import read_output, table_path
 from pulseward.sources.topics import stream_messages
-from pulseward.sources.workspace import cached, new_folder
+from pulseward.sources.workspace import new_folder
 from pulseward.streaming.analyzer import Outputs, with_alert_status
 from pulseward.streaming.arrival import Step, run_in_arrival_order
 from pulseward.streaming.batching import closed_batches
@@ -63,19 +64,19 @@ def run_monitoring(
     network = load_model(spark, model_store, model_name)
     outputs = Outputs(archive, alerts, threshold, storage_topic)
 
-    def advance(messages: DataFrame, step: Step) -> None:
-        with cached(check_messages(messages, rules)) as checked:
-            events = _scored_events(accepted_events(checked, enrichers), network)
-            with closed_batches(events, step, window_seconds) as batches:
-                results = _as_results(batches)
-                records = archive_records(results.where(F.isnull("feature_name")), network.name, F.col("opened_at"))
-                if step.is_retry:
-                    # A compaction may have moved what the stopped attempt wrote out of this step's folders.
-                    records = first_deliveries(records, archive, ARCHIVE_DATE, step.number)
-                outputs.write(records, step.number)
-                append_micro_batch(_set_aside(checked, results), quarantine, step.number)
-
-    run_in_arrival_order(stream_messages(spark, source, whole=True), advance, checkpoint, pace)
+    def advance(checked: DataFrame, step: Step) -> None:
+        events = _scored_events(accepted_events(checked, enrichers), network)
+        with closed_batches(events, step, window_seconds) as batches:
+            results = _as_results(batches)
+            records = archive_records(results.where(F.isnull("feature_name")), network.name, F.col("opened_at"))
+            if step.is_retry:
+                # A compaction may have moved what the stopped attempt wrote out of this step's folders.
+                records = first_deliveries(records, archive, ARCHIVE_DATE, step.number)
+            outputs.write(records, step.number)
+            append_micro_batch(_set_aside(checked, results), quarantine, step.number)
+
+    check = partial(check_messages, rules=rules)
+    run_in_arrival_order(stream_messages(spark, source, whole=True), advance, checkpoint, pace, prepare=check)
 
 
 def _scored_events(accepted: DataFrame, network: DenseNetwork) -> DataFrame:
