@@ -147,16 +147,7 @@ def map_tasks(
     wanted = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batches):
-            given = pa.record_batch({name: values for name, values in columns.items() if not np.isscalar(values)})
-            whole = {
-                field.name: given[field.name].cast(field.type)
-                if field.name in given.column_names
-                else pa.repeat(pa.scalar(columns.get(field.name), field.type), len(given))
-                for field in wanted
-            }
-            if len(given):
-                yield from small_batches(whole)
+        return _as_batches(function(batches), wanted)
 
     return rows.mapInArrow(apply, schema)
 
@@ -173,6 +164,18 @@ def map_groups(
     return map_tasks(rows.repartitionById(tasks, F.col(by).cast("int")), apply, schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, by: str, function: Callable[[pa.Table, pa.Table], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Turn the rows that two tables have for each value of a column into new ones. A bucketed table stays in place."""
+    wanted = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_as_batches(function(left_rows, right_rows), wanted), wanted)
+
+    return left.groupBy(by).cogroup(right.groupBy(by)).applyInArrow(apply, schema)
+
+
 def shard_column(leading_bits: str, shards: int) -> Column:
     """Shards are equal ranges of the keys."""
     return F.shiftright(F.col(leading_bits) * shards, 32).cast("int")
@@ -251,6 +254,19 @@ def look_up(questions: DataFrame, offered: DataFrame, tasks: int) -> DataFrame:
     return map_tasks(entries_first, answer, f"block long, part int, {fields(names)}")
 
 
+def _as_batches(results: Iterable[dict], wanted: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for columns in results:
+        given = pa.record_batch({name: values for name, values in columns.items() if not np.isscalar(values)})
+        whole = {
+            field.name: given[field.name].cast(field.type)
+            if field.name in given.column_names
+            else pa.repeat(pa.scalar(columns.get(field.name), field.type), len(given))
+            for field in wanted
+        }
+        if len(given):
+            yield from small_batches(whole)
+
+
 def _type_of(name: str) -> type:
     return next(kind for names, kind in _TYPES.items() if re.fullmatch(names, name))
 

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pulseward.llm.columns import texts
 from pulseward.llm.ngrams import key_column, word_columns
 from pulseward.llm.seating import Seating
-from pulseward.llm.staging import Staging, bound_arrow_batches, stored
+from pulseward.llm.staging import TRUST_BUCKET_ORDER, Staging, bound_arrow_batches, stored
 from pulseward.llm.top_level import TopLevel
+from pulseward.sources.workspace import session_settings
 
 _TOTALS = ("count", "customers", "seated", "opened")
 
@@ -70,7 +71,7 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
     model gives every text probability 1.
     """
     bound_arrow_batches(docs.sparkSession)
-    with Staging(docs.sparkSession) as staging:
+    with Staging(docs.sparkSession) as staging, session_settings(docs.sparkSession, TRUST_BUCKET_ORDER):
         sampler = _Sampler(texts(docs), settings, staging)
         for sweep in range(settings.burn_in + settings.samples):
             sampler.sweep(sweep)

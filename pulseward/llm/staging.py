@@ -4,9 +4,11 @@ A written table cuts lineage and outlives any executor. Spark also knows its siz
 the table only while it is small, and can split the hot keys of a join when it is not.
 """
 
+import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseward.sources.files import OwnFolder
 from pulseward.sources.workspace import new_folder, session_settings
@@ -26,6 +28,9 @@ _PARQUET = {
 # Once a table is written, nothing reads the shuffle files that led to it.
 _WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Otherwise Spark sorts a sorted bucket again whenever it is read.
+TRUST_BUCKET_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+
 
 def bound_arrow_batches(spark: SparkSession) -> None:
     """Hand rows to Python in batches of 8 MiB, unless the session has chosen a size.
@@ -43,6 +48,28 @@ def _write(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _write_buckets(rows: DataFrame, path: str, by: str, buckets: int) -> DataFrame:
+    """Only a catalog table can be bucketed. Its entry is dropped at once, which leaves the files and the reader."""
+    spark, table = rows.sparkSession, f"staged_{uuid.uuid4().hex}"
+    no_dictionary = {f"parquet.enable.dictionary#{name}": "false" for name, kind in rows.dtypes if kind == "binary"}
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.write.options(**_PARQUET, **no_dictionary, path=path).bucketBy(buckets, by).sortBy(by)
+    try:
+        with session_settings(spark, _WHILE_WRITING):
+            writer.saveAsTable(table, "parquet")
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def bucket_keys(spark: SparkSession, buckets: int) -> list[int]:
+    """A distinct long for each bucket. Consecutive numbers would crowd some buckets and leave others empty."""
+    tried = 32 * buckets
+    least = spark.range(tried).groupBy(F.pmod(F.hash("id"), F.lit(buckets))).agg(F.min("id").alias("key"))
+    keys = sorted(row.key for row in least.collect())
+    return [*keys, *range(tried, tried + buckets - len(keys))]
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """The rows as a table that stays, for what an operator returns to read from."""
     return _write(rows, new_folder(rows.sparkSession, label))
@@ -72,6 +99,17 @@ class Staging:
         self._folders[table] = folder
         return table
 
+    def bucketed(self, rows: DataFrame, by: str, buckets: int) -> DataFrame:
+        """A `table` that can be grouped or joined by a column without being shuffled."""
+        folder = OwnFolder(self._spark, new_folder(self._spark, "staged"))
+        try:
+            table = _write_buckets(rows, f"{folder.path}/rows", by, buckets)
+        except Exception:
+            folder.remove(first=_MARKER)
+            raise
+        self._folders[table] = folder
+        return table
+
     def discard(self, *tables: DataFrame) -> None:
         """Remove tables early. DataFrames that this object did not write are left alone."""
         for table in tables:

@@ -3,6 +3,7 @@
 They are dealt into blocks by the hash of the whole n-gram, so a restaurant of any size is shared
 among all blocks. A block's *neighbours* are the distinct n-grams of the level below that are parents
 or restaurants of its dishes. They are found once, and a sweep exchanges only a few numbers for each.
+The blocks themselves never change. They are stored in a bucket each, and those numbers come to them.
 """
 
 import math
@@ -18,7 +19,7 @@ from pulseward.llm.arrays import mix
 from pulseward.llm.ngrams import add_up, count_in_blocks, keys_of, ngrams_per_row, word_columns
 from pulseward.llm.packed import QUESTION, RANGE, Columns, Distinct, by_range, by_shard, fields, in_parts, unpack
 from pulseward.llm.seating import Seating
-from pulseward.llm.staging import Staging
+from pulseward.llm.staging import Staging, bucket_keys
 
 # The more dishes a task sums at once, the fewer sums it sends to the level below.
 _BYTES_AT_ONCE = 16 << 20
@@ -43,7 +44,7 @@ class TopLevel:
         shared = sizes.get("shared", 1)
         self._blocks = math.ceil(shared * 8 * (order + 1) / _BYTES_AT_ONCE)
         self._shards = min(count_shards, math.ceil((shared + sizes.get("sums", 0)) / _SUMS_PER_SHARD))
-        self._linked = staging.table(self._link(count_shards))
+        self._linked = staging.bucketed(self._link(count_shards), "block", self._blocks)
 
     def first_level_below(self) -> DataFrame:
         """Each n-gram of the level below: its totals under a power-law seating, and how much of them never changes."""
@@ -117,15 +118,16 @@ class TopLevel:
     def _link(self, count_shards: int) -> DataFrame:
         """Blocks of shared "dishes" with their neighbours, their "questions" for those, and their first "sums"."""
         words, below, discount, shards = self._words, self._below, self._seating.discount, self._shards
+        numbers = bucket_keys(self._counted.sparkSession, self._blocks)
 
         def link(rows: pa.Table) -> Iterator[dict]:
-            number, dishes = rows["block"][0].as_py(), unpack(rows.sort_by("low"))
+            number, dishes = numbers[rows["block"][0].as_py()], unpack(rows.sort_by("low"))
             keys, block = _neighbours([dishes[word] for word in words])
             count = dishes["count"]
             yield in_parts(block | {"count": count}) | {"kind": "dishes", "block": number}
             yield by_shard(keys, shards, {"key": keys}) | {"kind": "questions", "block": number}
             sums = _sums(block, below, _COUNT_SUMS, count) | _sums(block, below, _TABLE_SUMS, np.rint(count**discount))
-            yield by_shard(keys, count_shards, sums) | {"kind": "sums"}
+            yield by_shard(keys, count_shards, sums) | {"kind": "sums", "block": number}
 
         shared = _of_kind(self._counted, "shared", "low", *words, "count")
         shared = shared.withColumn("block", packed.shard_column("low", self._blocks))
@@ -138,13 +140,14 @@ class TopLevel:
     ) -> DataFrame:
         """Turn each block of shared dishes, with the arrays that further tables have for it, into new rows."""
 
-        def apply(rows: pa.Table) -> Iterator[dict]:
-            return function(rows["block"][0].as_py(), unpack(rows.sort_by("part")))
+        def apply(dishes: pa.Table, more: pa.Table) -> Iterator[dict]:
+            return function(dishes["block"][0].as_py(), unpack(dishes.sort_by("part")) | unpack(more.sort_by("part")))
 
         parts = _of_kind(self._linked, "dishes", "block", "part", *self._below, "parent", "restaurant", "count")
-        for extra in extras:
-            parts = parts.unionByName(extra, allowMissingColumns=True)
-        return packed.map_groups(parts, "block", self._blocks, apply, schema)
+        sent = extras[0]
+        for extra in extras[1:]:
+            sent = sent.unionByName(extra, allowMissingColumns=True)
+        return packed.map_cogroups(parts, sent, "block", apply, schema)
 
     def _add_up(self, sums: DataFrame) -> DataFrame:
         """Packed sums as one plain row for each n-gram of the level below."""

@@ -1,6 +1,7 @@
 """How packed tables are cut into rows and batches must never show in a result."""
 
 import random
+import re
 import tracemalloc
 
 import numpy as np
@@ -13,7 +14,8 @@ from pulseward.llm.packed import pack, small_batches, unpack
 from pulseward.llm.perplexity import score_language
 from pulseward.llm.pitman_yor import Settings, fit_language_model
 from pulseward.llm.seating import Seating
-from pulseward.llm.staging import Staging
+from pulseward.llm.staging import TRUST_BUCKET_ORDER, Staging, bucket_keys
+from pulseward.sources.workspace import session_settings
 from tests.llm.support import by_id, frame, prose
 
 
@@ -54,6 +56,26 @@ def test_a_sweep_sends_one_row_per_word_to_the_level_below_however_many_blocks_t
     assert sum(row.customers for row in sums) == sum(row.opened for row in sums)
 
 
+def test_a_sweep_neither_shuffles_nor_sorts_the_dishes(spark, monkeypatch, capsys):
+    monkeypatch.setattr(ngrams, "_NGRAMS_PER_BLOCK", 8)
+    monkeypatch.setattr(top_level, "_BYTES_AT_ONCE", 500)
+    text = " ".join(prose(random.Random(6), 500, vocabulary=10))
+    docs = frame(spark, [(1, text), (1, text), (2, None), (None, "")]).select("doc_id", "text").fillna("")
+    below = spark.range(1).select(F.col("id").alias("key"), F.lit(10).alias("opened"), F.lit(0.1).alias("probability"))
+    tables = spark.catalog.listTables()
+    with Staging(spark) as staging, session_settings(spark, TRUST_BUCKET_ORDER):
+        top_level.TopLevel(docs, 2, Seating(0.8, 1.0), staging).reseat(below, 0, is_kept=False).explain("formatted")
+        assert spark.catalog.listTables() == tables
+    moved = re.findall(r"^\(\d+\) (?:Exchange|Sort)\b.*\nInput .*", capsys.readouterr().out, re.MULTILINE)
+    assert moved and not any("restaurant" in node for node in moved)
+
+
+@pytest.mark.parametrize("buckets", [1, 300])
+def test_every_bucket_gets_one_key(spark, buckets):
+    keys = frame(spark, [(key,) for key in bucket_keys(spark, buckets)], "key long")
+    assert sorted(row[0] for row in keys.select(F.pmod(F.hash("key"), F.lit(buckets))).collect()) == [*range(buckets)]
+
+
 def test_scores_do_not_depend_on_shards_and_waves(spark):
     rng = random.Random(7)
     docs = frame(spark, {number: " ".join(prose(rng, 60, vocabulary=50)) for number in range(40)}).repartition(4)
