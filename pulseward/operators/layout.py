@@ -10,6 +10,8 @@ from pulseward.sources.files import Location
 MAX_BROADCAST_ROWS = 1_000_000
 
 _SMALL_BYTES_PER_CORE = 16 << 20
+# How many even shares the largest task of a micro-batch may read before a shuffle is worth its cost.
+_MAX_UNEVENNESS = 1.25
 
 
 def spread(scan: DataFrame, *identity: str) -> DataFrame:
@@ -18,11 +20,28 @@ def spread(scan: DataFrame, *identity: str) -> DataFrame:
     Columns that identify a row spare Spark the sort that it does before a round-robin deal.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > 2 * cores or len(scan.inputFiles()) >= cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() > 2 * cores or _fills_cores(scan, cores):
         return scan
     return scan.repartition(cores, *identity)
 
 
+def _fills_cores(scan: DataFrame, cores: int) -> bool:
+    """Whether a scan has work for all cores. A micro-batch lists no input files, but its partitions name them."""
+    if files := scan.inputFiles():
+        return len(files) >= cores
+    total = largest = 0
+    for partition in scan.rdd._jrdd.partitions():
+        while (kind := partition.getClass().getSimpleName()) == "UnionPartition":
+            partition = partition.parentPartition()
+        if kind != "FilePartition":
+            return False
+        splits = list(partition.files())
+        total += sum(split.length() for split in splits)
+        # All rows of a file may lie in one row group, and so in one of its splits.
+        largest = max(largest, sum(split.fileSize() for split in splits))
+    return 0 < largest <= _MAX_UNEVENNESS * total / cores
+
+
 def spread_files(scan: DataFrame, *identity: str) -> DataFrame:
     """`spread` for a plain scan, judged by the number and size of its files without planning it."""
     spark, files = scan.sparkSession, scan.inputFiles()

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
+from pulseward.operators.messages import check_messages
 from pulseward.schemas import MESSAGE
-from pulseward.streaming import arrival, monitoring
+from pulseward.streaming import arrival, monitoring, validation
 from pulseward.streaming.runner import WHOLE_INPUT, Pace
 from tests.support import land, message, paths, payload, stored
 
@@ -58,3 +59,23 @@ def test_a_message_behind_the_clock_is_listed_as_sent_and_a_tick_is_no_message(m
     assert stored(tmp_path / "checkpoint" / "out_of_order") == [late | {"reason": "behind_clock", "micro_batch": 1}]
     assert stored(tmp_path / "archive", "record_id") == [(1,), (2,)]
     assert stored(tmp_path / "quarantine") == []
+
+
+@pytest.mark.parametrize("files, extra_rows, is_shuffled", [(4, 0, False), (1, 0, True), (4, 3000, True)])
+def test_validation_shuffles_messages_only_if_their_files_would_leave_cores_idle(
+    spark, tmp_path, monkeypatch, capsys, files, extra_rows, is_shuffled
+):
+    def check_and_explain(*arguments):
+        checked = check_messages(*arguments)
+        checked.explain()
+        return checked
+
+    monkeypatch.setattr(validation, "check_messages", check_and_explain)
+    land(tmp_path / "in", ODD_FEED + [message(100 + number, payload()) for number in range(extra_rows)], MESSAGE)
+    for _ in range(1, files):
+        land(tmp_path / "in", ODD_FEED, MESSAGE)
+    validation.run_validation(spark, *paths(tmp_path, "in", "out", "quarantine", "checkpoint"))
+    accepted = [1, 2, 2, 5] * files + [100 + number for number in range(extra_rows)]
+    assert stored(tmp_path / "out", "record_id") == sorted(zip(accepted))
+    assert stored(tmp_path / "quarantine", "record_id") == sorted(zip([3, 4, 6, 7] * files))
+    assert ("Exchange" in capsys.readouterr().out) == is_shuffled
